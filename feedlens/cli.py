@@ -13,6 +13,8 @@ from datetime import datetime
 from pathlib import Path
 from typing import Literal, get_args, get_origin
 
+from pyspark.sql import SparkSession
+
 from feedlens.jobs import box_logs, persons, profiles, streams, tables, web_logs
 from feedlens.session import build_session
 from feedlens.sources.database import Database
@@ -99,12 +101,12 @@ def parse_command(arguments: Sequence[str] | None) -> tuple[Callable, dict]:
     return options.pop("job"), options
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the process's exit status."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job, in a new session unless one is given, and return the process's exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     job, options = parse_command(arguments)
     try:
-        report = job(build_session(f"feedlens {job.__name__}"), **options)
+        report = job(spark or build_session(f"feedlens {job.__name__}"), **options)
     except Exception:
         logger.exception("%s failed", job.__name__)
         return 1

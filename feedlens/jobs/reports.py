@@ -2,6 +2,7 @@
 
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -32,7 +33,11 @@ class Tally:
 
     def result(self) -> Report:
         """The counts. Call this only after an action has read ``rows``."""
-        return self._observation.get or self._source.agg(*self._counts).first().asDict()
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Spark discards a stage that passed on no row, and the stage's counts with it.
+            return self._source.agg(*self._counts).first().asDict()
 
 
 def count_with_examples(lines: DataFrame) -> Report:

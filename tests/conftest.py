@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from feedlens.session import build_session
-from tests.support import AS_IF_LARGE, with_settings
+from tests import odd_rows
+from tests.support import AS_IF_LARGE, with_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,24 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def any_data_dir(request):
+    """The sample tables, and then the edge cases with the plans for large, skewed data."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with with_settings(spark, AS_IF_LARGE):

@@ -79,7 +79,9 @@ def add_file(folder, name, table):
     """Let one more file arrive in the table ``name`` of a data folder."""
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, table_folder / "_arriving")
+    (table_folder / "_arriving").rename(table_folder / f"{len(list(table_folder.iterdir()))}.parquet")
 
 
 def write_data_folder(folder, **rows_by_table):
