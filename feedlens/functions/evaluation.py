@@ -1,4 +1,6 @@
-"""Control over how often Spark evaluates a costly expression."""
+"""Ways to phrase a computation so that Spark does less work for the same result."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,12 @@ def once_per_row(costly: Column) -> Column:
     parsed once per condition. It does not do that with the output of a generator.
     """
     return F.explode(F.array(costly))
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys that are listed from coarse to fine, in the order in which Spark sorts them fastest.
+
+    Windows, and aggregates of texts or lists, sort by their keys. A sort keeps just a prefix of its
+    first key at hand, and has to fetch whole rows wherever that prefix ties.
+    """
+    return list(reversed(keys))

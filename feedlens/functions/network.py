@@ -1,12 +1,11 @@
 """IPv4 addresses, URLs and query strings."""
 
-import re
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import matches, split_at
+from feedlens.functions.text import matches, second_piece, split_at
 
 MAX_IPV4 = 2**32 - 1
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
@@ -50,7 +49,7 @@ def query_fields(query: Column) -> Column:
 
     def field(key: Column) -> Column:
         piece = F.element_at(last_first, F.array_position(keys, key).cast("int"))
-        value = F.nullif(F.get(split_at(piece, "="), 1), F.lit(""))
+        value = F.nullif(second_piece(piece, "="), F.lit(""))
         return F.struct(key.alias("key"), value.alias("value"))
 
     return F.transform(F.array_distinct(keys), field)
@@ -58,5 +57,7 @@ def query_fields(query: Column) -> Column:
 
 def query_value(query: Column, key: str) -> Column:
     """The value that :func:`query_fields` gives ``key``, null if the key is absent."""
-    last_piece = rf"(?s)\A(?:.*&)?{re.escape(key)}(?:=([^&=]*)|&|\z)"
-    return F.nullif(F.regexp_extract(query, last_piece, 1), F.lit(""))
+    # With "=" at the end of every piece, a key is always followed by its value and another "=".
+    closed = F.replace(F.concat(F.lit("&"), query, F.lit("&")), F.lit("&"), F.lit("==&"))
+    value = F.substring_index(F.substring_index(closed, f"&{key}=", -1), "=", 1)
+    return F.nullif(value, F.lit(""))

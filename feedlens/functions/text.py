@@ -34,6 +34,15 @@ def split_at(text: Column, separator: str) -> Column:
     return F.split(text, re.escape(separator))
 
 
+def second_piece(text: Column, separator: str) -> Column:
+    """The text after the first ``separator``, up to any next one; null without a separator.
+
+    It searches bytes, where a split at several characters compiles a pattern for every row.
+    """
+    first_two = F.substring_index(text, separator, 2)
+    return F.when(text.contains(separator), F.substring_index(first_two, separator, -1))
+
+
 def lines_of(text: Column) -> Column:
     """The lines of a text. They end at LF, CRLF or CR; a final line end opens no further line."""
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"), 1)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.evaluation import once_per_row
 from feedlens.functions.network import query_fields, query_value
-from feedlens.functions.text import is_filled, split_at, unsigned_number, without_prefix
+from feedlens.functions.text import (
+    is_filled,
+    second_piece,
+    split_at,
+    unsigned_number,
+    without_prefix,
+)
 from feedlens.functions.times import parse_compact_time
 from feedlens.operators.sequences import running_sums_in_file
 from feedlens.operators.skew import salted_join
@@ -71,7 +77,7 @@ def split_records(lines: DataFrame, log_date: str) -> DataFrame:
         .otherwise("header")
     )
     header = F.when(kind == "header", F.substring_index(record, _FIRST_DETAIL_MARK, 1))
-    first_detail = F.nullif(F.get(split_at(record, _FIRST_DETAIL_MARK), 1), F.lit(""))
+    first_detail = F.nullif(second_piece(record, _FIRST_DETAIL_MARK), F.lit(""))
     detail = F.when(kind == "header", first_detail).when(kind == "detail", record)
     records = F.posexplode(split_at(F.col("line"), f"{log_date} ")).alias("record_no", "record")
     return (
@@ -144,7 +150,7 @@ def _attribute(name: str, fields: Column, year: str) -> Column:
 
 def attribute_rows(details: DataFrame, log_date: str) -> DataFrame:
     """One row of text attributes per detail with a field list, including those of its box."""
-    field_list = F.get(split_at(F.col("detail"), _FIELD_LIST_MARK), 1)
+    field_list = second_piece(F.col("detail"), _FIELD_LIST_MARK)
     return (
         details.where(F.col("detail").contains(_FIELD_LIST_MARK))
         .withColumn("fields", once_per_row(split_at(field_list, ",")))

@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.evaluation import once_per_row
+from feedlens.functions.evaluation import finest_first, once_per_row
 from feedlens.functions.json_objects import parse_object
 from feedlens.functions.text import is_filled
 
@@ -139,7 +139,7 @@ def feature_bundles(
         _feature_lists(lines, types_by_feed)
         .groupBy(*ITEM, "feature_type", "features")
         .agg(F.min("line_hash").alias("line_hash"))
-        .groupBy(*ITEM, "line_hash")
+        .groupBy("line_hash", *ITEM)
         .agg(F.collect_list(F.struct("feature_type", "features")).alias("bundle"))
         .drop("line_hash")
     )
@@ -159,7 +159,7 @@ def newest_edits(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     return (
         accepted_lines(lines.select("feed", "line").distinct(), ["timestamp", *keys])
-        .groupBy(*ITEM)
+        .groupBy(*finest_first(ITEM))
         .agg(
             F.max_by(F.struct(*keys), F.struct("timestamp", "line")).alias("newest"),
             F.count("*").alias("edit_count"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.evaluation import once_per_row
 from feedlens.functions.network import MAX_IPV4, ipv4_number
-from feedlens.functions.text import is_filled, split_at, unsigned_number
+from feedlens.functions.text import is_filled, second_piece, split_at, unsigned_number
+from feedlens.functions.times import parse_compact_time
 from feedlens.operators.content import ITEM, NEWS, item_features
 from feedlens.operators.interactions import usable_events
 from feedlens.operators.skew import Lookup
@@ -15,9 +16,8 @@ from feedlens.workspace import materialize_measured
 
 PLACE = ["city", "x", "y"]
 
-# Where the values stand among the pipe-separated fields of a directory line and a request line.
+# Where the values stand among the pipe-separated fields of a directory line.
 _RANGE_FIELDS = {"start": 2, "end": 3, "city": 7, "x": 13, "y": 14}
-_REQUEST_FIELDS = {"time": 0, "ip": 1}
 
 # Ordinary ranges are filed in buckets of 2**12 addresses, very wide ones in buckets of 2**22.
 # Either way, a range is filed about a thousand times at most.
@@ -70,6 +70,24 @@ def _bucketed(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _segments(buckets: DataFrame) -> DataFrame:
+    """Cut each bucket into segments from ``low`` to below ``next``, without gaps or overlaps.
+
+    A segment's ``entry`` is the range that wins there, or null where the bucket has none.
+    """
+
+    def segment(low: Column, index: Column) -> Column:
+        covering = F.filter("ranges", lambda part: low.between(part["low"], part["high"]))
+        following = F.coalesce(F.get("cuts", index + 1), F.lit(MAX_IPV4 + 1))
+        winner = F.array_max(covering["entry"])
+        return F.struct(low.alias("low"), following.alias("next"), winner.alias("entry"))
+
+    starts = F.array_prepend("ranges.low", 0)
+    stops = F.transform("ranges.high", lambda high: high + 1)
+    cut = buckets.withColumn("cuts", once_per_row(F.sort_array(F.array_union(starts, stops))))
+    return cut.select("bucket", F.inline(F.transform("cuts", segment)))
+
+
 class AddressDirectory:
     """A directory of address ranges, indexed so that locating an address is an equi-join.
 
@@ -77,7 +95,7 @@ class AddressDirectory:
     """
 
     def __init__(self, lines: DataFrame):
-        self._buckets = Lookup(_bucketed(parse_ranges(lines)), ["bucket"], "address-buckets")
+        self._index = Lookup(_segments(_bucketed(parse_ranges(lines))), ["bucket"], "addresses")
 
     def locate(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add ``ip_number``, ``city``, ``x`` and ``y`` to a table or stream with an ``ip``.
@@ -86,29 +104,28 @@ class AddressDirectory:
         ``spread_by`` names columns that tell the rows of one busy address apart.
         """
         address = F.col("ip_number")
-
-        def contains_address(candidate: Column) -> Column:
-            return address.between(candidate["low"], candidate["high"])
-
-        winner = F.array_max(F.filter("ranges", contains_address))["entry"]
+        in_segment = F.isnull("low") | ((F.col("low") <= address) & (address < F.col("next")))
         located = rows.withColumn("ip_number", once_per_row(ipv4_number(F.col("ip"))))
-        for name, bits in (("narrow", _NARROW_BITS), ("wide", _WIDE_BITS)):
-            located = located.withColumn("bucket", _bucket(address, bits))
-            located = self._buckets.join(located, spread_by, "left")
-            located = located.withColumn(name, winner).drop("ranges")
-        place = [F.greatest("narrow", "wide")[name].alias(name) for name in PLACE]
-        return located.select(*rows.columns, "ip_number", *place)
+        for width, bits in (("narrow", _NARROW_BITS), ("wide", _WIDE_BITS)):
+            located = (
+                self._index.join(located.withColumn("bucket", _bucket(address, bits)), spread_by, "left")
+                .where(in_segment)
+                .withColumnRenamed("entry", width)
+                .drop("low", "next")
+            )
+        winner = F.greatest("narrow", "wide")
+        return located.select(*rows.columns, address, *[winner[name].alias(name) for name in PLACE])
 
 
-def request_field(name: str) -> Column:
-    """The ``time`` or the ``ip`` in a ``line`` of the operator's request log, null if absent."""
-    index = _REQUEST_FIELDS[name]
-    return F.get(split_at(F.substring_index("line", "|", index + 1), "|"), index)
+def locate_requests(lines: DataFrame, directory: AddressDirectory) -> DataFrame:
+    """Every ``time|ip|...`` line of the operator's log with its ``ip``, ``ip_number`` and place."""
+    addressed = lines.withColumn("ip", second_piece(F.col("line"), "|"))
+    return directory.locate(addressed, spread_by=lines.columns)
 
 
-def locate_requests(lines: DataFrame, directory: AddressDirectory) -> DataFrame:
-    """Every line of the operator's log with its ``ip``, ``ip_number`` and place."""
-    return directory.locate(lines.withColumn("ip", request_field("ip")), spread_by=lines.columns)
+def request_time(line: Column) -> Column:
+    """The time at the start of a request line, written yyyyMMddHHmmssSSS; null if it is none."""
+    return parse_compact_time(F.substring_index(line, "|", 1), digits=17)
 
 
 def visits_per_place(located: DataFrame) -> DataFrame:

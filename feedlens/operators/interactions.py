@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.affinity import age_in_days, decayed_weight
+from feedlens.functions.evaluation import finest_first
 from feedlens.functions.text import is_filled
 from feedlens.functions.times import is_epoch_millis
 
@@ -16,6 +17,7 @@ CLICK = "click"
 INVIEW = "inview"
 DEVICE = ["feed", "device_id"]
 PAIR = ["feed", "device_id", "newsid"]
+INTERACTION = ["feed", "kind", "device_id", "newsid"]
 
 
 def has_ids() -> Column:
@@ -52,7 +54,7 @@ def interaction_weights(clicks: DataFrame, inviews: DataFrame | None, as_of_ms:
     """One row per pair and ``kind``, with the time, age and decayed weight of its latest event."""
     return (
         usable_events(both_logs(clicks, inviews))
-        .groupBy("feed", "kind", "device_id", "newsid")
+        .groupBy(*INTERACTION)
         .agg(F.max("ts").alias("last_ts"))
         .withColumn("age_days", age_in_days(F.col("last_ts"), as_of_ms))
         .withColumn("weight", decayed_weight(F.col("last_ts"), as_of_ms))
@@ -87,17 +89,14 @@ def items_per_device(pairs: DataFrame) -> DataFrame:
 def history_rows(clicks: DataFrame, inviews: DataFrame) -> DataFrame:
     """Usable log rows in the shape of the stored history, not yet reduced to one per key."""
     return usable_events(both_logs(clicks, inviews)).select(
-        "feed",
-        "kind",
-        "device_id",
-        "newsid",
-        F.col("ts").alias("last_ts"),
-        F.col("pday").alias("first_pday"),
+        *INTERACTION, F.col("ts").alias("last_ts"), F.col("pday").alias("first_pday")
     )
 
 
 def reduce_history(rows: DataFrame) -> DataFrame:
     """Each interaction's latest time and first arrival day. Order and repeats do not matter."""
-    return rows.groupBy("feed", "kind", "device_id", "newsid").agg(
-        F.max("last_ts").alias("last_ts"), F.min("first_pday").alias("first_pday")
+    return (
+        rows.groupBy(*finest_first(INTERACTION))
+        .agg(F.max("last_ts").alias("last_ts"), F.min("first_pday").alias("first_pday"))
+        .select(*rows.columns)
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.evaluation import finest_first
 from feedlens.operators.sequences import count_through, running_sums
 from feedlens.workspace import materialize
 
@@ -21,7 +22,7 @@ def top_per_group(
     """
     cut_early_up_to = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if limit < int(cut_early_up_to):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy(*finest_first(group)).orderBy(*order))
         ranked = rows.withColumn(rank, place)
     else:
         ranked = number_within(rows, group, order, rank)

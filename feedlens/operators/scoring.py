@@ -91,9 +91,8 @@ def entry_key(metric: Column) -> Column:
 
 def by_metric(sums: DataFrame, **scores: Column) -> DataFrame:
     """One row per device, feature and ``metric`` that has a ``score``."""
-    keys = [*DEVICE_FEATURE, "device_features"]
-    wide = sums.select(*keys, *[score.alias(metric) for metric, score in scores.items()])
-    return wide.unpivot(keys, list(scores), "metric", "score").where(F.col("score").isNotNull())
+    wide = sums.select(*DEVICE_FEATURE, *[score.alias(metric) for metric, score in scores.items()])
+    return wide.unpivot(DEVICE_FEATURE, list(scores), "metric", "score").where(F.isnotnull("score"))
 
 
 def daily_priors(statistics: DataFrame, pday: str) -> DataFrame:

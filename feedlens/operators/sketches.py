@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.evaluation import finest_first
 from feedlens.functions.times import utc_day
 from feedlens.operators.access_log import ALL_DAYS
 from feedlens.operators.content import ITEM, feature_bundles, unbundle
@@ -44,13 +45,14 @@ def feature_reach(inviews: DataFrame, metadata: DataFrame) -> DataFrame:
     """
     viewers = (
         usable_events(inviews)
-        .groupBy(*ITEM)
+        .groupBy(*finest_first(ITEM))
         .agg(F.hll_sketch_agg("device_id", _LOG2_REGISTERS).alias("viewers"))
     )
     return (
         unbundle(viewers.join(feature_bundles(metadata), ITEM))
-        .groupBy(*FEATURE)
+        .groupBy(*finest_first(FEATURE))
         .agg(F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("reach_estimate"))
+        .select(*FEATURE, "reach_estimate")
     )
 
 

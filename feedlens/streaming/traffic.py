@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.evaluation import once_per_row
-from feedlens.functions.times import parse_compact_time
 from feedlens.operators import access_log, geolocation
 from feedlens.streaming.sinks import Destination, LiveResult, keep_current, keep_summary_current
 
-_REQUEST_TIME_DIGITS = len("yyyyMMddHHmmssSSS")
-
 
 def _hourly_counts(
     requests: DataFrame, keys: list[str], count: str, max_lateness: str | None
@@ -48,7 +45,7 @@ def start_region_visits(
     max_lateness: str | None = None,
 ) -> LiveResult:
     """Keep the ``visits`` per hour and place of the operator log's timed and located requests."""
-    time = parse_compact_time(geolocation.request_field("time"), _REQUEST_TIME_DIGITS)
+    time = geolocation.request_time(F.col("line"))
     timed = lines.withColumn("requested_at", once_per_row(time)).where(F.isnotnull("requested_at"))
     located = geolocation.locate_requests(timed, directory).where(F.isnotnull("city"))
     visits = _hourly_counts(located, geolocation.PLACE, "visits", max_lateness)

@@ -97,12 +97,11 @@ def test_ranking_by_number_with_ties_or_by_text(spark, rank_as_text, best):
     values = {"nine": 9.5, "ten-b": 10.2 + 1e-12, "ten-a": 10.2}
     scores = frame(
         spark,
-        [("d", "tag", "cs", len(values), *scored) for scored in values.items()],
-        "device_id string, feature_type string, metric string, device_features bigint, "
-        "feature string, score double",
+        [("d", "tag", "cs", *scored) for scored in values.items()],
+        "device_id string, feature_type string, metric string, feature string, score double",
     )
     spec = replace(TAGS_ONLY, limits={"tag": 1}, rank_as_text=rank_as_text)
-    assert rows_of(profiles.within_limits(scores, spec).select("feature")) == [(best,)]
+    assert rows_of(profiles.best_scores(scores, spec).select("feature")) == [(best,)]
 
 
 def test_packed_lines_are_sorted_and_use_plain_decimals(spark):
