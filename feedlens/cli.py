@@ -15,20 +15,25 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from feedlens.jobs import box_logs, persons, profiles, streams, tables, web_logs
-from feedlens.session import build_session
+from feedlens.jobs import box_logs, cells, persons, profiles, queries, streams, tables, web_logs
+from feedlens.session import STATE_ON_DISK, build_session
 from feedlens.sources.database import Database
 from feedlens.streaming.sinks import Destination
 
 JOBS = (
     profiles.build_profiles,
     profiles.build_broker_profiles,
+    profiles.build_history_profiles,
+    queries.run_query,
     tables.load_catalogue,
     tables.merge_day_of_logs,
     tables.extract_topics,
     tables.decode_events,
-    tables.put_cells,
     tables.import_table,
+    cells.put_cells,
+    cells.get_cells,
+    cells.scan_cells,
+    cells.list_cell_families,
     web_logs.count_words,
     web_logs.count_visitors,
     web_logs.rank_referrers,
@@ -47,6 +52,61 @@ JOBS = (
     streams.stream_regions,
 )
 
+# An option means the same in every job that has it.
+OPTION_HELP = {
+    "agent": "a folder in which a log agent's Parquet files of binary events arrive",
+    "article_days": "how many days of articles to read",
+    "article_topic": "the topic with article metadata",
+    "as_of": "the time that ages count from, such as 2019-02-01T00:00:00Z; if optional, now",
+    "broker": "kafka://host:port, or a Parquet archive of the broker's topics",
+    "checkpoint": "the folder for the stream's progress; using it again resumes the stream",
+    "click_days": "how many days of clicks to read",
+    "click_topic": "the topic with clicks",
+    "clicks": "comma-separated paths of JSON-lines click logs",
+    "data_dir": "the folder that holds the tables, each as <name>.parquet",
+    "database": "a JSON file with the database's url, properties and connections",
+    "days": "how many days to read, back from the as-of time",
+    "delimiter": "the token that ends an upload",
+    "families_below": "only column families that sort before this",
+    "feed": "the feed that the input belongs to, such as news or video",
+    "files": "how many files to write",
+    "folder": "the folder in which log files arrive",
+    "interval": 'the time between batches, such as "5 seconds"; without it, stop when caught up',
+    "inview_days": "how many days of exposures to read",
+    "inview_topic": "the topic with exposures",
+    "inviews": "comma-separated paths of JSON-lines exposure logs",
+    "kind": "the kind of profile",
+    "limit": "the length of the list",
+    "line_format": "how a device's line is written",
+    "log_date": "the date that marks the records, as yyyy-MM-dd",
+    "max_lateness": 'close windows this long after their end, such as "1 hour"; without it, never',
+    "metadata": "comma-separated paths of JSON-lines article or video metadata",
+    "most_frequent_first": "sort from the most frequent word instead of the rarest",
+    "output": "the folder to write to",
+    "paths": "comma-separated text files, folders or patterns",
+    "pday": "the day on which the logs arrived, as yyyyMMdd",
+    "preview_rows": "how many changed rows to print after every batch",
+    "puts": "comma-separated paths of Parquet files with one row per written cell",
+    "query": "the query's name",
+    "ranges": "the pipe-separated file of address ranges",
+    "replace": "replace the content of an existing table",
+    "result": "what to keep current",
+    "row_keys": "comma-separated row keys",
+    "slide_seconds": "the seconds from one window to the next; by default their length",
+    "source": "kafka://host:port, or a Parquet archive of the broker's topics",
+    "split_by": "the integer column to divide the read by; by default the first one",
+    "start": "the first row key",
+    "statistics": "the folder of a daily table that gets a summary of every entry",
+    "stop": "the row key to stop before",
+    "strict": "fail on a malformed message",
+    "table": "the stored table's folder, or the table's name in the catalog or database",
+    "text": "a folder in which text files arrive, or socket://host:port",
+    "topic": "the topic with clicks",
+    "topics": "comma-separated topics",
+    "up_to": "the last row key",
+    "window_seconds": "the length of a window",
+}
+
 logger = logging.getLogger("feedlens")
 
 
@@ -58,47 +118,52 @@ def database_file(path: str) -> Database:
 _PARSERS = {datetime: datetime.fromisoformat, Database: database_file}
 
 
-def _add_destination(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", required=True)
-    command.add_argument("--checkpoint", required=True)
-    command.add_argument("--interval", help='such as "5 seconds"; default: stop when caught up')
-
-
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
-    if parameter.default is inspect.Parameter.empty:
-        usage = {"required": True}
-    else:
-        usage = {"default": parameter.default, "help": "default: %(default)s"}
+    """Offer a parameter as an option, or a stream's destination as one option per field."""
+    kind = parameter.annotation
+    if kind is Destination:
+        for field in inspect.signature(Destination).parameters.values():
+            _add_option(command, field)
+        return
+    option = {"help": OPTION_HELP[parameter.name]}
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        option["action"] = "store_true"
     elif get_origin(kind) is Literal:
-        command.add_argument(flag, choices=get_args(kind), **usage)
+        option |= {"choices": get_args(kind), "metavar": parameter.name.upper()}
+        option["help"] += ": %(choices)s"
     else:
         unless_none = (get_args(kind) or [kind])[0]
-        command.add_argument(flag, type=_PARSERS.get(unless_none, unless_none), **usage)
+        option["type"] = _PARSERS.get(unless_none, unless_none)
+    if parameter.default is inspect.Parameter.empty:
+        option["required"] = True
+    else:
+        option["default"] = parameter.default
+        option["help"] += " (default: %(default)s)" if parameter.default else ""
+    command.add_argument("--" + parameter.name.replace("_", "-"), **option)
 
 
-def parse_command(arguments: Sequence[str] | None) -> tuple[Callable, dict]:
-    """The job that the arguments name, and the keyword arguments to call it with."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlens")
     commands = parser.add_subparsers(metavar="job", required=True)
     for job in JOBS:
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        name, description = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _session, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            if parameter.annotation is Destination:
-                _add_destination(command)
-            else:
-                _add_option(command, parameter)
-    options = vars(parser.parse_args(arguments))
-    if "checkpoint" in options:
-        options["destination"] = Destination(*map(options.pop, ("output", "checkpoint", "interval")))
-    return options.pop("job"), options
+            _add_option(command, parameter)
+    return parser
+
+
+def parse_command(arguments: Sequence[str] | None) -> tuple[Callable, dict]:
+    """The job that the arguments name, and the keyword arguments to call it with."""
+    options = vars(_parser().parse_args(arguments))
+    job = options.pop("job")
+    if "destination" in inspect.signature(job).parameters:
+        fields = {name: options.pop(name) for name in inspect.signature(Destination).parameters}
+        options["destination"] = Destination(**fields)
+    return job, options
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -106,7 +171,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     job, options = parse_command(arguments)
     try:
-        report = job(spark or build_session(f"feedlens {job.__name__}"), **options)
+        spark = spark or build_session(f"feedlens {job.__name__}", settings=STATE_ON_DISK)
+        report = job(spark, **options)
     except Exception:
         logger.exception("%s failed", job.__name__)
         return 1

@@ -30,6 +30,11 @@ class Folder:
         if self.exists():
             raise FileExistsError(f"output folder already exists: {self.path}")
 
+    def require_present(self) -> None:
+        """Fail on a mistyped input, which would otherwise pass for an empty table."""
+        if not self.exists():
+            raise FileNotFoundError(f"input folder does not exist: {self.path}")
+
     def make_temporary_child(self, name: str) -> "Folder":
         """Create a new folder inside this one that is removed when the application ends."""
         made = self.child(name)

@@ -1,11 +1,9 @@
 """IPv4 addresses, URLs and query strings."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import matches, second_piece, split_at
+from feedlens.functions.text import ascii_lower, matches, second_piece, split_at
 
 MAX_IPV4 = 2**32 - 1
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
@@ -31,7 +29,7 @@ def _url_piece(url: Column, index: int) -> Column:
 
 def url_host(url: Column) -> Column:
     """The host with any port. Only ASCII letters are lower-cased, as in DNS."""
-    return F.translate(_url_piece(url, 2), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(_url_piece(url, 2))
 
 
 def url_section(url: Column) -> Column:

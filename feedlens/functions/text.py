@@ -1,6 +1,7 @@
 """Splitting text into lines, words and fields, and reading numbers strictly."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +64,11 @@ def without_prefix(text: Column, prefix: str) -> Column:
     return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with the letters A to Z in lower case and all other characters unchanged."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def decode_utf8(payload: Column) -> Column:
     """Bytes as text. A malformed sequence becomes U+FFFD instead of failing the job."""
     return F.make_valid_utf8(payload.cast("string"))

@@ -1,25 +1,14 @@
 """Jobs that load space-separated member files into Parquet, the catalog or a database."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from feedlens.filesystem import Folder
 from feedlens.jobs.reports import Report, count_with_examples
 from feedlens.operators import persons
 from feedlens.sources.database import Database
 from feedlens.sources.text_files import read_lines, read_numbered_lines
-from feedlens.sources.warehouse import append_to_table, write_table
-
-
-def append_persons(lines: DataFrame, table: str) -> DataFrame:
-    """Append every line to the catalog table, with nulls for bad pieces, and return the table."""
-    return append_to_table(persons.parse_leniently(lines).select(*persons.PERSON), table)
-
-
-def export_persons(lines: DataFrame, database: Database, table: str, replace: bool) -> None:
-    """Write the valid persons, oldest first, to a new table, or ``replace`` a table's content."""
-    valid = persons.valid_persons(lines)
-    ordered = valid.orderBy(*persons.oldest_first(valid)).select(*persons.PERSON)
-    database.write(ordered, table, "overwrite" if replace else "errorifexists")
+from feedlens.sources.warehouse import write_table
+from feedlens.stores import append_persons, export_persons
 
 
 def load_members(spark: SparkSession, paths: str, output: str) -> Report:
@@ -38,7 +27,11 @@ def append_members(spark: SparkSession, paths: str, table: str = "person") -> Re
 
 
 def export_members(
-    spark: SparkSession, paths: str, database: Database, table: str = "student", replace: bool = False
+    spark: SparkSession,
+    paths: str,
+    database: Database,
+    table: str = "student",
+    replace: bool = False,
 ) -> Report:
     """Export member files, oldest first, to a database table that must be new unless replaced."""
     lines = read_numbered_lines(spark, paths)

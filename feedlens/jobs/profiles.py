@@ -1,4 +1,4 @@
-"""The profile jobs: from JSON-lines files or broker topics to one line per device."""
+"""The profile jobs: from JSON-lines files, broker topics or the history to one line per device."""
 
 from datetime import datetime
 from typing import Literal
@@ -11,12 +11,13 @@ from feedlens.functions.times import day_stamp, days_before, to_millis
 from feedlens.jobs.reports import Report, Tally, count_with_examples
 from feedlens.operators import profiles
 from feedlens.operators.content import rejected_lines
-from feedlens.operators.interactions import is_usable
+from feedlens.operators.interactions import is_usable, latest_events
 from feedlens.operators.messages import as_log, as_metadata, recent_topics
 from feedlens.operators.profiles import COUNT_ENTRIES, ProfileSpec
 from feedlens.sources.broker import read_messages
 from feedlens.sources.stored_tables import DailyTable
 from feedlens.sources.text_files import read_event_log, read_metadata, write_lines
+from feedlens.stores import interaction_history
 from feedlens.workspace import materialize
 
 PROFILE_KINDS = {
@@ -27,6 +28,8 @@ PROFILE_KINDS = {
     "video-watch-time": profiles.WATCH_TIME_PROFILE,
 }
 ProfileKind = Literal[*PROFILE_KINDS]
+# Watch times need every event, and the history keeps only the latest.
+HistoryKind = Literal["news", "news-smooth", "news-topics", "video"]
 LineFormat = Literal["packed", "json"]
 
 
@@ -48,7 +51,9 @@ def _build(
 ) -> tuple[DataFrame, Report]:
     """The profile entries, and what had to be dropped from each input."""
     click_tally, inview_tally = _tallied(clicks), _tallied(inviews)
-    entries = profiles.profile_entries(click_tally.rows, inview_tally.rows, metadata, spec, as_of_ms)
+    entries = profiles.profile_entries(
+        click_tally.rows, inview_tally.rows, metadata, spec, as_of_ms
+    )
     return entries, {
         "as_of_ms": as_of_ms,
         "clicks": click_tally.result(),
@@ -59,9 +64,10 @@ def _build(
 
 def _write(entries: DataFrame, output: str, files: int, line_format: LineFormat) -> Report:
     """Write one line per device and count the devices."""
-    key = F.col("entry_key")
     entry_tally = Tally(
-        entries, clicking=key == COUNT_ENTRIES["click_pv"], exposed=key == COUNT_ENTRIES["inview_pv"]
+        entries,
+        clicking=F.col("entry_key") == COUNT_ENTRIES["click_pv"],
+        exposed=F.col("entry_key") == COUNT_ENTRIES["inview_pv"],
     )
     if line_format == "json":
         lines = profiles.json_objects(entry_tally.rows).withColumnRenamed("profile", "line")
@@ -142,3 +148,27 @@ def build_broker_profiles(
         as_of_ms,
     )
     return report | _write(entries, output, files, "packed")
+
+
+def build_history_profiles(
+    spark: SparkSession,
+    kind: HistoryKind,
+    table: str,
+    metadata: str,
+    output: str,
+    as_of: datetime | None = None,
+    files: int | None = None,
+    line_format: LineFormat = "packed",
+) -> Report:
+    """Build interest profiles from the stored interaction history instead of the raw logs.
+
+    The result is that of build-profiles over all logs that were merged into the table.
+    """
+    Folder(spark, table).require_present()
+    Folder(spark, output).require_absent()
+    spec, as_of_ms = PROFILE_KINDS[kind], to_millis(as_of)
+    events = latest_events(interaction_history(spark, table).read())
+    lines = read_metadata(spark, metadata, spec.feed)
+    entries = profiles.entries_from_events(events, lines, spec, as_of_ms)
+    report = {"as_of_ms": as_of_ms, "metadata": _metadata_faults(lines)}
+    return report | _write(entries, output, files or spec.output_files, line_format)

@@ -1,6 +1,6 @@
 """What jobs tell about their run."""
 
-from typing import Any, NamedTuple
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,16 +11,6 @@ Report = dict[str, Any]
 _EXAMPLES = 5
 
 
-class Sifted(NamedTuple):
-    """The stored result of a parsing job: the typed rows, and the lines that were set aside."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-    def counts(self) -> Report:
-        return {"accepted": self.accepted.count(), "rejected": self.rejected.count()}
-
-
 class Tally:
     """Counts the rows that meet conditions while a job reads them, without a pass of its own."""
 

@@ -1,49 +1,19 @@
-"""Jobs that keep stored tables: the catalogue, the interaction history, cells and broker extracts."""
+"""Jobs that load tables: the catalogue, the interaction history, broker and database extracts."""
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.filesystem import Folder
 from feedlens.functions.times import days_before, to_millis
-from feedlens.jobs.reports import Report, Sifted
-from feedlens.operators import cells, content, interactions, messages
+from feedlens.jobs.reports import Report
+from feedlens.operators import interactions, messages
 from feedlens.sources.broker import read_messages
 from feedlens.sources.database import Database
-from feedlens.sources.stored_tables import KeyedTable
-from feedlens.sources.tables import SCHEMAS
 from feedlens.sources.text_files import read_event_log, read_metadata, split_list
 from feedlens.sources.warehouse import write_table
-from feedlens.workspace import side_by_side
-
-
-def store_catalogue(lines: DataFrame, output: str) -> Sifted:
-    """Write the tables ``catalogue`` and ``rejected`` into the new folder ``output``."""
-    Folder(lines.sparkSession, output).require_absent()
-    return Sifted(
-        *side_by_side(
-            lines.sparkSession,
-            lambda: write_table(content.catalogue(lines), f"{output}/catalogue"),
-            lambda: write_table(content.rejected_lines(lines), f"{output}/rejected"),
-        )
-    )
-
-
-def merge_interactions(clicks: DataFrame, inviews: DataFrame, table: str) -> DataFrame:
-    """Merge log rows into the stored history and return it. Merging them again changes nothing."""
-    rows = interactions.history_rows(clicks, inviews)
-    history = KeyedTable(table, rows, interactions.reduce_history)
-    history.merge(rows)
-    return history.read()
-
-
-def merge_cells(writes: DataFrame, table: str) -> DataFrame:
-    """Merge writes into the stored cells and return them. Merging them again changes nothing."""
-    rows = writes.select(*cells.CELL, *cells.VERSIONED_VALUE)
-    stored = KeyedTable(table, rows, cells.current_cells)
-    stored.merge(rows)
-    return stored.read()
+from feedlens.stores import interaction_history, store_catalogue
 
 
 def load_catalogue(spark: SparkSession, feed: str, metadata: str, output: str) -> Report:
@@ -55,17 +25,10 @@ def merge_day_of_logs(
     spark: SparkSession, feed: str, pday: str, clicks: str, inviews: str, table: str
 ) -> Report:
     """Merge the JSON-lines logs that arrived on one day into the stored interaction history."""
-    click_log, inview_log = (
-        read_event_log(spark, paths, feed).withColumn("pday", F.lit(pday))
-        for paths in (clicks, inviews)
-    )
-    return {"interactions": merge_interactions(click_log, inview_log, table).count()}
-
-
-def put_cells(spark: SparkSession, puts: str, table: str) -> Report:
-    """Apply Parquet files of puts to the stored cell table, keeping each cell's newest value."""
-    writes = spark.read.schema(SCHEMAS["cell_puts"]).parquet(*split_list(puts))
-    return {"cells": merge_cells(writes, table).count()}
+    click_log = read_event_log(spark, clicks, feed).withColumn("pday", F.lit(pday))
+    inview_log = read_event_log(spark, inviews, feed).withColumn("pday", F.lit(pday))
+    day = interactions.history_rows(click_log, inview_log)
+    return {"interactions": interaction_history(spark, table).merge(day).count()}
 
 
 def extract_topics(
@@ -99,8 +62,9 @@ def decode_events(
     spark: SparkSession, source: str, topics: str, output: str, strict: bool = False
 ) -> Report:
     """Store broker topics of JSON events as columns. If strict, a malformed one fails the job."""
-    decoded = messages.decode_events(read_messages(spark, source, split_list(topics)), strict=strict)
-    stored = write_table(decoded, output)
+    Folder(spark, output).require_absent()
+    retained = read_messages(spark, source, split_list(topics))
+    stored = write_table(messages.decode_events(retained, strict=strict), output)
     return {"messages": stored.count(), "malformed": stored.where("malformed").count()}
 
 

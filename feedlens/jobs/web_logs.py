@@ -4,25 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.filesystem import Folder
-from feedlens.functions.times import utc_day
-from feedlens.jobs.reports import Report, Sifted, Tally
+from feedlens.jobs.reports import Report, Tally
 from feedlens.operators import access_log, geolocation, words
 from feedlens.sources.text_files import read_lines, read_numbered_lines, write_lines
 from feedlens.sources.warehouse import write_table
-from feedlens.workspace import materialize_measured, side_by_side
-
-
-def store_requests(lines: DataFrame, output: str) -> Sifted:
-    """Write the tables ``requests``, divided by UTC day, and ``malformed`` into a new folder."""
-    Folder(lines.sparkSession, output).require_absent()
-    requests = access_log.parse_requests(lines).withColumn("log_day", utc_day(F.col("requested_at")))
-    return Sifted(
-        *side_by_side(
-            lines.sparkSession,
-            lambda: write_table(requests, f"{output}/requests", divided_by="log_day"),
-            lambda: write_table(access_log.malformed_lines(lines), f"{output}/malformed"),
-        )
-    )
+from feedlens.stores import store_requests
+from feedlens.workspace import materialize_measured
 
 
 def count_words(
@@ -60,7 +47,8 @@ def _locate(spark: SparkSession, lines: DataFrame, ranges: str) -> tuple[Tally,
     range_lines = read_numbered_lines(spark, ranges)
     located = geolocation.locate_requests(lines, geolocation.AddressDirectory(range_lines))
     is_valid = F.isnotnull("ip_number")
-    tally = Tally(located, invalid_addresses=~is_valid, unmatched_addresses=is_valid & F.isnull("city"))
+    is_unmatched = is_valid & F.isnull("city")
+    tally = Tally(located, invalid_addresses=~is_valid, unmatched_addresses=is_unmatched)
     unusable = geolocation.parse_ranges(range_lines).where(~F.col("usable"))
     return tally, {"unusable_range_lines": unusable.count()}
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.affinity import comparable
+from feedlens.functions.text import ascii_lower
 from feedlens.operators.content import NEWS, TOPIC_TYPES, newest_edits
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.skew import Lookup
@@ -30,9 +31,9 @@ def article_terms(metadata: DataFrame, topic_types: Sequence[str] = TOPIC_TYPES)
     def entries(key: str) -> Column:
         return F.coalesce(F.array_compact(key), F.array())
 
-    title = F.lower(F.coalesce("title", F.lit("")))
+    title = ascii_lower(F.coalesce("title", F.lit("")))
     words = F.regexp_extract_all(title, F.lit(_TITLE_WORD), 0)
-    tags = F.transform(entries("tag"), lambda tag: F.lower(F.trim(tag)))
+    tags = F.transform(entries("tag"), lambda tag: ascii_lower(F.trim(tag)))
     terms = F.array_distinct(F.concat(words, tags, F.array(F.lit(_ANY_ARTICLE))))
     articles = newest_edits(metadata.where(F.col("feed") == NEWS), ["title", "tag", *topic_types])
     articles = articles.select(

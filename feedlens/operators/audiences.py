@@ -48,12 +48,11 @@ def favourite_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
 
 def newest_live_articles(metadata: DataFrame, as_of_ms: int, per_feature: int) -> DataFrame:
     """For each feature, its most recently published articles that have not yet expired."""
-    now = F.timestamp_millis(F.lit(as_of_ms))
-    live = content.catalogue(metadata.where(F.col("feed") == NEWS)).where(
-        (F.col("published_at") <= now) & (now < F.col("expires_at"))
-    )
-    carried = content.item_features(metadata, _MATCHED_TYPES).join(live, ITEM)
-    newest = top_per_group(carried, FEATURE, [F.desc("published_at"), "newsid"], per_feature, "age")
+    articles = metadata.where(F.col("feed") == NEWS)
+    is_live = (F.col("publishTime") <= as_of_ms) & (F.col("expire") > as_of_ms)
+    live = content.newest_edits(articles, ["publishTime", "expire"]).where(is_live)
+    carried = content.item_features(articles, _MATCHED_TYPES).join(live, ITEM)
+    newest = top_per_group(carried, FEATURE, [F.desc("publishTime"), "newsid"], per_feature, "age")
     return newest.select(*FEATURE, "newsid")
 
 

@@ -20,7 +20,7 @@ from feedlens.functions.text import (
 )
 from feedlens.functions.times import parse_compact_time
 from feedlens.operators.sequences import running_sums_in_file
-from feedlens.operators.skew import salted_join
+from feedlens.operators.skew import Lookup
 from feedlens.workspace import materialize
 
 UPLOAD_DELIMITER = "data_log"
@@ -125,8 +125,10 @@ def attach_details(numbered: DataFrame) -> DataFrame:
     )
     details = numbered.where(F.isnotnull("detail")).drop("header")
     detail_no = F.col("details_so_far") - F.col("details_before")
-    return salted_join(details, last_uploads, ["file_id", "group_no"], ["details_so_far"]).select(
-        "file_id", "header", detail_no.alias("detail_no"), "detail"
+    return (
+        Lookup(last_uploads, ["file_id", "group_no"], "last-uploads")
+        .join(details, spread_by=["details_so_far"])
+        .select("file_id", "header", detail_no.alias("detail_no"), "detail")
     )
 
 

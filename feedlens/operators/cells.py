@@ -14,6 +14,10 @@ from feedlens.functions.text import unsigned_number
 
 CELL = ["row_key", "col_family", "qualifier"]
 VERSIONED_VALUE = ["version_ms", "put_seq", "cell_value"]
+CELL_SCHEMA = (
+    "row_key string, col_family string, qualifier string, "
+    "version_ms bigint, put_seq bigint, cell_value string"
+)
 
 
 def current_cells(writes: DataFrame) -> DataFrame:
@@ -22,6 +26,25 @@ def current_cells(writes: DataFrame) -> DataFrame:
     return writes.groupBy(*CELL).agg(newest.alias("newest")).select(*CELL, "newest.*")
 
 
+def key_bounds(
+    start: str | None = None,
+    stop: str | None = None,
+    up_to: str | None = None,
+    families_below: str | None = None,
+) -> Column:
+    """A scan's condition. Row keys run from ``start`` to before ``stop``, or through ``up_to``."""
+    condition = F.lit(True)
+    if start is not None:
+        condition &= F.col("row_key") >= start
+    if stop is not None:
+        condition &= F.col("row_key") < stop
+    if up_to is not None:
+        condition &= F.col("row_key") <= up_to
+    if families_below is not None:
+        condition &= F.col("col_family") < families_below
+    return condition
+
+
 def scan(writes: DataFrame, condition: Column) -> DataFrame:
     """The current ``cell_value`` of the cells whose keys meet ``condition``."""
     return current_cells(writes.where(condition)).select(*CELL, "cell_value")

@@ -153,12 +153,12 @@ def unbundle(rows: DataFrame) -> DataFrame:
 
 
 def newest_edits(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per item: ``keys`` as in its newest line, and its distinct lines as ``edit_count``.
+    """One row per item: ``keys`` as in its newest line, and its number of lines as ``edit_count``.
 
     A line without an edit time ranks lowest. Ties go to the greatest line, so reruns agree.
     """
     return (
-        accepted_lines(lines.select("feed", "line").distinct(), ["timestamp", *keys])
+        accepted_lines(lines, ["timestamp", *keys])
         .groupBy(*finest_first(ITEM))
         .agg(
             F.max_by(F.struct(*keys), F.struct("timestamp", "line")).alias("newest"),
@@ -174,9 +174,12 @@ def _moment(millis: Column) -> Column:
 
 
 def catalogue(lines: DataFrame) -> DataFrame:
-    """The typed catalogue: title, publisher, lists and lifetime of each item's newest edit."""
+    """The typed catalogue: title, publisher, lists and lifetime of each item's newest edit.
+
+    A resent line is no further edit.
+    """
     keys = ["title", "from", "category", "tag", "publishTime", "expire"]
-    return newest_edits(lines, keys).select(
+    return newest_edits(lines.select("feed", "line").distinct(), keys).select(
         *ITEM,
         "title",
         F.col("from").alias("publisher"),

@@ -18,6 +18,9 @@ INVIEW = "inview"
 DEVICE = ["feed", "device_id"]
 PAIR = ["feed", "device_id", "newsid"]
 INTERACTION = ["feed", "kind", "device_id", "newsid"]
+HISTORY_SCHEMA = (
+    "feed string, kind string, device_id string, newsid string, last_ts bigint, first_pday string"
+)
 
 
 def has_ids() -> Column:
@@ -61,16 +64,19 @@ def interaction_weights(clicks: DataFrame, inviews: DataFrame | None, as_of_ms:
     )
 
 
+def latest_weight(kind: str, as_of_ms: int) -> Column:
+    """An aggregate: the decayed weight of a group's latest event of ``kind``, null without one."""
+    return decayed_weight(F.max(F.when(is_kind(kind), F.col("ts"))), as_of_ms)
+
+
 def weigh_pairs(events: DataFrame, as_of_ms: int) -> DataFrame:
     """One row per pair with its ``click_weight`` and ``inview_weight``, null without the event.
 
     ``events`` have a ``kind`` and a numeric ``ts``.
     """
     return events.groupBy(*PAIR).agg(
-        *[
-            decayed_weight(F.max(F.when(is_kind(kind), F.col("ts"))), as_of_ms).alias(name)
-            for kind, name in ((CLICK, "click_weight"), (INVIEW, "inview_weight"))
-        ]
+        latest_weight(CLICK, as_of_ms).alias("click_weight"),
+        latest_weight(INVIEW, as_of_ms).alias("inview_weight"),
     )
 
 
@@ -100,3 +106,8 @@ def reduce_history(rows: DataFrame) -> DataFrame:
         .agg(F.max("last_ts").alias("last_ts"), F.min("first_pday").alias("first_pday"))
         .select(*rows.columns)
     )
+
+
+def latest_events(history: DataFrame) -> DataFrame:
+    """The stored history as events. They weigh exactly what the logs behind them would."""
+    return history.select(*INTERACTION, F.col("last_ts").alias("ts"))

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +32,13 @@ def top_per_group(
 
 
 def top_overall(rows: DataFrame, count: str, label: str, limit: int, rank: str) -> DataFrame:
-    """The ``limit`` labels with the highest count, numbered from 1; ties go to the smaller label."""
+    """The ``limit`` labels with the highest count, numbered from 1; the smaller wins a tie."""
     best = rows.orderBy(F.desc(count), label).limit(limit)
-    listed = best.agg(F.sort_array(F.collect_list(F.struct(-F.col(count), label, count))).alias("all"))
-    return listed.select(F.posexplode("all").alias("index", "entry")).select(
-        (F.col("index") + 1).alias(rank), f"entry.{label}", f"entry.{count}"
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col(count), label, count)))
+    return (
+        best.agg(in_order.alias("entries"))
+        .select(F.posexplode("entries").alias("index", "entry"))
+        .select((F.col("index") + 1).alias(rank), f"entry.{label}", f"entry.{count}")
     )
 
 
@@ -47,15 +51,16 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumns(marks), "sorted")
 
 
-def _slice_shift(slices: DataFrame, size: Column, origin: Column) -> Column:
-    """For a row's slice: the aggregate ``size`` of all earlier slices less its own ``origin``."""
-    summaries = sorted(slices.groupBy("_slice").agg(size, origin).collect())
-    shifts = [0] * (summaries[-1][0] + 1 if summaries else 1)
-    before = 0
-    for number, slice_size, slice_origin in summaries:
-        shifts[number] = before - slice_origin
-        before += slice_size
-    return F.lit(shifts)[F.col("_slice")]
+def _with_shift(slices: DataFrame, size: Column, origin: Column) -> DataFrame:
+    """Add ``_shift``: the aggregate ``size`` of all earlier slices, less this slice's ``origin``.
+
+    What is collected and broadcast has one row per shuffle partition.
+    """
+    summaries = slices.groupBy("_slice").agg(size.alias("size"), origin.alias("origin"))
+    listed = summaries.toArrow().sort_by("_slice")
+    before = pc.subtract(pc.cumulative_sum(listed["size"]), listed["size"])
+    shifts = pa.table({"_slice": listed["_slice"], "_shift": pc.subtract(before, listed["origin"])})
+    return slices.join(F.broadcast(slices.sparkSession.createDataFrame(shifts)), "_slice")
 
 
 def number_rows(rows: DataFrame, order: Order, place: str) -> DataFrame:
@@ -63,9 +68,8 @@ def number_rows(rows: DataFrame, order: Order, place: str) -> DataFrame:
 
     Rows that ``order`` cannot tell apart share a task, so it should end in a key of the rows.
     """
-    slices = _sorted_slices(rows, order)
-    shift = _slice_shift(slices, size=F.count("*"), origin=F.min("_serial"))
-    return slices.select(*rows.columns, (F.col("_serial") + shift + 1).alias(place))
+    slices = _with_shift(_sorted_slices(rows, order), size=F.count("*"), origin=F.min("_serial"))
+    return slices.select(*rows.columns, (F.col("_serial") + F.col("_shift") + 1).alias(place))
 
 
 def number_repeated_rows(rows: DataFrame, order: Order, place: str) -> DataFrame:
@@ -73,10 +77,10 @@ def number_repeated_rows(rows: DataFrame, order: Order, place: str) -> DataFrame
 
     Only distinct rows are sorted. Each then claims as many places as it has copies.
     """
-    slices = _sorted_slices(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), order)
-    shift = _slice_shift(slices, size=F.sum("_copies"), origin=F.lit(0))
-    last = F.sum("_copies").over(Window.partitionBy("_slice").orderBy("_serial")) + shift
-    claims = slices.select(*rows.columns, "_copies", last.alias("_last"))
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    slices = _with_shift(_sorted_slices(distinct, order), size=F.sum("_copies"), origin=F.lit(0))
+    in_slice = F.sum("_copies").over(Window.partitionBy("_slice").orderBy("_serial"))
+    claims = slices.select(*rows.columns, "_copies", (in_slice + F.col("_shift")).alias("_last"))
     first = F.col("_last") - F.col("_copies") + 1
     return count_through(claims, first, F.col("_last"), place).select(*rows.columns, place)
 

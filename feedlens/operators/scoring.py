@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.affinity import wilson_lower_bound
 from feedlens.operators.content import FEATURE_TYPES, ITEM, feature_bundles, unbundle
 from feedlens.operators.interactions import DEVICE
-from feedlens.operators.skew import HotKeys, Lookup
-from feedlens.workspace import materialize, side_by_side
+from feedlens.operators.skew import HotKeys, Lookup, task_count
+from feedlens.workspace import materialize, materialize_measured, side_by_side
 
 FEATURE = ["feed", "feature_type", "feature"]
 DEVICE_TYPE = ["feed", "feature_type", "device_id"]
@@ -90,9 +90,12 @@ def entry_key(metric: Column) -> Column:
 
 
 def by_metric(sums: DataFrame, **scores: Column) -> DataFrame:
-    """One row per device, feature and ``metric`` that has a ``score``."""
-    wide = sums.select(*DEVICE_FEATURE, *[score.alias(metric) for metric, score in scores.items()])
-    return wide.unpivot(DEVICE_FEATURE, list(scores), "metric", "score").where(F.isnotnull("score"))
+    """One row per row of ``sums`` and ``metric`` that has a ``score``."""
+    return (
+        sums.withColumns(scores)
+        .unpivot(sums.columns, list(scores), "metric", "score")
+        .where(F.isnotnull("score"))
+    )
 
 
 def daily_priors(statistics: DataFrame, pday: str) -> DataFrame:
@@ -105,6 +108,15 @@ def daily_priors(statistics: DataFrame, pday: str) -> DataFrame:
     )
 
 
+def _sum_per_feature(bundled_pairs: DataFrame, keep: Column) -> DataFrame:
+    weights = [F.sum(name).alias(name) for name in ("click_weight", "inview_weight")]
+    return unbundle(bundled_pairs).groupBy(*DEVICE_FEATURE).agg(*weights).where(keep)
+
+
+def _totals_per_type() -> dict[str, Column]:
+    return {"device_click_weight": F.sum("click_weight"), "device_features": F.count("*")}
+
+
 class Interests:
     """The decayed sums over given pair weights and metadata, for all feature types at once.
 
@@ -117,11 +129,14 @@ class Interests:
         metadata: DataFrame,
         types_by_feed: Mapping[str, Sequence[str]] = FEATURE_TYPES,
     ):
-        self.pairs, self._bundles = side_by_side(
-            pairs.sparkSession,
-            lambda: materialize(pairs.where(F.col("feed").isin(*types_by_feed)), "pairs"),
+        spark = pairs.sparkSession
+        in_feeds = pairs.where(F.col("feed").isin(*types_by_feed))
+        (self.pairs, measured), self._bundles = side_by_side(
+            spark,
+            lambda: materialize_measured(in_feeds, "pairs", count=F.count("*")),
             lambda: Lookup(feature_bundles(metadata, types_by_feed), ITEM, "bundles"),
         )
+        self._tasks = task_count(spark, measured["count"])
 
     def per_device(self) -> DataFrame:
         """``c``, ``e`` and ``t`` for each device and feature with a click or an exposure."""
@@ -148,39 +163,28 @@ class Interests:
         return Lookup(feature_sums, FEATURE, "feature-sums").join(device_sums, ["device_id"])
 
     def _device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
-        """The kept rows of ``c``, ``e`` and ``t``, and their number as ``device_features``.
-
-        An ordinary device's pairs are sent to one task while their features are still bundled, so
-        the rows per feature, a dozen times as many, never cross the network. Hot devices are
-        unbundled first and spread over the cluster by feature.
-        """
-        totals = {"device_click_weight": F.sum("click_weight"), "device_features": F.count("*")}
-
-        def bundled(rows: DataFrame) -> DataFrame:
-            return self._bundles.join(rows, spread_by=["device_id"]).drop("newsid")
-
-        def summed(rows: DataFrame) -> DataFrame:
-            weights = [F.sum(name).alias(name) for name in ("click_weight", "inview_weight")]
-            return unbundle(rows).groupBy(*DEVICE_FEATURE).agg(*weights).where(keep)
-
-        def in_one_task(rows: DataFrame) -> DataFrame:
-            same_type = Window.partitionBy("device_id", "feed", "feature_type")
-            return summed(bundled(rows).repartition(*DEVICE)).withColumns(
-                {name: total.over(same_type) for name, total in totals.items()}
-            )
-
-        def across_tasks(rows: DataFrame) -> DataFrame:
-            sums = materialize(summed(bundled(rows)), "hot-device-sums")
-            per_type = sums.groupBy(*DEVICE_TYPE).agg(
-                *[total.alias(name) for name, total in totals.items()]
-            )
-            return Lookup(per_type, DEVICE_TYPE, "hot-device-totals").join(sums, ["feature"])
-
+        """The kept rows of ``c``, ``e`` and ``t``, and their number as ``device_features``."""
         hot_devices = HotKeys(pairs, DEVICE)
         if not hot_devices:
-            return in_one_task(pairs)
+            return self._ordinary_device_sums(pairs, keep)
         ordinary, hot = hot_devices.separate(pairs)
-        return in_one_task(ordinary).unionByName(across_tasks(hot))
+        hot_sums = self._hot_device_sums(hot, keep)
+        return self._ordinary_device_sums(ordinary, keep).unionByName(hot_sums)
+
+    def _ordinary_device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
+        """A device's pairs go to one task first, so its far more feature rows need no shuffle."""
+        bundled = self._bundles.join_partitioned(pairs, self._tasks, by=DEVICE)
+        same_type = Window.partitionBy("device_id", "feed", "feature_type")
+        totals = {name: total.over(same_type) for name, total in _totals_per_type().items()}
+        return _sum_per_feature(bundled, keep).withColumns(totals)
+
+    def _hot_device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
+        """A hot device is spread over the cluster by feature, and its totals are joined back."""
+        bundled = self._bundles.join(pairs, spread_by=["device_id"])
+        sums = materialize(_sum_per_feature(bundled, keep), "hot-device-sums")
+        totals = [total.alias(name) for name, total in _totals_per_type().items()]
+        per_type = Lookup(sums.groupBy(*DEVICE_TYPE).agg(*totals), DEVICE_TYPE, "hot-device-totals")
+        return per_type.join(sums, spread_by=["feature"])
 
     def _feature_sums(self, device_sums: DataFrame) -> DataFrame:
         """Exposures are summed per item before they meet the features, so ``E`` costs little."""
@@ -189,13 +193,12 @@ class Interests:
             .groupBy(*ITEM)
             .agg(F.sum("inview_weight").alias("inview_weight"))
         )
-        exposures = unbundle(self._bundles.rows.join(per_item, ITEM))
+        exposures = unbundle(self._bundles.join(per_item, spread_by=[]))
         clicks = device_sums.where(is_clicked()).drop("inview_weight")
-        everyones_clicks = F.col("feature_click_weight")
-        bounds = {
-            "cohort_share_bound": wilson_lower_bound(F.col("cohort_click_weight"), everyones_clicks),
-            "click_rate_bound": wilson_lower_bound(F.col("feature_inview_weight"), everyones_clicks),
-        }
+
+        def bound_among(trials: str) -> Column:
+            return wilson_lower_bound(F.col(trials), F.col("feature_click_weight"))
+
         return (
             clicks.unionByName(exposures, allowMissingColumns=True)
             .groupBy(*FEATURE)
@@ -205,7 +208,8 @@ class Interests:
                 F.count("click_weight").alias("clickers"),
                 F.sum("device_click_weight").alias("cohort_click_weight"),
             )
-            .withColumns(bounds)
+            .withColumn("cohort_share_bound", bound_among("cohort_click_weight"))
+            .withColumn("click_rate_bound", bound_among("feature_inview_weight"))
         )
 
 

@@ -6,8 +6,9 @@ depends on the row's content alone, so a retried task deals its rows out the sam
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,25 +22,32 @@ _FIELD_BYTES = 16
 _NESTED_BYTES_PER_TEXT_BYTE = 3
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to give rows that multiply after a shuffle.
+
+    Left to itself, Spark sizes tasks by the bytes shuffled and would choose too few.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_LANE.value(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 class HotKeys:
     """The keys of a table that have too many rows for one task. Finding them takes one pass."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
         self.keys = list(keys)
-        found = (
+        self._spark = rows.sparkSession
+        self._listed = (
             rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / ROWS_PER_LANE.value(spark)).alias("lanes"))
+            .agg(F.ceil(F.count("*") / ROWS_PER_LANE.value(self._spark)).alias("lanes"))
             .where(F.col("lanes") > 1)
             .orderBy(F.desc("lanes"))
             .limit(MAX_HOT_KEYS)
+            .toArrow()
         )
-        listed = found.toArrow()
-        self._count = listed.num_rows
-        self._lanes = F.broadcast(spark.createDataFrame(listed, found.schema))
 
     def __len__(self) -> int:
-        return self._count
+        return self._listed.num_rows
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
@@ -63,6 +71,10 @@ class HotKeys:
         copies = self._with_lane_count(other).withColumn(LANE, every_lane).drop("lanes")
         return self.deal(facts, spread_by).join(copies, [*self.keys, LANE], how).drop(LANE)
 
+    @cached_property
+    def _lanes(self) -> DataFrame:
+        return F.broadcast(self._spark.createDataFrame(self._listed))
+
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
         hot = self._lanes.select(F.struct("*").alias("_hot"))
         same_key = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in self.keys]
@@ -83,13 +95,16 @@ def salted_join(
 
 def _row_bytes(schema: T.StructType) -> Column:
     """About what a row takes in a join's hash table."""
+
+    def text_bytes(name: str) -> Column:
+        return F.zeroifnull(F.octet_length(F.col(name).cast("string")).cast("bigint"))
+
     size = F.lit(_FIELD_BYTES * (len(schema) + 1))
     for field in schema:
-        text_bytes = F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += text_bytes
+            size += text_bytes(field.name)
         elif not isinstance(field.dataType, T.AtomicType):
-            size += text_bytes * _NESTED_BYTES_PER_TEXT_BYTE
+            size += text_bytes(field.name) * _NESTED_BYTES_PER_TEXT_BYTE
     return size
 
 
@@ -107,11 +122,21 @@ class Lookup:
     def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` with the table: by broadcast if it proved small, else salted.
 
-        A stream's hot keys are not known in advance, so a large table meets it in a plain join.
+        ``spread_by`` is empty for facts with one row per key, which need no salt. A stream's hot
+        keys are not known in advance, so a large table meets it in a plain join too.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         shuffled = self.rows.hint("merge")
-        if facts.isStreaming:
+        if facts.isStreaming or not spread_by:
             return facts.join(shuffled, self.keys, how)
         return salted_join(facts, shuffled, self.keys, spread_by, how)
+
+    def join_partitioned(self, facts: DataFrame, tasks: int, by: Sequence[str]) -> DataFrame:
+        """An inner :meth:`join` whose result is partitioned ``by`` columns of ``facts``.
+
+        A small table is joined after that shuffle, so that its columns never travel with the facts.
+        """
+        if self.is_small:
+            return self.join(facts.repartition(tasks, *by), spread_by=by)
+        return self.join(facts, spread_by=by).repartition(tasks, *by)

@@ -9,8 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.affinity import decayed_weight
-from feedlens.operators.interactions import CLICK, INVIEW, PAIR, is_kind
+from feedlens.operators.interactions import CLICK, INVIEW, PAIR, is_kind, latest_weight
+from feedlens.workspace import materialize
 
 # A longer silence means that the visit ended, and says nothing about the video.
 LONGEST_WATCH_MS = 600_000
@@ -45,7 +45,7 @@ def with_watch_time(events: DataFrame) -> DataFrame:
 
 
 def watch_score(watch_ms: Column) -> Column:
-    """Near 0 for a video left at once, 1 for a typical or unknown watch, under 2 for the longest."""
+    """Near 0 for a video left at once, 1 for a typical or unknown watch, and always under 2."""
     score = F.log1p(watch_ms / 1000) / math.log1p(TYPICAL_WATCH_MS / 1000)
     return F.coalesce(score, F.lit(1.0))
 
@@ -55,15 +55,11 @@ def weigh_pairs_by_watch_time(events: DataFrame, as_of_ms: int) -> DataFrame:
 
     ``events`` have a ``kind`` and a numeric ``ts``. Exposures weigh as they always do.
     """
-
-    def weight(kind: str) -> Column:
-        return decayed_weight(F.max(F.when(is_kind(kind), F.col("ts"))), as_of_ms)
-
+    distinct = materialize(events.select(*PAIR, "kind", "ts").distinct(), "distinct-events")
+    click_weight = latest_weight(CLICK, as_of_ms) * watch_score(F.max("watch_ms"))
+    inview_weight = latest_weight(INVIEW, as_of_ms)
     return (
-        with_watch_time(events.select(*PAIR, "kind", "ts").distinct())
+        with_watch_time(distinct)
         .groupBy(*PAIR)
-        .agg(
-            (weight(CLICK) * watch_score(F.max("watch_ms"))).alias("click_weight"),
-            weight(INVIEW).alias("inview_weight"),
-        )
+        .agg(click_weight.alias("click_weight"), inview_weight.alias("inview_weight"))
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.jobs.tables import merge_cells
 from feedlens.operators import cells
 from feedlens.sources.tables import read_table
+from feedlens.stores import cell_table
 from feedlens.workspace import scratch_path
 
 
@@ -19,10 +19,11 @@ def cell_upsert(
     spark: SparkSession, data_dir: str, first_new_day: str = "20190131", table: str | None = None
 ) -> DataFrame:
     """The stored cells after merging the writes before ``first_new_day`` and then the rest."""
-    table = table or scratch_path(spark, "cells")
+    stored = cell_table(spark, table or scratch_path(spark, "cells"))
     writes, is_new = _writes(spark, data_dir), F.col("pday") >= first_new_day
-    merge_cells(writes.where(~is_new), table)
-    return merge_cells(writes.where(is_new), table).select(*cells.CELL, "cell_value", "version_ms")
+    stored.merge(writes.where(~is_new))
+    stored.merge(writes.where(is_new))
+    return stored.read().select(*cells.CELL, "cell_value", "version_ms")
 
 
 def cell_row_get(
@@ -34,7 +35,7 @@ def cell_row_get(
 
 def cell_family_scan(spark: SparkSession, data_dir: str, below: str = "2") -> DataFrame:
     """The current cells of all families that sort below a bound."""
-    return cells.scan(_writes(spark, data_dir), F.col("col_family") < below)
+    return cells.scan(_writes(spark, data_dir), cells.key_bounds(families_below=below))
 
 
 def cell_row_range_scan(
@@ -45,17 +46,8 @@ def cell_row_range_scan(
     up_to: str = "rk002",
 ) -> DataFrame:
     """Two scans by row key: "range" from ``start`` to before ``stop``, and "up_to" inclusive."""
-    row_key = F.col("row_key")
     return cells.scan_many(
-        _writes(spark, data_dir), range=(row_key >= start) & (row_key < stop), up_to=row_key <= up_to
+        _writes(spark, data_dir),
+        range=cells.key_bounds(start=start, stop=stop),
+        up_to=cells.key_bounds(up_to=up_to),
     )
-
-
-def cell_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's column families with their sizes."""
-    return cells.family_sizes(_writes(spark, data_dir))
-
-
-def cell_rows_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current cells as one typed row per user."""
-    return cells.user_rows(_writes(spark, data_dir))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.jobs.tables import store_catalogue
 from feedlens.models import topics
 from feedlens.operators import content
 from feedlens.plans.inputs import metadata
+from feedlens.stores import store_catalogue
 from feedlens.workspace import scratch_path
 
 

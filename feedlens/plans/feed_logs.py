@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import days_before
-from feedlens.jobs.tables import merge_interactions
 from feedlens.operators import feed_reports, messages
 from feedlens.operators.content import NEWS, VIDEO
-from feedlens.operators.interactions import CLICK, INVIEW
+from feedlens.operators.interactions import CLICK, INVIEW, history_rows
 from feedlens.plans import inputs
 from feedlens.plans.inputs import AS_OF_MS
 from feedlens.sources.tables import read_table
+from feedlens.stores import interaction_history
 from feedlens.workspace import scratch_path
 
 
@@ -53,13 +53,13 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_daily_merge(
     spark: SparkSession, data_dir: str, first_new_day: str = "20190130", table: str | None = None
 ) -> DataFrame:
-    """The stored history after merging the days before ``first_new_day``, that day and the rest."""
-    table = table or scratch_path(spark, "interaction-history")
+    """The stored history after three merges: before ``first_new_day``, that day and the rest."""
+    history = interaction_history(spark, table or scratch_path(spark, "interaction-history"))
     clicks, inviews = inputs.logs(spark, data_dir)
     pday = F.col("pday")
     for batch in (pday < first_new_day, pday == first_new_day, pday > first_new_day):
-        history = merge_interactions(clicks.where(batch), inviews.where(batch), table)
-    return history
+        history.merge(history_rows(clicks.where(batch), inviews.where(batch)))
+    return history.read()
 
 
 def event_json_decode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

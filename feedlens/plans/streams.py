@@ -114,7 +114,9 @@ def stream_union_word_count(
     """The words of the socket, the log agent and the text topic together, per 5 seconds."""
     destination = destination or Destination.scratch(spark)
     lines = sources.united(
-        _socket_lines(spark, data_dir), _agent_lines(spark, data_dir), _broker_lines(spark, data_dir)
+        _socket_lines(spark, data_dir),
+        _agent_lines(spark, data_dir),
+        _broker_lines(spark, data_dir),
     )
     return words.start_window_counts(lines, destination).final()
 
@@ -129,12 +131,15 @@ def stream_latest_interactions(
 
 
 def stream_category_interest(
-    spark: SparkSession, data_dir: str, destination: Destination | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: Destination | None = None,
+    as_of_ms: int = AS_OF_MS,
 ) -> DataFrame:
     """Each device's decayed interest per news category, from the live click topic."""
     destination = destination or Destination.scratch(spark)
     clicks, metadata = _topics(spark, data_dir, CLICK), inputs.metadata(spark, data_dir)
-    return interests.start_category_interest(clicks, metadata, AS_OF_MS, destination).final()
+    return interests.start_category_interest(clicks, metadata, as_of_ms, destination).final()
 
 
 def stream_hourly_pv_uv(

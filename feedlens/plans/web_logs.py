@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.jobs.web_logs import store_requests
 from feedlens.operators import access_log, geolocation, sketches
 from feedlens.plans import inputs
 from feedlens.sources.tables import read_table
 from feedlens.sources.warehouse import write_table
+from feedlens.stores import store_requests
 from feedlens.workspace import scratch_path
 
 
@@ -44,13 +44,15 @@ def approx_daily_uv(spark: SparkSession, data_dir: str, output: str | None = Non
     """Estimated visitors per day and overall, from daily sketches that are stored in ``output``."""
     requests = access_log.parse_requests(_access_lines(spark, data_dir))
     output = output or scratch_path(spark, "visitor-sketches")
-    return sketches.visitor_estimates(write_table(sketches.daily_visitor_sketches(requests), output))
+    stored = write_table(sketches.daily_visitor_sketches(requests), output)
+    return sketches.visitor_estimates(stored)
 
 
 def ip_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of the operator's log with the city and coordinates of its address."""
     lines = read_table(spark, data_dir, "http_log")
-    return geolocation.locate_requests(lines, inputs.address_directory(spark, data_dir)).drop("line")
+    directory = inputs.address_directory(spark, data_dir)
+    return geolocation.locate_requests(lines, directory).drop("line")
 
 
 def visits_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

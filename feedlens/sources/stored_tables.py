@@ -1,7 +1,7 @@
 """Parquet tables that are updated without ever overwriting a file.
 
-Every update writes a new numbered folder, which counts once Spark has marked it complete. A job
-that stops halfway therefore leaves the table as it was, and readers are never disturbed.
+Every update writes a new folder, which counts once Spark has marked it complete. A job that stops
+halfway therefore leaves the table as it was. A table has one writer at a time.
 """
 
 import re
@@ -10,40 +10,38 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedlens.filesystem import Folder
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-_PART_NAME = re.compile(rf"([0-9]+)-({_CHANGES}|{_SNAPSHOT})-[0-9a-f]+")
+_PART_NAME = re.compile("([0-9]+)-([0-9]+)-[0-9a-f]+")
 
 
 class _Part(NamedTuple):
-    """A folder with a snapshot of the whole table, or with the changes of one batch."""
+    """A folder that holds the batches numbered ``first`` to ``last``."""
 
-    version: int
-    kind: str
+    first: int
+    last: int
     name: str
 
 
-def _current_parts(table: Folder) -> list[_Part]:
-    """The complete parts from the newest back to the last snapshot, one per version."""
-    named = filter(None, map(_PART_NAME.fullmatch, table.entry_names()))
-    current: dict[int, _Part] = {}
-    for part in sorted((_Part(int(m[1]), m[2], m[0]) for m in named), reverse=True):
-        if part.version not in current and table.child(f"{part.name}/_SUCCESS").exists():
-            current[part.version] = part
-            if part.kind == _SNAPSHOT:
-                break
-    return list(current.values())
-
-
-def _next_version(parts: list[_Part]) -> int:
-    return parts[0].version + 1 if parts else 0
+def _next_batch(parts: list[_Part]) -> int:
+    return parts[-1].last + 1 if parts else 0
 
 
-def _write_part(table: Folder, rows: DataFrame, version: int, kind: str) -> _Part:
-    part = _Part(version, kind, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
+def _current_parts(table: Folder) -> list[_Part]:
+    """The fewest complete parts that hold every batch exactly once, oldest first."""
+    names = filter(None, map(_PART_NAME.fullmatch, table.entry_names()))
+    parts = [_Part(int(name[1]), int(name[2]), name[0]) for name in names]
+    current: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last, part.name)):
+        if part.first >= _next_batch(current) and table.child(f"{part.name}/_SUCCESS").exists():
+            current.append(part)
+    return current
+
+
+def _write_part(table: Folder, rows: DataFrame, first: int, last: int) -> _Part:
+    part = _Part(first, last, f"{first:010d}-{last:010d}-{uuid.uuid4().hex}")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(f"{table.path}/{part.name}")
     return part
@@ -52,60 +50,71 @@ def _write_part(table: Folder, rows: DataFrame, version: int, kind: str) -> _Par
 class KeyedTable:
     """A table with one row per key that batches are merged into. The first write creates it.
 
-    ``like`` is a DataFrame or stream with the table's columns. ``reduce`` turns any such rows into
-    one row per key, whatever their order.
+    ``reduce`` turns any rows of ``schema`` into one row per key, whatever their order. A merge
+    writes its batch alone, so its cost does not grow with the table. Every ``fan_in`` batches are
+    then combined into one folder, every ``fan_in`` of those into a larger one, and so on.
     """
 
     def __init__(
         self,
+        spark: SparkSession,
         path: str,
-        like: DataFrame,
+        schema: StructType | str,
         reduce: Callable[[DataFrame], DataFrame],
-        batches_per_snapshot: int = 32,
+        fan_in: int = 8,
     ):
-        self._spark = like.sparkSession
-        self._folder = Folder(self._spark, path)
-        self._schema = like.schema
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = schema
         self._reduce = reduce
-        self._batches_per_snapshot = batches_per_snapshot
-        self._written_here: list[_Part] = []
+        self._fan_in = fan_in
+        self._written_here: set[_Part] = set()
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        parts = _current_parts(self._folder)
-        return self._reduce(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        return self._read(_current_parts(self._folder))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Write the next snapshot from ``rows`` and the stored table alone."""
-        parts = _current_parts(self._folder)
-        merged = self._reduce(self._scan(parts).unionByName(rows) if parts else rows)
-        self._write(merged, _next_version(parts), _SNAPSHOT)
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Merge ``rows`` as the next batch, and return that batch as stored."""
+        return self.apply_batch(self._reduce(rows), _next_batch(_current_parts(self._folder)))
 
     def apply_batch(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a stream's batch, which has one row per key, and return it as stored.
+        """Store a numbered batch, which has one row per key, and return it as stored.
 
-        Only the changes are written, and now and then a snapshot. Of a batch that is replayed after
-        a restart just one attempt is read, so it counts once even where ``reduce`` adds up.
+        Of a batch that a stream replays after a restart just one attempt is read, so it counts once
+        even where ``reduce`` adds up.
         """
         parts = _current_parts(self._folder)
-        if parts and parts[0].version > batch_id:
+        if parts and parts[-1].last > batch_id:
             raise ValueError(f"{self._folder.path} is ahead of the stream's checkpoint")
-        if len(parts) > self._batches_per_snapshot and parts[0].version < batch_id:
-            self._write(self._reduce(self._scan(parts)), parts[0].version, _SNAPSHOT)
-            self._remove_own_parts_before(parts[-1])
-        return self._scan([self._write(changes, batch_id, _CHANGES)])
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+        due = [part for part in parts if self._combine_from(batch_id) <= part.first < batch_id]
+        if len(due) > 1:
+            self._remove_own_parts_except(parts)
+            self._write(self._read(due), due[0].first, due[-1].last)
+        return self._read([self._write(changes, batch_id, batch_id)])
+
+    def _combine_from(self, batch_id: int) -> int:
+        """The first of the batches that are due to be combined when ``batch_id`` arrives."""
+        span = 1
+        while batch_id and batch_id % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return batch_id - span
+
+    def _read(self, parts: list[_Part]) -> DataFrame:
         paths = [f"{self._folder.path}/{part.name}" for part in parts]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return self._reduce(rows) if len(parts) > 1 else rows
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> _Part:
-        self._written_here.append(_write_part(self._folder, rows, version, kind))
-        return self._written_here[-1]
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
+        part = _write_part(self._folder, rows, first, last)
+        self._written_here.add(part)
+        return part
 
-    def _remove_own_parts_before(self, oldest_needed: _Part) -> None:
-        """Remove what this very object wrote and two snapshots have since superseded."""
-        for part in [part for part in self._written_here if part < oldest_needed]:
+    def _remove_own_parts_except(self, current: list[_Part]) -> None:
+        """Remove what this very object wrote and superseded earlier, so readers have had time."""
+        for part in self._written_here.difference(current):
             self._folder.remove_child(part.name)
             self._written_here.remove(part)
 
@@ -118,8 +127,9 @@ class DailyTable:
         self._folder = Folder(spark, path)
 
     def write_day(self, rows: DataFrame, pday: str) -> None:
+        """Make ``rows`` the content of that day."""
         day = self._folder.child(f"pday={pday}")
-        _write_part(day, rows, _next_version(_current_parts(day)), _SNAPSHOT)
+        _write_part(day, rows, first=0, last=_next_batch(_current_parts(day)))
 
     def read(self) -> DataFrame:
         """The rows of every day, each as last written."""

@@ -42,14 +42,15 @@ def start_latest_interactions(messages: DataFrame, destination: Destination) ->
     log = with_event_fields(messages.select(*MESSAGE, "msg_value"), "msg_value").withColumn(
         "msg_value", F.when(~is_usable(), F.col("msg_value"))
     )
-    table = KeyedTable(f"{destination.output}/result", _as_interactions(log), _reduce_interactions)
+    path, schema = f"{destination.output}/result", _as_interactions(log).schema
+    table = KeyedTable(log.sparkSession, path, schema, _reduce_interactions)
     set_aside = destination.table("unusable", _unusable(log), MESSAGE)
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def deliver(batch: DataFrame, batch_id: int) -> DataFrame:
         batch.persist()
         try:
             set_aside.upsert(_unusable(batch), batch_id)
-            table.apply_batch(_reduce_interactions(_as_interactions(batch)), batch_id)
+            return table.apply_batch(_reduce_interactions(_as_interactions(batch)), batch_id)
         finally:
             batch.unpersist()
 

@@ -10,19 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.sources.stored_tables import KeyedTable
 from feedlens.workspace import scratch_path
 
+# Stores a numbered batch and returns the result rows that it changed.
+Delivery = Callable[[DataFrame, int], DataFrame]
+
 
 class LatestRows:
     """A stored table in which a key's row from a later batch replaces the earlier one."""
 
     def __init__(self, path: str, like: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._table = KeyedTable(path, self._stamped(like, 0), self._newest)
+        schema = self._stamped(like, 0).schema
+        self._table = KeyedTable(like.sparkSession, path, schema, self._newest)
 
     def read(self) -> DataFrame:
+        """The latest row of every key."""
         return self._table.read().drop("batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored, so that reading it again costs no recomputation."""
+        """Store a batch and return it as stored, so that reading it again recomputes nothing."""
         return self._table.apply_batch(self._stamped(rows, batch_id), batch_id).drop("batch_id")
 
     def groups_touched_by(self, changes: DataFrame, group: str) -> DataFrame:
@@ -50,12 +55,13 @@ class Destination:
     """Where a stream keeps its tables and its progress. Using both again resumes the stream.
 
     With an ``interval`` such as "5 seconds" the stream runs until it is stopped. Without one it
-    works off what has arrived and ends.
+    works off what has arrived and ends. Every batch prints ``preview_rows`` of its changed rows.
     """
 
     output: str
     checkpoint: str
     interval: str | None = None
+    preview_rows: int = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Destination":
@@ -67,10 +73,16 @@ class Destination:
         """The table ``name`` in the output folder, with the columns of ``like``."""
         return LatestRows(f"{self.output}/{name}", like, keys)
 
-    def start(self, stream: DataFrame, deliver: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def start(self, stream: DataFrame, deliver: Delivery) -> StreamingQuery:
         """Hand every batch's new and changed rows to ``deliver``, with the batch's id."""
+
+        def deliver_and_preview(batch: DataFrame, batch_id: int) -> None:
+            stored = deliver(batch, batch_id)
+            if self.preview_rows:
+                stored.show(self.preview_rows, truncate=False)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
+        writer = stream.writeStream.outputMode("update").foreachBatch(deliver_and_preview)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
@@ -87,7 +99,9 @@ class LiveResult:
         return self.current()
 
 
-def keep_current(aggregates: DataFrame, keys: Sequence[str], destination: Destination) -> LiveResult:
+def keep_current(
+    aggregates: DataFrame, keys: Sequence[str], destination: Destination
+) -> LiveResult:
     """Upsert the changed rows of a streaming aggregation into the table ``result``."""
     table = destination.table("result", aggregates, keys)
     return LiveResult(destination.start(aggregates, table.upsert), table.read)
@@ -109,8 +123,8 @@ def keep_summary_current(
     detail = destination.table("detail", aggregates, keys)
     summary = destination.table("result", summarize(detail.read()), summary_keys)
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def deliver(batch: DataFrame, batch_id: int) -> DataFrame:
         changes = detail.upsert(batch, batch_id)
-        summary.upsert(summarize(detail.groups_touched_by(changes, keys[0])), batch_id)
+        return summary.upsert(summarize(detail.groups_touched_by(changes, keys[0])), batch_id)
 
     return LiveResult(destination.start(aggregates, deliver), summary.read)

@@ -102,10 +102,10 @@ def start_top_words(
     rankings = destination.table("rankings", counts, WINDOW_WORD)
     result = destination.table("result", top_of(rankings.read()), ["window_start", "word_rank"])
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def deliver(batch: DataFrame, batch_id: int) -> DataFrame:
         changed = detail.groups_touched_by(detail.upsert(batch, batch_id), "window_start")
         ranked = rankings.upsert(changed.orderBy("window_start", *highest_first), batch_id)
-        result.upsert(top_of(ranked), batch_id)
+        return result.upsert(top_of(ranked), batch_id)
 
     return LiveResult(destination.start(counts, deliver), result.read)
 
@@ -120,14 +120,14 @@ def start_frequent_words(
     half of ``share``; reporting from one and a half times ``share`` then meets both promises.
     """
     candidates = math.ceil(1 / share)
-    top = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(candidates), F.lit(_COUNTERS_PER_CANDIDATE * candidates)
-    )
+    counters = _COUNTERS_PER_CANDIDATE * candidates
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(candidates), F.lit(counters))
     summary = split_into_words(lines).agg(top.alias("top"), F.count("*").alias("total_words"))
     live = keep_current(summary, [], destination)
 
     def reported() -> DataFrame:
-        words = live.current().select(F.inline("top").alias("word", "count_estimate"), "total_words")
+        estimates = F.inline("top").alias("word", "count_estimate")
+        words = live.current().select(estimates, "total_words")
         return words.where(F.col("count_estimate") >= 1.5 * share * F.col("total_words"))
 
     return LiveResult(live.query, reported)

@@ -1,9 +1,6 @@
 """Helpers that the tests share."""
 
-import importlib
-import inspect
 import math
-import pkgutil
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,8 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedlens import plans
 from feedlens.plans import definitions
+from feedlens.plans.registry import QUERIES
 from feedlens.settings import LINES_PER_BLOCK, MAX_BROADCAST_BYTES, ROWS_PER_LANE
 from feedlens.sources.tables import SCHEMAS
 
@@ -29,18 +26,6 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
 }
 
-
-def _queries():
-    """The public functions in ``feedlens.plans`` that return a query's result, by name."""
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for module_name in sorted(names - {"definitions", "inputs"}):
-        module = importlib.import_module(f"{plans.__name__}.{module_name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                yield name, function
-
-
-QUERIES = dict(_queries())
 EXACT_QUERIES = [name for name in QUERIES if definitions.has_sql(name)]
 
 

@@ -10,9 +10,10 @@ import pytest
 from feedlens import cli
 from feedlens.sources.database import embedded_database
 from feedlens.sources.stored_tables import DailyTable
+from feedlens.stores import cell_table, interaction_history
 from feedlens.streaming.sources import AGENT_EVENT_SCHEMA
 from tests import odd_rows
-from tests.support import arrow_table, defined_rows, rows_of
+from tests.support import arrow_table, assert_meets_definition, defined_rows, rows_of
 
 AS_OF = "2019-02-01T00:00:00Z"
 
@@ -179,10 +180,6 @@ def test_the_catalogue_sets_rejected_lines_aside_with_a_reason(spark, run, text_
     assert rows_of(reasons) == [("malformed", 9), ("missing_id", 3)]
 
 
-def newest_snapshot(spark, table):
-    return spark.read.parquet(str(max(table.iterdir())))
-
-
 def test_merging_a_day_again_or_out_of_order_changes_nothing(spark, run, text_file, out):
     logs = {
         pday: text_file(pday, [json.dumps({"deviceId": "d", "newsid": "n", "ts": ts})])
@@ -191,16 +188,57 @@ def test_merging_a_day_again_or_out_of_order_changes_nothing(spark, run, text_fi
     for pday in ("20190131", "20190130", "20190131"):
         inputs = f"--clicks {logs[pday]} --inviews {logs[pday]}"
         assert run(f"merge-day-of-logs --feed news --pday {pday} {inputs} --table {out}")
-    assert rows_of(newest_snapshot(spark, out)) == [
+    assert rows_of(interaction_history(spark, out).read()) == [
         ("news", kind, "d", "n", 1000, "20190130") for kind in ("click", "inview")
     ]
 
 
+def test_profiles_from_the_history_equal_those_from_logs(run, text_file, out, odd_dir, tmp_path):
+    table, metadata = tmp_path / "history", text_file("metadata", metadata_lines("news"))
+    options = f"--table {table} --metadata {metadata} --as-of {AS_OF} --output {out}"
+    assert run(f"build-history-profiles --kind news {options}") is None
+    for day in (0, 1):
+        clicks = text_file(f"clicks-{day}", event_lines(odd_rows.CLICKS[day::2], "news"))
+        inviews = text_file(f"inviews-{day}", event_lines(odd_rows.INVIEWS[day::2], "news"))
+        logs = f"--clicks {clicks} --inviews {inviews}"
+        assert run(f"merge-day-of-logs --feed news --pday 2019013{day} {logs} --table {table}")
+    assert run(f"build-history-profiles --kind news {options}")
+    assert sorted(written_lines(out)) == packed(defined_rows(odd_dir, "news_profile"))
+
+
+def test_any_query_runs_as_a_job(spark, run, out, odd_dir):
+    options = f"--data-dir {odd_dir} --as-of {AS_OF} --output {out}"
+    assert run(f"run-query --query active_devices {options}") is None
+    report = run(f"run-query --query interaction_weights {options}")
+    assert report["rows"] == len(defined_rows(odd_dir, "interaction_weights"))
+    assert_meets_definition(spark.read.parquet(str(out)), odd_dir, "interaction_weights")
+
+
+def test_stored_cells_can_be_fetched_scanned_and_listed(spark, run, odd_dir, tmp_path):
+    table = f"--table {tmp_path}/cells"
+    assert run(f"list-cell-families {table}") is None
+    run(f"put-cells --puts {odd_dir}/cell_puts.parquet {table}")
+    scanned = defined_rows(odd_dir, "cell_row_range_scan")
+    expected_by_command = {
+        "get-cells --row-keys rk0001,unknown": defined_rows(odd_dir, "cell_row_get"),
+        "scan-cells --families-below 2": defined_rows(odd_dir, "cell_family_scan"),
+        "scan-cells --up-to rk002": [row[1:] for row in scanned if row[0] == "up_to"],
+        "scan-cells --start rowkey_1 --stop rowkey_2": [
+            row[1:] for row in scanned if row[0] == "range"
+        ],
+    }
+    for number, (command, expected) in enumerate(expected_by_command.items()):
+        assert run(f"{command} {table} --output {tmp_path}/{number}") == {"cells": len(expected)}
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{number}")) == expected
+    families = [tuple(family.values()) for family in run(f"list-cell-families {table}")["families"]]
+    assert families == [row[:3] for row in defined_rows(odd_dir, "cell_families")]
+
+
 def test_putting_cells_again_changes_nothing(spark, run, out, odd_dir):
     expected = defined_rows(odd_dir, "cell_upsert")
     for _ in range(2):
         assert run(f"put-cells --puts {odd_dir}/cell_puts.parquet --table {out}") == {"cells": 9}
-        cells = newest_snapshot(spark, out)
+        cells = cell_table(spark, out).read()
         columns = ["row_key", "col_family", "qualifier", "cell_value", "version_ms"]
         assert rows_of(cells.select(*columns)) == expected
 

@@ -50,7 +50,7 @@ def adding_table(spark, path, **options):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return KeyedTable(str(path), counts(spark), add_up, **options)
+    return KeyedTable(spark, str(path), counts(spark).schema, add_up, **options)
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
@@ -64,17 +64,26 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 4), ("b", 1)]
 
 
-def test_replayed_batches_count_once_across_snapshots(spark, tmp_path):
+def test_a_merge_writes_only_its_own_batch(spark, tmp_path):
+    table = adding_table(spark, tmp_path)
+    table.merge(counts(spark, *[(f"old-{n}", 1) for n in range(50)]))
+    table.merge(counts(spark, ("old-0", 1), ("old-0", 1)))
+    assert rows_of(spark.read.parquet(str(max(tmp_path.iterdir())))) == [("old-0", 2)]
+    assert rows_of(table.read().where("n > 1")) == [("old-0", 3)]
+
+
+def test_replayed_batches_count_once_while_they_are_combined(spark, tmp_path):
     adding_table(spark, tmp_path).apply_batch(counts(spark, ("a", 1)), 0)
     (from_earlier_run,) = tmp_path.iterdir()
-    table = adding_table(spark, tmp_path, batches_per_snapshot=2)
+    table = adding_table(spark, tmp_path, fan_in=2)
     for batch_id in range(1, 8):
         for _attempt in range(2):
             table.apply_batch(counts(spark, ("a", 1)), batch_id)
         assert rows_of(table.read()) == [("a", batch_id + 1)]
-    versions = {int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()}
+    held = {tuple(map(int, folder.name.split("-")[:2])) for folder in tmp_path.iterdir()}
+    current, just_superseded = {(0, 3), (4, 5), (6, 6), (7, 7)}, {(4, 4), (5, 5)}
     assert from_earlier_run.exists()
-    assert versions == {0, 4, 5, 6, 7}
+    assert held == {(0, 0)} | current | just_superseded
 
 
 def test_a_database_round_trip_keeps_values_and_types(spark):

@@ -1,5 +1,6 @@
 """Streams deliver after every batch and lose or double nothing across stops and crashes."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -90,6 +91,12 @@ def test_a_running_stream_shows_its_totals_after_every_batch(spark, data_dir, tm
         live.query.stop()
 
 
+def test_a_batchs_changes_can_be_printed(spark, data_dir, destination, capsys):
+    send(data_dir, (0, "hello hello"))
+    QUERIES["stream_running_word_count"](spark, data_dir, replace(destination, preview_rows=10))
+    assert "|hello|2 " in capsys.readouterr().out
+
+
 def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, data_dir, destination, tmp_path):
     for _ in range(2):
         send(data_dir, (0, "a"))
