@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from feedlens.functions.times import DAY_MS
 from feedlens.operators.ranking import number_rows, top_per_group
 from feedlens.operators.sequences import count_through
-from feedlens.operators.skew import LANE, HotKeys, Lookup
+from feedlens.operators.skew import Lookup
 from feedlens.workspace import materialize, side_by_side
 
 _CLICK = ["device_id", "newsid"]
-# Two clicks of a device are co-clicks if they are at most this many clicks apart.
+# Two clicks of a device are co-clicks if they fall on one day, at most this many clicks apart.
 _CO_CLICK_DISTANCE = 3
 # The size of the nearest-neighbour model: how many related articles it knows per article.
 _NEIGHBOURS = 20
@@ -37,28 +37,15 @@ def without_held_out(clicks: DataFrame) -> DataFrame:
     return clicks.join(held_out_clicks(clicks), _CLICK, "left_anti")
 
 
-def _in_context(clicks: DataFrame) -> DataFrame:
-    """Each click with its ``recency`` and the articles that the device clicked ``next``."""
-    history = Window.partitionBy("device_id", LANE)
-    in_order = history.orderBy("last_ts", "newsid")
-    following = [F.lead("newsid", n + 1).over(in_order) for n in range(_CO_CLICK_DISTANCE)]
-    age = F.max("last_ts").over(history) - F.col("last_ts")
-    return (
-        HotKeys(clicks, ["device_id"])
-        .deal(clicks, spread_by=["newsid"])
-        .select(
-            *_CLICK,
-            F.pow(0.5, age / _HALF_LIFE_MS).alias("recency"),
-            F.array_compact(F.array(*following)).alias("next"),
-        )
-    )
-
-
-def _neighbours(in_context: DataFrame) -> Lookup:
+def _neighbours(clicks: DataFrame) -> Lookup:
     """Each article's most often co-clicked articles, as ``candidate`` with a ``strength``."""
+    day = F.floor(F.col("last_ts") / DAY_MS)
+    in_order = Window.partitionBy("device_id", day).orderBy("last_ts", "newsid")
+    following = [F.lead("newsid", n + 1).over(in_order) for n in range(_CO_CLICK_DISTANCE)]
     both_ways = F.stack(F.lit(2), "newsid", "other", "other", "newsid").alias("newsid", "candidate")
     counts = (
-        in_context.select("newsid", F.explode("next").alias("other"))
+        clicks.select("newsid", F.array_compact(F.array(*following)).alias("next"))
+        .select("newsid", F.explode("next").alias("other"))
         .select(both_ways)
         .groupBy("newsid", "candidate")
         .agg(F.count("*").alias("co_clicks"))
@@ -70,13 +57,32 @@ def _neighbours(in_context: DataFrame) -> Lookup:
     return Lookup(related, ["newsid"], "neighbours")
 
 
-def _popular_candidates(clicks: DataFrame, list_length: int) -> DataFrame:
-    """For each device, so many of the most clicked articles that ``list_length`` must be unread."""
+def _charts(clicks: DataFrame) -> Lookup:
+    """Every article as a ``candidate``, with a ``chart_place`` from the most clicked down."""
     readers = clicks.groupBy(F.col("newsid").alias("candidate")).agg(F.count("*").alias("readers"))
-    charts = number_rows(readers, [F.desc("readers"), "candidate"], "chart_place").drop("readers")
-    needed = clicks.groupBy("device_id").agg((F.count("*") + list_length).alias("places"))
-    places = count_through(needed, F.lit(1), F.col("places"), "chart_place").drop("places")
-    return Lookup(charts, ["chart_place"], "charts").join(places, spread_by=["device_id"])
+    charts = number_rows(readers, [F.desc("readers"), "candidate"], "chart_place")
+    return Lookup(charts.drop("readers"), ["chart_place"], "charts")
+
+
+def _devices(clicks: DataFrame) -> Lookup:
+    """Each device's number of ``articles`` and the time of its ``latest`` click."""
+    summary = F.count("*").alias("articles"), F.max("last_ts").alias("latest")
+    return Lookup(clicks.groupBy("device_id").agg(*summary), ["device_id"], "readers")
+
+
+def _related_candidates(clicks: DataFrame, devices: Lookup, neighbours: Lookup) -> DataFrame:
+    """Every click's ``vote`` for each of its article's neighbours."""
+    recency = F.pow(0.5, (F.col("latest") - F.col("last_ts")) / _HALF_LIFE_MS)
+    weighed = devices.join(clicks, spread_by=["newsid"]).select(*_CLICK, recency.alias("recency"))
+    vote = F.col("strength") * F.col("recency")
+    related = neighbours.join(weighed, spread_by=["device_id"])
+    return related.select("device_id", "candidate", vote.alias("vote"))
+
+
+def _popular_candidates(devices: Lookup, charts: Lookup, list_length: int) -> DataFrame:
+    """For each device, so many of the most clicked articles that ``list_length`` must be unread."""
+    places = count_through(devices.rows, F.lit(1), F.col("articles") + list_length, "chart_place")
+    return charts.join(places.select("device_id", "chart_place"), spread_by=["device_id"])
 
 
 def recommend_by_co_clicks(clicks: DataFrame, list_length: int = 10) -> DataFrame:
@@ -86,16 +92,14 @@ def recommend_by_co_clicks(clicks: DataFrame, list_length: int = 10) -> DataFram
     stay short are filled with the most clicked articles, whose scores are negative.
     """
     clicks = materialize(clicks.select(*_CLICK, "last_ts"), "clicks")
-
-    def related_candidates() -> DataFrame:
-        in_context = materialize(_in_context(clicks), "clicks-in-context")
-        related = _neighbours(in_context).join(in_context, spread_by=["device_id"])
-        vote = F.col("strength") * F.col("recency")
-        return related.select("device_id", "candidate", vote.alias("vote"))
-
-    related, popular = side_by_side(
-        clicks.sparkSession, related_candidates, lambda: _popular_candidates(clicks, list_length)
+    neighbours, charts, devices = side_by_side(
+        clicks.sparkSession,
+        lambda: _neighbours(clicks),
+        lambda: _charts(clicks),
+        lambda: _devices(clicks),
     )
+    related = _related_candidates(clicks, devices, neighbours)
+    popular = _popular_candidates(devices, charts, list_length)
     score = F.coalesce(F.sum("vote"), -F.min("chart_place").cast("double"))
     unread = (
         related.unionByName(popular, allowMissingColumns=True)

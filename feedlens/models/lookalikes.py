@@ -92,7 +92,8 @@ def _cosines(block: pa.Table) -> np.ndarray:
 def _search_block(block: pa.Table, neighbours: int, min_similarity: float) -> pa.Table:
     cosines = np.minimum(_cosines(block), 1.0)
     np.fill_diagonal(cosines, -np.inf)
-    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :neighbours]
+    wanted = min(neighbours, block.num_rows)
+    nearest = np.argpartition(-cosines, wanted - 1, axis=1)[:, :wanted]
     similarities = np.take_along_axis(cosines, nearest, axis=1)
     device, rank = np.nonzero(similarities >= min_similarity - _FLOAT_NOISE)
     return pa.table(

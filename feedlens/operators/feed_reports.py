@@ -1,6 +1,6 @@
 """Reports on the raw click and exposure logs: audiences, traffic, click rates and data quality."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.affinity import wilson_lower_bound
@@ -13,6 +13,7 @@ from feedlens.operators.interactions import (
     INVIEW,
     PAIR,
     both_logs,
+    count_of,
     has_ids,
     has_time,
     is_kind,
@@ -23,10 +24,6 @@ from feedlens.operators.ranking import number_rows
 _ROW_CLASSES = ("missing_id", "bad_ts", "unknown_item", "unexposed", "good_rows")
 
 
-def _count_of(kind: str) -> Column:
-    return F.count_if(is_kind(kind))
-
-
 def _audience(log: DataFrame) -> DataFrame:
     return log.select(*DEVICE).where(is_filled(F.col("device_id")))
 
@@ -70,8 +67,8 @@ def click_delays(clicks: DataFrame, inviews: DataFrame) -> DataFrame:
         usable_events(both_logs(clicks, inviews))
         .groupBy(*PAIR)
         .agg(
-            _count_of(CLICK).alias("click_rows"),
-            _count_of(INVIEW).alias("inview_rows"),
+            count_of(CLICK).alias("click_rows"),
+            count_of(INVIEW).alias("inview_rows"),
             (first_click - first_inview).alias("delay_ms"),
         )
         .where(F.col("delay_ms").isNotNull())
@@ -85,7 +82,7 @@ def item_click_rates(clicks: DataFrame, inviews: DataFrame) -> DataFrame:
         .select(*PAIR, "kind")
         .distinct()
         .groupBy(*ITEM)
-        .agg(_count_of(INVIEW).alias("viewers"), _count_of(CLICK).alias("clickers"))
+        .agg(count_of(INVIEW).alias("viewers"), count_of(CLICK).alias("clickers"))
         .withColumn("click_rate_bound", wilson_lower_bound(F.col("viewers"), F.col("clickers")))
     )
 
@@ -98,7 +95,7 @@ def hourly_traffic(clicks: DataFrame, inviews: DataFrame) -> DataFrame:
         .select(*PAIR, "kind", "ts")
         .distinct()
         .groupBy(*DEVICE, F.floor(F.col("ts") / HOUR_MS).alias("hour"))
-        .agg(_count_of(INVIEW).alias("inviews"), _count_of(CLICK).alias("clicks"))
+        .agg(count_of(INVIEW).alias("inviews"), count_of(CLICK).alias("clicks"))
         .groupBy("feed", "hour")
         .agg(
             utc_day(F.timestamp_millis(hour * HOUR_MS)).cast("string").alias("event_date"),

@@ -1,11 +1,11 @@
-"""Graphs in the logs: devices linked by shared ids, and devices linked to the items they clicked."""
+"""Graphs in the logs: devices linked by shared ids, and linked to the items they clicked."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import is_filled, matches
 from feedlens.operators.content import ITEM
-from feedlens.operators.interactions import DEVICE, PAIR
+from feedlens.operators.interactions import DEVICE, INTERACTION, PAIR
 from feedlens.operators.skew import HotKeys, Lookup, salted_join
 from feedlens.workspace import materialize, materialize_measured
 
@@ -23,14 +23,31 @@ def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
-    """For each ``node``, whichever of itself and its neighbours comes first in a shuffled order."""
+    """For each ``node``, whichever node within two hops comes first in a shuffled order.
+
+    Two hops let all neighbours of a hub agree at once, wherever the hub stands in the order.
+    """
 
     def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
 
     both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    first = F.least(priority("node"), F.min(priority("neighbour")))
-    return Lookup(both_ways.groupBy("node").agg(first["id"].alias("leader")), ["node"], "leaders")
+    first_neighbours = both_ways.groupBy("node").agg(F.min(priority("neighbour")).alias("first"))
+    leaders = (
+        Lookup(first_neighbours, ["node"], "first-neighbours")
+        .join(both_ways, spread_by=["neighbour"])
+        .groupBy("neighbour")
+        .agg(F.min(F.least(priority("node"), "first"))["id"].alias("leader"))
+    )
+    return Lookup(leaders.withColumnRenamed("neighbour", "node"), ["node"], "leaders")
+
+
+def _between_leaders(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    """The edges with both ends replaced by their leaders."""
+    for end, other_end in (("a", "b"), ("b", "a")):
+        edges = leaders.join(edges.withColumn("node", F.col(end)), spread_by=[other_end])
+        edges = edges.withColumnRenamed("leader", f"{end}_leader")
+    return edges.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,15 +58,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of a component's size, even for a chain, and each works on fewer edges.
     """
     edges, remaining = _stored_edges(edges)
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+    if not remaining:
+        return edges.toDF("node", "component")
     contractions = []
     while remaining:
         leaders = _choose_leaders(edges, seed=len(contractions))
         contractions.append(leaders.rows)
-        for end, other_end in (("a", "b"), ("b", "a")):
-            edges = leaders.join(edges.withColumnRenamed(end, "node"), spread_by=[other_end])
-            edges = edges.select(F.col("leader").alias(end), other_end)
-        edges, remaining = _stored_edges(edges)
+        edges, remaining = _stored_edges(_between_leaders(edges, leaders))
+    labels = contractions.pop().withColumnRenamed("leader", "component")
     for merged in reversed(contractions):
         of_leaders = labels.withColumnRenamed("node", "leader")
         labels = salted_join(merged, of_leaders, ["leader"], ["node"], "left").select(
@@ -93,6 +109,18 @@ def identity_groups(log: DataFrame) -> DataFrame:
     )
 
 
+def events_per_user(events: DataFrame, groups: DataFrame) -> DataFrame:
+    """The latest events of every device, with its ``group_id`` in place of the ``device_id``."""
+    others = groups.where(F.col("group_id") != F.col("device_id")).select("device_id", "group_id")
+    latest = events.groupBy(*INTERACTION).agg(F.max("ts").alias("ts"))
+    return (
+        Lookup(others, ["device_id"], "group-ids")
+        .join(latest, spread_by=["newsid"], how="left")
+        .withColumn("device_id", F.coalesce("group_id", "device_id"))
+        .drop("group_id")
+    )
+
+
 def walk_scores(click_weights: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """Each item's ``walk_score`` after ``steps`` of weighted PageRank on its feed's click graph.
 

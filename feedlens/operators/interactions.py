@@ -24,10 +24,12 @@ HISTORY_SCHEMA = (
 
 
 def has_ids() -> Column:
+    """Whether a raw log row names a device and an item."""
     return is_filled(F.col("device_id")) & is_filled(F.col("newsid"))
 
 
 def has_time() -> Column:
+    """Whether a raw log row's ``ts`` is a time."""
     return is_epoch_millis(F.col("ts"))
 
 
@@ -37,9 +39,15 @@ def is_usable() -> Column:
 
 
 def is_kind(kind: str) -> Column:
+    """Whether a row of :func:`both_logs` comes from the log of ``kind``."""
     return F.col("kind") == kind
 
 
+def count_of(kind: str) -> Column:
+    """An aggregate: how many of a group's rows come from the log of ``kind``."""
+    return F.count_if(is_kind(kind))
+
+
 def usable_events(log: DataFrame) -> DataFrame:
     """The usable rows of a log, with ``ts`` as a number."""
     return log.where(is_usable()).withColumn("ts", F.col("ts").try_cast("bigint"))

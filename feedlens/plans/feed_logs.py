@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import days_before
-from feedlens.operators import feed_reports, messages
+from feedlens.operators import engagement, feed_reports, messages
 from feedlens.operators.content import NEWS, VIDEO
 from feedlens.operators.interactions import CLICK, INVIEW, history_rows
 from feedlens.plans import inputs
@@ -44,6 +44,21 @@ def feed_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.hourly_traffic(*inputs.logs(spark, data_dir))
 
 
+def position_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click rate at each page and position of the list."""
+    return engagement.click_rates_by_place(inputs.events(spark, data_dir))
+
+
+def visit_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits end on each page, how many of them have a click, and how long they last."""
+    return engagement.visit_depth(inputs.events(spark, data_dir))
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new devices come back on each later day."""
+    return engagement.retention(inputs.events(spark, data_dir))
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many log rows the profile jobs drop or cannot match, and why."""
     clicks, inviews = inputs.logs(spark, data_dir)

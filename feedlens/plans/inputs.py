@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.geolocation import AddressDirectory
-from feedlens.operators.interactions import pair_weights
+from feedlens.operators.interactions import both_logs, pair_weights, usable_events
 from feedlens.sources.tables import read_table
 
 # The run time that queries assume unless they are given another: 2019-02-01T00:00:00Z.
@@ -11,6 +11,7 @@ AS_OF_MS = 1_548_979_200_000
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log."""
     return read_table(spark, data_dir, "click_log")
 
 
@@ -19,7 +20,13 @@ def logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return clicks(spark, data_dir), read_table(spark, data_dir, "inview_log")
 
 
+def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable rows of both logs."""
+    return usable_events(both_logs(*logs(spark, data_dir)))
+
+
 def metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata lines of articles and videos."""
     return read_table(spark, data_dir, "content_meta")
 
 
@@ -34,4 +41,5 @@ def clicked_pairs(spark: SparkSession, data_dir: str, as_of_ms: int) -> DataFram
 
 
 def address_directory(spark: SparkSession, data_dir: str) -> AddressDirectory:
+    """The address ranges, indexed for lookups."""
     return AddressDirectory(read_table(spark, data_dir, "ip_ranges"))

@@ -49,6 +49,14 @@ _ID_CHAIN = [
     event(f"chain-{n:02d}", "n1", "null", dhid=f"install-{n // 2}", imei=f"phone-{(n + 1) // 2}")
     for n in range(12)
 ]
+_PLACES = [
+    {"visit_token": "a", "page_no": "1", "pos": "0"},
+    {"visit_token": "a", "page_no": "01", "pos": "0"},
+    {"visit_token": "a", "page_no": "10", "pos": "null"},
+    {"visit_token": "b", "page_no": "-1", "pos": "3\n"},
+    {"visit_token": "", "page_no": "9", "pos": "9999999999"},
+    {"visit_token": None, "page_no": "2", "pos": "5"},
+]
 CLICKS = [
     *_UNUSABLE_EVENTS,
     *_ID_CHAIN[::2],
@@ -63,7 +71,7 @@ CLICKS = [
     event(ASTRAL, "n4", 7, ip="0.0.0.150"),
     event("～", "n4", 7, ip="9.9.9.9"),
     *[event("busy", f"n{n}", n * DAY_MS, pday=f"2019012{n}", ip="0.0.0.15") for n in range(1, 8)],
-    *[event(f"fan-{n}", "n1", n * 1000, ip="0.0.0.15") for n in range(6)],
+    *[event(f"fan-{n}", "n1", n * 1000, ip="0.0.0.15", **_PLACES[n]) for n in range(6)],
     event("d1", "v1", 600_001, feed="video"),
     event("d1", "n1", 599_000, feed="video"),
     event("d2", "v1", 2_000_000, feed="video"),
@@ -80,8 +88,8 @@ INVIEWS = [
     event("d2", "n3", "null"),
     event("only-looks", "n8", 5),
     event("only-looks", "no-metadata", 400 * DAY_MS),
-    *[event("busy", f"n{n}", n * DAY_MS + 9) for n in range(1, 9)],
-    *[event(f"fan-{n}", "n2", n * 1000) for n in range(6)],
+    *[event("busy", f"n{n}", n * DAY_MS + 9, **_PLACES[n % 6]) for n in range(1, 9)],
+    *[event(f"fan-{n}", "n2", n * 1000, **_PLACES[n // 2]) for n in range(6)],
     event("d1", "v1", 700_000, feed="video"),
     event("d2", "v1", 1_400_000, feed="video"),
 ]
