@@ -13,9 +13,11 @@ class Folder:
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
+        """The folder ``name`` inside this one, which need not exist."""
         return Folder(self._spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything, folder or file, is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
     def entry_names(self) -> list[str]:

@@ -19,6 +19,7 @@ def ipv4_number(address: Column) -> Column:
 
 
 def is_web_url(url: Column) -> Column:
+    """Whether ``url`` starts with http:// or https://, in lower case."""
     return url.startswith("http://") | url.startswith("https://")
 
 

@@ -1,4 +1,4 @@
-"""Conversions between epoch milliseconds, timestamps and text, in UTC whatever the session's zone."""
+"""Conversions between epoch milliseconds, timestamps and text, always in UTC."""
 
 from datetime import UTC, datetime
 
@@ -37,12 +37,6 @@ def from_epoch_millis(text: Column) -> Column:
     return F.timestamp_millis(F.when(is_epoch_millis(text), text.try_cast("bigint")))
 
 
-def period_start(moment: Column, seconds: int) -> Column:
-    """The start of the period that ``moment`` is in, with periods aligned to the epoch."""
-    whole_seconds = F.unix_seconds(moment)
-    return F.timestamp_seconds(whole_seconds - F.pmod(whole_seconds, seconds))
-
-
 def utc_clock(moment: Column) -> Column:
     """What a UTC clock shows at ``moment``, to the second, as a timestamp without a zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

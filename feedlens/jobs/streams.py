@@ -84,7 +84,8 @@ def stream_categories(
     Weights are relative to the as-of time, which must stay the same across restarts.
     """
     clicks, articles = stream_messages(spark, source, [topic]), read_metadata(spark, metadata, NEWS)
-    return _finish(interests.start_category_interest(clicks, articles, to_millis(as_of), destination))
+    live = interests.start_category_interest(clicks, articles, to_millis(as_of), destination)
+    return _finish(live)
 
 
 def stream_visitors(
@@ -103,5 +104,6 @@ def stream_regions(
     max_lateness: str | None = None,
 ) -> Report:
     """Keep visits per hour and city while pipe-separated request logs arrive in a folder."""
-    lines, directory = _log_lines(spark, folder), AddressDirectory(read_numbered_lines(spark, ranges))
+    lines = _log_lines(spark, folder)
+    directory = AddressDirectory(read_numbered_lines(spark, ranges))
     return _finish(traffic.start_region_visits(lines, directory, destination, max_lateness))

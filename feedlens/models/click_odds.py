@@ -37,20 +37,29 @@ _TOLERANCE = 1e-5
 _PLACE_BASE = 100
 
 
+def _first_place() -> list[Column]:
+    """Aggregates for the ``page`` and ``position`` of a pair's first exposure.
+
+    The least of one number settles ties the same way in every run, and needs no sort.
+    """
+    timed_place = F.col("ts")
+    for name in ("page_no", "pos"):
+        number = F.coalesce(unsigned_number(F.col(name), 2), F.lit(1))
+        timed_place = timed_place * _PLACE_BASE + number
+    place = F.min(F.when(is_kind(INVIEW), timed_place)) % _PLACE_BASE**2
+    return [F.floor(place / _PLACE_BASE).alias("page"), (place % _PLACE_BASE).alias("position")]
+
+
 def _examples(clicks: DataFrame, inviews: DataFrame, metadata: DataFrame) -> DataFrame:
     """Exposed pairs with the time and place of the first exposure, first click and category."""
-    ts = F.col("ts")
-    page, position = (F.coalesce(unsigned_number(F.col(c), 2), F.lit(1)) for c in ("page_no", "pos"))
-    first_exposure = F.min(F.when(is_kind(INVIEW), (ts * _PLACE_BASE + page) * _PLACE_BASE + position))
     pairs = (
         usable_events(both_logs(clicks, inviews))
         .where(F.col("feed") == NEWS)
         .groupBy("device_id", "newsid")
         .agg(
-            F.min(F.when(is_kind(INVIEW), ts)).alias("shown_at"),
-            F.min(F.when(is_kind(CLICK), ts)).alias("clicked_at"),
-            F.floor(first_exposure % _PLACE_BASE**2 / _PLACE_BASE).alias("page"),
-            (first_exposure % _PLACE_BASE).alias("position"),
+            F.min(F.when(is_kind(INVIEW), F.col("ts"))).alias("shown_at"),
+            F.min(F.when(is_kind(CLICK), F.col("ts"))).alias("clicked_at"),
+            *_first_place(),
         )
         .where(F.isnotnull("shown_at"))
     )
@@ -79,23 +88,25 @@ def _described(
         return F.log(clicks / (F.count_if(_shown_before(until_ms)) + _PSEUDO_EXPOSURES))
 
     def past_rates(name: str) -> Lookup:
-        rates = examples.where(_shown_before(cutoff_ms)).groupBy(*_RATE_KEYS[name]).agg(
-            log_lift(training_start_ms).alias(f"{name}_for_training"),
-            log_lift(cutoff_ms).alias(f"{name}_for_scoring"),
+        rates = (
+            examples.where(_shown_before(cutoff_ms))
+            .groupBy(*_RATE_KEYS[name])
+            .agg(
+                log_lift(training_start_ms).alias(f"{name}_for_training"),
+                log_lift(cutoff_ms).alias(f"{name}_for_scoring"),
+            )
         )
         return Lookup(rates, _RATE_KEYS[name], f"{name}-rates")
 
+    def known_lift(name: str) -> Column:
+        in_training = F.when(_shown_before(cutoff_ms), F.col(f"{name}_for_training"))
+        return F.coalesce(in_training.otherwise(F.col(f"{name}_for_scoring")), F.lit(0.0))
+
     recent = examples.where(~_shown_before(training_start_ms))
     for rates in side_by_side(examples.sparkSession, *[partial(past_rates, n) for n in _RATE_KEYS]):
         recent = rates.join(recent, ["device_id", "newsid"], "left")
-    lifts = [
-        F.when(_shown_before(cutoff_ms), F.col(f"{name}_for_training")).otherwise(
-            F.col(f"{name}_for_scoring")
-        )
-        for name in _RATE_KEYS
-    ]
-    place = [F.log1p("page"), F.log1p("position")]
-    return recent.withColumn("signals", F.array(*place, *[F.coalesce(x, F.lit(0.0)) for x in lifts]))
+    signals = F.array(F.log1p("page"), F.log1p("position"), *map(known_lift, _RATE_KEYS))
+    return recent.withColumn("signals", signals)
 
 
 def _fitted_probability(training: DataFrame, overall_rate: float) -> Column:
@@ -130,7 +141,8 @@ def predict_clicks(
         clicked=F.count_if(_clicked_before(cutoff_ms)),
     )
     overall_rate = (past["clicked"] + 1) / (past["shown"] + 2)
-    described = _described(examples, days_before(cutoff_ms, _TRAINING_DAYS), cutoff_ms, overall_rate)
+    training_start_ms = days_before(cutoff_ms, _TRAINING_DAYS)
+    described = _described(examples, training_start_ms, cutoff_ms, overall_rate)
     training = described.where(_shown_before(cutoff_ms)).select(
         "signals", _clicked_before(cutoff_ms).cast("double").alias("label")
     )

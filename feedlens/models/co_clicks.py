@@ -100,12 +100,14 @@ def recommend_by_co_clicks(clicks: DataFrame, list_length: int = 10) -> DataFram
     )
     related = _related_candidates(clicks, devices, neighbours)
     popular = _popular_candidates(devices, charts, list_length)
+    read = clicks.select("device_id", F.col("newsid").alias("candidate"), F.lit(True).alias("read"))
     score = F.coalesce(F.sum("vote"), -F.min("chart_place").cast("double"))
     unread = (
         related.unionByName(popular, allowMissingColumns=True)
+        .unionByName(read, allowMissingColumns=True)
         .groupBy("device_id", F.col("candidate").alias("newsid"))
-        .agg(score.alias("score"))
-        .join(clicks.hint("shuffle_hash"), _CLICK, "left_anti")
+        .agg(score.alias("score"), F.bool_or("read").alias("read"))
+        .where(F.isnull("read"))
     )
     best_first = [F.desc("score"), "newsid"]
     ranked = top_per_group(unread, ["device_id"], best_first, list_length, "item_rank")

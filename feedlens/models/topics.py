@@ -61,12 +61,13 @@ def assign_topics(articles: DataFrame, votes: DataFrame, topics_per_type: int =
     """Each article's best topics by ``topic_rank``; ``probability`` is their share of its votes."""
     article = ["newsid", "topic_type"]
     terms = articles.select(*article, F.explode("terms").alias("term"))
+    all_votes = F.sum("votes").over(Window.partitionBy(*article))
     shares = (
         Lookup(votes, ["topic_type", "term"], "topic-votes")
         .join(terms, spread_by=["newsid"])
         .groupBy(*article, "topic_id")
         .agg(F.sum("vote").alias("votes"))
-        .withColumn("probability", F.col("votes") / F.sum("votes").over(Window.partitionBy(*article)))
+        .withColumn("probability", F.col("votes") / all_votes)
     )
     likeliest = [comparable(F.col("probability")).desc(), "topic_id"]
     ranked = top_per_group(shares, article, likeliest, topics_per_type, "topic_rank")

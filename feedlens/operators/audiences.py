@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.affinity import comparable
 from feedlens.operators import content
 from feedlens.operators.content import ITEM, NEWS
-from feedlens.operators.interactions import PAIR, both_logs, pair_weights, usable_events
+from feedlens.operators.interactions import both_logs, pair_weights, usable_events
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.scoring import FEATURE, click_share_scores
 from feedlens.operators.skew import Lookup
@@ -74,12 +74,14 @@ def recommend_by_interest(
         lambda: click_share_scores(pair_weights(clicks, None, as_of_ms), metadata, _MATCHED_TYPES),
         lambda: Lookup(newest_live_articles(metadata, as_of_ms, per_feature), FEATURE, "offers"),
     )
-    seen = usable_events(both_logs(clicks, inviews)).where(F.col("feed") == NEWS)
+    events = usable_events(both_logs(clicks, inviews)).where(F.col("feed") == NEWS)
+    seen = events.select("device_id", "newsid", F.lit(True).alias("seen"))
     candidates = (
         offers.join(scores, spread_by=["device_id"])
-        .groupBy(*PAIR)
-        .agg(F.sum("cs").alias("score"))
-        .join(seen.select(*PAIR).distinct().hint("shuffle_hash"), PAIR, "left_anti")
+        .unionByName(seen, allowMissingColumns=True)
+        .groupBy("device_id", "newsid")
+        .agg(F.sum("cs").alias("score"), F.bool_or("seen").alias("seen"))
+        .where(F.isnull("seen"))
     )
     best_first = [comparable(F.col("score")).desc(), "newsid"]
     ranked = top_per_group(candidates, ["device_id"], best_first, per_device, "item_rank")

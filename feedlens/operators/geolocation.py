@@ -107,8 +107,9 @@ class AddressDirectory:
         in_segment = F.isnull("low") | ((F.col("low") <= address) & (address < F.col("next")))
         located = rows.withColumn("ip_number", once_per_row(ipv4_number(F.col("ip"))))
         for width, bits in (("narrow", _NARROW_BITS), ("wide", _WIDE_BITS)):
+            bucketed = located.withColumn("bucket", _bucket(address, bits))
             located = (
-                self._index.join(located.withColumn("bucket", _bucket(address, bits)), spread_by, "left")
+                self._index.join(bucketed, spread_by, "left")
                 .where(in_segment)
                 .withColumnRenamed("entry", width)
                 .drop("low", "next")

@@ -35,10 +35,12 @@ CLICK_THROUGH_PSEUDO_CLICKS = 0.1
 
 
 def is_clicked() -> Column:
+    """Whether a row of weights or sums includes a click."""
     return F.col("click_weight").isNotNull()
 
 
 def is_exposed() -> Column:
+    """Whether a row of weights or sums includes an exposure."""
     return F.col("inview_weight").isNotNull()
 
 

@@ -36,7 +36,7 @@ def running_sums(
     )
     carried = [F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(name) for name in sums]
     shifts = block_totals.select(*block_key, F.struct(*carried).alias("_carried"))
-    totals = {name: F.sum(term).over(so_far) + F.col("_carried")[name] for name, term in sums.items()}
+    totals = {name: F.sum(sums[name]).over(so_far) + F.col("_carried")[name] for name in sums}
     return (
         blocked.join(shifts.hint("shuffle_hash"), block_key)
         .withColumns(totals)

@@ -18,17 +18,23 @@ from feedlens.workspace import materialize_measured
 LANE = "lane"
 # Bounds the broadcast list. A key left off it has under 1/MAX_HOT_KEYS of the rows and one lane.
 MAX_HOT_KEYS = 100_000
+# Further lanes would only share the same tasks.
+_MAX_LANES_PER_PARTITION = 4
 _FIELD_BYTES = 16
 _NESTED_BYTES_PER_TEXT_BYTE = 3
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """How many tasks to give rows that multiply after a shuffle.
 
     Left to itself, Spark sizes tasks by the bytes shuffled and would choose too few.
     """
     wanted = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_LANE.value(spark))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, _shuffle_partitions(spark))
 
 
 class HotKeys:
@@ -73,7 +79,9 @@ class HotKeys:
 
     @cached_property
     def _lanes(self) -> DataFrame:
-        return F.broadcast(self._spark.createDataFrame(self._listed))
+        most = F.lit(_MAX_LANES_PER_PARTITION * _shuffle_partitions(self._spark))
+        listed = self._spark.createDataFrame(self._listed)
+        return F.broadcast(listed.withColumn("lanes", F.least("lanes", most)))
 
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
         hot = self._lanes.select(F.struct("*").alias("_hot"))
@@ -109,15 +117,22 @@ def _row_bytes(schema: T.StructType) -> Column:
 
 
 class Lookup:
-    """The smaller side of a join, with few rows per key, stored and measured once."""
+    """The smaller side of a join, with few rows per key, stored and measured once.
+
+    Its size picks the join. Within the limit it is broadcast. If each shuffle partition's share is
+    within the limit, the facts need no sort. Beyond that, a merge join spills as it has to.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], label: str):
+        spark = rows.sparkSession
         self.keys = list(keys)
         self.rows, measured = materialize_measured(
             rows, label, count=F.count("*"), size=F.sum(_row_bytes(rows.schema))
         )
         self.row_count = measured["count"]
-        self.is_small = (measured["size"] or 0) <= MAX_BROADCAST_BYTES.value(rows.sparkSession)
+        size, limit = measured["size"] or 0, MAX_BROADCAST_BYTES.value(spark)
+        self.is_small = size <= limit
+        self._strategy = "shuffle_hash" if size <= limit * _shuffle_partitions(spark) else "merge"
 
     def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` with the table: by broadcast if it proved small, else salted.
@@ -127,7 +142,7 @@ class Lookup:
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        shuffled = self.rows.hint("merge")
+        shuffled = self.rows.hint(self._strategy)
         if facts.isStreaming or not spread_by:
             return facts.join(shuffled, self.keys, how)
         return salted_join(facts, shuffled, self.keys, spread_by, how)

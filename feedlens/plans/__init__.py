@@ -1 +1 @@
-"""Ready-made queries. Each takes a session and a folder of Parquet tables and returns a DataFrame."""
+"""Ready-made queries: each takes a session and a folder of tables and returns a DataFrame."""

@@ -39,8 +39,8 @@ def profile_changes(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS
     """Each device's favourite news category today, and as a run a week ago would have found it."""
 
     def category_scores(clicks: DataFrame, run_ms: int) -> DataFrame:
-        metadata = inputs.metadata(spark, data_dir)
-        return click_share_scores(pair_weights(clicks, None, run_ms), metadata, {NEWS: ["category"]})
+        pairs, metadata = pair_weights(clicks, None, run_ms), inputs.metadata(spark, data_dir)
+        return click_share_scores(pairs, metadata, {NEWS: ["category"]})
 
     week_ago_ms = days_before(as_of_ms, _WEEK_DAYS)
     all_clicks = inputs.clicks(spark, data_dir)
@@ -70,7 +70,7 @@ def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def click_prediction(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
-    """The click probability of each news exposure of the last week, learned from the time before."""
+    """The click probability of each news exposure of the last week, learned from earlier ones."""
     clicks, inviews = inputs.logs(spark, data_dir)
     metadata = inputs.metadata(spark, data_dir)
     return click_odds.predict_clicks(clicks, inviews, metadata, days_before(as_of_ms, _WEEK_DAYS))

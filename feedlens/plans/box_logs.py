@@ -1,4 +1,7 @@
-"""Queries on the uploads of set-top boxes."""
+"""Queries on the uploads of set-top boxes.
+
+The jobs in :mod:`feedlens.jobs.box_logs` do the same from raw text files and write the result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +43,9 @@ def box_log_parse(spark: SparkSession, data_dir: str, log_date: str = LOG_DATE)
     return box_log.attribute_rows(box_details(spark, data_dir, log_date), log_date)
 
 
-def box_program_watch_time(spark: SparkSession, data_dir: str, log_date: str = LOG_DATE) -> DataFrame:
+def box_program_watch_time(
+    spark: SparkSession, data_dir: str, log_date: str = LOG_DATE
+) -> DataFrame:
     """The plays, audience and watch time of each program."""
     return box_log.program_watch_time(box_log_parse(spark, data_dir, log_date))
 

@@ -1,4 +1,7 @@
-"""Queries on the write log of a wide-column user table."""
+"""Queries on the write log of a wide-column user table.
+
+The jobs in :mod:`feedlens.jobs.cells` offer the same puts, gets and scans on a stored table.
+"""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,7 @@
-"""Counting and sorting at any size: the words of documents and the values of a numeric column."""
+"""Counting and sorting at any size: the words of documents and the values of a numeric column.
+
+:func:`feedlens.jobs.web_logs.count_words` counts text files and writes sorted (word,count) lines.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

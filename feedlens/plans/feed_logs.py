@@ -1,4 +1,7 @@
-"""Queries on the raw clicks and exposures, in the logs and in the broker's topics."""
+"""Queries on the raw clicks and exposures, in the logs and in the broker's topics.
+
+The jobs in :mod:`feedlens.jobs.tables` run the daily merge and the broker reads on raw inputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

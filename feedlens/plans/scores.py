@@ -1,4 +1,4 @@
-"""The steps from raw logs to affinity scores, each as a query over both feeds and without limits."""
+"""The steps from raw logs to affinity scores, each as a query without top-N limits."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ def device_pv_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return interactions.items_per_device(inputs.pairs(spark, data_dir, AS_OF_MS))
 
 
-def device_feature_totals(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
+def device_feature_totals(
+    spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS
+) -> DataFrame:
     """Each device's decayed clicks and exposures per feature, and its clicks on the whole type."""
     return _interests(spark, data_dir, as_of_ms).per_device()
 
@@ -66,7 +68,7 @@ def ck_scores(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS) -> D
 def ck_prior_scores(
     spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS, prior_day: str = "20190131"
 ) -> DataFrame:
-    """News click-through with each feature's average of ``prior_day`` added to a device's clicks."""
+    """News click-through with each feature's average of ``prior_day`` added to the clicks."""
     priors = scoring.daily_priors(read_table(spark, data_dir, "feature_prior"), prior_day)
     interests = Interests(
         inputs.pairs(spark, data_dir, as_of_ms),

@@ -1,4 +1,7 @@
-"""Queries on a web server's access log and on a network operator's request log."""
+"""Queries on a web server's access log and on a network operator's request log.
+
+The jobs in :mod:`feedlens.jobs.web_logs` read these logs as text files and count unusable lines.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

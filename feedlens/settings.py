@@ -7,10 +7,13 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole number in the session's configuration."""
+
     key: str
     default: int
 
     def value(self, spark: SparkSession) -> int:
+        """The configured number, or the default if there is none."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

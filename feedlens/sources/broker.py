@@ -16,7 +16,9 @@ _KAFKA_SCHEME = "kafka://"
 _ARCHIVE_SCHEMA = SCHEMAS["broker_records"]
 
 
-def kafka_options(source: str, topics: Sequence[str], start_ms: int | None = None) -> dict[str, str]:
+def kafka_options(
+    source: str, topics: Sequence[str], start_ms: int | None = None
+) -> dict[str, str]:
     """Connector options to read ``topics`` from ``start_ms`` onward, or from their beginning."""
     options = {
         "kafka.bootstrap.servers": source.removeprefix(_KAFKA_SCHEME),

@@ -1,4 +1,4 @@
-"""Live text from sockets, log agents, brokers and folders, as streams of ``sent_at`` and ``line``."""
+"""Live text from sockets, log agents, brokers and folders, as ``sent_at`` and ``line``."""
 
 from functools import reduce
 from urllib.parse import urlsplit

@@ -15,7 +15,7 @@ ASTRAL = "\U0001f600"
 
 def event(device_id, newsid, ms_ago, feed="news", pday="20190130", **columns):
     ts = str(AS_OF_MS - ms_ago) if isinstance(ms_ago, int) else ms_ago
-    return {"device_id": device_id, "newsid": newsid, "ts": ts, "feed": feed, "pday": pday} | columns
+    return dict(device_id=device_id, newsid=newsid, ts=ts, feed=feed, pday=pday, **columns)
 
 
 def item(newsid, feed="news", publisher="wire", **keys):
@@ -154,7 +154,7 @@ MESSAGES = [
     message("click", 0, 8, 9, {"deviceid": "wrong-case", "newsid": "n1", "ts": "5"}),
     message("click", 0, 9, 9, _EVENT | {"ts": "null"}),
     message("click", 1, 1, 3 * _DAY + 1, _EVENT | {"deviceId": "idle-partition"}),
-    *[message("inview", 0, n, 9, value) for n, value in enumerate([None, "", "[]", '{"ts":', "{}"])],
+    *[message("inview", 0, n, 9, text) for n, text in enumerate([None, "", "[]", '{"ts":', "{}"])],
     *[message("inview", 1, offset, 9, _EVENT) for offset in (1, 2)],
     *[message("news", 0, n, (8 - n) * _DAY, row[2]) for n, row in enumerate(METADATA)],
     message("news", 1, 0, 1, None),
@@ -209,7 +209,8 @@ _ADDRESSES = (
 ).split()
 HTTP_LOG = [
     *[f"20190131235959999|{ip}|host|/|agent||" for ip in [*_ADDRESSES, "", " 0.0.0.15"]],
-    *[f"{time}|0.0.0.15" for time in ["20190131000000000"] * 5 + ["-", "20190231000000000", "2019"]],
+    *["20190131000000000|0.0.0.15"] * 5,
+    *[f"{time}|0.0.0.15" for time in ("-", "20190231000000000", "2019")],
     "20190131000000000",
     "",
 ]
@@ -275,7 +276,10 @@ TABLES = {
     "access_log": numbered(ACCESS_LOG) + numbered(ACCESS_LOG[:3], file_id=2),
     "http_log": numbered(HTTP_LOG),
     "ip_ranges": list(enumerate(IP_RANGES)),
-    "box_log": numbered(BOX_LOG)[::-1] + [(2, 7 * n - 20, line) for n, line in enumerate(BOX_LOG[4:])],
+    "box_log": [
+        *numbered(BOX_LOG)[::-1],
+        *[(2, 7 * n - 20, line) for n, line in enumerate(BOX_LOG[4:])],
+    ],
     "person_lines": numbered(PERSONS),
     "cell_puts": [(put_seq, *put) for put_seq, put in enumerate(_PUTS)],
     "documents": list(enumerate(_TEXTS)),

@@ -66,7 +66,8 @@ def add_file(folder, name, table):
     table_folder.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is complete.
     pq.write_table(table, table_folder / "_arriving")
-    (table_folder / "_arriving").rename(table_folder / f"{len(list(table_folder.iterdir()))}.parquet")
+    number = len(list(table_folder.iterdir()))
+    (table_folder / "_arriving").rename(table_folder / f"{number}.parquet")
 
 
 def write_data_folder(folder, **rows_by_table):
@@ -94,7 +95,7 @@ def rows_of(result, ordered=False):
     rows = list(zip(*[map(_plain, column.to_pylist()) for column in table.columns]))
 
     def floats_last(row):
-        exact = [(value is None, repr(value) if isinstance(value, list) else value) for value in row]
+        exact = [(cell is None, repr(cell) if isinstance(cell, list) else cell) for cell in row]
         is_float = [pa.types.is_floating(field.type) for field in table.schema]
         return [value for _, value in sorted(zip(is_float, exact), key=lambda pair: pair[0])]
 
@@ -106,7 +107,8 @@ def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

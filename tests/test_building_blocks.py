@@ -23,14 +23,16 @@ FACTS = [("hot" if n % 2 else [None, "a", "b", "c", "d"][n % 5], n) for n in ran
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
     facts = frame(spark, FACTS + [("rare", 0), ("hot", 1)], "key string, id int")
-    other = frame(spark, [("hot", 1), ("hot", 2), ("a", 3), ("rare", 4), (None, 5)], "key string, v int")
+    partners = [("hot", 1), ("hot", 2), ("a", 3), ("rare", 4), (None, 5)]
+    other = frame(spark, partners, "key string, v int")
     assert rows_of(salted_join(facts, other, ["key"], ["id"], how)) == rows_of(
         facts.join(other, "key", how)
     )
 
 
 def test_a_hot_key_is_dealt_onto_lanes_of_bounded_size(spark):
-    facts = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    facts = spark.range(30_000).withColumn("key", key)
     with with_settings(spark, {ROWS_PER_LANE.key: "500"}):
         hot = HotKeys(facts, ["key"])
     lane_sizes = hot.deal(facts, ["id"]).groupBy("key", LANE).count()
@@ -66,7 +68,9 @@ def test_top_rows_per_group(spark, as_if_large, limit):
     rows = frame(spark, [(key, n) for key in sizes for n in range(sizes[key])], "key string, n int")
     top = ranking.top_per_group(rows, ["key"], [F.desc("n")], limit, "rank")
     assert rows_of(top) == sorted(
-        (key, size - rank, rank) for key, size in sizes.items() for rank in range(1, min(size, limit) + 1)
+        (key, size - rank, rank)
+        for key, size in sizes.items()
+        for rank in range(1, min(size, limit) + 1)
     )
 
 

@@ -46,7 +46,8 @@ def test_score_quantiles_are_within_a_fifth_of_a_percentile(spark, any_data_dir)
         for feed, feature_type, _, _, score in defined_rows(any_data_dir, f"{metric}_scores"):
             scores[feed, feature_type, metric].append(score)
     estimated = rows_of(QUERIES["approx_score_quantiles"](spark, any_data_dir))
-    assert [row[:4] for row in estimated] == [(*g, p) for g in sorted(scores) for p in (10, 50, 90, 99)]
+    keys = [(*group, percentile) for group in sorted(scores) for percentile in (10, 50, 90, 99)]
+    assert [row[:4] for row in estimated] == keys
     for *group, percentile, count, estimate in estimated:
         ascending = sorted(scores[tuple(group)])
         lowest = max(math.floor((percentile / 100 - 0.002) * count), 1)

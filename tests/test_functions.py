@@ -46,7 +46,8 @@ def test_wilson_bound_holds_for_counts_that_overflow_commons_math(spark):
 
 def test_wilson_bound_counts_decayed_sums_as_whole_events(spark):
     sums = [(9.2, 4.01), (10 + 1e-12, 5 + 1e-12), (10, 5 + 2e-9), (1, 3), (1e-30, 1e-30)]
-    assert wilson_bounds(spark, sums) == wilson_bounds(spark, [(10, 5), (10, 5), (10, 6), (3, 3), (1, 1)])
+    whole_events = [(10, 5), (10, 5), (10, 6), (3, 3), (1, 1)]
+    assert wilson_bounds(spark, sums) == wilson_bounds(spark, whole_events)
 
 
 def test_wilson_bound_is_zero_without_successes_and_null_for_null(spark):
@@ -118,7 +119,7 @@ def test_only_complete_json_objects_are_parsed(spark):
 
     schema = "id string, tag array<string>, n bigint, last string"
     accepted = evaluate(spark, lambda value: parse_object(value, schema).isNotNull(), damaged)
-    assert dict(zip(damaged, accepted)) == {candidate: is_object(candidate) for candidate in damaged}
+    assert dict(zip(damaged, accepted)) == {line: is_object(line) for line in damaged}
 
 
 def test_a_key_of_the_wrong_type_spares_the_others(spark):
@@ -147,7 +148,8 @@ def test_fields_of_every_short_query_string(spark):
 
     queries = all_strings("ab&=", up_to=6)
     parsed = evaluate(spark, network.query_fields, queries)
-    assert [{f["key"]: f["value"] for f in fields} for fields in parsed] == [*map(expected, queries)]
+    as_dicts = [{field["key"]: field["value"] for field in fields} for fields in parsed]
+    assert as_dicts == [*map(expected, queries)]
     assert [len(fields) for fields in parsed] == [len(expected(query)) for query in queries]
     single = evaluate(spark, lambda query: network.query_value(query, "a"), queries)
     assert single == [expected(query).get("a") for query in queries]
@@ -161,7 +163,13 @@ def test_times_are_written_in_utc_even_where_the_sessions_clock_jumps(spark):
 
 
 def test_compact_times_must_be_real(spark):
-    candidates = ["20200229235959", "20190229000000", "20190201240000", "20190201000060", "2019020100"]
+    candidates = [
+        "20200229235959",
+        "20190229000000",
+        "20190201240000",
+        "20190201000060",
+        "2019020100",
+    ]
     parsed = evaluate(spark, times.parse_compact_time, candidates)
     assert parsed == [datetime(2020, 2, 29, 23, 59, 59), None, None, None, None]
 

@@ -56,7 +56,7 @@ def archive(odd_dir):
 def event_lines(log, feed):
     # Made-up events, and one that was cut off in transit.
     events = [
-        {"deviceid": "decoy", "deviceId": row["device_id"], "newsid": row["newsid"], "ts": row["ts"]}
+        dict(deviceid="decoy", deviceId=row["device_id"], newsid=row["newsid"], ts=row["ts"])
         for row in log
         if row["feed"] == feed
     ]
@@ -108,7 +108,8 @@ def test_profiles_from_json_files(run, text_file, out, odd_dir, kind, feed, defi
     assert report["exposed_devices"] == keys.count("inview_pv_stat")
     assert report["clicks"]["malformed"] == report["inviews"]["malformed"] == 1
     logged = sum(row["feed"] == feed for row in odd_rows.CLICKS)
-    usable = sum(row[0] == "click" and row[4] == feed for row in defined_rows(odd_dir, "usable_events"))
+    events = defined_rows(odd_dir, "usable_events")
+    usable = sum(row[0] == "click" and row[4] == feed for row in events)
     assert report["clicks"]["unusable"] == logged - usable
     assert report["metadata"]["malformed"]["count"] == (9 if feed == "news" else 0)
     assert report["metadata"]["unusable"]["count"] == (3 if feed == "news" else 0)
@@ -118,7 +119,8 @@ def test_profiles_from_json_files(run, text_file, out, odd_dir, kind, feed, defi
 def test_profiles_are_spread_over_a_fixed_number_of_files(run, text_file, out, kind, files):
     events = [json.dumps({"deviceId": f"d{n}", "newsid": "n1", "ts": "5"}) for n in range(200)]
     log, nothing = text_file("log", events), text_file("nothing", [])
-    run(f"build-profiles --kind {kind} --clicks {log} --inviews {nothing} --metadata {nothing} --output {out}")
+    inputs = f"--clicks {log} --inviews {nothing} --metadata {nothing}"
+    run(f"build-profiles --kind {kind} {inputs} --output {out}")
     assert len(list(out.glob("part-*"))) == files
     assert len(written_lines(out)) == 200
 
@@ -134,14 +136,16 @@ def test_profiles_as_json_with_daily_statistics(spark, run, text_file, out, odd_
 
 def test_a_run_without_any_usable_event_still_reports(run, text_file, out):
     junk = text_file("junk", ["no json", "{}"])
-    report = run(f"build-profiles --kind news --clicks {junk} --inviews {junk} --metadata {junk} --output {out}")
+    inputs = f"--clicks {junk} --inviews {junk} --metadata {junk}"
+    report = run(f"build-profiles --kind news {inputs} --output {out}")
     assert report["clicks"] == {"rows": 2, "malformed": 1, "unusable": 1}
     assert report["profiled_devices"] == report["clicking_devices"] == 0
 
 
 def test_an_existing_output_folder_is_refused_and_the_failure_reported(run, text_file, caplog):
     taken = text_file("taken", ["keep me"])
-    assert run(f"build-profiles --kind news {profile_inputs(text_file, 'news')} --output {taken}") is None
+    inputs = profile_inputs(text_file, "news")
+    assert run(f"build-profiles --kind news {inputs} --output {taken}") is None
     assert "build_profiles failed" in caplog.text and "already exists" in caplog.text
     assert (taken / "lines.txt").read_text() == "keep me\n"
 
@@ -155,7 +159,8 @@ def test_profiles_from_broker_topics(run, archive, out, odd_dir):
 
 
 def test_extracting_topics_reports_the_range_and_first_offsets(run, archive, out):
-    report = run(f"extract-topics --source {archive} --topics click --days 3 --as-of {AS_OF} --output {out}")
+    period = f"--days 3 --as-of {AS_OF}"
+    report = run(f"extract-topics --source {archive} --topics click {period} --output {out}")
     assert report == {
         "start": "2019-01-29T00:00:00+00:00",
         "as_of": "2019-02-01T00:00:00+00:00",
@@ -266,7 +271,7 @@ def test_access_log_commands(run, text_file, out):
 def test_locating_requests_counts_what_cannot_be_used(spark, run, text_file, tmp_path, odd_dir):
     log, ranges = text_file("log", odd_rows.HTTP_LOG), text_file("ranges", odd_rows.IP_RANGES)
     options = f"--paths {log} --ranges {ranges} --output {tmp_path}"
-    faults = {"rows": 31, "invalid_addresses": 8, "unmatched_addresses": 2, "unusable_range_lines": 4}
+    faults = dict(rows=31, invalid_addresses=8, unmatched_addresses=2, unusable_range_lines=4)
     assert run(f"locate-requests {options}/located") == faults
     located = spark.read.parquet(f"{tmp_path}/located").drop("file_id")
     assert rows_of(located) == [row[1:] for row in defined_rows(odd_dir, "ip_region_lookup")]
@@ -280,7 +285,7 @@ def test_box_logs_are_parsed_into_text_files(run, text_file, out, odd_dir):
     report = run(f"parse-box-log --paths {log} --log-date 2019-02-01 --output {out}")
     expected = [row[1:] for row in defined_rows(odd_dir, "box_log_parse") if row[0] == 1]
     assert sorted(tuple(json.loads(line).values())[1:] for line in written_lines(out)) == expected
-    assert report == {"rows": len(expected), "details_without_header": 1, "details_without_fields": 1}
+    assert report == dict(rows=len(expected), details_without_header=1, details_without_fields=1)
 
 
 @pytest.mark.parametrize("delimiter", ["data_log", ",{"])
@@ -320,7 +325,8 @@ def test_members_go_to_a_database_and_come_back(spark, run, text_file, out, tmp_
 
 
 def test_stream_commands_read_their_live_sources(run, text_file, archive, odd_dir, tmp_path):
-    metadata, ranges = text_file("items", metadata_lines("news")), text_file("ips", odd_rows.IP_RANGES)
+    metadata = text_file("items", metadata_lines("news"))
+    ranges = text_file("ips", odd_rows.IP_RANGES)
     commands = {
         "stream_payload_word_count": f"stream-words --result windows --agent {tmp_path}/agent",
         "stream_broker_word_count": f"stream-words --result windows --broker {archive}",
@@ -340,5 +346,6 @@ def test_stream_commands_read_their_live_sources(run, text_file, archive, odd_di
     (tmp_path / "agent").mkdir()
     pq.write_table(arrow_table(events, AGENT_EVENT_SCHEMA), tmp_path / "agent" / "events.parquet")
     for name, command in commands.items():
-        report = run(f"{command} --output {tmp_path}/{name} --checkpoint {tmp_path}/{name}-progress")
+        folder = tmp_path / name
+        report = run(f"{command} --output {folder}/output --checkpoint {folder}/progress")
         assert report == {"result_rows": len(defined_rows(odd_dir, name))}, name

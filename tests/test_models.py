@@ -53,7 +53,8 @@ def assert_close_to_exact_neighbours(result, weights, min_share):
 
 def test_look_alikes_are_true_neighbours(spark, any_data_dir):
     result = QUERIES["similar_devices"](spark, any_data_dir)
-    assert_close_to_exact_neighbours(result, news_click_weights(any_data_dir, "tag"), min_share=0.99)
+    weights = news_click_weights(any_data_dir, "tag")
+    assert_close_to_exact_neighbours(result, weights, min_share=0.99)
 
 
 def test_look_alikes_are_found_in_blocks_far_smaller_than_the_audience(spark, data_root):
@@ -150,7 +151,10 @@ def test_short_lists_hold_every_unread_article(spark, as_if_large, odd_dir):
 
 def test_topics_follow_the_words_of_labelled_articles(spark, at_both_sizes):
     lines = [
-        *[item(f"sport-{n}", title=f"Goal number {n}", tag=["football"], t64=["1"]) for n in range(9)],
+        *[
+            item(f"sport-{n}", title=f"Goal number {n}", tag=["football"], t64=["1"])
+            for n in range(9)
+        ],
         *[item(f"money-{n}", title="Rates rise", tag=["banks"], t64=["2"]) for n in range(5)],
         item("by-title", title="RATES, rise again"),
         item("by-tag", title=None, tag=[None, "football"], t64=[]),

@@ -105,9 +105,10 @@ def test_ranking_by_number_with_ties_or_by_text(spark, rank_as_text, best):
 
 
 def test_packed_lines_are_sorted_and_use_plain_decimals(spark):
-    values = {"tag_é_cs": 1e40, "tag_a,b:c_ck": 0.0000005, "click_pv_stat": 1234.0, "from_Z_cs": 0.0}
+    values = {"tag_é_cs": 1e40, "tag_a,b:c_ck": 5e-7, "click_pv_stat": 1234.0, "from_Z_cs": 0.0}
     rows = frame(spark, [("d", *entry) for entry in values.items()], ENTRY_SCHEMA)
-    line = f"d\tclick_pv_stat:1234,from_Z_cs:0.000000,tag_a,b:c_ck:0.000001,tag_é_cs:1{'0' * 40}.000000"
+    huge = f"1{'0' * 40}.000000"
+    line = f"d\tclick_pv_stat:1234,from_Z_cs:0.000000,tag_a,b:c_ck:0.000001,tag_é_cs:{huge}"
     assert rows_of(profiles.packed_lines(rows)) == [("d", 4, line)]
 
 
@@ -120,7 +121,8 @@ def test_json_profiles_parse_back_into_the_news_profile(spark, odd_dir, tmp_path
         assert len(members) == entry_count
         assert all(isinstance(value, str) for value in members.values())
         parsed |= {(device_id, key): float(value) for key, value in members.items()}
-    expected = {(device, key): value for device, key, value in defined_rows(odd_dir, "news_profile")}
+    defined = defined_rows(odd_dir, "news_profile")
+    expected = {(device, key): value for device, key, value in defined}
     assert parsed == pytest.approx(expected)
     written = rows_of(spark.read.text(str(tmp_path / "json")))
     assert written == sorted((profile,) for _, _, profile in objects)

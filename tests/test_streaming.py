@@ -63,7 +63,7 @@ def by_second(result):
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT_QUERIES if name.startswith("stream_")])
-def test_stream_resumes_after_a_stop_and_after_a_crash(spark, data_dir, destination, tmp_path, name):
+def test_stream_resumes_after_a_stop_and_a_crash(spark, data_dir, destination, tmp_path, name):
     def run_and_check():
         assert_meets_definition(QUERIES[name](spark, data_dir, destination), data_dir, name)
 
@@ -122,18 +122,18 @@ def test_windows_end_at_multiples_of_the_slide(spark, seconds, slide):
     epoch_offset = int((START - datetime(1970, 1, 1)).total_seconds())
     ends = [end for end in range(1, 60) if (epoch_offset + end) % slide == 0]
     counts = [(end - seconds, "a", sum(end - seconds <= t < end for t in times)) for end in ends]
-    lines = frame(
-        spark, [(START + timedelta(seconds=t), "a") for t in times], "sent_at timestamp, line string"
-    )
+    one_per_second = [(START + timedelta(seconds=t), "a") for t in times]
+    lines = frame(spark, one_per_second, "sent_at timestamp, line string")
     result = words.count_words_per_window(lines, words.Windows(seconds, slide))
     assert by_second(result) == [row for row in counts if row[2]]
 
 
-def test_late_lines_reorder_the_top_words_and_the_full_ranking(spark, data_dir, destination, tmp_path):
+def test_late_lines_reorder_top_words_and_rankings(spark, data_dir, destination, tmp_path):
     for arrivals in ([(0, "a a a b b c d"), (5, "untouched")], [(4, "d d d")]):
         send(data_dir, *arrivals)
         top = QUERIES["stream_top_words"](spark, data_dir, destination)
-    assert by_second(top) == [(0, 1, "d", 4), (0, 2, "a", 3), (0, 3, "b", 2), (5, 1, "untouched", 1)]
+    reordered = [(0, 1, "d", 4), (0, 2, "a", 3), (0, 3, "b", 2)]
+    assert by_second(top) == [*reordered, (5, 1, "untouched", 1)]
     second_batch = sorted((tmp_path / "output" / "rankings").iterdir())[-1]
     ranking = spark.read.parquet(str(second_batch)).select("word", "occurrences")
     assert rows_of(ranking, ordered=True) == [("d", 4), ("a", 3), ("b", 2), ("c", 1)]
