@@ -52,10 +52,9 @@ def _first_place() -> list[Column]:
 
 def _examples(clicks: DataFrame, inviews: DataFrame, metadata: DataFrame) -> DataFrame:
     """Exposed pairs with the time and place of the first exposure, first click and category."""
+    events = usable_events(both_logs(clicks, inviews)).where(F.col("feed") == NEWS)
     pairs = (
-        usable_events(both_logs(clicks, inviews))
-        .where(F.col("feed") == NEWS)
-        .groupBy("device_id", "newsid")
+        events.groupBy("device_id", "newsid")
         .agg(
             F.min(F.when(is_kind(INVIEW), F.col("ts"))).alias("shown_at"),
             F.min(F.when(is_kind(CLICK), F.col("ts"))).alias("clicked_at"),
@@ -66,8 +65,11 @@ def _examples(clicks: DataFrame, inviews: DataFrame, metadata: DataFrame) -> Dat
     categories = newest_edits(metadata.where(F.col("feed") == NEWS), ["category"]).select(
         "newsid", F.get(F.array_compact("category"), 0).alias("category")
     )
-    with_category = Lookup(categories, ["newsid"], "categories").join(pairs, ["device_id"], "left")
-    return with_category.fillna({"category": ""})
+    return (
+        Lookup(categories, ["newsid"], "categories")
+        .join(pairs, spread_by=["device_id"], how="left", hot_in=events)
+        .fillna({"category": ""})
+    )
 
 
 def _shown_before(moment_ms: int) -> Column:
@@ -104,7 +106,7 @@ def _described(
 
     recent = examples.where(~_shown_before(training_start_ms))
     for rates in side_by_side(examples.sparkSession, *[partial(past_rates, n) for n in _RATE_KEYS]):
-        recent = rates.join(recent, ["device_id", "newsid"], "left")
+        recent = rates.join(recent, spread_by=["device_id", "newsid"], how="left", hot_in=examples)
     signals = F.array(F.log1p("page"), F.log1p("position"), *map(known_lift, _RATE_KEYS))
     return recent.withColumn("signals", signals)
 

@@ -75,7 +75,7 @@ def _related_candidates(clicks: DataFrame, devices: Lookup, neighbours: Lookup)
     recency = F.pow(0.5, (F.col("latest") - F.col("last_ts")) / _HALF_LIFE_MS)
     weighed = devices.join(clicks, spread_by=["newsid"]).select(*_CLICK, recency.alias("recency"))
     vote = F.col("strength") * F.col("recency")
-    related = neighbours.join(weighed, spread_by=["device_id"])
+    related = neighbours.join(weighed, spread_by=["device_id"], hot_in=clicks)
     return related.select("device_id", "candidate", vote.alias("vote"))
 
 

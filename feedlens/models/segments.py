@@ -2,10 +2,9 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.ranking import number_rows
 from feedlens.operators.skew import Lookup
 from feedlens.workspace import materialize
 
@@ -16,31 +15,36 @@ _MAX_ITERATIONS = 50
 _CENTRE_TOLERANCE = 0.005
 
 
-def _vectors(mixes: DataFrame) -> DataFrame:
-    """Each device's mix as the dense vector ``features``."""
-    popularity = mixes.groupBy("feature").agg(F.count("*").alias("devices"))
-    ranks = number_rows(popularity, [F.desc("devices"), "feature"], "rank")
-    dimension = ((F.col("rank") - 1) % _MAX_DIMENSIONS).cast("int").alias("dimension")
-    dimensions = Lookup(ranks.select("feature", dimension), ["feature"], "dimensions")
-    every_dimension = F.sequence(F.lit(0), F.lit(min(dimensions.row_count, _MAX_DIMENSIONS) - 1))
-    dense = F.transform(
-        every_dimension, lambda index: F.coalesce(F.try_element_at("shares", index), F.lit(0.0))
-    )
+def _commonest_categories(mixes: DataFrame) -> list[str]:
+    """The categories that get a dimension of their own."""
+    by_popularity = mixes.groupBy("feature").count().orderBy(F.desc("count"), "feature")
+    return [row.feature for row in by_popularity.take(_MAX_DIMENSIONS)]
+
+
+def _vectors(mixes: DataFrame, categories: list[str]) -> DataFrame:
+    """One row per device with its ``mix``, and the same as the dense vector ``features``."""
+    own_dimension = F.nullif(F.array_position(F.lit(categories), F.col("feature")), F.lit(0))
+    dimension = F.coalesce(own_dimension, F.pmod(F.xxhash64("feature"), len(categories)) + 1)
+
+    def share_in(index: Column) -> Column:
+        shares = F.filter("mix", lambda entry: entry["dimension"] == index)["share"]
+        return F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
+
+    dense = F.transform(F.sequence(F.lit(1), F.lit(len(categories))), share_in)
+    entry = F.struct("feature", "share", dimension.alias("dimension"))
     return (
-        dimensions.join(mixes, spread_by=["device_id"])
-        .groupBy("device_id", "dimension")
-        .agg(F.sum("share").alias("share"))
-        .groupBy("device_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))
-        .select("device_id", array_to_vector(dense).alias("features"))
+        mixes.groupBy("device_id")
+        .agg(F.collect_list(entry).alias("mix"))
+        .withColumn("features", array_to_vector(dense))
     )
 
 
-def _assign(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
-    """A ``segment`` for each device."""
-    if mixes.isEmpty():
-        return mixes.select("device_id", F.lit(0).alias("segment"))
-    vectors = materialize(_vectors(mixes), "mix-vectors")
+def _with_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
+    """The rows of ``mixes``, each with its device's ``segment``."""
+    categories = _commonest_categories(mixes)
+    if not categories:
+        return mixes.withColumn("segment", F.lit(0))
+    vectors = materialize(_vectors(mixes, categories), "mix-vectors")
     k_means = KMeans(
         k=segments,
         seed=seed,
@@ -48,7 +52,7 @@ def _assign(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
         tol=_CENTRE_TOLERANCE,
         predictionCol="segment",
     )
-    return k_means.fit(vectors).transform(vectors).select("device_id", "segment")
+    return k_means.fit(vectors).transform(vectors).select("device_id", "segment", F.inline("mix"))
 
 
 def _segment_means(members: DataFrame) -> DataFrame:
@@ -72,8 +76,7 @@ def device_segments(sums: DataFrame, segments: int = 8, seed: int = 7) -> DataFr
     """
     share = F.col("click_weight") / F.col("device_click_weight")
     mixes = materialize(sums.select("device_id", "feature", share.alias("share")), "mixes")
-    assigned = Lookup(_assign(mixes, segments, seed), ["device_id"], "segments")
-    members = assigned.join(mixes, spread_by=["feature"])
+    members = _with_segments(mixes, segments, seed)
     means = Lookup(_segment_means(members), ["segment", "feature"], "segment-means")
     in_clicked = F.sum((F.col("share") - F.col("mean")) ** 2)
     in_unclicked = F.greatest(F.max("squared_length") - F.sum(F.col("mean") ** 2), F.lit(0.0))

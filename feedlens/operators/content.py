@@ -19,6 +19,8 @@ NEWS = "news"
 VIDEO = "video"
 ITEM = ["feed", "newsid"]
 
+TypesByFeed = Mapping[str, Sequence[str]]
+
 # Feature types by the names that they carry in profile entries. "from" is the publisher,
 # categoryDfrom and categoryTag are crosses, and all others are list keys of the metadata.
 FEATURE_TYPES = {
@@ -86,49 +88,53 @@ def _feature_list(feature_type: str) -> Column:
     return F.array_compact(feature_type)
 
 
-def _feature_lists(lines: DataFrame, types_by_feed: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per accepted line and ``feature_type`` for which the line has ``features``."""
-    feeds_by_type: dict[str, list[str]] = {}
-    for feed, feature_types in types_by_feed.items():
-        for feature_type in feature_types:
-            feeds_by_type.setdefault(feature_type, []).append(feed)
-    keys = [key for name in feeds_by_type for key in _CROSSED_KEYS.get(name, [name])]
-    lists = [
-        F.struct(
-            F.lit(name).alias("feature_type"),
-            F.when(F.col("feed").isin(feeds), _feature_list(name)).alias("features"),
-        )
-        for name, feeds in feeds_by_type.items()
-    ]
+def _numbered_types(types_by_feed: TypesByFeed) -> list[tuple[str, str]]:
+    """Every feed and feature type. Its index is the ``type_no`` that stands for both names."""
+    return [(feed, name) for feed, names in types_by_feed.items() for name in names]
+
+
+def with_type_names(rows: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES) -> DataFrame:
+    """Replace ``type_no`` by the ``feed`` and ``feature_type`` that it stands for."""
+    feeds, names = map(list, zip(*_numbered_types(types_by_feed)))
+    return rows.select(
+        F.get(F.lit(feeds), "type_no").alias("feed"),
+        F.get(F.lit(names), "type_no").alias("feature_type"),
+        *[column for column in rows.columns if column != "type_no"],
+    )
+
+
+def _feature_lists(lines: DataFrame, types_by_feed: TypesByFeed) -> DataFrame:
+    """One row per accepted line and ``type_no`` for which the line has ``features``."""
+    types = _numbered_types(types_by_feed)
+    keys = [key for _, name in types for key in _CROSSED_KEYS.get(name, [name])]
+    lists = F.array(*[F.when(F.col("feed") == feed, _feature_list(name)) for feed, name in types])
     return (
         accepted_lines(lines.where(F.col("feed").isin(*types_by_feed)), keys)
         .withColumn("line_hash", F.xxhash64("line"))
-        .select(*ITEM, "line_hash", F.inline(F.array(*lists)))
+        .select(*ITEM, "line_hash", F.posexplode(lists).alias("type_no", "features"))
         .where(F.size("features") > 0)
     )
 
 
-def item_features(
-    lines: DataFrame, types_by_feed: Mapping[str, Sequence[str]] = FEATURE_TYPES
-) -> DataFrame:
+def item_features(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES) -> DataFrame:
     """One row per item, ``feature_type`` and ``feature``, with its number of ``occurrences``.
 
     Equal lists of an item count once, so a resent line changes nothing. Lists that an edit changed
     all count, and so do repeats within a list.
     """
-    return (
+    counted = (
         _feature_lists(lines, types_by_feed)
-        .drop("line_hash")
+        .select("newsid", "type_no", "features")
         .distinct()
-        .select(*ITEM, "feature_type", F.explode("features").alias("feature"))
-        .groupBy(*ITEM, "feature_type", "feature")
+        .withColumn("feature", F.explode("features"))
+        .groupBy("newsid", "type_no", "feature")
         .agg(F.count("*").alias("occurrences"))
     )
+    named = with_type_names(counted, types_by_feed)
+    return named.select(*ITEM, "feature_type", "feature", "occurrences")
 
 
-def feature_bundles(
-    lines: DataFrame, types_by_feed: Mapping[str, Sequence[str]] = FEATURE_TYPES
-) -> DataFrame:
+def feature_bundles(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES) -> DataFrame:
     """The features of :func:`item_features` packed into about one ``bundle`` per item.
 
     Joining logs with bundles moves one row per event instead of one per feature. Each distinct
@@ -137,19 +143,23 @@ def feature_bundles(
     """
     return (
         _feature_lists(lines, types_by_feed)
-        .groupBy(*ITEM, "feature_type", "features")
+        .groupBy(*ITEM, "type_no", "features")
         .agg(F.min("line_hash").alias("line_hash"))
         .groupBy("line_hash", *ITEM)
-        .agg(F.collect_list(F.struct("feature_type", "features")).alias("bundle"))
+        .agg(F.collect_list(F.struct("type_no", "features")).alias("bundle"))
         .drop("line_hash")
     )
 
 
 def unbundle(rows: DataFrame) -> DataFrame:
-    """Replace ``bundle`` by ``feature_type`` and ``feature``, with one row per occurrence."""
+    """Replace ``bundle`` by ``type_no`` and ``feature``, with one row per occurrence.
+
+    A number is cheaper to group, sort and store than two names, so :func:`with_type_names` is best
+    left until after that work.
+    """
     others = [name for name in rows.columns if name != "bundle"]
     lists = rows.select(*others, F.inline("bundle"))
-    return lists.select(*others, "feature_type", F.explode("features").alias("feature"))
+    return lists.select(*others, "type_no", F.explode("features").alias("feature"))
 
 
 def newest_edits(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

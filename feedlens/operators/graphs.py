@@ -44,10 +44,12 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Lookup:
 
 def _between_leaders(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """The edges with both ends replaced by their leaders."""
+    led = edges
     for end, other_end in (("a", "b"), ("b", "a")):
-        edges = leaders.join(edges.withColumn("node", F.col(end)), spread_by=[other_end])
-        edges = edges.withColumnRenamed("leader", f"{end}_leader")
-    return edges.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b"))
+        nodes = edges.select(F.col(end).alias("node"))
+        led = leaders.join(led.withColumn("node", F.col(end)), [other_end], hot_in=nodes)
+        led = led.withColumnRenamed("leader", f"{end}_leader")
+    return led.select(F.col("a_leader").alias("a"), F.col("b_leader").alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def events_per_user(events: DataFrame, groups: DataFrame) -> DataFrame:
     latest = events.groupBy(*INTERACTION).agg(F.max("ts").alias("ts"))
     return (
         Lookup(others, ["device_id"], "group-ids")
-        .join(latest, spread_by=["newsid"], how="left")
+        .join(latest, spread_by=["newsid"], how="left", hot_in=events)
         .withColumn("device_id", F.coalesce("group_id", "device_id"))
         .drop("group_id")
     )

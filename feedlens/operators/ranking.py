@@ -21,6 +21,7 @@ def top_per_group(
 
     For a small limit Spark cuts each group in every task before the shuffle, so a huge group
     arrives as a few short lists. A limit too large for that is served by a distributed sort.
+    ``group`` is best listed from its coarsest column to its finest.
     """
     cut_early_up_to = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if limit < int(cut_early_up_to):

@@ -14,20 +14,26 @@ Within a feed and feature type, every score is built from six decayed sums:
 ``W(n, k)`` below is the Wilson lower bound for ``k`` successes in ``n`` trials.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.affinity import wilson_lower_bound
-from feedlens.operators.content import FEATURE_TYPES, ITEM, feature_bundles, unbundle
-from feedlens.operators.interactions import DEVICE
+from feedlens.operators.content import (
+    FEATURE_TYPES,
+    ITEM,
+    TypesByFeed,
+    feature_bundles,
+    unbundle,
+    with_type_names,
+)
 from feedlens.operators.skew import HotKeys, Lookup, task_count
 from feedlens.workspace import materialize, materialize_measured, side_by_side
 
 FEATURE = ["feed", "feature_type", "feature"]
-DEVICE_TYPE = ["feed", "feature_type", "device_id"]
-DEVICE_FEATURE = [*DEVICE_TYPE, "feature"]
+DEVICE_FEATURE = ["feed", "feature_type", "device_id", "feature"]
+# While the sums are computed, a feed and feature type go by their number.
+_NUMBERED_FEATURE = ["feature", "type_no"]
+_DEVICE_TYPE = ["device_id", "type_no"]
 
 # Clicks that the smoothed scores credit to every device in advance.
 SHARE_PSEUDO_CLICKS = 3
@@ -92,10 +98,10 @@ def entry_key(metric: Column) -> Column:
 
 
 def by_metric(sums: DataFrame, **scores: Column) -> DataFrame:
-    """One row per row of ``sums`` and ``metric`` that has a ``score``."""
+    """One row per device, feature and ``metric`` that has a ``score``."""
     return (
         sums.withColumns(scores)
-        .unpivot(sums.columns, list(scores), "metric", "score")
+        .unpivot(DEVICE_FEATURE, list(scores), "metric", "score")
         .where(F.isnotnull("score"))
     )
 
@@ -112,7 +118,7 @@ def daily_priors(statistics: DataFrame, pday: str) -> DataFrame:
 
 def _sum_per_feature(bundled_pairs: DataFrame, keep: Column) -> DataFrame:
     weights = [F.sum(name).alias(name) for name in ("click_weight", "inview_weight")]
-    return unbundle(bundled_pairs).groupBy(*DEVICE_FEATURE).agg(*weights).where(keep)
+    return unbundle(bundled_pairs).groupBy(*_DEVICE_TYPE, "feature").agg(*weights).where(keep)
 
 
 def _totals_per_type() -> dict[str, Column]:
@@ -126,27 +132,28 @@ class Interests:
     """
 
     def __init__(
-        self,
-        pairs: DataFrame,
-        metadata: DataFrame,
-        types_by_feed: Mapping[str, Sequence[str]] = FEATURE_TYPES,
+        self, pairs: DataFrame, metadata: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES
     ):
         spark = pairs.sparkSession
         in_feeds = pairs.where(F.col("feed").isin(*types_by_feed))
-        (self.pairs, measured), self._bundles = side_by_side(
+        counts = {"pairs": F.count("*"), "exposed": F.count("inview_weight")}
+        (self.pairs, counted), self._bundles = side_by_side(
             spark,
-            lambda: materialize_measured(in_feeds, "pairs", count=F.count("*")),
+            lambda: materialize_measured(in_feeds, "pairs", **counts),
             lambda: Lookup(feature_bundles(metadata, types_by_feed), ITEM, "bundles"),
         )
-        self._tasks = task_count(spark, measured["count"])
+        self._types_by_feed = types_by_feed
+        self._tasks = task_count(spark, counted["pairs"])
+        self._has_exposures = counted["exposed"] > 0
 
     def per_device(self) -> DataFrame:
         """``c``, ``e`` and ``t`` for each device and feature with a click or an exposure."""
-        return self._device_sums(self.pairs, keep=F.lit(True)).drop("device_features")
+        return self._named(self._device_sums(self.pairs, keep=F.lit(True))).drop("device_features")
 
     def per_feature(self) -> DataFrame:
         """``C``, ``E``, ``T``, the ``clickers`` and both bounds for each feature with an event."""
-        return self._feature_sums(self._device_sums(self.pairs.where(is_clicked()), is_clicked()))
+        clicks = self._device_sums(self.pairs.where(is_clicked()), keep=is_clicked())
+        return self._named(self._feature_sums(clicks))
 
     def clicked(self) -> DataFrame:
         """All sums, ready for scoring, for each device and feature with a click."""
@@ -156,17 +163,25 @@ class Interests:
         """Like :meth:`clicked` with the ignored features too, and their :func:`daily_priors`."""
         return self._all_sums(keep=F.lit(True), priors=priors)
 
+    def _named(self, sums: DataFrame) -> DataFrame:
+        return with_type_names(sums, self._types_by_feed)
+
     def _all_sums(self, keep: Column, priors: DataFrame | None = None) -> DataFrame:
         device_sums = materialize(self._device_sums(self.pairs, keep), "device-sums")
         feature_sums = self._feature_sums(device_sums)
         if priors is not None:
-            keyed = feature_sums.withColumn("target_key", entry_key(F.lit("ck")))
-            feature_sums = keyed.join(priors, "target_key", "left").drop("target_key")
-        return Lookup(feature_sums, FEATURE, "feature-sums").join(device_sums, ["device_id"])
+            feature_sums = self._with_priors(feature_sums, priors)
+        features = Lookup(feature_sums, _NUMBERED_FEATURE, "feature-sums")
+        return self._named(features.join(device_sums, spread_by=["device_id"]))
+
+    def _with_priors(self, feature_sums: DataFrame, priors: DataFrame) -> DataFrame:
+        named = self._named(feature_sums.withColumn("sums", F.struct("*")))
+        keyed = named.select("sums.*", entry_key(F.lit("ck")).alias("target_key"))
+        return keyed.join(priors, "target_key", "left").drop("target_key")
 
     def _device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
         """The kept rows of ``c``, ``e`` and ``t``, and their number as ``device_features``."""
-        hot_devices = HotKeys(pairs, DEVICE)
+        hot_devices = HotKeys(pairs, ["device_id"])
         if not hot_devices:
             return self._ordinary_device_sums(pairs, keep)
         ordinary, hot = hot_devices.separate(pairs)
@@ -175,8 +190,8 @@ class Interests:
 
     def _ordinary_device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
         """A device's pairs go to one task first, so its far more feature rows need no shuffle."""
-        bundled = self._bundles.join_partitioned(pairs, self._tasks, by=DEVICE)
-        same_type = Window.partitionBy("device_id", "feed", "feature_type")
+        bundled = self._bundles.join_partitioned(pairs, self._tasks, by=["device_id"])
+        same_type = Window.partitionBy(*_DEVICE_TYPE)
         totals = {name: total.over(same_type) for name, total in _totals_per_type().items()}
         return _sum_per_feature(bundled, keep).withColumns(totals)
 
@@ -185,25 +200,27 @@ class Interests:
         bundled = self._bundles.join(pairs, spread_by=["device_id"])
         sums = materialize(_sum_per_feature(bundled, keep), "hot-device-sums")
         totals = [total.alias(name) for name, total in _totals_per_type().items()]
-        per_type = Lookup(sums.groupBy(*DEVICE_TYPE).agg(*totals), DEVICE_TYPE, "hot-device-totals")
-        return per_type.join(sums, spread_by=["feature"])
+        per_type = sums.groupBy(*_DEVICE_TYPE).agg(*totals)
+        return Lookup(per_type, _DEVICE_TYPE, "hot-device-totals").join(sums, spread_by=["feature"])
 
-    def _feature_sums(self, device_sums: DataFrame) -> DataFrame:
+    def _exposures_per_feature(self) -> DataFrame:
         """Exposures are summed per item before they meet the features, so ``E`` costs little."""
         per_item = (
-            self.pairs.where(is_exposed())
+            self.pairs.where(is_exposed() & self._has_exposures)
             .groupBy(*ITEM)
             .agg(F.sum("inview_weight").alias("inview_weight"))
         )
-        exposures = unbundle(self._bundles.join(per_item, spread_by=[]))
+        return unbundle(self._bundles.join(per_item, spread_by=[]))
+
+    def _feature_sums(self, device_sums: DataFrame) -> DataFrame:
         clicks = device_sums.where(is_clicked()).drop("inview_weight")
 
         def bound_among(trials: str) -> Column:
             return wilson_lower_bound(F.col(trials), F.col("feature_click_weight"))
 
         return (
-            clicks.unionByName(exposures, allowMissingColumns=True)
-            .groupBy(*FEATURE)
+            clicks.unionByName(self._exposures_per_feature(), allowMissingColumns=True)
+            .groupBy(*_NUMBERED_FEATURE)
             .agg(
                 F.sum("click_weight").alias("feature_click_weight"),
                 F.sum("inview_weight").alias("feature_inview_weight"),
@@ -216,9 +233,7 @@ class Interests:
 
 
 def click_share_scores(
-    pairs: DataFrame,
-    metadata: DataFrame,
-    types_by_feed: Mapping[str, Sequence[str]] = FEATURE_TYPES,
+    pairs: DataFrame, metadata: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES
 ) -> DataFrame:
     """The :func:`click_share` of every device and feature with a click, as ``cs``."""
     sums = Interests(pairs, metadata, types_by_feed).clicked()

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.evaluation import finest_first
 from feedlens.functions.times import utc_day
 from feedlens.operators.access_log import ALL_DAYS
-from feedlens.operators.content import ITEM, feature_bundles, unbundle
+from feedlens.operators.content import ITEM, feature_bundles, unbundle, with_type_names
 from feedlens.operators.interactions import usable_events
-from feedlens.operators.scoring import FEATURE
 
 # HyperLogLog with 2**13 registers takes at most 8 KB and has a standard error of 1.2%.
 _LOG2_REGISTERS = 13
@@ -50,9 +49,9 @@ def feature_reach(inviews: DataFrame, metadata: DataFrame) -> DataFrame:
     )
     return (
         unbundle(viewers.join(feature_bundles(metadata), ITEM))
-        .groupBy(*finest_first(FEATURE))
+        .groupBy("feature", "type_no")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("reach_estimate"))
-        .select(*FEATURE, "reach_estimate")
+        .transform(with_type_names)
     )
 
 

@@ -20,6 +20,8 @@ LANE = "lane"
 MAX_HOT_KEYS = 100_000
 # Further lanes would only share the same tasks.
 _MAX_LANES_PER_PARTITION = 4
+# Counting this many of a lane's rows gives its size to within about 7%.
+_COUNTED_PER_LANE = 200
 _FIELD_BYTES = 16
 _NESTED_BYTES_PER_TEXT_BYTE = 3
 
@@ -38,14 +40,21 @@ def task_count(spark: SparkSession, row_count: int) -> int:
 
 
 class HotKeys:
-    """The keys of a table that have too many rows for one task. Finding them takes one pass."""
+    """The keys of a table that have too many rows for one task.
+
+    Finding them takes one scan, and estimates the keys' sizes from a fraction of the rows. That
+    only decides where rows are sent: every row is joined, whatever the estimate.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self._spark = rows.sparkSession
+        rows_per_lane = ROWS_PER_LANE.value(self._spark)
+        counted_per_lane = min(_COUNTED_PER_LANE, rows_per_lane)
         self._listed = (
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / ROWS_PER_LANE.value(self._spark)).alias("lanes"))
+            rows.sample(counted_per_lane / rows_per_lane, seed=0)
+            .groupBy(*keys)
+            .agg(F.ceil(F.count("*") / counted_per_lane).alias("lanes"))
             .where(F.col("lanes") > 1)
             .orderBy(F.desc("lanes"))
             .limit(MAX_HOT_KEYS)
@@ -134,18 +143,26 @@ class Lookup:
         self.is_small = size <= limit
         self._strategy = "shuffle_hash" if size <= limit * _shuffle_partitions(spark) else "merge"
 
-    def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        facts: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        hot_in: DataFrame | None = None,
+    ) -> DataFrame:
         """Join ``facts`` with the table: by broadcast if it proved small, else salted.
 
-        ``spread_by`` is empty for facts with one row per key, which need no salt. A stream's hot
-        keys are not known in advance, so a large table meets it in a plain join too.
+        Hot keys are looked for in ``facts``, or in ``hot_in`` if that has the same keys and is
+        cheaper to read. Facts with one row per key need no salt and pass an empty ``spread_by``.
+        A stream's hot keys are not known in advance, so it gets none either.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         shuffled = self.rows.hint(self._strategy)
         if facts.isStreaming or not spread_by:
             return facts.join(shuffled, self.keys, how)
-        return salted_join(facts, shuffled, self.keys, spread_by, how)
+        hot_keys = HotKeys(facts if hot_in is None else hot_in, self.keys)
+        return hot_keys.join(facts, shuffled, spread_by, how)
 
     def join_partitioned(self, facts: DataFrame, tasks: int, by: Sequence[str]) -> DataFrame:
         """An inner :meth:`join` whose result is partitioned ``by`` columns of ``facts``.

@@ -90,6 +90,12 @@ def test_fewer_distinct_mixes_than_segments(spark, as_if_large, odd_dir):
     assert set(used) <= set(range(8))
 
 
+def test_distances_stay_exact_when_categories_share_dimensions(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("feedlens.models.segments._MAX_DIMENSIONS", 2)
+    used, mixes, *_ = segment_geometry(spark, odd_dir)
+    assert len(used) > 1 and mixes.shape[1] > 2
+
+
 def area_under_curve(labels, scores):
     clicked, skipped = scores[labels][:, None], scores[~labels]
     return (clicked > skipped).mean() + (clicked == skipped).mean() / 2
