@@ -12,7 +12,11 @@ _EXAMPLES = 5
 
 
 class Tally:
-    """Counts the rows that meet conditions while a job reads them, without a pass of its own."""
+    """Counts the rows that meet conditions while a job reads them, without a pass of its own.
+
+    Rows that Spark reads again after losing an executor are counted again, so these counts are for
+    reports and never for results.
+    """
 
     def __init__(self, rows: DataFrame, **conditions: Column):
         self._source = rows

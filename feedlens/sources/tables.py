@@ -37,15 +37,8 @@ SCHEMAS = {
     "events": "event_id bigint, value double",
 }
 
-# Tables whose text costs far more to parse than to move, each with a column to divide it by.
-_COSTLY_TEXT = {
-    "content_meta": "line",
-    "access_log": "line_no",
-    "http_log": "line_no",
-    "box_log": "line_no",
-    "ip_ranges": "line_no",
-    "documents": "doc_id",
-}
+# Tables whose text costs far more to parse than to move.
+_COSTLY_TEXT = {"content_meta", "access_log", "http_log", "box_log", "ip_ranges", "documents"}
 _MIN_BYTES_PER_TASK = 512 * 1024
 
 
@@ -59,7 +52,7 @@ def _shared_out(table: DataFrame, data_dir: str, name: str) -> DataFrame:
     spark = table.sparkSession
     row_groups = row_group_sizes(spark, f"{data_dir}/{name}.parquet")
     tasks = min(spark.sparkContext.defaultParallelism, sum(row_groups) // _MIN_BYTES_PER_TASK)
-    return table.repartition(tasks, _COSTLY_TEXT[name]) if tasks > 2 * len(row_groups) else table
+    return table.repartition(tasks) if tasks > 2 * len(row_groups) else table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,6 +7,16 @@ from feedlens.session import build_session
 from tests import odd_rows
 from tests.support import AS_IF_LARGE, with_settings, write_data_folder
 
+# The tests spend their time starting jobs and compiling code, not processing rows.
+MANY_TINY_JOBS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            **MANY_TINY_JOBS,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
