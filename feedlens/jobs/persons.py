@@ -36,7 +36,7 @@ def export_members(
     """Export member files, oldest first, to a database table that must be new unless replaced."""
     lines = read_numbered_lines(spark, paths)
     export_persons(lines, database, table, replace)
-    return {
-        "persons": persons.valid_persons(lines).count(),
-        "invalid_lines": count_with_examples(persons.invalid_lines(lines)),
-    }
+    exported, stored = persons.valid_persons(lines).count(), database.row_count(spark, table)
+    if stored != exported:
+        raise RuntimeError(f"{table} has {stored} rows instead of {exported}; replace it again")
+    return {"persons": exported, "invalid_lines": count_with_examples(persons.invalid_lines(lines))}

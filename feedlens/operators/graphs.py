@@ -12,6 +12,8 @@ from feedlens.workspace import materialize, materialize_measured
 # The installation and handset ids, which outlive a device id, and their placeholder values.
 _LASTING_IDS = ["dhid", "imei"]
 _PLACEHOLDER_ID = "0*|null"
+# A longer walk stores its values, which bounds the plan and what a lost executor sets back.
+_STEPS_PER_PLAN = 10
 
 
 def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -143,7 +145,9 @@ def walk_scores(click_weights: DataFrame, steps: int = 10, damping: float = 0.85
     source, target = (devices, items) if steps % 2 else (items, devices)
     values = nodes(edges, source, F.lit(1.0))
     received = 1 - damping + damping * F.sum(F.col("weight") * F.col("outflow"))
-    for _ in range(steps):
+    for step in range(steps):
+        if step and step % _STEPS_PER_PLAN == 0:
+            values = materialize(values, "walk-values")
         outflows = values.select(*source.keys, "outflow").hint("shuffle_hash")
         values = nodes(source.join(edges, outflows, spread_by=target.keys), target, received)
         source, target = target, source

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.affinity import wilson_lower_bound
+from feedlens.functions.evaluation import finest_first
 from feedlens.operators.content import (
     FEATURE_TYPES,
     ITEM,
@@ -203,24 +204,25 @@ class Interests:
         per_type = sums.groupBy(*_DEVICE_TYPE).agg(*totals)
         return Lookup(per_type, _DEVICE_TYPE, "hot-device-totals").join(sums, spread_by=["feature"])
 
-    def _exposures_per_feature(self) -> DataFrame:
+    def _item_exposures(self) -> DataFrame:
         """Exposures are summed per item before they meet the features, so ``E`` costs little."""
         per_item = (
-            self.pairs.where(is_exposed() & self._has_exposures)
+            self.pairs.where(is_exposed())
             .groupBy(*ITEM)
             .agg(F.sum("inview_weight").alias("inview_weight"))
         )
-        return unbundle(self._bundles.join(per_item, spread_by=[]))
+        return unbundle(per_item.join(self._bundles.rows.hint("merge"), finest_first(ITEM)))
 
     def _feature_sums(self, device_sums: DataFrame) -> DataFrame:
-        clicks = device_sums.where(is_clicked()).drop("inview_weight")
+        terms = device_sums.where(is_clicked()).withColumn("inview_weight", F.lit(None))
+        if self._has_exposures:
+            terms = terms.unionByName(self._item_exposures(), allowMissingColumns=True)
 
         def bound_among(trials: str) -> Column:
             return wilson_lower_bound(F.col(trials), F.col("feature_click_weight"))
 
         return (
-            clicks.unionByName(self._exposures_per_feature(), allowMissingColumns=True)
-            .groupBy(*_NUMBERED_FEATURE)
+            terms.groupBy(*_NUMBERED_FEATURE)
             .agg(
                 F.sum("click_weight").alias("feature_click_weight"),
                 F.sum("inview_weight").alias("feature_inview_weight"),

@@ -20,6 +20,8 @@ LANE = "lane"
 MAX_HOT_KEYS = 100_000
 # Further lanes would only share the same tasks.
 _MAX_LANES_PER_PARTITION = 4
+# Keeps the number of shuffle blocks in proportion to what the session was sized for.
+_MAX_TASKS_PER_PARTITION = 16
 # Counting this many of a lane's rows gives its size to within about 7%.
 _COUNTED_PER_LANE = 200
 _FIELD_BYTES = 16
@@ -33,10 +35,10 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, row_count: int) -> int:
     """How many tasks to give rows that multiply after a shuffle.
 
-    Left to itself, Spark sizes tasks by the bytes shuffled and would choose too few.
+    Left to itself, Spark sizes tasks by the bytes shuffled, so they would be too few and spill.
     """
     wanted = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_LANE.value(spark))
-    return min(wanted, _shuffle_partitions(spark))
+    return min(wanted, _MAX_TASKS_PER_PARTITION * _shuffle_partitions(spark))
 
 
 class HotKeys:
@@ -153,13 +155,12 @@ class Lookup:
         """Join ``facts`` with the table: by broadcast if it proved small, else salted.
 
         Hot keys are looked for in ``facts``, or in ``hot_in`` if that has the same keys and is
-        cheaper to read. Facts with one row per key need no salt and pass an empty ``spread_by``.
-        A stream's hot keys are not known in advance, so it gets none either.
+        cheaper to read. A stream's hot keys are not known in advance, so it gets no salt.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         shuffled = self.rows.hint(self._strategy)
-        if facts.isStreaming or not spread_by:
+        if facts.isStreaming:
             return facts.join(shuffled, self.keys, how)
         hot_keys = HotKeys(facts if hot_in is None else hot_in, self.keys)
         return hot_keys.join(facts, shuffled, spread_by, how)

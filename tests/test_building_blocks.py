@@ -4,12 +4,13 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import ranking
 from feedlens.operators.geolocation import AddressDirectory
-from feedlens.operators.graphs import connected_components
+from feedlens.operators.graphs import connected_components, walk_scores
 from feedlens.operators.sequences import running_sums_in_file
 from feedlens.operators.skew import LANE, HotKeys, Lookup, salted_join
 from feedlens.settings import MAX_BROADCAST_BYTES, ROWS_PER_LANE
@@ -92,6 +93,18 @@ def test_components_of_a_long_chain_a_star_and_loose_edges(spark):
     assert all(labels[a] == labels[b] for a, b in edges if a != b)
 
 
+@pytest.mark.parametrize("steps", [1, 13])
+def test_a_walk_of_any_length_equals_repeated_matrix_products(spark, steps):
+    weights = np.array([[1.0, 0.5, 0], [0, 0.25, 2], [0, 0, 1], [0.75, 0, 0]])
+    edges = [("news", str(d), str(n), weights[d, n]) for d, n in zip(*weights.nonzero())]
+    clicks = frame(spark, edges, "feed string, device_id string, newsid string, weight double")
+    graph = np.block([[np.zeros((4, 4)), weights], [weights.T, np.zeros((3, 3))]])
+    values = np.full(7, 1 / 7)
+    for _ in range(steps):
+        values = 0.15 / 7 + 0.85 * graph @ (values / graph.sum(axis=0))
+    assert [row[-1] for row in rows_of(walk_scores(clicks, steps))] == pytest.approx(values[4:])
+
+
 def test_addresses_are_located_among_randomly_overlapping_ranges(spark, at_both_sizes):
     chance = random.Random(2)
     starts = [chance.randrange(2 ** chance.choice([14, 24, 32])) for _ in range(150)]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedlens import cli
-from feedlens.sources.database import embedded_database
+from feedlens.sources.database import Database, embedded_database
 from feedlens.sources.stored_tables import DailyTable
 from feedlens.stores import cell_table, interaction_history
 from feedlens.streaming.sources import AGENT_EVENT_SCHEMA
@@ -311,9 +311,27 @@ def test_members_are_appended_to_the_catalog_table(spark, run, text_file):
     assert rows_of(spark.table("person")) == [(1, "Ann", 31)] * 2 + [(None, None, None)] * 2
 
 
-def test_members_go_to_a_database_and_come_back(spark, run, text_file, out, tmp_path):
-    settings = tmp_path / "database.json"
-    settings.write_text(json.dumps({"url": embedded_database(spark).url, "connections": 1}))
+@pytest.fixture
+def settings(spark, tmp_path):
+    """A file with the connection settings of a new, empty database."""
+    file = tmp_path / "database.json"
+    file.write_text(json.dumps({"url": embedded_database(spark).url, "connections": 1}))
+    return file
+
+
+def test_an_export_fails_if_rows_were_written_twice(run, text_file, settings, monkeypatch, caplog):
+    write = Database.write
+
+    def write_twice(database, rows, table, mode):
+        write(database, rows.union(rows), table, mode)
+
+    monkeypatch.setattr(Database, "write", write_twice)
+    members = text_file("members", ["1 Ann 31"])
+    assert run(f"export-members --paths {members} --database {settings}") is None
+    assert "student has 2 rows instead of 1" in caplog.text
+
+
+def test_members_go_to_a_database_and_come_back(spark, run, text_file, out, settings):
     members = text_file("members", ["1 Ann 31", "2 Bo 70", "x", "3 Cy 45"])
     export = f"export-members --paths {members} --database {settings}"
     assert run(export)["persons"] == 3

@@ -85,7 +85,7 @@ def test_key_bounds_reach_the_scan(spark, odd_dir, plans_behind, name, pushed):
 def test_a_lookups_measured_size_picks_the_join(spark, plans_behind, limit, join):
     with with_settings(spark, {MAX_BROADCAST_BYTES.key: str(limit)}):
         lookup = Lookup(spark.range(1000), ["id"], "numbers")
-    joined = lookup.join(spark.range(500, 5000), spread_by=[])
+    joined = lookup.join(spark.range(500, 5000), spread_by=["id"])
     assert join in plans_behind(joined)
     assert joined.count() == 500
 
