@@ -18,7 +18,7 @@ from feedlens.functions.text import unsigned_number
 from feedlens.functions.times import days_before
 from feedlens.operators.content import NEWS, newest_edits
 from feedlens.operators.interactions import CLICK, INVIEW, both_logs, is_kind, usable_events
-from feedlens.operators.skew import Lookup
+from feedlens.operators.lookups import Lookup
 from feedlens.workspace import materialize_measured, side_by_side
 
 _RATE_KEYS = {

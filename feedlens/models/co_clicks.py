@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import DAY_MS
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.ranking import number_rows, top_per_group
 from feedlens.operators.sequences import count_through
-from feedlens.operators.skew import Lookup
 from feedlens.workspace import materialize, side_by_side
 
 _CLICK = ["device_id", "newsid"]
@@ -22,7 +22,7 @@ _HALF_LIFE_MS = DAY_MS
 
 
 def held_out_clicks(clicks: DataFrame, min_articles: int = 5) -> DataFrame:
-    """The latest click of each device with ``min_articles``, to judge recommendations by."""
+    """The latest click of each device with ``min_articles``, to test recommendations on."""
     latest = F.max(F.struct("last_ts", "newsid"))["newsid"]
     return (
         clicks.groupBy("device_id")

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.skew import Lookup
+from feedlens.operators.lookups import Lookup
 from feedlens.workspace import materialize
 
 # Beyond this many categories, rare ones share a dimension while the segments are learned.

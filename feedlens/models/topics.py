@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.affinity import comparable
 from feedlens.functions.text import ascii_lower
 from feedlens.operators.content import NEWS, TOPIC_TYPES, newest_edits
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.ranking import top_per_group
-from feedlens.operators.skew import Lookup
 from feedlens.workspace import materialize
 
 _TITLE_WORD = r"[\p{L}\p{M}\p{N}]+"

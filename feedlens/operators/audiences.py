@@ -7,9 +7,9 @@ from feedlens.functions.affinity import comparable
 from feedlens.operators import content
 from feedlens.operators.content import ITEM, NEWS
 from feedlens.operators.interactions import both_logs, pair_weights, usable_events
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.scoring import FEATURE, click_share_scores
-from feedlens.operators.skew import Lookup
 from feedlens.workspace import side_by_side
 
 _MATCHED_TYPES = {NEWS: ("category", "secondCate", "tag", "from")}

@@ -19,8 +19,8 @@ from feedlens.functions.text import (
     without_prefix,
 )
 from feedlens.functions.times import parse_compact_time
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.sequences import running_sums_in_file
-from feedlens.operators.skew import Lookup
 from feedlens.workspace import materialize
 
 UPLOAD_DELIMITER = "data_log"

@@ -11,7 +11,7 @@ from feedlens.functions.text import is_filled, second_piece, split_at, unsigned_
 from feedlens.functions.times import parse_compact_time
 from feedlens.operators.content import ITEM, NEWS, item_features
 from feedlens.operators.interactions import usable_events
-from feedlens.operators.skew import Lookup
+from feedlens.operators.lookups import Lookup
 from feedlens.workspace import materialize_measured
 
 PLACE = ["city", "x", "y"]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import is_filled, matches
 from feedlens.operators.content import ITEM
 from feedlens.operators.interactions import DEVICE, INTERACTION, PAIR
-from feedlens.operators.skew import HotKeys, Lookup, salted_join
+from feedlens.operators.lookups import Lookup
+from feedlens.operators.skew import HotKeys, salted_join
 from feedlens.workspace import materialize, materialize_measured
 
 # The installation and handset ids, which outlive a device id, and their placeholder values.

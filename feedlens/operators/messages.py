@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.evaluation import once_per_row
 from feedlens.functions.json_objects import parse_object, string_or_default
 from feedlens.functions.times import days_before, from_epoch_millis, utc_text
-from feedlens.operators.skew import Lookup
+from feedlens.operators.lookups import Lookup
 
 PARTITION = ["topic", "partition_id"]
 MESSAGE = [*PARTITION, "msg_offset"]

@@ -27,7 +27,8 @@ from feedlens.operators.content import (
     unbundle,
     with_type_names,
 )
-from feedlens.operators.skew import HotKeys, Lookup, task_count
+from feedlens.operators.lookups import Lookup
+from feedlens.operators.skew import HotKeys, task_count
 from feedlens.workspace import materialize, materialize_measured, side_by_side
 
 FEATURE = ["feed", "feature_type", "feature"]

@@ -8,12 +8,10 @@ depends on the row's content alone, so a retried task deals its rows out the sam
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from feedlens.settings import MAX_BROADCAST_BYTES, ROWS_PER_LANE
-from feedlens.workspace import materialize_measured
+from feedlens.settings import ROWS_PER_LANE, SHUFFLE_PARTITIONS
 
 LANE = "lane"
 # Bounds the broadcast list. A key left off it has under 1/MAX_HOT_KEYS of the rows and one lane.
@@ -24,12 +22,6 @@ _MAX_LANES_PER_PARTITION = 4
 _MAX_TASKS_PER_PARTITION = 16
 # Counting this many of a lane's rows gives its size to within about 7%.
 _COUNTED_PER_LANE = 200
-_FIELD_BYTES = 16
-_NESTED_BYTES_PER_TEXT_BYTE = 3
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -38,7 +30,7 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     Left to itself, Spark sizes tasks by the bytes shuffled, so they would be too few and spill.
     """
     wanted = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_LANE.value(spark))
-    return min(wanted, _MAX_TASKS_PER_PARTITION * _shuffle_partitions(spark))
+    return min(wanted, _MAX_TASKS_PER_PARTITION * SHUFFLE_PARTITIONS.value(spark))
 
 
 class HotKeys:
@@ -90,7 +82,7 @@ class HotKeys:
 
     @cached_property
     def _lanes(self) -> DataFrame:
-        most = F.lit(_MAX_LANES_PER_PARTITION * _shuffle_partitions(self._spark))
+        most = F.lit(_MAX_LANES_PER_PARTITION * SHUFFLE_PARTITIONS.value(self._spark))
         listed = self._spark.createDataFrame(self._listed)
         return F.broadcast(listed.withColumn("lanes", F.least("lanes", most)))
 
@@ -110,66 +102,3 @@ def salted_join(
 ) -> DataFrame:
     """A join that spreads the hot keys of ``facts``, which is read twice and so best stored."""
     return HotKeys(facts, keys).join(facts, other, spread_by, how)
-
-
-def _row_bytes(schema: T.StructType) -> Column:
-    """About what a row takes in a join's hash table."""
-
-    def text_bytes(name: str) -> Column:
-        return F.zeroifnull(F.octet_length(F.col(name).cast("string")).cast("bigint"))
-
-    size = F.lit(_FIELD_BYTES * (len(schema) + 1))
-    for field in schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += text_bytes(field.name)
-        elif not isinstance(field.dataType, T.AtomicType):
-            size += text_bytes(field.name) * _NESTED_BYTES_PER_TEXT_BYTE
-    return size
-
-
-class Lookup:
-    """The smaller side of a join, with few rows per key, stored and measured once.
-
-    Its size picks the join. Within the limit it is broadcast. If each shuffle partition's share is
-    within the limit, the facts need no sort. Beyond that, a merge join spills as it has to.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], label: str):
-        spark = rows.sparkSession
-        self.keys = list(keys)
-        self.rows, measured = materialize_measured(
-            rows, label, count=F.count("*"), size=F.sum(_row_bytes(rows.schema))
-        )
-        self.row_count = measured["count"]
-        size, limit = measured["size"] or 0, MAX_BROADCAST_BYTES.value(spark)
-        self.is_small = size <= limit
-        self._strategy = "shuffle_hash" if size <= limit * _shuffle_partitions(spark) else "merge"
-
-    def join(
-        self,
-        facts: DataFrame,
-        spread_by: Sequence[str],
-        how: str = "inner",
-        hot_in: DataFrame | None = None,
-    ) -> DataFrame:
-        """Join ``facts`` with the table: by broadcast if it proved small, else salted.
-
-        Hot keys are looked for in ``facts``, or in ``hot_in`` if that has the same keys and is
-        cheaper to read. A stream's hot keys are not known in advance, so it gets no salt.
-        """
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.keys, how)
-        shuffled = self.rows.hint(self._strategy)
-        if facts.isStreaming:
-            return facts.join(shuffled, self.keys, how)
-        hot_keys = HotKeys(facts if hot_in is None else hot_in, self.keys)
-        return hot_keys.join(facts, shuffled, spread_by, how)
-
-    def join_partitioned(self, facts: DataFrame, tasks: int, by: Sequence[str]) -> DataFrame:
-        """An inner :meth:`join` whose result is partitioned ``by`` columns of ``facts``.
-
-        A small table is joined after that shuffle, so that its columns never travel with the facts.
-        """
-        if self.is_small:
-            return self.join(facts.repartition(tasks, *by), spread_by=by)
-        return self.join(facts, spread_by=by).repartition(tasks, *by)

@@ -63,7 +63,7 @@ def profile_recommendations(
 
 
 def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten articles per device from co-clicks, learned without its latest click to allow judging."""
+    """Ten articles per device from co-clicks, with its latest click held out for evaluation."""
     news_clicks = inputs.clicks(spark, data_dir).where(F.col("feed") == NEWS)
     clicks = interaction_weights(news_clicks, None, AS_OF_MS)
     return co_clicks.recommend_by_co_clicks(co_clicks.without_held_out(clicks))

@@ -55,11 +55,15 @@ def stream_running_word_count(
 
 
 def stream_sampled_word_count(
-    spark: SparkSession, data_dir: str, destination: Destination | None = None
+    spark: SparkSession,
+    data_dir: str,
+    destination: Destination | None = None,
+    window_seconds: int = 5,
+    slide_seconds: int = 10,
 ) -> DataFrame:
-    """The socket's words in the last 5 of every 10 seconds."""
+    """The socket's words in a window that is shorter than its slide: 5 of every 10 seconds."""
     destination = destination or Destination.scratch(spark)
-    lines, sampling = _socket_lines(spark, data_dir), words.Windows(seconds=5, slide_seconds=10)
+    lines, sampling = _socket_lines(spark, data_dir), words.Windows(window_seconds, slide_seconds)
     return words.start_window_counts(lines, destination, sampling).final()
 
 

@@ -23,3 +23,5 @@ MAX_BROADCAST_BYTES = Setting("spark.feedlens.maxBroadcastBytes", 64 * 1024 * 10
 ROWS_PER_LANE = Setting("spark.feedlens.rowsPerLane", 50_000)
 # Work that depends on the order of a file's lines is done in blocks of this many lines.
 LINES_PER_BLOCK = Setting("spark.feedlens.linesPerBlock", 4096)
+# Spark's own setting, which tells how large a job the session was sized for.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

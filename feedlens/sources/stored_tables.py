@@ -53,13 +53,14 @@ class KeyedTable:
     ``reduce`` turns any rows of ``schema`` into one row per key, whatever their order. A merge
     writes its batch alone, so its cost does not grow with the table. Every ``fan_in`` batches are
     then combined into one folder, every ``fan_in`` of those into a larger one, and so on.
+    A table that has been written to can also be opened without its schema.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType | str | None,
         reduce: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
     ):
@@ -104,7 +105,7 @@ class KeyedTable:
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         paths = [f"{self._folder.path}/{part.name}" for part in parts]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.load(paths, "parquet", self._schema)
         return self._reduce(rows) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Part:

@@ -1,16 +1,18 @@
 """Live interaction history and category interest from the broker's click and exposure topics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.affinity import decayed_weight
 from feedlens.operators.content import NEWS, item_features
 from feedlens.operators.interactions import is_usable, usable_events
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.messages import MESSAGE, with_event_fields
-from feedlens.operators.skew import Lookup
 from feedlens.sources.stored_tables import KeyedTable
 from feedlens.streaming.sinks import Destination, LiveResult, keep_summary_current
 
+_LATEST_SCHEMA = "kind string, device_id string, newsid string, last_ts bigint, messages bigint"
+
 
 def _as_interactions(log: DataFrame) -> DataFrame:
     return usable_events(log).select(
@@ -32,6 +34,11 @@ def _reduce_interactions(rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_interactions(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that :func:`start_latest_interactions` keeps in the folder ``output``."""
+    return KeyedTable(spark, f"{output}/result", _LATEST_SCHEMA, _reduce_interactions)
+
+
 def start_latest_interactions(messages: DataFrame, destination: Destination) -> LiveResult:
     """Keep the latest time and the number of messages of each topic, device and article.
 
@@ -42,8 +49,7 @@ def start_latest_interactions(messages: DataFrame, destination: Destination) ->
     log = with_event_fields(messages.select(*MESSAGE, "msg_value"), "msg_value").withColumn(
         "msg_value", F.when(~is_usable(), F.col("msg_value"))
     )
-    path, schema = f"{destination.output}/result", _as_interactions(log).schema
-    table = KeyedTable(log.sparkSession, path, schema, _reduce_interactions)
+    table = latest_interactions(messages.sparkSession, destination.output)
     set_aside = destination.table("unusable", _unusable(log), MESSAGE)
 
     def deliver(batch: DataFrame, batch_id: int) -> DataFrame:

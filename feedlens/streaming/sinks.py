@@ -15,12 +15,18 @@ Delivery = Callable[[DataFrame, int], DataFrame]
 
 
 class LatestRows:
-    """A stored table in which a key's row from a later batch replaces the earlier one."""
+    """A stored table in which a key's row from a later batch replaces the earlier one.
 
-    def __init__(self, path: str, like: DataFrame, keys: Sequence[str]):
+    Any session can read it while its stream runs. The writer passes ``like``, rows with the table's
+    columns, so that the table can be read even before the first batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], like: DataFrame | None = None
+    ):
         self._keys = list(keys)
-        schema = self._stamped(like, 0).schema
-        self._table = KeyedTable(like.sparkSession, path, schema, self._newest)
+        schema = None if like is None else self._stamped(like, 0).schema
+        self._table = KeyedTable(spark, path, schema, self._newest)
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
@@ -71,7 +77,7 @@ class Destination:
 
     def table(self, name: str, like: DataFrame, keys: Sequence[str]) -> LatestRows:
         """The table ``name`` in the output folder, with the columns of ``like``."""
-        return LatestRows(f"{self.output}/{name}", like, keys)
+        return LatestRows(like.sparkSession, f"{self.output}/{name}", keys, like)
 
     def start(self, stream: DataFrame, deliver: Delivery) -> StreamingQuery:
         """Hand every batch's new and changed rows to ``deliver``, with the batch's id."""

@@ -15,6 +15,7 @@ from feedlens.streaming.sinks import Destination, LiveResult, keep_current
 WINDOW_WORD = ["window_start", "word"]
 # A frequent-items sketch with m counters is off by at most 2.7 / m of all occurrences.
 _COUNTERS_PER_CANDIDATE = 6
+_FREQUENT_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,14 @@ def start_top_words(
     return LiveResult(destination.start(counts, deliver), result.read)
 
 
+def frequent_words(summary: DataFrame, share: float = _FREQUENT_SHARE) -> DataFrame:
+    """The words to report from the one-row summary that :func:`start_frequent_words` keeps."""
+    words = summary.select(F.inline("top").alias("word", "count_estimate"), "total_words")
+    return words.where(F.col("count_estimate") >= 1.5 * share * F.col("total_words"))
+
+
 def start_frequent_words(
-    lines: DataFrame, destination: Destination, share: float = 0.001
+    lines: DataFrame, destination: Destination, share: float = _FREQUENT_SHARE
 ) -> LiveResult:
     """Keep the most frequent words, with state that does not grow with the vocabulary.
 
@@ -124,10 +131,4 @@ def start_frequent_words(
     top = F.call_function("approx_top_k", F.col("word"), F.lit(candidates), F.lit(counters))
     summary = split_into_words(lines).agg(top.alias("top"), F.count("*").alias("total_words"))
     live = keep_current(summary, [], destination)
-
-    def reported() -> DataFrame:
-        estimates = F.inline("top").alias("word", "count_estimate")
-        words = live.current().select(estimates, "total_words")
-        return words.where(F.col("count_estimate") >= 1.5 * share * F.col("total_words"))
-
-    return LiveResult(live.query, reported)
+    return LiveResult(live.query, lambda: frequent_words(live.current(), share))

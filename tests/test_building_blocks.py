@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from feedlens.operators import ranking
 from feedlens.operators.geolocation import AddressDirectory
 from feedlens.operators.graphs import connected_components, walk_scores
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.sequences import running_sums_in_file
-from feedlens.operators.skew import LANE, HotKeys, Lookup, salted_join
+from feedlens.operators.skew import LANE, HotKeys, salted_join
 from feedlens.settings import MAX_BROADCAST_BYTES, ROWS_PER_LANE
 from tests.odd_rows import address_range
 from tests.support import frame, rows_of, with_settings

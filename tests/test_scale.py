@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.scoring import Interests
 from feedlens.operators.sequences import running_sums_in_file
-from feedlens.operators.skew import Lookup
 from feedlens.settings import LINES_PER_BLOCK, MAX_BROADCAST_BYTES, ROWS_PER_LANE
 from tests.support import QUERIES, rows_of, with_settings
 

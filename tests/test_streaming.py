@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedlens.sources.tables import SCHEMAS, stream_table
 from feedlens.streaming import sources, words
-from feedlens.streaming.sinks import Destination
+from feedlens.streaming.sinks import Destination, LatestRows
 from tests import odd_rows
 from tests.support import (
     EXACT_QUERIES,
@@ -82,11 +82,13 @@ def test_stream_resumes_after_a_stop_and_a_crash(spark, data_dir, destination, t
 def test_a_running_stream_shows_its_totals_after_every_batch(spark, data_dir, tmp_path):
     endless = Destination(str(tmp_path / "output"), str(tmp_path / "checkpoint"), "50 milliseconds")
     live = words.start_total_counts(socket_lines(spark, data_dir), endless)
+    from_outside = LatestRows(spark.newSession(), f"{endless.output}/result", ["word"])
     try:
         for line, expected in (("a b", [("a", 1), ("b", 1)]), ("b", [("a", 1), ("b", 2)])):
             send(data_dir, (0, line))
             live.query.processAllAvailable()
             assert rows_of(live.current()) == expected
+            assert rows_of(from_outside.read()) == expected
     finally:
         live.query.stop()
 
