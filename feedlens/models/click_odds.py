@@ -1,10 +1,11 @@
 """How likely a device is to click an article that it is shown.
 
 An example is a device and an article, at the time of its first exposure. It is described by its
-place in the list and by past click rates: those of the device, the article, the article's category
-and the device within that category. A logistic regression learns how much each of these tells. It
-is fitted to the last week before the cutoff, described by the rates up to that week, which mirrors
-its later use and keeps an example's own outcome out of its description.
+place in the list, by how often it was shown, and by past click rates: those of the device, the
+article, the article's category and the device within that category. A logistic regression learns
+how much each of these tells. It is fitted to the last week before the cutoff, described by the
+rates up to that week, which mirrors its later use and keeps an example's own outcome out of its
+description.
 """
 
 from functools import partial
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import unsigned_number
 from feedlens.functions.times import days_before
 from feedlens.operators.content import NEWS, newest_edits
-from feedlens.operators.interactions import CLICK, INVIEW, both_logs, is_kind, usable_events
+from feedlens.operators.interactions import (
+    CLICK,
+    INVIEW,
+    both_logs,
+    count_of,
+    is_kind,
+    usable_events,
+)
 from feedlens.operators.lookups import Lookup
 from feedlens.workspace import materialize_measured, side_by_side
 
@@ -50,14 +58,22 @@ def _first_place() -> list[Column]:
     return [F.floor(place / _PLACE_BASE).alias("page"), (place % _PLACE_BASE).alias("position")]
 
 
-def _examples(clicks: DataFrame, inviews: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Exposed pairs with the time and place of the first exposure, first click and category."""
+def _examples(
+    clicks: DataFrame, inviews: DataFrame, metadata: DataFrame, cutoff_ms: int
+) -> DataFrame:
+    """Exposed pairs with the time and place of the first exposure, first click and category.
+
+    For a pair that was first shown before the cutoff, later ``exposures`` do not count.
+    """
+    early_exposures = F.count_if(is_kind(INVIEW) & (F.col("ts") < cutoff_ms))
+    exposures = F.when(early_exposures > 0, early_exposures).otherwise(count_of(INVIEW))
     events = usable_events(both_logs(clicks, inviews)).where(F.col("feed") == NEWS)
     pairs = (
         events.groupBy("device_id", "newsid")
         .agg(
             F.min(F.when(is_kind(INVIEW), F.col("ts"))).alias("shown_at"),
             F.min(F.when(is_kind(CLICK), F.col("ts"))).alias("clicked_at"),
+            exposures.alias("exposures"),
             *_first_place(),
         )
         .where(F.isnotnull("shown_at"))
@@ -107,8 +123,8 @@ def _described(
     recent = examples.where(~_shown_before(training_start_ms))
     for rates in side_by_side(examples.sparkSession, *[partial(past_rates, n) for n in _RATE_KEYS]):
         recent = rates.join(recent, spread_by=["device_id", "newsid"], how="left", hot_in=examples)
-    signals = F.array(F.log1p("page"), F.log1p("position"), *map(known_lift, _RATE_KEYS))
-    return recent.withColumn("signals", signals)
+    own = [F.log1p(name) for name in ("page", "position", "exposures")]
+    return recent.withColumn("signals", F.array(*own, *map(known_lift, _RATE_KEYS)))
 
 
 def _fitted_probability(training: DataFrame, overall_rate: float) -> Column:
@@ -137,7 +153,7 @@ def predict_clicks(
     Only events before the cutoff are learned from. ``clicked`` tells what happened in the end.
     """
     examples, past = materialize_measured(
-        _examples(clicks, inviews, metadata),
+        _examples(clicks, inviews, metadata, cutoff_ms),
         "examples",
         shown=F.count_if(_shown_before(cutoff_ms)),
         clicked=F.count_if(_clicked_before(cutoff_ms)),
