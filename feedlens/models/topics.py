@@ -16,8 +16,10 @@ from feedlens.functions.text import ascii_lower
 from feedlens.operators.content import NEWS, TOPIC_TYPES, newest_edits
 from feedlens.operators.lookups import Lookup
 from feedlens.operators.ranking import top_per_group
+from feedlens.settings import SHUFFLE_PARTITIONS
 from feedlens.workspace import materialize
 
+_TERM = ["term", "topic_type"]
 _TITLE_WORD = r"[\p{L}\p{M}\p{N}]+"
 # A term that all articles have. It gives one without any known word the most common topics.
 _ANY_ARTICLE = ""
@@ -45,28 +47,39 @@ def article_terms(metadata: DataFrame, topic_types: Sequence[str] = TOPIC_TYPES)
 
 
 def learn_topics(articles: DataFrame) -> DataFrame:
-    """The ``vote`` that each ``term`` casts for each ``topic_id`` that it was seen with."""
-    all_sightings = F.sum("sightings").over(Window.partitionBy("topic_type", "term"))
+    """Per ``topic_type`` and ``term``: how often it was seen with each of the ``topics``.
+
+    Every sighting is worth ``vote_per_sighting``. A row has one entry per topic at most, however
+    many articles have the term.
+    """
     return (
         articles.withColumn("topic_id", F.explode(F.array_distinct("topic_ids")))
         .select("topic_type", "topic_id", F.explode("terms").alias("term"))
-        .groupBy("topic_type", "term", "topic_id")
+        .groupBy(*_TERM, "topic_id")
         .agg(F.count("*").alias("sightings"))
-        .withColumn("vote", F.col("sightings") / (all_sightings + _HALF_VOTE_SIGHTINGS))
-        .drop("sightings")
+        .groupBy(*_TERM)
+        .agg(
+            F.collect_list(F.struct("topic_id", "sightings")).alias("topics"),
+            (1 / (F.sum("sightings") + _HALF_VOTE_SIGHTINGS)).alias("vote_per_sighting"),
+        )
     )
 
 
 def assign_topics(articles: DataFrame, votes: DataFrame, topics_per_type: int = 3) -> DataFrame:
-    """Each article's best topics by ``topic_rank``; ``probability`` is their share of its votes."""
+    """Each article's best topics by ``topic_rank``; ``probability`` is their share of its votes.
+
+    An article's terms go to one task before their topics are unpacked, so a common term's many
+    votes are added up all over the cluster.
+    """
     article = ["newsid", "topic_type"]
     terms = articles.select(*article, F.explode("terms").alias("term"))
     all_votes = F.sum("votes").over(Window.partitionBy(*article))
     shares = (
-        Lookup(votes, ["topic_type", "term"], "topic-votes")
-        .join(terms, spread_by=["newsid"])
+        Lookup(votes, _TERM, "topic-votes")
+        .join_partitioned(terms, SHUFFLE_PARTITIONS.value(articles.sparkSession), by=article)
+        .select(*article, "vote_per_sighting", F.inline("topics"))
         .groupBy(*article, "topic_id")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(F.sum(F.col("sightings") * F.col("vote_per_sighting")).alias("votes"))
         .withColumn("probability", F.col("votes") / all_votes)
     )
     likeliest = [comparable(F.col("probability")).desc(), "topic_id"]

@@ -9,12 +9,10 @@ from tests.support import AS_IF_LARGE, with_settings, write_data_folder
 
 # The tests spend their time starting jobs and compiling code, not processing rows.
 MANY_TINY_JOBS = {
-    "spark.driver.defaultJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
+    "spark.driver.defaultJavaOptions": "-Xms4g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
