@@ -7,8 +7,10 @@ and tells the optimizer its true size.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,14 @@ from feedlens.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The names of the tables that the innermost :func:`released_afterwards` block has to remove.
+_TO_RELEASE: ContextVar[list[str] | None] = ContextVar("tables to release", default=None)
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="feedlens-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
@@ -27,26 +37,57 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder().name
 
 
 @cache
-def _session_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).make_temporary_child(f"feedlens-{uuid.uuid4().hex}").path
+def _folder_inside(spark: SparkSession, shared: str) -> Folder:
+    return Folder(spark, shared).make_temporary_child(f"feedlens-{uuid.uuid4().hex}")
+
+
+def _session_folder(spark: SparkSession) -> Folder:
+    return _folder_inside(spark, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. Its content lasts until the application ends."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder.
+
+    Its content lasts until the enclosing :func:`released_afterwards` block or the application ends.
+    """
+    name = f"{label}-{uuid.uuid4().hex}"
+    if (to_release := _TO_RELEASE.get()) is not None:
+        to_release.append(name)
+    return f"{_session_folder(spark).path}/{name}"
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this block writes as soon as it ends."""
+    names: list[str] = []
+    outer = _TO_RELEASE.set(names)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        for name in names:
+            _session_folder(spark).remove_child(name)
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as read from a table in the shared folder."""
-    spark = rows.sparkSession
+    return _stored_at(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the tables it wrote on the way."""
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with released_afterwards(spark):
+        return _stored_at(build(), path)
 
 
 def materialize_measured(
@@ -61,5 +102,6 @@ def materialize_measured(
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one uses the cores that the other leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]
