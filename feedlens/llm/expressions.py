@@ -1,0 +1,37 @@
+"""Column expressions that several corpus operators share."""
+
+import string
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.operators.lookups import Lookup
+
+# What tells rows apart when decisions are brought back to their texts: copies of a row share it,
+# while two texts under one id do not.
+TEXT_KEY = ["doc_id", "text_hash"]
+
+
+def with_text_key(documents: DataFrame) -> DataFrame:
+    """:data:`TEXT_KEY`, the ``text`` with null as empty, and all other columns as ``fields``."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return documents.select(
+        F.col("doc_id").cast("bigint"),
+        F.hash(text).alias("text_hash"),
+        text.alias("text"),
+        F.struct("*").dropFields("text").alias("fields"),
+    )
+
+
+def lower_ascii(text: Column) -> Column:
+    """A to Z in lower case, and every other character as it is."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(by_table)
+
+
+def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` is not in ``rejected``, with all their columns."""
+    listed = Lookup(rejected.select("doc_id"), ["doc_id"], "rejected-ids")
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    return listed.join(rows, spread_by=["row.text"], how="left_anti").select("row.*")
