@@ -20,7 +20,7 @@ _BATCH_BYTES = 1024 * 1024
 _PACKAGE_PARENT = str(Path(__file__).resolve().parents[2])
 
 
-def _prepare_workers(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Bound the batches unless the session does, and let local workers import this package."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
@@ -34,7 +34,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition's batches through ``function``, which yields columns of ``schema``."""
-    _prepare_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,6 +51,11 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(function, batches), schema)
 
 
+def rows_of(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    """Some columns of a batch as tuples of Python values."""
+    return zip(*(batch[column].to_pylist() for column in columns))
+
+
 def as_columns(rows: list[tuple], width: int) -> Columns:
     """Tuples of ``width`` fields as that many columns, also if there are none."""
     return zip(*rows) if rows else [[]] * width
@@ -95,6 +100,6 @@ def id_and_bytes(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), text_bytes())
 
 
-def decoded_texts(batch: pa.RecordBatch) -> list[str]:
-    """The :func:`text_bytes` of a batch as strings; invalid UTF-8 becomes U+FFFD."""
-    return [text.decode(errors="replace") for text in batch["text"].to_pylist()]
+def decoded(texts: pa.Array) -> list[str]:
+    """A column of :func:`text_bytes` as strings; invalid UTF-8 becomes U+FFFD."""
+    return [text.decode(errors="replace") for text in texts.to_pylist()]

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.batches import Columns, decoded_texts, id_and_bytes, map_batches
+from feedlens.llm.batches import Columns, decoded, id_and_bytes, map_batches
 from feedlens.llm.merge_automaton import MergeAutomaton
 from feedlens.llm.tokenizer_file import Vocabulary, token_text
 from feedlens.llm.word_splitter import WordSplitter
@@ -104,7 +104,7 @@ class BpeTokenizer:
         """``doc_id`` and the ``ids`` of its ``text``."""
 
         def encoded(batch: pa.RecordBatch) -> Columns:
-            return batch["doc_id"], _compiled(self._file_text.value).encode(decoded_texts(batch))
+            return batch["doc_id"], _compiled(self._file_text.value).encode(decoded(batch["text"]))
 
         return map_batches(id_and_bytes(documents), encoded, "doc_id bigint, ids array<int>")
 
@@ -128,7 +128,7 @@ class BpeTokenizer:
 
         def both(batch: pa.RecordBatch) -> Columns:
             codec = _compiled(self._file_text.value)
-            ids = codec.encode(decoded_texts(batch))
+            ids = codec.encode(decoded(batch["text"]))
             return batch["doc_id"], ids, codec.decode(ids)
 
         schema = "doc_id bigint, ids array<int>, text string"

@@ -3,19 +3,17 @@
 Texts and token ids are reported as SHA-256 digests, so that runs can be compared cheaply.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.bpe import BpeTokenizer
-from feedlens.llm.line_dedup import drop_common_lines
+from feedlens.llm import production
+from feedlens.llm.embedding_dedup import near_duplicate_vectors
 from feedlens.llm.quality import score_quality
 from feedlens.llm.secret_scan import PATTERNS, find_secrets
+from feedlens.llm.substring_dedup import drop_repeated_passages
 from feedlens.llm.tables import read_table
 from feedlens.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
-TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -30,24 +28,23 @@ def _digest(text: Column | str, name: str) -> Column:
     return F.sha2(text, 256).alias(name)
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95 or more, and the group that they form."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
-    cleaned = drop_common_lines(read_table(spark, data_dir, "documents"), min_documents=10)
+    cleaned = production.without_common_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", _digest("text", "kept_sha256"))
 
 
-def production_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeTokenizer:
-    """The tokenizer in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return BpeTokenizer(spark, os.path.join(folder, TOKENIZER_FILE))
-
-
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     documents = read_table(spark, data_dir, "documents")
-    return production_tokenizer(spark, tokenizer_dir).round_trip(documents).select(
+    return production.tokenizer(spark, tokenizer_dir).round_trip(documents).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), " "), "ids_sha256"),
@@ -78,6 +75,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one has."""
+    cleaned = drop_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest("text", "kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's odds of being good. The labels of a fifth of the ids are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS == 0
@@ -89,3 +92,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 2, and whether it is rejected as toxic."""
+    documents = read_table(spark, data_dir, "documents")
+    return production.toxicity_model(spark, documents, data_dir).grade(documents)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away a benchmark item, and which one it covers best."""
+    return production.contamination(spark, read_table(spark, data_dir, "documents"), data_dir)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
+    groups = production.simhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedlens.llm.assignments import Token, assignments
-from feedlens.llm.batches import Columns, decoded_texts, id_and_bytes, map_batches
+from feedlens.llm.batches import Columns, decoded, id_and_bytes, map_batches
 
 # Per kind, a pattern, and the group that must have at least the given length.
 PATTERNS = {
@@ -113,7 +113,7 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     """
 
     def scan(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], [_spans(text, min_score) for text in decoded_texts(batch)]
+        return batch["doc_id"], [_spans(text, min_score) for text in decoded(batch["text"])]
 
     schema = "doc_id bigint, spans array<struct<kind string, start int, end int, score double>>"
     return map_batches(id_and_bytes(documents), scan, schema)

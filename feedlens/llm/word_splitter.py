@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from feedlens.llm.terms import JoinedTexts
 from feedlens.llm.tokenizer_file import token_text
 
 _CONTRACTIONS = re.compile("'s|'t|'re|'ve|'m|'ll|'d")
@@ -90,17 +91,10 @@ class WordSplitter:
         return np.array([_character_class(chr(code)) for code in range(_TABLE_SIZE)], np.uint8)
 
     def _by_table(self, texts: list[str]) -> pa.ListArray:
-        joined = " ".join(["", *texts, ""]).lower()
-        classes = self._classes.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32))
+        lowered = JoinedTexts([text.lower() for text in texts])
+        classes = self._classes.take(lowered.code_points)
         is_start = (classes != np.roll(classes, 1)) | (classes == _NUMERAL)
-        for contraction in _CONTRACTIONS.finditer(joined):
+        for contraction in _CONTRACTIONS.finditer(lowered.joined):
             if is_start[contraction.start()]:
                 is_start[contraction.start() + 1], is_start[contraction.end()] = False, True
-        starts, encoded = np.flatnonzero(is_start), joined.encode()
-        first_bytes = np.flatnonzero(np.frombuffer(encoded, np.uint8) & 0xC0 != 0x80)
-        cuts = np.append(first_bytes[starts], len(encoded)).astype(np.int32)
-        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(cuts), pa.py_buffer(encoded))
-        is_word = classes[starts] != _SPACE
-        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        offsets = np.searchsorted(starts[is_word], text_starts)
-        return pa.ListArray.from_arrays(offsets, pieces.filter(is_word))
+        return lowered.words(is_start, classes != _SPACE)
