@@ -1,5 +1,7 @@
 """Time decay, the Wilson bound and the comparison of scores."""
 
+import sys
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ Z_95 = 1.959963984540054
 # Sums and scores count to nine decimals, so that the order of additions cannot change a result.
 _PRECISION = 1e9
 _HALF_STEP = 0.5 / _PRECISION
+# Doubles from here on are whole already, and soon too large for Spark's ceil, which gives a bigint.
+_WHOLE_FROM = 2.0**53
 
 
 def age_in_days(event_ms: Column, as_of_ms: int) -> Column:
@@ -25,8 +29,10 @@ def decayed_weight(event_ms: Column, as_of_ms: int) -> Column:
 
 
 def _whole_events(weight: Column) -> Column:
-    """A decayed sum as a number of events: its ceiling, and at least 1."""
-    return F.greatest(F.ceil(weight - _HALF_STEP).cast("double"), F.lit(1.0))
+    """A decayed sum as a number of events: its ceiling, at least 1 and never infinite."""
+    raised = F.greatest(F.ceil(weight - _HALF_STEP).cast("double"), F.lit(1.0))
+    finite = F.least(weight, F.lit(sys.float_info.max))
+    return F.when(weight >= _WHOLE_FROM, finite).otherwise(raised)
 
 
 def wilson_lower_bound(trials: Column, successes: Column) -> Column:
@@ -51,8 +57,11 @@ def comparable(score: Column) -> Column:
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Offer :func:`wilson_lower_bound` to the session's SQL as ``wilson(trials, successes)``."""
-    hits = f"greatest(double(ceil(successes - {_HALF_STEP}D)), 1D)"
-    tries = f"greatest(double(ceil(trials - {_HALF_STEP}D)), {hits})"
+    hits, tries = (
+        f"if({weight} >= {_WHOLE_FROM}D, least({weight}, {sys.float_info.max}D), "
+        f"greatest(double(ceil({weight} - {_HALF_STEP}D)), 1D))"
+        for weight in ("successes", "greatest(trials, successes)")
+    )
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION wilson(trials DOUBLE, successes DOUBLE)
         RETURNS DOUBLE RETURN CASE
