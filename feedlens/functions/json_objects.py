@@ -1,34 +1,59 @@
 """Strict parsing of JSON objects under a declared schema."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no input can know, and so none can forge.
+_SEAL = f"s{secrets.token_hex(8)}"
 
 
 def _enveloped(text: Column) -> Column:
-    """Spark stops reading at the first closing brace; a member after the text exposes any rest."""
-    return F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
+    """The text and a seal as a list, whose second entry is the seal only if the text is one value.
+
+    On its own, Spark would stop reading at the first closing brace and overlook any rest.
+    """
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
+def _unless_nested(text: Column, field: StructField, value: Column) -> Column:
+    """Null for an object or list under a string key, which Spark hands over as its JSON text."""
+    if not isinstance(field.dataType, StringType):
+        return value
+    as_sent = F.from_json(text, f"`{field.name}` variant")[field.name]
+    looks_nested = value.startswith("{") | value.startswith("[")
+    return F.when(~looks_nested | (F.schema_of_variant(as_sent) == "STRING"), value)
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """The keys named in the DDL ``schema`` as a struct; null unless ``text`` is one JSON object.
 
-    Key case matters. A key that is missing, null or of another type than declared gives a null
-    field and leaves the others intact. Only lines with such a misfit are read a second time, to
-    tell it from broken syntax.
+    Key case matters. A number or boolean under a string key gives its text. Any other misfit of
+    type, like a missing or null key, gives a null field and leaves the others intact. Only lines
+    with a misfit are read a second time, to tell it from broken syntax.
     """
-    enveloped = _enveloped(text)
+    enveloped, fields = _enveloped(text), StructType.fromDDL(schema).fields
     typed = F.from_json(
         enveloped,
-        f"body struct<{schema}>, closed boolean, misfit string",
+        f"{_SEAL} array<struct<{schema}, {_SEAL} boolean>>, misfit string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"},
     )
-    has_valid_syntax = F.from_json(enveloped, "closed boolean", _STANDARD_JSON)["closed"]
+    untyped = F.from_json(enveloped, f"{_SEAL} array<struct<{_SEAL} boolean>>", _STANDARD_JSON)
+    # Field names ignore case, so the fields are read by position.
+    numbered = ", ".join(f"_{n} {field.dataType.simpleString()}" for n, field in enumerate(fields))
 
     def accepted_body(parsed: Column) -> Column:
-        is_complete = parsed["closed"] & (parsed["misfit"].isNull() | has_valid_syntax)
-        return F.when(is_complete, parsed["body"])
+        body = F.get(parsed[_SEAL], 0).cast(f"struct<{numbered}, seal boolean>")
+        has_valid_syntax = parsed["misfit"].isNull() | F.get(untyped[_SEAL], 1)[_SEAL]
+        is_one_object = body.isNotNull() & F.get(parsed[_SEAL], 1)[_SEAL] & has_valid_syntax
+        values = [
+            _unless_nested(text, field, body[f"_{n}"]).alias(field.name)
+            for n, field in enumerate(fields)
+        ]
+        return F.when(is_one_object, F.struct(*values))
 
     return F.transform(F.array(typed), accepted_body)[0]
 

@@ -33,6 +33,12 @@ def test_wilson_bound_agrees_with_commons_math(spark):
     assert wilson_bounds(spark, counts) == pytest.approx(expected, rel=1e-12)
 
 
+def test_wilson_bound_does_not_saturate(spark):
+    affinity.register_sql_functions(spark)
+    assert wilson_bounds(spark, [(3e30, 1e30), (1e30, 1e30)]) == pytest.approx([1 / 3, 1])
+    assert spark.sql("SELECT wilson(3e30, 1e30)").first()[0] == pytest.approx(1 / 3)
+
+
 def test_wilson_bound_holds_for_counts_that_overflow_commons_math(spark):
     def textbook(n, k):
         z, p = Decimal(affinity.Z_95), Decimal(k) / n
@@ -110,6 +116,9 @@ def test_only_complete_json_objects_are_parsed(spark):
     line = '{"id":"a","tag":["x",null],"skip":{"k":[1,2.5]},"n":12,"last":"\\u00e9\\""}'
     cuts = range(len(line) + 1)
     damaged = [line[:n] + rest for n in cuts for rest in ("", line[n + 1 :], line[max(n - 1, 0) :])]
+    appended = [',"x":1', ',"closed":true} junk', ',"body":{"id":"evil"}']
+    damaged += [line + rest for rest in appended + all_strings('{}[],"', up_to=3)]
+    damaged += ["null", "5", '""', "[]", f"[{line}]", f" {line} "]
 
     def is_object(candidate):
         try:
@@ -130,6 +139,13 @@ def test_a_key_of_the_wrong_type_spares_the_others(spark):
     ]
 
 
+def test_an_object_or_list_is_no_string(spark):
+    values = ['{"k":1}', "[]", '"[]"', '"{\\"k\\":1}"', '""', "7"]
+    lines = [f'{{"Id":"decoy","id":{value}}}' for value in values]
+    ids = evaluate(spark, lambda line: parse_object(line, "id string")["id"], lines)
+    assert ids == [None, None, "[]", '{"k":1}', "", "7"]
+
+
 def test_every_spelling_of_an_octet(spark):
     octets = all_strings("0123456789", up_to=3) + ["0000", "-1", "1 ", "1\n", "１"]
     expected = [
