@@ -3,8 +3,8 @@
 An example is a device and an article, at the time of its first exposure. It is described by its
 place in the list, by how often it was shown, and by past click rates: those of the device, the
 article, the article's category and the device within that category. A logistic regression learns
-how much each of these tells. It is fitted to the last week before the cutoff, described by the
-rates up to that week, which mirrors its later use and keeps an example's own outcome out of its
+how much each of these tells. It is fitted to the last days before the cutoff, described by the
+rates up to then, which mirrors its later use and keeps an example's own outcome out of its
 description.
 """
 
@@ -35,27 +35,20 @@ _RATE_KEYS = {
     "category": ["category"],
     "interest": ["device_id", "category"],
 }
-_TRAINING_DAYS = 7
 # A past click rate starts from this many exposures at the overall rate.
 _PSEUDO_EXPOSURES = 10
 _REGULARIZATION = 1e-3
 _MAX_ITERATIONS = 25
 _TOLERANCE = 1e-5
-# Pages and positions are read up to 99, so that both fit beside a time in one number.
-_PLACE_BASE = 100
 
 
-def _first_place() -> list[Column]:
-    """Aggregates for the ``page`` and ``position`` of a pair's first exposure.
-
-    The least of one number settles ties the same way in every run, and needs no sort.
-    """
-    timed_place = F.col("ts")
-    for name in ("page_no", "pos"):
-        number = F.coalesce(unsigned_number(F.col(name), 2), F.lit(1))
-        timed_place = timed_place * _PLACE_BASE + number
-    place = F.min(F.when(is_kind(INVIEW), timed_place)) % _PLACE_BASE**2
-    return [F.floor(place / _PLACE_BASE).alias("page"), (place % _PLACE_BASE).alias("position")]
+def _first_place() -> Column:
+    """An aggregate: the ``page`` and ``position`` of a pair's first exposure, 1 if unreadable."""
+    page, position = (
+        F.coalesce(unsigned_number(F.col(name), 18), F.lit(1)) for name in ("page_no", "pos")
+    )
+    place = F.struct("ts", page.alias("page"), position.alias("position"))
+    return F.min(F.when(is_kind(INVIEW), place))
 
 
 def _examples(
@@ -74,9 +67,11 @@ def _examples(
             F.min(F.when(is_kind(INVIEW), F.col("ts"))).alias("shown_at"),
             F.min(F.when(is_kind(CLICK), F.col("ts"))).alias("clicked_at"),
             exposures.alias("exposures"),
-            *_first_place(),
+            _first_place().alias("place"),
         )
         .where(F.isnotnull("shown_at"))
+        .select("*", "place.page", "place.position")
+        .drop("place")
     )
     categories = newest_edits(metadata.where(F.col("feed") == NEWS), ["category"]).select(
         "newsid", F.get(F.array_compact("category"), 0).alias("category")
@@ -146,11 +141,16 @@ def _fitted_probability(training: DataFrame, overall_rate: float) -> Column:
 
 
 def predict_clicks(
-    clicks: DataFrame, inviews: DataFrame, metadata: DataFrame, cutoff_ms: int
+    clicks: DataFrame,
+    inviews: DataFrame,
+    metadata: DataFrame,
+    cutoff_ms: int,
+    training_days: int = 7,
 ) -> DataFrame:
     """The ``click_probability`` of every news example from ``cutoff_ms`` on.
 
-    Only events before the cutoff are learned from. ``clicked`` tells what happened in the end.
+    Only events before the cutoff are learned from: the click rates from all of them, the regression
+    from the examples of the last ``training_days``. ``clicked`` tells what happened in the end.
     """
     examples, past = materialize_measured(
         _examples(clicks, inviews, metadata, cutoff_ms),
@@ -159,7 +159,7 @@ def predict_clicks(
         clicked=F.count_if(_clicked_before(cutoff_ms)),
     )
     overall_rate = (past["clicked"] + 1) / (past["shown"] + 2)
-    training_start_ms = days_before(cutoff_ms, _TRAINING_DAYS)
+    training_start_ms = days_before(cutoff_ms, training_days)
     described = _described(examples, training_start_ms, cutoff_ms, overall_rate)
     training = described.where(_shown_before(cutoff_ms)).select(
         "signals", _clicked_before(cutoff_ms).cast("double").alias("label")

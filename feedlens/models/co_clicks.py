@@ -1,24 +1,27 @@
-"""Recommendations from co-clicks alone: readers of this article went on to read that one.
+"""Recommendations from co-clicks alone, by implicit matrix factorization (Hu et al., 2008).
 
-All functions take one row per ``device_id`` and clicked ``newsid``, with its ``last_ts``.
+All functions take one row per ``device_id`` and clicked ``newsid``, with its ``last_ts``. Every
+click takes part in the fit. Devices then find their candidates on shelves of articles, by an
+equi-join: those of their strongest factors, of the day of their latest click, and of all time.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import DAY_MS
 from feedlens.operators.lookups import Lookup
-from feedlens.operators.ranking import number_rows, top_per_group
+from feedlens.operators.ranking import number_rows, number_within, top_per_group
 from feedlens.operators.sequences import count_through
+from feedlens.operators.skew import task_count
 from feedlens.workspace import materialize, side_by_side
 
 _CLICK = ["device_id", "newsid"]
-# Two clicks of a device are co-clicks if they fall on one day, at most this many clicks apart.
-_CO_CLICK_DISTANCE = 3
-# The size of the nearest-neighbour model: how many related articles it knows per article.
-_NEIGHBOURS = 20
-# News ages quickly: a click's say halves for every day between it and the device's latest.
-_HALF_LIFE_MS = DAY_MS
+_FACTORIZATION = {"rank": 8, "maxIter": 4, "regParam": 0.1, "alpha": 10.0, "seed": 7}
+# Devices and articles belong to the shelves of this many of their strongest factors.
+_FACTOR_SHELVES = 2
+# News ages quickly, so a score also grows with the article's readers on the device's day.
+_TIMELINESS_WEIGHT = 0.3
 
 
 def held_out_clicks(clicks: DataFrame, min_articles: int = 5) -> DataFrame:
@@ -37,77 +40,86 @@ def without_held_out(clicks: DataFrame) -> DataFrame:
     return clicks.join(held_out_clicks(clicks), _CLICK, "left_anti")
 
 
-def _neighbours(clicks: DataFrame) -> Lookup:
-    """Each article's most often co-clicked articles, as ``candidate`` with a ``strength``."""
-    day = F.floor(F.col("last_ts") / DAY_MS)
-    in_order = Window.partitionBy("device_id", day).orderBy("last_ts", "newsid")
-    following = [F.lead("newsid", n + 1).over(in_order) for n in range(_CO_CLICK_DISTANCE)]
-    both_ways = F.stack(F.lit(2), "newsid", "other", "other", "newsid").alias("newsid", "candidate")
-    counts = (
-        clicks.select("newsid", F.array_compact(F.array(*following)).alias("next"))
-        .select("newsid", F.explode("next").alias("other"))
-        .select(both_ways)
-        .groupBy("newsid", "candidate")
-        .agg(F.count("*").alias("co_clicks"))
+def _summaries(clicks: DataFrame, side: str) -> Lookup:
+    """Each device's or article's ``clicks``, the time of its ``latest`` and a ``number`` from 1."""
+    summary = F.count("*").alias("clicks"), F.max("last_ts").alias("latest")
+    numbered = number_rows(clicks.groupBy(side).agg(*summary), [side], "number")
+    return Lookup(numbered, [side], "numbered")
+
+
+def _with_factors(clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`_summaries` of the devices and of the articles, each with its ``factors``."""
+    spark = clicks.sparkSession
+    devices, articles = side_by_side(
+        spark, lambda: _summaries(clicks, "device_id"), lambda: _summaries(clicks, "newsid")
+    )
+    by_device = devices.join(clicks, ["newsid"]).select(F.col("number").alias("user"), "newsid")
+    matrix = articles.join(by_device, ["user"], hot_in=clicks).withColumn("rating", F.lit(1.0))
+    blocks = task_count(spark, clicks.count())
+    als = ALS(implicitPrefs=True, itemCol="number", **_FACTORIZATION).setNumBlocks(blocks)
+    model = als.fit(matrix)
+    return tuple(
+        materialize(side.rows.join(factors.toDF("number", "factors"), "number"), "factors")
+        for side, factors in ((devices, model.userFactors), (articles, model.itemFactors))
     )
-    most_often = [F.desc("co_clicks"), F.xxhash64("newsid", "candidate"), "candidate"]
-    nearest = top_per_group(counts, ["newsid"], most_often, _NEIGHBOURS, "rank")
-    strength = F.col("co_clicks") / F.sqrt(F.sum("co_clicks").over(Window.partitionBy("newsid")))
-    related = nearest.select("newsid", "candidate", strength.alias("strength"))
-    return Lookup(related, ["newsid"], "neighbours")
 
 
-def _charts(clicks: DataFrame) -> Lookup:
-    """Every article as a ``candidate``, with a ``chart_place`` from the most clicked down."""
-    readers = clicks.groupBy(F.col("newsid").alias("candidate")).agg(F.count("*").alias("readers"))
-    charts = number_rows(readers, [F.desc("readers"), "candidate"], "chart_place")
-    return Lookup(charts.drop("readers"), ["chart_place"], "charts")
+def _factor_shelves() -> Column:
+    """The ``shelf`` of each of a row's strongest factors, by sign, and its ``strength`` there."""
 
+    def entry(value: Column, index: Column) -> Column:
+        shelf = F.concat_ws(" ", F.lit("factor"), index, value > 0)
+        return F.struct(F.abs(value).cast("double").alias("strength"), shelf.alias("shelf"))
 
-def _devices(clicks: DataFrame) -> Lookup:
-    """Each device's number of ``articles`` and the time of its ``latest`` click."""
-    summary = F.count("*").alias("articles"), F.max("last_ts").alias("latest")
-    return Lookup(clicks.groupBy("device_id").agg(*summary), ["device_id"], "readers")
+    return F.slice(F.sort_array(F.transform("factors", entry), asc=False), 1, _FACTOR_SHELVES)
 
 
-def _related_candidates(clicks: DataFrame, devices: Lookup, neighbours: Lookup) -> DataFrame:
-    """Every click's ``vote`` for each of its article's neighbours."""
-    recency = F.pow(0.5, (F.col("latest") - F.col("last_ts")) / _HALF_LIFE_MS)
-    weighed = devices.join(clicks, spread_by=["newsid"]).select(*_CLICK, recency.alias("recency"))
-    vote = F.col("strength") * F.col("recency")
-    related = neighbours.join(weighed, spread_by=["device_id"], hot_in=clicks)
-    return related.select("device_id", "candidate", vote.alias("vote"))
+def _time_shelves(millis: str) -> Column:
+    return F.array(F.lit("always"), F.concat_ws(" ", F.lit("day"), F.floor(F.col(millis) / DAY_MS)))
 
 
-def _popular_candidates(devices: Lookup, charts: Lookup, list_length: int) -> DataFrame:
-    """For each device, so many of the most clicked articles that ``list_length`` must be unread."""
-    places = count_through(devices.rows, F.lit(1), F.col("articles") + list_length, "chart_place")
-    return charts.join(places.select("device_id", "chart_place"), spread_by=["device_id"])
+def _shelves(clicks: DataFrame, articles: DataFrame) -> Lookup:
+    """The articles of each ``shelf`` by ``place``, with their ``factors`` and the day's readers."""
+    by_time = (
+        clicks.select("newsid", F.explode(_time_shelves("last_ts")).alias("shelf"))
+        .groupBy("newsid", "shelf")
+        .agg(F.count("*").cast("double").alias("strength"))
+        .join(articles.select("newsid", "factors"), "newsid")
+    )
+    shelved = by_time.unionByName(articles.select("newsid", "factors", F.inline(_factor_shelves())))
+    placed = number_within(shelved, ["shelf"], [F.desc("strength"), "newsid"], "place")
+    readers = F.when(F.col("shelf").startswith("day"), F.col("strength")).otherwise(0)
+    entries = placed.select("shelf", "place", "newsid", "factors", readers.alias("readers"))
+    return Lookup(entries, ["shelf", "place"], "shelves")
+
+
+def _candidates(devices: DataFrame, shelves: Lookup, list_length: int) -> DataFrame:
+    """From each of a device's shelves, so many articles that ``list_length`` must be unread."""
+    own_shelves = F.explode(F.concat(_factor_shelves()["shelf"], _time_shelves("latest")))
+    visits = devices.select(
+        "device_id", "clicks", F.col("factors").alias("taste"), own_shelves.alias("shelf")
+    )
+    places = count_through(visits, F.lit(1), F.col("clicks") + list_length, "place")
+    affinity = sum(F.col("taste")[n] * F.col("factors")[n] for n in range(_FACTORIZATION["rank"]))
+    score = affinity + _TIMELINESS_WEIGHT * F.log1p("readers")
+    return shelves.join(places, spread_by=["device_id"]).select(*_CLICK, score.alias("score"))
 
 
 def recommend_by_co_clicks(clicks: DataFrame, list_length: int = 10) -> DataFrame:
     """``list_length`` unread articles for every device, by ``item_rank``, or all that there are.
 
-    An article's ``score`` adds up how strongly the device's recent clicks point to it. Lists that
-    stay short are filled with the most clicked articles, whose scores are negative.
+    The ``score`` is the product of the device's and the article's factors, plus a bonus for being
+    much read on the day of the device's latest click.
     """
     clicks = materialize(clicks.select(*_CLICK, "last_ts"), "clicks")
-    neighbours, charts, devices = side_by_side(
-        clicks.sparkSession,
-        lambda: _neighbours(clicks),
-        lambda: _charts(clicks),
-        lambda: _devices(clicks),
-    )
-    related = _related_candidates(clicks, devices, neighbours)
-    popular = _popular_candidates(devices, charts, list_length)
-    read = clicks.select("device_id", F.col("newsid").alias("candidate"), F.lit(True).alias("read"))
-    score = F.coalesce(F.sum("vote"), -F.min("chart_place").cast("double"))
+    offered = clicks.select(*_CLICK, F.lit(None).cast("double").alias("score"))
+    if not clicks.isEmpty():
+        devices, articles = _with_factors(clicks)
+        offered = offered.unionByName(_candidates(devices, _shelves(clicks, articles), list_length))
     unread = (
-        related.unionByName(popular, allowMissingColumns=True)
-        .unionByName(read, allowMissingColumns=True)
-        .groupBy("device_id", F.col("candidate").alias("newsid"))
-        .agg(score.alias("score"), F.bool_or("read").alias("read"))
-        .where(F.isnull("read"))
+        offered.groupBy(*_CLICK)
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("read"))
+        .where(~F.col("read"))
     )
     best_first = [F.desc("score"), "newsid"]
     ranked = top_per_group(unread, ["device_id"], best_first, list_length, "item_rank")

@@ -4,10 +4,12 @@ Popular tags make most devices overlap, so neither all pairs nor all pairs that
 compared. Instead the devices are lined up several times so that similar ones stand close together,
 each line-up is cut into blocks of a fixed size, and every block is searched exactly. The work grows
 linearly with the devices. Reported similarities are exact; a true neighbour is missed only if it
-shares a block in none of the line-ups.
+shares a block in none of the line-ups. What that costs is measured on a few probe devices, whose
+true neighbours are computed in full, and line-ups are added until little enough is missed.
 """
 
 import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.affinity import comparable
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.ranking import number_rows, top_per_group
-from feedlens.workspace import materialize
+from feedlens.workspace import materialize, materialize_alone
 
 _NEIGHBOURS_SCHEMA = "device_id string, neighbour_id string, similarity double"
 _SIGNATURE_LENGTH = 3
@@ -26,6 +29,8 @@ _SIGNATURE_LENGTH = 3
 _SAMPLING_POWER = 3
 _FEATURES_PER_PRODUCT = 4096
 _FLOAT_NOISE = 1e-12
+_FIRST_LINE_UPS = 4
+_MAX_LINE_UPS = 512
 
 # The block search travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,7 +50,7 @@ def _unit_vectors(weights: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(vectors: DataFrame, line_ups: int, block_size: int) -> DataFrame:
+def _blocks(vectors: DataFrame, line_ups: range, block_size: int) -> DataFrame:
     """For each device the ``blocks`` that it stands in, one per line-up.
 
     A line-up is sorted by weighted min-hash signatures: each feature draws one exponential number
@@ -58,7 +63,7 @@ def _blocks(vectors: DataFrame, line_ups: int, block_size: int) -> DataFrame:
         return F.struct(wait.alias("wait"), feature.alias("feature"))
 
     draws = F.sort_array(F.zip_with("features", "weights", draw))
-    signatures = vectors.withColumn("line_up", F.explode(F.lit(list(range(line_ups))))).select(
+    signatures = vectors.withColumn("line_up", F.explode(F.lit(list(line_ups)))).select(
         "line_up", F.slice(draws, 1, _SIGNATURE_LENGTH)["feature"].alias("signature"), "device_id"
     )
     signatures = materialize(signatures, "signatures")
@@ -105,30 +110,69 @@ def _search_block(block: pa.Table, neighbours: int, min_similarity: float) -> pa
     )
 
 
+def _nearest(found: DataFrame, neighbours: int) -> DataFrame:
+    distinct = found.groupBy("device_id", "neighbour_id").agg(
+        F.max("similarity").alias("similarity")
+    )
+    nearest_first = [comparable(F.col("similarity")).desc(), "neighbour_id"]
+    return top_per_group(distinct, ["device_id"], nearest_first, neighbours, "rank").drop("rank")
+
+
+def _true_similarities(probes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The cosine of each of a fixed number of probes with every device that shares a feature."""
+
+    def entries(rows: DataFrame, device: str, weight: str) -> DataFrame:
+        weighted = F.inline(F.arrays_zip("features", "weights")).alias("feature", weight)
+        return rows.select(F.col("device_id").alias(device), weighted)
+
+    return (
+        Lookup(entries(probes, "device_id", "own"), ["feature"], "probe-weights")
+        .join(entries(vectors, "neighbour_id", "other"), spread_by=["neighbour_id"])
+        .where(F.col("device_id") != F.col("neighbour_id"))
+        .groupBy("device_id", "neighbour_id")
+        .agg(F.sum(F.col("own") * F.col("other")).alias("similarity"))
+    )
+
+
+def _summed(found: DataFrame) -> float:
+    return found.agg(F.sum("similarity")).first()[0] or 0.0
+
+
 def look_alikes(
     weights: DataFrame,
     neighbours: int = 10,
     min_similarity: float = 0.5,
-    line_ups: int = 12,
+    min_recall: float = 0.9,
+    probes: int = 200,
     block_size: int = 512,
 ) -> DataFrame:
     """Up to ``neighbours`` rows per device: a ``neighbour_id`` and their cosine ``similarity``.
 
-    ``weights`` has a positive ``click_weight`` per ``device_id`` and ``feature``. More or larger
-    line-ups and blocks find more of the true neighbours, at a proportional cost.
+    ``weights`` has a positive ``click_weight`` per ``device_id`` and ``feature``. The line-ups are
+    doubled until, for ``probes`` hash-picked devices, the similarities found sum to ``min_recall``
+    of their true neighbours'. A search that cannot get there fails instead of returning less.
     """
 
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block.sort_by("device_id"), neighbours, min_similarity)
 
+    def improved(found: DataFrame | None, line_ups: range) -> DataFrame:
+        more = (
+            vectors.join(_blocks(vectors, line_ups, block_size), "device_id")
+            .select("device_id", "features", "weights", F.explode("blocks").alias("block"))
+            .groupBy("block")
+            .applyInArrow(search, _NEIGHBOURS_SCHEMA)
+        )
+        return _nearest(more if found is None else more.unionByName(found), neighbours)
+
     vectors = materialize(_unit_vectors(weights), "unit-vectors")
-    found = (
-        vectors.join(_blocks(vectors, line_ups, block_size), "device_id")
-        .select("device_id", "features", "weights", F.explode("blocks").alias("block"))
-        .groupBy("block")
-        .applyInArrow(search, _NEIGHBOURS_SCHEMA)
-        .groupBy("device_id", "neighbour_id")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    nearest_first = [comparable(F.col("similarity")).desc(), "neighbour_id"]
-    return top_per_group(found, ["device_id"], nearest_first, neighbours, "rank").drop("rank")
+    probed = materialize(vectors.orderBy(F.xxhash64("device_id")).limit(probes), "probes")
+    true = _true_similarities(probed, vectors).where(F.col("similarity") >= min_similarity)
+    wanted = min_recall * _summed(_nearest(true, neighbours))
+    found, line_ups = None, range(_FIRST_LINE_UPS)
+    while line_ups.stop <= _MAX_LINE_UPS:
+        found = materialize_alone(weights.sparkSession, partial(improved, found, line_ups), "found")
+        if _summed(found.join(probed, "device_id", "left_semi")) >= wanted * (1 - _FLOAT_NOISE):
+            return found
+        line_ups = range(line_ups.stop, 2 * line_ups.stop)
+    raise RuntimeError(f"{_MAX_LINE_UPS} line-ups miss too many neighbours; raise block_size")

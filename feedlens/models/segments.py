@@ -1,50 +1,48 @@
 """Audience segments: k-means over each device's mix of clicked categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.operators.lookups import Lookup
+from feedlens.operators.ranking import number_rows
 from feedlens.workspace import materialize
 
-# Beyond this many categories, rare ones share a dimension while the segments are learned.
-_MAX_DIMENSIONS = 512
+# How Spark ML marks a stored vector as sparse.
+_SPARSE = 0
 _MAX_ITERATIONS = 50
 # Learning ends once no centre moves further than this; a mix sums to 1.
 _CENTRE_TOLERANCE = 0.005
 
 
-def _commonest_categories(mixes: DataFrame) -> list[str]:
-    """The categories that get a dimension of their own."""
-    by_popularity = mixes.groupBy("feature").count().orderBy(F.desc("count"), "feature")
-    return [row.feature for row in by_popularity.take(_MAX_DIMENSIONS)]
-
-
-def _vectors(mixes: DataFrame, categories: list[str]) -> DataFrame:
-    """One row per device with its ``mix``, and the same as the dense vector ``features``."""
-    own_dimension = F.nullif(F.array_position(F.lit(categories), F.col("feature")), F.lit(0))
-    dimension = F.coalesce(own_dimension, F.pmod(F.xxhash64("feature"), len(categories)) + 1)
-
-    def share_in(index: Column) -> Column:
-        shares = F.filter("mix", lambda entry: entry["dimension"] == index)["share"]
-        return F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
-
-    dense = F.transform(F.sequence(F.lit(1), F.lit(len(categories))), share_in)
-    entry = F.struct("feature", "share", dimension.alias("dimension"))
+def mix_vectors(mixes: DataFrame) -> DataFrame:
+    """Each device's ``mix``, and the same as sparse ``features`` with a dimension per category."""
+    numbered = number_rows(mixes.select("feature").distinct(), ["feature"], "place")
+    dimensions = Lookup(numbered, ["feature"], "dimensions")
+    entry = F.struct((F.col("place") - 1).alias("dimension"), "feature", "share")
+    parts = F.struct(
+        F.lit(_SPARSE).alias("type"),
+        F.lit(dimensions.rows.count()).alias("size"),
+        F.col("mix.dimension").alias("indices"),
+        F.col("mix.share").alias("values"),
+    )
+    # No built-in function makes a sparse vector, but the JSON reader does.
+    vector = F.from_json(F.to_json(F.struct(parts.alias("v"))), StructType().add("v", VectorUDT()))
     return (
-        mixes.groupBy("device_id")
-        .agg(F.collect_list(entry).alias("mix"))
-        .withColumn("features", array_to_vector(dense))
+        dimensions.join(mixes, spread_by=["device_id"])
+        .groupBy("device_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("mix"))
+        .withColumn("features", vector["v"])
     )
 
 
 def _with_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     """The rows of ``mixes``, each with its device's ``segment``."""
-    categories = _commonest_categories(mixes)
-    if not categories:
+    if mixes.isEmpty():
         return mixes.withColumn("segment", F.lit(0))
-    vectors = materialize(_vectors(mixes, categories), "mix-vectors")
+    vectors = materialize(mix_vectors(mixes), "mix-vectors")
     k_means = KMeans(
         k=segments,
         seed=seed,

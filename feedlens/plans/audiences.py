@@ -69,11 +69,16 @@ def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     return co_clicks.recommend_by_co_clicks(co_clicks.without_held_out(clicks))
 
 
-def click_prediction(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:
-    """The click probability of each news exposure of the last week, learned from earlier ones."""
+def click_prediction(
+    spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS, training_days: int = 7
+) -> DataFrame:
+    """The click probability of each news exposure of the last week, learned from earlier ones.
+
+    The regression is fitted to the examples of the ``training_days`` before that week.
+    """
     clicks, inviews = inputs.logs(spark, data_dir)
-    metadata = inputs.metadata(spark, data_dir)
-    return click_odds.predict_clicks(clicks, inviews, metadata, days_before(as_of_ms, _WEEK_DAYS))
+    metadata, cutoff_ms = inputs.metadata(spark, data_dir), days_before(as_of_ms, _WEEK_DAYS)
+    return click_odds.predict_clicks(clicks, inviews, metadata, cutoff_ms, training_days)
 
 
 def similar_devices(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS) -> DataFrame:

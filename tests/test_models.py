@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import days_before
-from feedlens.models import click_odds, lookalikes, topics
+from feedlens.functions.times import DAY_MS, days_before
+from feedlens.models import click_odds, co_clicks, lookalikes, segments, topics
 from feedlens.plans import inputs
 from feedlens.plans.definitions import sql_for
 from feedlens.sources.tables import SCHEMAS
-from tests.odd_rows import item
+from tests.odd_rows import event, item
 from tests.support import QUERIES, assert_same_rows, defined_rows, frame, rows_of, run_sql
 
 CUTOFF_MS = days_before(inputs.AS_OF_MS, 7)
@@ -70,10 +70,10 @@ def segment_geometry(spark, data_dir):
     devices, mixes = as_matrix(news_click_weights(data_dir, "category"))
     mixes /= mixes.sum(axis=1, keepdims=True)
     assert [row[:2] for row in result] == [*zip(devices, (mixes > 0).sum(axis=1))]
-    used, segments = np.unique([row[2] for row in result], return_inverse=True)
-    means = np.array([mixes[segments == n].mean(axis=0) for n in range(len(used))])
+    used, assigned = np.unique([row[2] for row in result], return_inverse=True)
+    means = np.array([mixes[assigned == n].mean(axis=0) for n in range(len(used))])
     distances = np.linalg.norm(mixes[:, None] - means, axis=2)
-    own = distances[np.arange(len(devices)), segments]
+    own = distances[np.arange(len(devices)), assigned]
     assert [row[3] for row in result] == pytest.approx(own, abs=1e-7)
     return list(used), mixes, own, distances.min(axis=1)
 
@@ -90,10 +90,24 @@ def test_fewer_distinct_mixes_than_segments(spark, as_if_large, odd_dir):
     assert set(used) <= set(range(8))
 
 
-def test_distances_stay_exact_when_categories_share_dimensions(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("feedlens.models.segments._MAX_DIMENSIONS", 2)
-    used, mixes, *_ = segment_geometry(spark, odd_dir)
-    assert len(used) > 1 and mixes.shape[1] > 2
+def test_every_category_has_a_dimension_of_its_own(spark):
+    name = F.col("id").cast("string")
+    mixes = spark.range(3000).select(name.alias("device_id"), name.alias("feature"))
+    vectors = segments.mix_vectors(mixes.withColumn("share", F.lit(1.0))).collect()
+    assert {row.features.size for row in vectors} == {3000}
+    assert sorted(index for row in vectors for index in row.features.indices) == list(range(3000))
+
+
+def test_a_deep_page_is_not_taken_for_the_first(spark):
+    def exposure(number, days_ago):
+        page = "100" if number % 2 else "1"
+        return event(f"d{number}", f"n{number}", days_ago * DAY_MS, page_no=page, pos=page)
+
+    inviews = [exposure(n, 20) for n in range(40)] + [exposure(100, 1), exposure(101, 1)]
+    logs = [frame(spark, rows, SCHEMAS["click_log"]) for rows in (inviews[:40:2], inviews)]
+    metadata = frame(spark, [], SCHEMAS["content_meta"])
+    first, deep = rows_of(click_odds.predict_clicks(*logs, metadata, CUTOFF_MS, training_days=14))
+    assert first[3] > 0.9 and deep[3] < 0.1
 
 
 def area_under_curve(labels, scores):
@@ -150,6 +164,17 @@ def test_co_clicks_find_held_out_articles(spark, sample_dir):
     assert len(set().union(*lists.values())) >= 100
 
 
+def test_co_clicks_count_however_many_days_lie_between_them(spark):
+    def click(device, newsid, day):
+        return f"d{device}", newsid, (10 * device + day) * DAY_MS
+
+    clubs = [click(n, f"{'abcdefgh'[n % 8]}{day}", day) for n in range(80) for day in range(3)]
+    newcomers = [click(90, "a0", 0), click(90, "a1", 5), click(91, "b0", 0), click(91, "b2", 5)]
+    clicks = frame(spark, clubs + newcomers, "device_id string, newsid string, last_ts bigint")
+    best = dict(rows_of(co_clicks.recommend_by_co_clicks(clicks, 1).select("device_id", "newsid")))
+    assert (best["d90"], best["d91"]) == ("a2", "b1")
+
+
 def test_short_lists_hold_every_unread_article(spark, as_if_large, odd_dir):
     lists, held_out = checked_recommendations(spark, odd_dir)
     assert held_out["busy"] in lists["busy"]
