@@ -6,7 +6,7 @@ halfway therefore leaves the table as it was. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from feedlens.filesystem import Folder
 
 _PART_NAME = re.compile("([0-9]+)-([0-9]+)-[0-9a-f]+")
+# The paths of the parts that this run has written. No other folder is ever removed.
+_WRITTEN_IN_THIS_RUN: set[str] = set()
 
 
 class _Part(NamedTuple):
@@ -29,12 +31,16 @@ def _next_batch(parts: list[_Part]) -> int:
     return parts[-1].last + 1 if parts else 0
 
 
-def _current_parts(table: Folder) -> list[_Part]:
-    """The fewest complete parts that hold every batch exactly once, oldest first."""
+def _all_parts(table: Folder) -> list[_Part]:
     names = filter(None, map(_PART_NAME.fullmatch, table.entry_names()))
     parts = [_Part(int(name[1]), int(name[2]), name[0]) for name in names]
+    return sorted(parts, key=lambda part: (part.first, -part.last, part.name))
+
+
+def _current_parts(table: Folder) -> list[_Part]:
+    """The fewest complete parts that hold every batch exactly once, oldest first."""
     current: list[_Part] = []
-    for part in sorted(parts, key=lambda part: (part.first, -part.last, part.name)):
+    for part in _all_parts(table):
         if part.first >= _next_batch(current) and table.child(f"{part.name}/_SUCCESS").exists():
             current.append(part)
     return current
@@ -44,15 +50,24 @@ def _write_part(table: Folder, rows: DataFrame, first: int, last: int) -> _Part:
     part = _Part(first, last, f"{first:010d}-{last:010d}-{uuid.uuid4().hex}")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.parquet(f"{table.path}/{part.name}")
+    _WRITTEN_IN_THIS_RUN.add(f"{table.path}/{part.name}")
     return part
 
 
+def superseded_parts(table: Folder) -> list[str]:
+    """The names of the table's folders that no reader opens, as others hold their batches."""
+    current = _current_parts(table)
+    unread = (part for part in _all_parts(table) if part not in current)
+    return [part.name for part in unread if part.last < _next_batch(current)]
+
+
 class KeyedTable:
     """A table with one row per key that batches are merged into. The first write creates it.
 
     ``reduce`` turns any rows of ``schema`` into one row per key, whatever their order. A merge
     writes its batch alone, so its cost does not grow with the table. Every ``fan_in`` batches are
     then combined into one folder, every ``fan_in`` of those into a larger one, and so on.
+    Each folder is sorted by ``sorted_by``, so that a read of some keys can skip most of its files.
     A table that has been written to can also be opened without its schema.
     """
 
@@ -63,6 +78,7 @@ class KeyedTable:
         schema: StructType | str | None,
         reduce: Callable[[DataFrame], DataFrame],
         fan_in: int = 8,
+        sorted_by: Sequence[str] = (),
     ):
         if fan_in < 2:
             raise ValueError("fan_in must be at least 2")
@@ -71,7 +87,7 @@ class KeyedTable:
         self._schema = schema
         self._reduce = reduce
         self._fan_in = fan_in
-        self._written_here: set[_Part] = set()
+        self._sorted_by = list(sorted_by)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
@@ -92,10 +108,20 @@ class KeyedTable:
             raise ValueError(f"{self._folder.path} is ahead of the stream's checkpoint")
         due = [part for part in parts if self._combine_from(batch_id) <= part.first < batch_id]
         if len(due) > 1:
-            self._remove_own_parts_except(parts)
+            self.expire()
             self._write(self._read(due), due[0].first, due[-1].last)
         return self._read([self._write(changes, batch_id, batch_id)])
 
+    def expire(self) -> None:
+        """Remove the superseded folders that this run wrote, once no reader is using them any more.
+
+        Those of earlier runs stay; :func:`superseded_parts` lists them.
+        """
+        for name in superseded_parts(self._folder):
+            if f"{self._folder.path}/{name}" in _WRITTEN_IN_THIS_RUN:
+                self._folder.remove_child(name)
+                _WRITTEN_IN_THIS_RUN.remove(f"{self._folder.path}/{name}")
+
     def _combine_from(self, batch_id: int) -> int:
         """The first of the batches that are due to be combined when ``batch_id`` arrives."""
         span = 1
@@ -109,15 +135,8 @@ class KeyedTable:
         return self._reduce(rows) if len(parts) > 1 else rows
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
-        part = _write_part(self._folder, rows, first, last)
-        self._written_here.add(part)
-        return part
-
-    def _remove_own_parts_except(self, current: list[_Part]) -> None:
-        """Remove what this very object wrote and superseded earlier, so readers have had time."""
-        for part in self._written_here.difference(current):
-            self._folder.remove_child(part.name)
-            self._written_here.remove(part)
+        laid_out = rows.orderBy(*self._sorted_by) if self._sorted_by else rows
+        return _write_part(self._folder, laid_out, first, last)
 
 
 class DailyTable:
@@ -132,6 +151,12 @@ class DailyTable:
         day = self._folder.child(f"pday={pday}")
         _write_part(day, rows, first=0, last=_next_batch(_current_parts(day)))
 
+    def read_day(self, pday: str) -> DataFrame | None:
+        """The rows of one day as last written, or None if it never was."""
+        day = self._folder.child(f"pday={pday}")
+        parts = _current_parts(day)
+        return self._spark.read.parquet(f"{day.path}/{parts[0].name}") if parts else None
+
     def read(self) -> DataFrame:
         """The rows of every day, each as last written."""
         days = map(self._folder.child, self._folder.entry_names())

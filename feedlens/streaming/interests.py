@@ -1,7 +1,12 @@
 """Live interaction history and category interest from the broker's click and exposure topics."""
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.functions.affinity import decayed_weight
 from feedlens.operators.content import NEWS, item_features
@@ -9,9 +14,11 @@ from feedlens.operators.interactions import is_usable, usable_events
 from feedlens.operators.lookups import Lookup
 from feedlens.operators.messages import MESSAGE, with_event_fields
 from feedlens.sources.stored_tables import KeyedTable
-from feedlens.streaming.sinks import Destination, LiveResult, keep_summary_current
+from feedlens.streaming.sinks import Destination, LiveResult, added_up
 
 _LATEST_SCHEMA = "kind string, device_id string, newsid string, last_ts bigint, messages bigint"
+_INTEREST_SCHEMA = "device_id string, category string, articles bigint, click_weight double"
+_INTEREST = ["device_id", "category"]
 
 
 def _as_interactions(log: DataFrame) -> DataFrame:
@@ -63,31 +70,68 @@ def start_latest_interactions(messages: DataFrame, destination: Destination) ->
     return LiveResult(destination.start(log, deliver), table.read)
 
 
+def _later_clicks(clicks: DataFrame) -> DataFrame:
+    """A row whenever a pair's ``last_ts`` moves on, with its ``previous_ts``, at first null."""
+    pair = ["device_id", "newsid"]
+
+    def latest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(pair).aggregate([("ts", "max")]).to_batches()
+
+    def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        last_ts = int(max(frame["ts_max"].max() for frame in frames))
+        (previous_ts,) = state.getOption or (None,)
+        if previous_ts is None or last_ts > previous_ts:
+            state.update((last_ts,))
+            yield pd.DataFrame([dict(zip(pair, key), last_ts=last_ts, previous_ts=previous_ts)])
+
+    return (
+        clicks.select(*pair, "ts")
+        .mapInArrow(latest_per_batch, "device_id string, newsid string, ts_max bigint")
+        .groupBy(*pair)
+        .applyInPandasWithState(
+            advance,
+            outputStructType="device_id string, newsid string, last_ts bigint, previous_ts bigint",
+            stateStructType="last_ts bigint",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def category_interest(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that :func:`start_category_interest` keeps in the folder ``output``."""
+    return KeyedTable(spark, f"{output}/result", _INTEREST_SCHEMA, added_up(_INTEREST))
+
+
 def start_category_interest(
     click_messages: DataFrame, metadata: DataFrame, as_of_ms: int, destination: Destination
 ) -> LiveResult:
     """Keep each device's clicked ``articles`` and decayed ``click_weight`` per news category.
 
-    An article counts once per device, by its latest click. The metadata is read once, at the start.
+    An article counts once per device, by its latest click, which the stream's state remembers. A
+    batch stores only what it adds, and reads nothing stored. The metadata is read at the start.
     """
     article_categories = item_features(metadata, {NEWS: ["category"]}).select(
         "newsid", F.col("feature").alias("category"), "occurrences"
     )
     categories = Lookup(article_categories, ["newsid"], "categories")
-    latest_clicks = (
-        usable_events(with_event_fields(click_messages, "msg_value"))
-        .groupBy("device_id", "newsid")
-        .agg(F.max("ts").alias("last_ts"))
-    )
+    table = category_interest(metadata.sparkSession, destination.output)
+    now, before = (decayed_weight(F.col(ts), as_of_ms) for ts in ("last_ts", "previous_ts"))
+    gain = F.when(now == before, 0.0).otherwise(now - F.zeroifnull(before))
 
-    def per_category(clicks: DataFrame) -> DataFrame:
-        weight = decayed_weight(F.col("last_ts"), as_of_ms) * F.col("occurrences")
-        return (
-            categories.join(clicks, spread_by=["device_id"])
-            .groupBy("device_id", "category")
-            .agg(F.count("*").alias("articles"), F.sum(weight).alias("click_weight"))
-        )
+    def deliver(batch: DataFrame, batch_id: int) -> DataFrame:
+        # The state is saved only if the whole batch is read, which a join need not do.
+        batch.persist().count()
+        try:
+            gains = categories.join(batch, spread_by=["device_id"]).select(
+                *_INTEREST,
+                F.isnull("previous_ts").cast("bigint").alias("articles"),
+                (gain * F.col("occurrences")).alias("click_weight"),
+            )
+            return table.apply_batch(added_up(_INTEREST)(gains), batch_id)
+        finally:
+            batch.unpersist()
 
-    return keep_summary_current(
-        latest_clicks, ["device_id", "newsid"], per_category, ["device_id", "category"], destination
-    )
+    clicks = usable_events(with_event_fields(click_messages, "msg_value"))
+    return LiveResult(destination.start(_later_clicks(clicks), deliver), table.read)

@@ -14,6 +14,16 @@ from feedlens.workspace import scratch_path
 Delivery = Callable[[DataFrame, int], DataFrame]
 
 
+def added_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A table's ``reduce`` that sums every column but ``keys``, which come first."""
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.drop(*keys).columns]
+        return rows.groupBy(*keys).agg(*sums)
+
+    return reduce
+
+
 class LatestRows:
     """A stored table in which a key's row from a later batch replaces the earlier one.
 

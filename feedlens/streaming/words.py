@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import utc_day
+from feedlens.functions.times import DAY_MS
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.sequences import running_sums
 from feedlens.operators.words import count_words, split_into_words
-from feedlens.streaming.sinks import Destination, LiveResult, keep_current
+from feedlens.sources.stored_tables import KeyedTable
+from feedlens.streaming.sinks import Destination, LiveResult, added_up, keep_current
 
 WINDOW_WORD = ["window_start", "word"]
 # A frequent-items sketch with m counters is off by at most 2.7 / m of all occurrences.
@@ -53,11 +54,24 @@ def count_words_per_window(lines: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def running_totals(counts: DataFrame) -> DataFrame:
-    """For each window and word in it, the word's count in that and all earlier windows."""
-    day = utc_day(F.col("window_start"))
-    total = {"running_total": F.col("occurrences")}
-    return running_sums(counts, ["word"], day, ["window_start"], total).drop("occurrences")
+def _changed_running_totals(added: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``running_total`` of each word in ``added``, from its earliest window there on.
+
+    It is the word's overall total less its later windows, so no earlier window has to be read.
+    """
+    start = F.col("window_start")
+    (earliest,) = added.agg(F.min(start)).toArrow()[0].to_pylist()
+    touched = added.groupBy("word").agg(F.min(start).alias("since"))
+    affected = (
+        counts.where(start >= earliest)
+        .join(touched.join(totals.withColumnRenamed("occurrences", "total"), "word"), "word")
+        .where(start >= F.col("since"))
+        .withColumn("countdown", -F.unix_millis(start))
+    )
+    day = F.floor(F.col("countdown") / DAY_MS)
+    summed = running_sums(affected, ["word"], day, ["countdown"], {"onward": F.col("occurrences")})
+    running_total = F.col("total") - F.col("onward") + F.col("occurrences")
+    return summed.select(*WINDOW_WORD, running_total.alias("running_total"))
 
 
 def start_total_counts(lines: DataFrame, destination: Destination) -> LiveResult:
@@ -75,13 +89,26 @@ def start_window_counts(
 def start_growing_totals(
     lines: DataFrame, destination: Destination, windows: Windows = Windows()
 ) -> LiveResult:
-    """Keep the :func:`running_totals` of every word.
+    """Keep, for each window and word in it, the word's count in that and all earlier windows.
 
-    One late line raises all of its words' later totals. So the counts per window are stored, and
-    they are summed when the result is read.
+    A late line rewrites only its words' totals from its window on. The counts live in tables and
+    not in the stream's state, so no line is too late, whatever ``windows`` allow.
     """
-    counts = start_window_counts(lines, destination, windows)
-    return LiveResult(counts.query, lambda: running_totals(counts.current()))
+    spark = lines.sparkSession
+    per_window = count_words_per_window(lines, windows)
+    counts, totals = (
+        KeyedTable(spark, f"{destination.output}/{name}", like.schema, added_up(like.columns[:-1]))
+        for name, like in (("counts", per_window), ("totals", per_window.drop("window_start")))
+    )
+    like_result = per_window.withColumnRenamed("occurrences", "running_total")
+    result = destination.table("result", like_result, WINDOW_WORD)
+
+    def deliver(batch: DataFrame, batch_id: int) -> DataFrame:
+        added = counts.apply_batch(count_words_per_window(batch, windows), batch_id)
+        totals.apply_batch(added_up(["word"])(added.drop("window_start")), batch_id)
+        return result.upsert(_changed_running_totals(added, counts.read(), totals.read()), batch_id)
+
+    return LiveResult(destination.start(lines, deliver), result.read)
 
 
 def start_top_words(

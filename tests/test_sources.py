@@ -1,16 +1,19 @@
 """Files, stored tables, the catalog, databases, the broker and the shared folder."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedlens import workspace
+from feedlens.filesystem import Folder
 from feedlens.sources import broker, text_files
 from feedlens.sources.database import embedded_database
-from feedlens.sources.stored_tables import KeyedTable
+from feedlens.sources.stored_tables import KeyedTable, superseded_parts
 from tests.support import frame, rows_of, with_settings
 
 
@@ -73,8 +76,8 @@ def test_a_merge_writes_only_its_own_batch(spark, tmp_path):
 
 
 def test_replayed_batches_count_once_while_they_are_combined(spark, tmp_path):
-    adding_table(spark, tmp_path).apply_batch(counts(spark, ("a", 1)), 0)
-    (from_earlier_run,) = tmp_path.iterdir()
+    from_earlier_run = tmp_path / "0-0-abc"
+    counts(spark, ("a", 1)).write.parquet(str(from_earlier_run))
     table = adding_table(spark, tmp_path, fan_in=2)
     for batch_id in range(1, 8):
         for _attempt in range(2):
@@ -84,6 +87,24 @@ def test_replayed_batches_count_once_while_they_are_combined(spark, tmp_path):
     current, just_superseded = {(0, 3), (4, 5), (6, 6), (7, 7)}, {(4, 4), (5, 5)}
     assert from_earlier_run.exists()
     assert held == {(0, 0)} | current | just_superseded
+    table.expire()
+    assert superseded_parts(Folder(spark, tmp_path)) == [from_earlier_run.name]
+
+
+def test_expiry_leaves_only_the_live_parts_of_separate_merges(spark, tmp_path):
+    for _ in range(18):
+        adding_table(spark, tmp_path).merge(counts(spark, ("a", 1)))
+    adding_table(spark, tmp_path).expire()
+    assert len(list(tmp_path.iterdir())) == 4
+    assert rows_of(adding_table(spark, tmp_path).read()) == [("a", 18)]
+
+
+def test_the_files_of_a_part_hold_rising_key_ranges(spark, as_if_large, tmp_path):
+    keys = [f"{n * 37 % 100:02d}" for n in range(100)]
+    adding_table(spark, tmp_path, sorted_by=["key"]).merge(counts(spark, *[(k, 1) for k in keys]))
+    files = sorted(tmp_path.glob("*/part-*"))
+    assert len(files) > 1
+    assert [key for file in files for key in pq.read_table(file)["key"].to_pylist()] == sorted(keys)
 
 
 def test_a_database_round_trip_keeps_values_and_types(spark):
@@ -138,6 +159,19 @@ def test_intermediate_tables_go_to_the_clusters_shared_folder(spark):
     assert stored.inputFiles() and all(shared in path for path in stored.inputFiles())
 
 
+def test_a_result_outlasts_the_tables_that_led_to_it(spark):
+    def step():
+        return workspace.materialize(spark.range(3), "step")
+
+    def build():
+        return workspace.side_by_side(spark, step)[0]
+
+    result = workspace.materialize_alone(spark, build, "result")
+    session_folder = Path(workspace.scratch_path(spark, "any").removeprefix("file:")).parent
+    assert list(session_folder.glob("result-*")) and not list(session_folder.glob("step-*"))
+    assert result.count() == 3
+
+
 @pytest.mark.parametrize("settings", [{}, {"spark.checkpoint.dir": "hdfs:///shared"}])
 def test_a_cluster_must_name_its_shared_folder(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

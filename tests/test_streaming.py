@@ -6,6 +6,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedlens.functions.times import DAY_MS
+from feedlens.plans.inputs import AS_OF_MS
 from feedlens.sources.tables import SCHEMAS, stream_table
 from feedlens.streaming import sources, words
 from feedlens.streaming.sinks import Destination, LatestRows
@@ -148,3 +150,35 @@ def test_unusable_messages_are_set_aside(spark, data_dir, destination):
     events = [row for row in odd_rows.MESSAGES if row[0] in ("click", "inview")]
     assert sum(row.messages for row in table.collect()) + set_aside.count() == len(events)
     assert ("inview", 0, 3, True, '{"ts":') in rows_of(set_aside.drop("batch_id"))
+
+
+def newest_batch(spark, table_folder):
+    return spark.read.parquet(str(max(table_folder.iterdir()))).drop("batch_id")
+
+
+def test_a_late_line_rewrites_only_its_words_later_totals(spark, data_dir, destination, tmp_path):
+    for arrivals in ([(0, "a b"), (5, "a b"), (10, "a b")], [(6, "a a")]):
+        rows = [("agent", START + timedelta(seconds=at), None, x.encode()) for at, x in arrivals]
+        add_file(data_dir, "text_stream", arrow_table(rows, SCHEMAS["text_stream"]))
+        QUERIES["stream_payload_running_count"](spark, data_dir, destination)
+    stored = newest_batch(spark, tmp_path / "output" / "result")
+    assert stored.columns == ["window_start", "word", "running_total"]
+    assert by_second(stored) == [(5, "a", 4), (10, "a", 5)]
+
+
+def test_category_interest_reads_nothing_that_it_stored(spark, destination, tmp_path):
+    article = odd_rows.item("n", category=["c"])
+    data_dir = write_data_folder(tmp_path / "data", content_meta=[article])
+
+    def click(days_ago):
+        value = {"deviceId": "d", "newsid": "n", "ts": str(AS_OF_MS - days_ago * DAY_MS)}
+        message = odd_rows.message("click", 0, days_ago, 0, value)
+        add_file(data_dir, "broker_records", arrow_table([message], SCHEMAS["broker_records"]))
+        QUERIES["stream_category_interest"](spark, data_dir, destination)
+        return rows_of(newest_batch(spark, tmp_path / "output" / "result"))
+
+    assert click(days_ago=3) == [("d", "c", 1, pytest.approx(0.99**3))]
+    for file in (tmp_path / "output").rglob("part-*"):
+        file.write_text("deliberately corrupted for the test")
+    assert click(days_ago=1) == [("d", "c", 0, pytest.approx(0.99 - 0.99**3))]
+    assert click(days_ago=2) == []
