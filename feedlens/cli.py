@@ -19,14 +19,17 @@ from feedlens.jobs import box_logs, cells, persons, profiles, queries, streams,
 from feedlens.session import STATE_ON_DISK, build_session
 from feedlens.sources.database import Database
 from feedlens.streaming.sinks import Destination
+from feedlens.workspace import released_afterwards
 
 JOBS = (
     profiles.build_profiles,
+    profiles.build_daily_profiles,
     profiles.build_broker_profiles,
     profiles.build_history_profiles,
     queries.run_query,
     tables.load_catalogue,
     tables.merge_day_of_logs,
+    tables.list_superseded,
     tables.extract_topics,
     tables.decode_events,
     tables.import_table,
@@ -39,6 +42,7 @@ JOBS = (
     web_logs.rank_referrers,
     web_logs.parse_access_log,
     web_logs.locate_requests,
+    web_logs.export_requests_by_city,
     web_logs.count_regional_visits,
     box_logs.parse_box_log,
     box_logs.split_box_uploads,
@@ -83,8 +87,9 @@ OPTION_HELP = {
     "metadata": "comma-separated paths of JSON-lines article or video metadata",
     "most_frequent_first": "sort from the most frequent word instead of the rarest",
     "output": "the folder to write to",
+    "parameters": 'further parameters of the query as JSON, such as {"gap_seconds": 600}',
     "paths": "comma-separated text files, folders or patterns",
-    "pday": "the day on which the logs arrived, as yyyyMMdd",
+    "pday": "the day of the run, or on which the logs arrived, as yyyyMMdd",
     "preview_rows": "how many changed rows to print after every batch",
     "puts": "comma-separated paths of Parquet files with one row per written cell",
     "query": "the query's name",
@@ -115,7 +120,7 @@ def database_file(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
 
-_PARSERS = {datetime: datetime.fromisoformat, Database: database_file}
+_PARSERS = {datetime: datetime.fromisoformat, Database: database_file, dict: json.loads}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -172,7 +177,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, options = parse_command(arguments)
     try:
         spark = spark or build_session(f"feedlens {job.__name__}", settings=STATE_ON_DISK)
-        report = job(spark, **options)
+        with released_afterwards(spark):
+            report = job(spark, **options)
     except Exception:
         logger.exception("%s failed", job.__name__)
         return 1

@@ -48,13 +48,3 @@ class Folder:
     def remove_child(self, name: str) -> None:
         """Remove a folder that the caller itself has made inside this one."""
         self._file_system.delete(self.child(name)._hadoop_path, True)
-
-
-def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
-    """The uncompressed bytes of each row group of a Parquet file; none if ``path`` is no file."""
-    jvm, configuration = spark._jvm, spark._jsc.hadoopConfiguration()
-    file = jvm.org.apache.hadoop.fs.Path(path)
-    if not file.getFileSystem(configuration).isFile(file):
-        return []
-    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(configuration, file)
-    return [row_group.getTotalByteSize() for row_group in footer.getBlocks()]

@@ -49,6 +49,11 @@ def lines_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"), 1)
 
 
+def on_one_line(text: Column) -> Column:
+    """``text`` with a space in place of each CR and each LF."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+
+
 def words_of(line: Column) -> Column:
     """The pieces between single spaces, without the empty pieces at the line's end.
 
@@ -66,7 +71,9 @@ def without_prefix(text: Column, prefix: str) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with the letters A to Z in lower case and all other characters unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII the built-in gives the same, many times faster.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_table)
 
 
 def decode_utf8(payload: Column) -> Column:

@@ -27,6 +27,16 @@ def day_stamp(millis: int) -> str:
     return f"{datetime.fromtimestamp(millis // 1000, UTC):%Y%m%d}"
 
 
+def day_start(pday: str) -> int:
+    """The first millisecond of a day that is written yyyyMMdd."""
+    return to_millis(datetime.strptime(pday, "%Y%m%d"))
+
+
+def day_before(millis: int) -> str:
+    """The :func:`day_stamp` of the day before that of ``millis``."""
+    return day_stamp(days_before(millis, 1))
+
+
 def is_epoch_millis(text: Column) -> Column:
     """Whether a device's clock reading is 1 to 13 ASCII digits, unlike "null" or "1.5E12"."""
     return text.isNotNull() & matches(text, "[0-9]{1,13}")

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from feedlens.filesystem import Folder
 from feedlens.jobs.reports import Report, Tally
 from feedlens.operators import box_log
-from feedlens.sources.text_files import read_numbered_lines
+from feedlens.sources.text_files import read_numbered_lines, read_records
 from feedlens.sources.warehouse import write_table
 
 
@@ -24,5 +24,4 @@ def split_box_uploads(
 ) -> Report:
     """Store raw box logs as a table with one row per upload, which ends at the delimiter."""
     Folder(spark, output).require_absent()
-    lines = read_numbered_lines(spark, paths, line_end="\n")
-    return {"records": write_table(box_log.split_uploads(lines, delimiter), output).count()}
+    return {"records": write_table(read_records(spark, paths, delimiter), output).count()}

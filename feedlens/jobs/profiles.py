@@ -12,12 +12,12 @@ from feedlens.jobs.reports import Report, Tally, count_with_examples
 from feedlens.operators import profiles
 from feedlens.operators.content import rejected_lines
 from feedlens.operators.interactions import is_usable, latest_events
-from feedlens.operators.messages import as_log, as_metadata, recent_topics
+from feedlens.operators.messages import as_log, as_metadata
 from feedlens.operators.profiles import COUNT_ENTRIES, ProfileSpec
-from feedlens.sources.broker import read_messages
+from feedlens.sources.broker import read_topic_since
 from feedlens.sources.stored_tables import DailyTable
 from feedlens.sources.text_files import read_event_log, read_metadata, write_lines
-from feedlens.stores import interaction_history
+from feedlens.stores import interaction_history, store_daily_profiles
 from feedlens.workspace import materialize
 
 PROFILE_KINDS = {
@@ -69,10 +69,11 @@ def _write(entries: DataFrame, output: str, files: int, line_format: LineFormat)
         clicking=F.col("entry_key") == COUNT_ENTRIES["click_pv"],
         exposed=F.col("entry_key") == COUNT_ENTRIES["inview_pv"],
     )
+    stored = materialize(entry_tally.rows, "entries")
     if line_format == "json":
-        lines = profiles.json_objects(entry_tally.rows).withColumnRenamed("profile", "line")
+        lines = profiles.json_objects(stored).withColumnRenamed("profile", "line")
     else:
-        lines = profiles.packed_lines(entry_tally.rows)
+        lines = profiles.packed_lines(stored)
     line_tally = Tally(lines)
     write_lines(line_tally.rows, "line", output, files)
     counted = entry_tally.result()
@@ -118,6 +119,28 @@ def build_profiles(
     return report
 
 
+def build_daily_profiles(
+    spark: SparkSession,
+    pday: str,
+    clicks: str,
+    inviews: str,
+    metadata: str,
+    statistics: str,
+    output: str,
+) -> Report:
+    """Build one day's news profiles, smoothed by the averages that the day before stored.
+
+    The inputs are the JSON-lines files that arrived before the day. The run then stores its own
+    averages under its day, for the next run. The output folder must not exist.
+    """
+    feed = profiles.NEWS_PROFILE.feed
+    logs = [_tallied(read_event_log(spark, paths, feed)) for paths in (clicks, inviews)]
+    lines, days = read_metadata(spark, metadata, feed), DailyTable(spark, statistics)
+    entries = store_daily_profiles(logs[0].rows, logs[1].rows, lines, pday, days, output)
+    counted = entries.agg(F.count("*").alias("entries"), F.count("prior").alias("with_prior"))
+    return {"clicks": logs[0].result(), "inviews": logs[1].result()} | counted.first().asDict()
+
+
 def build_broker_profiles(
     spark: SparkSession,
     source: str,
@@ -137,9 +160,11 @@ def build_broker_profiles(
     """
     Folder(spark, output).require_absent()
     spec, as_of_ms = profiles.NEWS_PROFILE, to_millis(as_of)
-    days = {click_topic: click_days, inview_topic: inview_days, article_topic: article_days}
-    messages = read_messages(spark, source, list(days), days_before(as_of_ms, max(days.values())))
-    clicks, inviews, articles = recent_topics(messages, days, as_of_ms)
+    periods = (click_topic, click_days), (inview_topic, inview_days), (article_topic, article_days)
+    clicks, inviews, articles = (
+        read_topic_since(spark, source, topic, days_before(as_of_ms, days))
+        for topic, days in periods
+    )
     entries, report = _build(
         as_log(clicks, spec.feed),
         as_log(inviews, spec.feed),

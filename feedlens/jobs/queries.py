@@ -16,13 +16,21 @@ QueryName = Literal[*QUERIES]
 
 
 def run_query(
-    spark: SparkSession, query: QueryName, data_dir: str, output: str, as_of: datetime | None = None
+    spark: SparkSession,
+    query: QueryName,
+    data_dir: str,
+    output: str,
+    as_of: datetime | None = None,
+    parameters: dict | None = None,
 ) -> Report:
     """Run a ready-made query over a folder of Parquet tables and store its result as Parquet."""
     Folder(spark, output).require_absent()
-    function, arguments = QUERIES[query], {}
-    if "as_of_ms" in inspect.signature(function).parameters:
-        arguments["as_of_ms"] = to_millis(as_of)
+    function, arguments = QUERIES[query], dict(parameters or {})
+    _session, _folder, *known = inspect.signature(function).parameters
+    if unknown := sorted(set(arguments) - set(known)):
+        raise ValueError(f"{query} has the parameters {known}, but not {unknown}")
+    if "as_of_ms" in known:
+        arguments.setdefault("as_of_ms", to_millis(as_of))
     elif as_of:
         raise ValueError(f"{query} does not depend on an as-of time")
     stored = write_table(function(spark, data_dir, **arguments), output)

@@ -1,6 +1,7 @@
 """Jobs that load tables: the catalogue, the interaction history, broker and database extracts."""
 
 from datetime import UTC, datetime
+from operator import itemgetter
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from feedlens.jobs.reports import Report
 from feedlens.operators import interactions, messages
 from feedlens.sources.broker import read_messages
 from feedlens.sources.database import Database
+from feedlens.sources.stored_tables import superseded_parts
 from feedlens.sources.text_files import read_event_log, read_metadata, split_list
 from feedlens.sources.warehouse import write_table
 from feedlens.stores import interaction_history, store_catalogue
@@ -31,6 +33,15 @@ def merge_day_of_logs(
     return {"interactions": interaction_history(spark, table).merge(day).count()}
 
 
+def list_superseded(spark: SparkSession, table: str) -> Report:
+    """List the folders of a stored table that are no longer read, for a retention job to remove."""
+    folder = Folder(spark, table)
+    folder.require_present()
+    days = [folder.child(name) for name in folder.entry_names() if name.startswith("pday=")]
+    unread = [f"{each.path}/{name}" for each in [folder, *days] for name in superseded_parts(each)]
+    return {"superseded": sorted(unread)}
+
+
 def extract_topics(
     spark: SparkSession,
     source: str,
@@ -53,7 +64,7 @@ def extract_topics(
     return {
         "start": datetime.fromtimestamp(start_ms / 1000, UTC).isoformat(),
         "as_of": datetime.fromtimestamp(as_of_ms / 1000, UTC).isoformat(),
-        "first_offsets": [row.asDict() for row in sorted(offsets.rows.collect())],
+        "first_offsets": sorted(offsets.to_pylist(), key=itemgetter(*messages.PARTITION)),
         "messages": stored.count(),
     }
 

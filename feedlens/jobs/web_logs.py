@@ -61,9 +61,18 @@ def locate_requests(spark: SparkSession, paths: str, ranges: str, output: str) -
     return tally.result() | report
 
 
+def export_requests_by_city(spark: SparkSession, paths: str, ranges: str, output: str) -> Report:
+    """Store the located lines of pipe-separated request logs, sorted by city across the files."""
+    Folder(spark, output).require_absent()
+    tally, report = _locate(spark, read_numbered_lines(spark, paths), ranges)
+    exported = write_table(geolocation.sorted_by_city(tally.rows), output)
+    return tally.result() | report | {"exported": exported.count()}
+
+
 def count_regional_visits(spark: SparkSession, paths: str, ranges: str, output: str) -> Report:
-    """Store the visits per city and coordinates of pipe-separated request logs."""
+    """Store the visits per city and coordinates of pipe-separated request logs, sorted by city."""
     Folder(spark, output).require_absent()
     tally, report = _locate(spark, read_lines(spark, paths), ranges)
-    places = write_table(geolocation.visits_per_place(tally.rows), output)
+    visits = geolocation.visits_per_place(tally.rows)
+    places = write_table(visits.orderBy(*geolocation.PLACE), output)
     return tally.result() | report | {"places": places.count()}

@@ -4,7 +4,7 @@ The quick counts read a ``line`` by position and take whatever stands there. The
 the reports built on it accept well-formed lines only.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.evaluation import once_per_row
@@ -116,3 +116,34 @@ def daily_traffic(requests: DataFrame) -> DataFrame:
     total = per_day_and_ip.groupBy("ip").agg(*sums).agg(*sums, visitors)
     both = days.unionByName(total.withColumn("log_day", F.lit(ALL_DAYS)))
     return both.select("log_day", "pv", "uv", "bytes_sent")
+
+
+def sessions(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each visitor's sessions: runs of requests without a pause of more than ``gap_seconds``.
+
+    No session can end inside a stretch as short as the gap. So requests are first summed up per
+    stretch, and even a crawler's whole history is then only a few rows per hour.
+    """
+    request = F.struct("requested_at", "file_id", "line_no", "path", "referrer")
+    stretch = F.floor(F.unix_seconds("requested_at") / (gap_seconds + 1))
+    in_order = Window.partitionBy("ip").orderBy("stretch")
+    previous_end = F.lag(F.unix_seconds("last.requested_at")).over(in_order)
+    pause = F.unix_seconds("first.requested_at") - previous_end
+    return (
+        requests.groupBy("ip", stretch.alias("stretch"))
+        .agg(F.min(request).alias("first"), F.max(request).alias("last"), F.count("*").alias("pv"))
+        .withColumn("opens", pause.isNull() | (pause > gap_seconds))
+        .withColumn("session_no", F.count_if("opens").over(in_order))
+        .groupBy("ip", "session_no")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("pv").alias("pv"))
+        .select(
+            "ip",
+            "session_no",
+            F.col("first.requested_at").alias("started_at"),
+            F.col("last.requested_at").alias("ended_at"),
+            "pv",
+            F.col("first.path").alias("entry_path"),
+            F.col("last.path").alias("exit_path"),
+            F.col("first.referrer").alias("entry_referrer"),
+        )
+    )

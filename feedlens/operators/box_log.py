@@ -20,7 +20,7 @@ from feedlens.functions.text import (
 )
 from feedlens.functions.times import parse_compact_time
 from feedlens.operators.lookups import Lookup
-from feedlens.operators.sequences import running_sums_in_file
+from feedlens.operators.sequences import line_block, running_sums_in_file
 from feedlens.workspace import materialize
 
 UPLOAD_DELIMITER = "data_log"
@@ -47,6 +47,7 @@ def split_uploads(lines: DataFrame, delimiter: str = UPLOAD_DELIMITER) -> DataFr
     """Cut each file's text at ``delimiter`` into numbered records that may span lines.
 
     Every line is taken to end in LF. Joining a file's records with the delimiter restores its text.
+    A record of many lines is put together block by block, so one task only joins finished text.
     """
     if not delimiter or "\n" in delimiter[:-1]:
         raise ValueError("the delimiter must not be empty or reach across a line break")
@@ -54,13 +55,19 @@ def split_uploads(lines: DataFrame, delimiter: str = UPLOAD_DELIMITER) -> DataFr
         "file_id", "line_no", split_at(F.concat("line", F.lit("\n")), delimiter).alias("pieces")
     )
     cuts = F.size("pieces") - 1
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "piece")))
+    record_no = F.col("cuts_before") + F.col("index") + 1
+
+    def joined_by(order: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, "piece")))["piece"], "")
+
     return (
         running_sums_in_file(cut, {"cuts_so_far": cuts})
         .withColumn("cuts_before", F.col("cuts_so_far") - cuts)
         .select("file_id", "line_no", "cuts_before", F.posexplode("pieces").alias("index", "piece"))
-        .groupBy("file_id", (F.col("cuts_before") + F.col("index") + 1).alias("record_no"))
-        .agg(F.array_join(in_order["piece"], "").alias("record_text"))
+        .groupBy("file_id", record_no.alias("record_no"), line_block(lines).alias("block"))
+        .agg(joined_by("line_no").alias("piece"))
+        .groupBy("file_id", "record_no")
+        .agg(joined_by("block").alias("record_text"))
     )
 
 

@@ -76,16 +76,21 @@ def _crossed(left: Column, right: Column) -> Column:
     )
 
 
-def _feature_list(feature_type: str) -> Column:
-    """The features of one type that a line gives, in order and with repeats; null if none."""
+def _factors(feature_type: str) -> Column:
+    """A line's ``features`` of one type, in order and with repeats, or a cross's two lists.
+
+    For a cross, each of ``features`` is still to be joined with each of ``partners``.
+    """
     publisher = F.trim("from")
+    partners = {
+        "categoryDfrom": F.when(publisher != "null", F.array(publisher)).otherwise(F.array()),
+        "categoryTag": F.coalesce(F.array_compact("tag"), F.array()),
+    }.get(feature_type, F.lit(None).cast("array<string>"))
     if feature_type == "from":
-        return F.when(publisher.isNotNull(), F.array(publisher))
-    if feature_type == "categoryDfrom":
-        return F.when(publisher != "null", _crossed(_feature_list("category"), F.array(publisher)))
-    if feature_type == "categoryTag":
-        return _crossed(_feature_list("category"), _feature_list("tag"))
-    return F.array_compact(feature_type)
+        features = F.when(publisher.isNotNull(), F.array(publisher))
+    else:
+        features = F.array_compact("category" if feature_type in _CROSSED_KEYS else feature_type)
+    return F.struct(features.alias("features"), partners.alias("partners"))
 
 
 def _numbered_types(types_by_feed: TypesByFeed) -> list[tuple[str, str]]:
@@ -104,15 +109,18 @@ def with_type_names(rows: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES)
 
 
 def _feature_lists(lines: DataFrame, types_by_feed: TypesByFeed) -> DataFrame:
-    """One row per accepted line and ``type_no`` for which the line has ``features``."""
+    """One row per accepted line and ``type_no`` that has ``features``, with their ``factors``."""
     types = _numbered_types(types_by_feed)
     keys = [key for _, name in types for key in _CROSSED_KEYS.get(name, [name])]
-    lists = F.array(*[F.when(F.col("feed") == feed, _feature_list(name)) for feed, name in types])
+    lists = F.array(*[F.when(F.col("feed") == feed, _factors(name)) for feed, name in types])
+    plain, partners = F.col("factors.features"), F.col("factors.partners")
+    features = F.when(partners.isNull(), plain).otherwise(_crossed(plain, partners))
     return (
         accepted_lines(lines.where(F.col("feed").isin(*types_by_feed)), keys)
         .withColumn("line_hash", F.xxhash64("line"))
-        .select(*ITEM, "line_hash", F.posexplode(lists).alias("type_no", "features"))
-        .where(F.size("features") > 0)
+        .select(*ITEM, "line_hash", F.posexplode(lists).alias("type_no", "factors"))
+        .where((F.size(plain) > 0) & (partners.isNull() | (F.size(partners) > 0)))
+        .withColumn("features", features)
     )
 
 
@@ -139,14 +147,15 @@ def feature_bundles(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES
 
     Joining logs with bundles moves one row per event instead of one per feature. Each distinct
     list is filed under one of the lines that give it, so no bundle outgrows a single line however
-    often its item is edited.
+    often its item is edited. A cross travels as its two lists, and is built where it is unpacked.
     """
+    entry = F.struct("type_no", "first.factors.features", "first.factors.partners")
     return (
         _feature_lists(lines, types_by_feed)
-        .groupBy(*ITEM, "type_no", "features")
-        .agg(F.min("line_hash").alias("line_hash"))
-        .groupBy("line_hash", *ITEM)
-        .agg(F.collect_list(F.struct("type_no", "features")).alias("bundle"))
+        .groupBy(F.xxhash64(*ITEM, "features"), *ITEM, "type_no")
+        .agg(F.min(F.struct("line_hash", "factors")).alias("first"))
+        .groupBy(F.col("first.line_hash").alias("line_hash"), *ITEM)
+        .agg(F.collect_list(entry).alias("bundle"))
         .drop("line_hash")
     )
 
@@ -158,8 +167,13 @@ def unbundle(rows: DataFrame) -> DataFrame:
     left until after that work.
     """
     others = [name for name in rows.columns if name != "bundle"]
-    lists = rows.select(*others, F.inline("bundle"))
-    return lists.select(*others, "type_no", F.explode("features").alias("feature"))
+    feature = F.coalesce(F.concat("own", F.lit("-"), "partner"), "own")
+    return (
+        rows.select(*others, F.inline("bundle"))
+        .withColumn("partner", F.explode_outer("partners"))
+        .withColumn("own", F.explode("features"))
+        .select(*others, "type_no", feature.alias("feature"))
+    )
 
 
 def newest_edits(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,8 @@ from feedlens.functions.times import parse_compact_time
 from feedlens.operators.content import ITEM, NEWS, item_features
 from feedlens.operators.interactions import usable_events
 from feedlens.operators.lookups import Lookup
-from feedlens.workspace import materialize_measured
+from feedlens.operators.ranking import number_rows
+from feedlens.workspace import materialize, materialize_measured
 
 PLACE = ["city", "x", "y"]
 
@@ -104,13 +105,12 @@ class AddressDirectory:
         ``spread_by`` names columns that tell the rows of one busy address apart.
         """
         address = F.col("ip_number")
-        in_segment = F.isnull("low") | ((F.col("low") <= address) & (address < F.col("next")))
+        in_segment = (F.col("low") <= address) & (address < F.col("next"))
         located = rows.withColumn("ip_number", once_per_row(ipv4_number(F.col("ip"))))
         for width, bits in (("narrow", _NARROW_BITS), ("wide", _WIDE_BITS)):
             bucketed = located.withColumn("bucket", _bucket(address, bits))
             located = (
-                self._index.join(bucketed, spread_by, "left")
-                .where(in_segment)
+                self._index.join(bucketed, spread_by, "left", condition=in_segment)
                 .withColumnRenamed("entry", width)
                 .drop("low", "next")
             )
@@ -134,6 +134,13 @@ def visits_per_place(located: DataFrame) -> DataFrame:
     return located.where(F.isnotnull("city")).groupBy(*PLACE).agg(F.count("*").alias("visits"))
 
 
+def sorted_by_city(located: DataFrame) -> DataFrame:
+    """The rows that have a place, by city and then in log order, numbered from 1 in ``place``."""
+    placed = located.where(F.isnotnull("city")).select("file_id", "line_no", *PLACE)
+    numbered = number_rows(materialize(placed, "placed"), ["city", "file_id", "line_no"], "place")
+    return numbered.select("place", *placed.columns).orderBy("place")
+
+
 def regional_interest(
     clicks: DataFrame, metadata: DataFrame, directory: AddressDirectory
 ) -> DataFrame:

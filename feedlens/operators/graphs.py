@@ -1,5 +1,7 @@
 """Graphs in the logs: devices linked by shared ids, and linked to the items they clicked."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from feedlens.operators.content import ITEM
 from feedlens.operators.interactions import DEVICE, INTERACTION, PAIR
 from feedlens.operators.lookups import Lookup
 from feedlens.operators.skew import HotKeys, salted_join
-from feedlens.workspace import materialize, materialize_measured
+from feedlens.workspace import materialize, materialize_alone, materialize_measured
 
 # The installation and handset ids, which outlive a device id, and their placeholder values.
 _LASTING_IDS = ["dhid", "imei"]
@@ -96,8 +98,9 @@ def identity_groups(log: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("last"))
     )
     links = Lookup(shared, ["id_kind", "id"], "shared-ids").join(ids, spread_by=["device_id"])
-    members = connected_components(links.select("a", F.col("device_id").alias("b")))
-    members = materialize(members.withColumnRenamed("node", "device_id"), "members")
+    contract = partial(connected_components, links.select("a", F.col("device_id").alias("b")))
+    members = materialize_alone(log.sparkSession, contract, "members")
+    members = members.withColumnRenamed("node", "device_id")
     groups = members.groupBy("component").agg(
         F.min("device_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -149,7 +152,7 @@ def walk_scores(click_weights: DataFrame, steps: int = 10, damping: float = 0.85
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             values = materialize(values, "walk-values")
-        outflows = values.select(*source.keys, "outflow").hint("shuffle_hash")
+        outflows = values.select(*source.keys, "outflow")
         values = nodes(source.join(edges, outflows, spread_by=target.keys), target, received)
         source, target = target, source
     node_counts = edges.groupBy("feed").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.operators.skew import HotKeys
+from feedlens.operators.skew import HotKeys, join_on
 from feedlens.settings import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from feedlens.workspace import materialize_measured
 
@@ -53,19 +53,21 @@ class Lookup:
         spread_by: Sequence[str],
         how: str = "inner",
         hot_in: DataFrame | None = None,
+        condition: Column | None = None,
     ) -> DataFrame:
         """Join ``facts`` with the table: by broadcast if it proved small, else salted.
 
         Hot keys are looked for in ``facts``, or in ``hot_in`` if that has the same keys and is
-        cheaper to read. A stream's hot keys are not known in advance, so it gets no salt.
+        cheaper to read. A stream's hot keys are not known in advance, so it gets no salt. Rows
+        match if their keys are equal and they meet any further ``condition``.
         """
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.keys, how)
+            return join_on(facts, F.broadcast(self.rows), self.keys, how, condition)
         shuffled = self.rows.hint(self._strategy)
         if facts.isStreaming:
-            return facts.join(shuffled, self.keys, how)
+            return join_on(facts, shuffled, self.keys, how, condition)
         hot_keys = HotKeys(facts if hot_in is None else hot_in, self.keys)
-        return hot_keys.join(facts, shuffled, spread_by, how)
+        return hot_keys.join(facts, shuffled, spread_by, how, condition)
 
     def join_partitioned(self, facts: DataFrame, tasks: int, by: Sequence[str]) -> DataFrame:
         """An inner :meth:`join` whose result is partitioned ``by`` columns of ``facts``.

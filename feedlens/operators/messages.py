@@ -1,14 +1,16 @@
 """Raw JSON events from files or a message broker, and reading a broker's topics by time."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.evaluation import once_per_row
 from feedlens.functions.json_objects import parse_object, string_or_default
 from feedlens.functions.times import days_before, from_epoch_millis, utc_text
-from feedlens.operators.lookups import Lookup
 
 PARTITION = ["topic", "partition_id"]
 MESSAGE = [*PARTITION, "msg_offset"]
@@ -27,12 +29,12 @@ def _with_keys(rows: DataFrame, text: Column, keys: dict[str, str]) -> DataFrame
     )
 
 
-def with_event_fields(rows: DataFrame, text: str) -> DataFrame:
+def with_event_fields(rows: DataFrame, text: str, *more_keys: str) -> DataFrame:
     """Turn rows with a JSON event in the column ``text`` into a log.
 
-    Adds ``device_id``, ``newsid`` and ``ts``, all null where the event is ``malformed``.
+    Adds ``device_id``, ``newsid``, ``ts`` and any ``more_keys``, null where it is ``malformed``.
     """
-    return _with_keys(rows, F.col(text), _EVENT_KEYS)
+    return _with_keys(rows, F.col(text), _EVENT_KEYS | {key: key for key in more_keys})
 
 
 def decode_events(
@@ -60,22 +62,31 @@ def decode_events(
     )
 
 
-def first_offsets(messages: DataFrame, start_ms: Column) -> Lookup:
-    """Each partition's ``first_offset``: its smallest with a time at or after ``start_ms``."""
+def first_offsets(messages: DataFrame, start_ms: Column) -> pa.Table:
+    """Each partition's ``first_offset``: its smallest with a time at or after ``start_ms``.
+
+    The table has one row per partition of the broker, however many messages there are.
+    """
     in_period = messages.where(F.col("msg_time") >= F.timestamp_millis(start_ms))
-    firsts = in_period.groupBy(*PARTITION).agg(F.min("msg_offset").alias("first_offset"))
-    return Lookup(firsts, PARTITION, "first-offsets")
+    return in_period.groupBy(*PARTITION).agg(F.min("msg_offset").alias("first_offset")).toArrow()
 
 
-def from_offsets(messages: DataFrame, offsets: Lookup) -> DataFrame:
+def from_offsets(messages: DataFrame, offsets: pa.Table) -> DataFrame:
     """What a consumer reads that seeks to :func:`first_offsets` and reads to the end.
 
     Producers' clocks differ, so some of these messages may be stamped before the start. A partition
-    that has been idle since the start gives nothing.
+    that has been idle since the start gives nothing. Each topic's least offset reaches the scan as
+    a literal, so that older files are skipped unread.
     """
+    offset = F.col("msg_offset")
+    per_topic = [
+        (F.col("topic") == least["topic"]) & (offset >= least["first_offset_min"])
+        for least in offsets.group_by("topic").aggregate([("first_offset", "min")]).to_pylist()
+    ]
     return (
-        offsets.join(messages, spread_by=["msg_offset"])
-        .where(F.col("msg_offset") >= F.col("first_offset"))
+        messages.where(reduce(or_, per_topic, F.lit(False)))
+        .join(F.broadcast(messages.sparkSession.createDataFrame(offsets)), PARTITION)
+        .where(offset >= F.col("first_offset"))
         .select(*MESSAGE, "msg_time", "msg_value")
     )
 

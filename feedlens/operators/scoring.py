@@ -99,11 +99,11 @@ def entry_key(metric: Column) -> Column:
     return F.concat_ws("_", "feature_type", "feature", metric)
 
 
-def by_metric(sums: DataFrame, **scores: Column) -> DataFrame:
-    """One row per device, feature and ``metric`` that has a ``score``."""
+def by_metric(sums: DataFrame, *carried: str, **scores: Column) -> DataFrame:
+    """One row per device, feature and ``metric`` that has a ``score``, with ``carried`` columns."""
     return (
         sums.withColumns(scores)
-        .unpivot(DEVICE_FEATURE, list(scores), "metric", "score")
+        .unpivot([*DEVICE_FEATURE, *carried], list(scores), "metric", "score")
         .where(F.isnotnull("score"))
     )
 
@@ -150,26 +150,27 @@ class Interests:
 
     def per_device(self) -> DataFrame:
         """``c``, ``e`` and ``t`` for each device and feature with a click or an exposure."""
-        return self._named(self._device_sums(self.pairs, keep=F.lit(True))).drop("device_features")
+        sums = self._device_sums(self.pairs, clicked_only=False)
+        return self._named(sums).drop("device_features")
 
     def per_feature(self) -> DataFrame:
         """``C``, ``E``, ``T``, the ``clickers`` and both bounds for each feature with an event."""
-        clicks = self._device_sums(self.pairs.where(is_clicked()), keep=is_clicked())
+        clicks = self._device_sums(self.pairs.where(is_clicked()), clicked_only=False)
         return self._named(self._feature_sums(clicks))
 
     def clicked(self) -> DataFrame:
         """All sums, ready for scoring, for each device and feature with a click."""
-        return self._all_sums(keep=is_clicked())
+        return self._all_sums(clicked_only=True)
 
     def clicked_or_exposed(self, priors: DataFrame | None = None) -> DataFrame:
         """Like :meth:`clicked` with the ignored features too, and their :func:`daily_priors`."""
-        return self._all_sums(keep=F.lit(True), priors=priors)
+        return self._all_sums(clicked_only=False, priors=priors)
 
     def _named(self, sums: DataFrame) -> DataFrame:
         return with_type_names(sums, self._types_by_feed)
 
-    def _all_sums(self, keep: Column, priors: DataFrame | None = None) -> DataFrame:
-        device_sums = materialize(self._device_sums(self.pairs, keep), "device-sums")
+    def _all_sums(self, clicked_only: bool, priors: DataFrame | None = None) -> DataFrame:
+        device_sums = materialize(self._device_sums(self.pairs, clicked_only), "device-sums")
         feature_sums = self._feature_sums(device_sums)
         if priors is not None:
             feature_sums = self._with_priors(feature_sums, priors)
@@ -181,14 +182,17 @@ class Interests:
         keyed = named.select("sums.*", entry_key(F.lit("ck")).alias("target_key"))
         return keyed.join(priors, "target_key", "left").drop("target_key")
 
-    def _device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
-        """The kept rows of ``c``, ``e`` and ``t``, and their number as ``device_features``."""
+    def _device_sums(self, pairs: DataFrame, clicked_only: bool) -> DataFrame:
+        """The rows of ``c``, ``e`` and ``t``, and their number per type as ``device_features``."""
+        keep = is_clicked() if clicked_only else F.lit(True)
         hot_devices = HotKeys(pairs, ["device_id"])
-        if not hot_devices:
-            return self._ordinary_device_sums(pairs, keep)
-        ordinary, hot = hot_devices.separate(pairs)
-        hot_sums = self._hot_device_sums(hot, keep)
-        return self._ordinary_device_sums(ordinary, keep).unionByName(hot_sums)
+        ordinary, hot = hot_devices.separate(pairs) if hot_devices else (pairs, None)
+        if clicked_only and self._has_exposures:
+            # A device that never clicks keeps no row, so its exposures need not meet the features.
+            clickers = ordinary.where(is_clicked()).select("device_id").distinct()
+            ordinary = ordinary.join(clickers, "device_id", "left_semi")
+        sums = self._ordinary_device_sums(ordinary, keep)
+        return sums if hot is None else sums.unionByName(self._hot_device_sums(hot, keep))
 
     def _ordinary_device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
         """A device's pairs go to one task first, so its far more feature rows need no shuffle."""

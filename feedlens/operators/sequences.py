@@ -38,18 +38,22 @@ def running_sums(
     shifts = block_totals.select(*block_key, F.struct(*carried).alias("_carried"))
     totals = {name: F.sum(sums[name]).over(so_far) + F.col("_carried")[name] for name in sums}
     return (
-        blocked.join(shifts.hint("shuffle_hash"), block_key)
+        blocked.join(shifts, block_key)
         .withColumns(totals)
         .select(*rows.columns, *sums)
     )
 
 
+def line_block(rows: DataFrame) -> Column:
+    """The number of the block of consecutive lines that a row's ``line_no`` lies in."""
+    return F.floor(F.col("line_no") / LINES_PER_BLOCK.value(rows.sparkSession))
+
+
 def running_sums_in_file(
     rows: DataFrame, sums: Mapping[str, Column], order_in_line: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`running_sums` from the start of each ``file_id``, in ``line_no`` order."""
-    block = F.floor(F.col("line_no") / LINES_PER_BLOCK.value(rows.sparkSession))
-    return running_sums(rows, ["file_id"], block, ["line_no", *order_in_line], sums)
+    return running_sums(rows, ["file_id"], line_block(rows), ["line_no", *order_in_line], sums)
 
 
 def count_through(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

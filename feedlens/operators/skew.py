@@ -8,7 +8,7 @@ depends on the row's content alone, so a retried task deals its rows out the sam
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.settings import ROWS_PER_LANE, SHUFFLE_PARTITIONS
@@ -33,6 +33,18 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return min(wanted, _MAX_TASKS_PER_PARTITION * SHUFFLE_PARTITIONS.value(spark))
 
 
+def join_on(
+    facts: DataFrame, other: DataFrame, keys: list[str], how: str, condition: Column | None = None
+) -> DataFrame:
+    """A join on columns of the same name, whose pairs must also meet ``condition`` if given."""
+    if condition is None:
+        return facts.join(other, keys, how)
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(name) for key, name in renamed.items()]
+    joined = facts.join(other.withColumnsRenamed(renamed), [*same_keys, condition], how)
+    return joined.drop(*renamed.values())
+
+
 class HotKeys:
     """The keys of a table that have too many rows for one task.
 
@@ -48,9 +60,9 @@ class HotKeys:
         self._listed = (
             rows.sample(counted_per_lane / rows_per_lane, seed=0)
             .groupBy(*keys)
-            .agg(F.ceil(F.count("*") / counted_per_lane).alias("lanes"))
-            .where(F.col("lanes") > 1)
-            .orderBy(F.desc("lanes"))
+            .agg(F.ceil(F.count("*") / counted_per_lane).alias("_lanes"))
+            .where(F.col("_lanes") > 1)
+            .orderBy(F.desc("_lanes"))
             .limit(MAX_HOT_KEYS)
             .toArrow()
         )
@@ -67,30 +79,36 @@ class HotKeys:
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give each row a ``lane``. ``spread_by`` names columns that vary within a key."""
-        lane = F.pmod(F.xxhash64(*spread_by), F.col("lanes"))
-        return self._with_lane_count(rows).withColumn(LANE, lane).drop("lanes")
+        lane = F.pmod(F.xxhash64(*spread_by), F.col("_lanes"))
+        return self._with_lane_count(rows).withColumn(LANE, lane).drop("_lanes")
 
     def join(
-        self, facts: DataFrame, other: DataFrame, spread_by: Sequence[str], how: str = "inner"
+        self,
+        facts: DataFrame,
+        other: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        condition: Column | None = None,
     ) -> DataFrame:
         """An inner, left, semi or anti join on the keys, lane by lane."""
         if not self:
-            return facts.join(other, self.keys, how)
-        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-        copies = self._with_lane_count(other).withColumn(LANE, every_lane).drop("lanes")
-        return self.deal(facts, spread_by).join(copies, [*self.keys, LANE], how).drop(LANE)
+            return join_on(facts, other, self.keys, how, condition)
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+        copies = self._with_lane_count(other).withColumn(LANE, every_lane).drop("_lanes")
+        dealt = self.deal(facts, spread_by)
+        return join_on(dealt, copies, [*self.keys, LANE], how, condition).drop(LANE)
 
     @cached_property
     def _lanes(self) -> DataFrame:
         most = F.lit(_MAX_LANES_PER_PARTITION * SHUFFLE_PARTITIONS.value(self._spark))
         listed = self._spark.createDataFrame(self._listed)
-        return F.broadcast(listed.withColumn("lanes", F.least("lanes", most)))
+        return F.broadcast(listed.withColumn("_lanes", F.least("_lanes", most)))
 
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
         hot = self._lanes.select(F.struct("*").alias("_hot"))
         same_key = [F.col(key).eqNullSafe(F.col("_hot")[key]) for key in self.keys]
-        lanes = F.coalesce("_hot.lanes", F.lit(1))
-        return rows.join(hot, same_key, "left").withColumn("lanes", lanes).drop("_hot")
+        lanes = F.coalesce("_hot._lanes", F.lit(1))
+        return rows.join(hot, same_key, "left").withColumn("_lanes", lanes).drop("_hot")
 
 
 def salted_join(

@@ -1,7 +1,7 @@
 """How long a video was watched, and click weights that reflect it.
 
-The apps report no playing time. It is taken to be the silence after a click: the time until the
-device's next click or exposure.
+The player's reports tell the playing time of most views. Where there is none, it is taken to be the
+silence after the click: the time until the device's next click or exposure in any feed.
 """
 
 import math
@@ -9,57 +9,75 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.interactions import CLICK, INVIEW, PAIR, is_kind, latest_weight
+from feedlens.operators.interactions import CLICK, PAIR, is_kind, weigh_pairs
+from feedlens.operators.lookups import Lookup
 from feedlens.workspace import materialize
 
-# A longer silence means that the visit ended, and says nothing about the video.
-LONGEST_WATCH_MS = 600_000
 # A view of this length counts as much as a plain click.
 TYPICAL_WATCH_MS = 30_000
+# Events are ordered within stretches of this length, and only each stretch's first meets the rest
+# of its device's history. So a placeholder device cannot fill a task. The length changes no result.
+_STRETCH_MS = 10_000
 
 
-def with_watch_time(events: DataFrame) -> DataFrame:
-    """Add ``watch_ms`` to events: for a click the silence after it, null if that is too long.
+def _with_next_time(events: DataFrame) -> DataFrame:
+    """Add ``next_ts``: the device's least ``ts`` above the event's own, however far off it is."""
+    ts, stretch = F.col("ts"), ["device_id", "stretch"]
+    stretched = events.withColumn("stretch", F.floor(ts / _STRETCH_MS))
+    next_opening = F.lead(F.min(ts)).over(Window.partitionBy("device_id").orderBy("stretch"))
+    carried = stretched.groupBy(*stretch).agg(next_opening.alias("next_opening"))
+    later = Window.partitionBy(*stretch).orderBy(ts.desc())
+    in_stretch = F.min(ts).over(later.rangeBetween(Window.unboundedPreceding, -1))
+    next_ts = F.coalesce(in_stretch, "next_opening").alias("next_ts")
+    return stretched.join(carried, stretch).select(*events.columns, next_ts)
 
-    Events are ordered within stretches as long as the longest watch, not within a device's whole
-    history, so a placeholder device cannot fill a task. A stretch's first event also closes the
-    last click of the stretch before it.
+
+def clicks_with_silence(events: DataFrame) -> DataFrame:
+    """The clicks among the events of all feeds, each with the ``watch_ms`` that its silence tells.
+
+    After the last event of a visit the device may have been put away. Such a click, and one without
+    a ``visit_token``, counts as a typical watch unless the silence is shorter still.
     """
-    ts, stretch = F.col("ts"), F.col("stretch")
-    stretched = events.withColumn("stretch", F.floor(ts / LONGEST_WATCH_MS))
-    closers = stretched.groupBy("feed", "device_id", (stretch - 1).alias("stretch")).agg(
-        F.min(ts).alias("ts")
-    )
-    later = (
-        Window.partitionBy("feed", "device_id", "stretch")
-        .orderBy(ts.desc())
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    silence = F.min(ts).over(later) - ts
+    visit = ["device_id", "visit_token"]
+    events = materialize(events.select(*PAIR, "visit_token", "kind", "ts").distinct(), "events")
+    ends = Lookup(events.groupBy(*visit).agg(F.max("ts").alias("visit_end")), visit, "visit-ends")
+    clicks = _with_next_time(events).where(is_kind(CLICK))
+    silence = F.col("next_ts") - F.col("ts")
+    at_most = F.when(F.col("ts") < F.col("visit_end"), silence).otherwise(TYPICAL_WATCH_MS)
+    timed = ends.join(clicks, spread_by=["ts"], how="left", hot_in=events)
+    return timed.select(*PAIR, "ts", F.least(silence, at_most).alias("watch_ms"))
+
+
+def longest_plays(reports: DataFrame) -> DataFrame:
+    """The longest reported ``played_ms`` per device and video; a looping video counts once."""
+    one_pass = F.when(F.col("length_ms") > 0, F.col("length_ms"))
     return (
-        stretched.unionByName(closers, allowMissingColumns=True)
-        .withColumn("watch_ms", F.when(is_kind(CLICK) & (silence <= LONGEST_WATCH_MS), silence))
-        .where(F.col("kind").isNotNull())
-        .drop("stretch")
+        reports.where(F.col("played_ms") >= 0)
+        .groupBy("device_id", "newsid")
+        .agg(F.max(F.least("played_ms", one_pass)).alias("played_ms"))
     )
 
 
 def watch_score(watch_ms: Column) -> Column:
-    """Near 0 for a video left at once, 1 for a typical or unknown watch, and always under 2."""
-    score = F.log1p(watch_ms / 1000) / math.log1p(TYPICAL_WATCH_MS / 1000)
-    return F.coalesce(score, F.lit(1.0))
+    """Rises with the time: 0.2 for a video left within a second, and 1 for a typical watch."""
+    seconds = F.greatest(watch_ms / 1000, F.lit(1.0))
+    return F.log1p(seconds) / math.log1p(TYPICAL_WATCH_MS / 1000)
 
 
-def weigh_pairs_by_watch_time(events: DataFrame, as_of_ms: int) -> DataFrame:
-    """Pair weights in which a click counts by the :func:`watch_score` of its longest view.
+def weigh_pairs_by_watch_time(
+    events: DataFrame, feed: str, as_of_ms: int, reports: DataFrame | None = None
+) -> DataFrame:
+    """The pair weights of ``feed``, a click counting by its longest view's :func:`watch_score`.
 
-    ``events`` have a ``kind`` and a numeric ``ts``. Exposures weigh as they always do.
+    ``events`` are those of all feeds, with a ``kind`` and a numeric ``ts``, and ``reports`` those
+    of the player. Exposures weigh as they always do.
     """
-    distinct = materialize(events.select(*PAIR, "kind", "ts").distinct(), "distinct-events")
-    click_weight = latest_weight(CLICK, as_of_ms) * watch_score(F.max("watch_ms"))
-    inview_weight = latest_weight(INVIEW, as_of_ms)
-    return (
-        with_watch_time(distinct)
-        .groupBy(*PAIR)
-        .agg(click_weight.alias("click_weight"), inview_weight.alias("inview_weight"))
-    )
+    in_feed = F.col("feed") == feed
+    watched = clicks_with_silence(events).where(in_feed).groupBy(*PAIR)
+    watched = watched.agg(F.max("watch_ms").alias("watch_ms"))
+    if reports is not None:
+        reported = watched.join(longest_plays(reports), ["device_id", "newsid"], "left")
+        watched = reported.select(*PAIR, F.coalesce("played_ms", "watch_ms").alias("watch_ms"))
+    click_weight = F.col("click_weight") * watch_score(F.col("watch_ms"))
+    pairs = weigh_pairs(events.where(in_feed), as_of_ms).join(watched, PAIR, "left")
+    return pairs.select(*PAIR, click_weight.alias("click_weight"), "inview_weight")

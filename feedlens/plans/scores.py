@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators import interactions, scoring, sketches
+from feedlens.functions.times import day_before, day_stamp, days_before
+from feedlens.operators import backtest, interactions, scoring, sketches
 from feedlens.operators.content import FEATURE_TYPES, NEWS
 from feedlens.operators.scoring import DEVICE_FEATURE, FEATURE, Interests
 from feedlens.plans import inputs
@@ -66,9 +67,13 @@ def ck_scores(spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS) -> D
 
 
 def ck_prior_scores(
-    spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS, prior_day: str = "20190131"
+    spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS, prior_day: str | None = None
 ) -> DataFrame:
-    """News click-through with each feature's average of ``prior_day`` added to the clicks."""
+    """News click-through with each feature's average of ``prior_day`` added to the clicks.
+
+    By default that is the day before the as-of time.
+    """
+    prior_day = prior_day or day_before(as_of_ms)
     priors = scoring.daily_priors(read_table(spark, data_dir, "feature_prior"), prior_day)
     interests = Interests(
         inputs.pairs(spark, data_dir, as_of_ms),
@@ -98,3 +103,12 @@ def approx_score_quantiles(
     sums = _interests(spark, data_dir, as_of_ms).clicked()
     scores = scoring.by_metric(sums, cs=scoring.click_share(), ck=scoring.click_through())
     return sketches.score_quantiles(scores, percentiles=(10, 50, 90, 99))
+
+
+def profile_score_backtest(
+    spark: SparkSession, data_dir: str, as_of_ms: int = AS_OF_MS, test_days: int = 7
+) -> DataFrame:
+    """How well each score, as of ``test_days`` ago, ranks the news clicks that have come since."""
+    first_test_day = day_stamp(days_before(as_of_ms, test_days))
+    events, metadata = inputs.events(spark, data_dir), inputs.metadata(spark, data_dir)
+    return backtest.compare_scores(events, metadata, first_test_day)

@@ -43,6 +43,12 @@ def access_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return access_log.daily_traffic(access_log.parse_requests(_access_lines(spark, data_dir)))
 
 
+def access_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each visitor's sessions, with entry and exit page and the referrer that brought them."""
+    requests = access_log.parse_requests(_access_lines(spark, data_dir))
+    return access_log.sessions(requests, gap_seconds)
+
+
 def approx_daily_uv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated visitors per day and overall, from daily sketches that are stored in ``output``."""
     requests = access_log.parse_requests(_access_lines(spark, data_dir))
@@ -63,6 +69,14 @@ def visits_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return geolocation.visits_per_place(ip_region_lookup(spark, data_dir))
 
 
+def region_sorted_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The located requests by city and then in log order, written to ``output`` in that order."""
+    by_city = geolocation.sorted_by_city(ip_region_lookup(spark, data_dir))
+    return write_table(by_city, output or scratch_path(spark, "requests-by-city"))
+
+
 def region_category_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which news categories each city reads more than average, by the clicks' addresses."""
     return geolocation.regional_interest(

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import decode_utf8
+from feedlens.operators.messages import first_offsets, from_offsets
 from feedlens.sources.tables import SCHEMAS
+from feedlens.workspace import materialize
 
 _KAFKA_SCHEME = "kafka://"
 _ARCHIVE_SCHEMA = SCHEMAS["broker_records"]
@@ -56,6 +58,17 @@ def read_messages(
     return spark.read.schema(_ARCHIVE_SCHEMA).parquet(source).where(F.col("topic").isin(*topics))
 
 
+def read_topic_since(spark: SparkSession, source: str, topic: str, start_ms: int) -> DataFrame:
+    """One topic from each partition's first offset at ``start_ms`` on, to be read at will.
+
+    Kafka is fetched from once. An archive is scanned from that offset only.
+    """
+    messages = read_messages(spark, source, [topic], start_ms)
+    if source.startswith(_KAFKA_SCHEME):
+        return materialize(messages.drop("msg_key"), "messages")
+    return from_offsets(messages, first_offsets(messages, F.lit(start_ms)))
+
+
 def stream_messages(spark: SparkSession, source: str, topics: Sequence[str]) -> DataFrame:
     """The retained and all future messages of ``topics`` as a stream."""
     if source.startswith(_KAFKA_SCHEME):

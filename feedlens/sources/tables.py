@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.filesystem import row_group_sizes
-
 _FEED_LOG = (
     "device_id string, newsid string, ts string, feed string, pday string, visit_token string, "
     "page_no string, pos string, chan_id string, os string, app_version string, netmodel string, "
@@ -14,6 +12,7 @@ _NUMBERED_LINES = "file_id bigint, line_no bigint, line string"
 SCHEMAS = {
     "click_log": _FEED_LOG,
     "inview_log": _FEED_LOG,
+    "play_log": "device_id string, newsid string, played_ms bigint, length_ms bigint",
     "content_meta": "feed string, pday string, line string",
     "feature_prior": "target_key string, avg_value double, pday string",
     "broker_records": (
@@ -37,28 +36,10 @@ SCHEMAS = {
     "events": "event_id bigint, value double",
 }
 
-# Tables whose text costs far more to parse than to move.
-_COSTLY_TEXT = {"content_meta", "access_log", "http_log", "box_log", "ip_ranges", "documents"}
-_MIN_BYTES_PER_TASK = 512 * 1024
-
-
-def _shared_out(table: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out costly text that lies in one file with too few row groups to keep the cores busy.
-
-    Spark cannot split a row group. A table that is a folder of files is never reshuffled here.
-    """
-    if name not in _COSTLY_TEXT:
-        return table
-    spark = table.sparkSession
-    row_groups = row_group_sizes(spark, f"{data_dir}/{name}.parquet")
-    tasks = min(spark.sparkContext.defaultParallelism, sum(row_groups) // _MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > 2 * len(row_groups) else table
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which spares Spark a job to infer it."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _shared_out(table, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(
@@ -67,4 +48,4 @@ def stream_table(
     """A table as a stream that delivers its present files and those that arrive later."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a single file only if it is named by a pattern.
-    return _shared_out(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

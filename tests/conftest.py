@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedlens.session import build_session
 from tests import odd_rows
@@ -73,3 +74,20 @@ def at_both_sizes(request, spark):
     """Run a test with the plans for small data, and again with those for large, skewed data."""
     with with_settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
         yield
+
+
+@pytest.fixture
+def plans_behind(monkeypatch, capsys):
+    """Gives the plan of a result, after those of all tables that were written on the way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    def plans(result):
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans

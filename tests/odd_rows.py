@@ -266,9 +266,19 @@ _PUTS = [
 _TEXTS = [None, "", "\n", "a\n\n", "a\r\nb\rc\n\rd", "a b\x0bc", "\n".join(LINES), "a ", "a "]
 _VALUES = [None, float("nan"), 2.4999, 2.5, -9.0, 1e300, *[7.0] * 8, 3.0]
 
+_PLAYED = next(row for row in CLICKS if row["feed"] == "video")
+PLAYS = [
+    *[
+        (_PLAYED["device_id"], _PLAYED["newsid"], *times)
+        for times in [(None, 9000), (-1, 9000), (4000, None), (10**8, 9000), (10**8, 9000)]
+    ],
+    (None, "", 5000, 0),
+]
+
 TABLES = {
     "click_log": CLICKS,
     "inview_log": INVIEWS,
+    "play_log": PLAYS,
     "content_meta": METADATA,
     "feature_prior": PRIORS,
     "broker_records": MESSAGES,

@@ -219,6 +219,24 @@ def test_any_query_runs_as_a_job(spark, run, out, odd_dir):
     assert_meets_definition(spark.read.parquet(str(out)), odd_dir, "interaction_weights")
 
 
+def test_a_query_takes_its_own_parameters(run, out, odd_dir):
+    command = f"run-query --query box_app_usage --data-dir {odd_dir} --output {out} --parameters"
+    assert run(f"""{command} '{{"day": "2019-02-02"}}'""") is None
+    assert run(f"""{command} '{{"log_date": "2019-02-02"}}'""")["log_date"] == "2019-02-02"
+
+
+def test_a_daily_run_takes_its_priors_from_the_day_before(run, text_file, out, tmp_path):
+    inputs = f"{profile_inputs(text_file, 'news')} --statistics {tmp_path}/days"
+    run(f"build-profiles --kind news {inputs} --output {out}/first")
+    daily = f"build-daily-profiles {inputs.replace(f'--as-of {AS_OF}', '')}"
+    second = run(f"{daily} --pday 20190202 --output {out}/second")
+    assert second["with_prior"] > 0
+    assert run(f"{daily} --pday 20190202 --output {out}/again") == second
+    assert run(f"{daily} --pday 20190301 --output {out}/after-a-gap")["with_prior"] == 0
+    (replaced,) = run(f"list-superseded --table {tmp_path}/days")["superseded"]
+    assert "pday=20190202" in replaced
+
+
 def test_stored_cells_can_be_fetched_scanned_and_listed(spark, run, odd_dir, tmp_path):
     table = f"--table {tmp_path}/cells"
     assert run(f"list-cell-families {table}") is None
@@ -278,6 +296,10 @@ def test_locating_requests_counts_what_cannot_be_used(spark, run, text_file, tmp
     assert run(f"count-regional-visits {options}/visits") == faults | {"places": 7}
     visits = spark.read.parquet(f"{tmp_path}/visits")
     assert rows_of(visits) == defined_rows(odd_dir, "visits_by_region")
+    cities = [row[3] for row in defined_rows(odd_dir, "region_sorted_export")]
+    assert run(f"export-requests-by-city {options}/sorted") == faults | {"exported": len(cities)}
+    files = sorted((tmp_path / "sorted").glob("part-*"))
+    assert [city for file in files for city in pq.read_table(file)["city"].to_pylist()] == cities
 
 
 def test_box_logs_are_parsed_into_text_files(run, text_file, out, odd_dir):
@@ -288,10 +310,10 @@ def test_box_logs_are_parsed_into_text_files(run, text_file, out, odd_dir):
     assert report == dict(rows=len(expected), details_without_header=1, details_without_fields=1)
 
 
-@pytest.mark.parametrize("delimiter", ["data_log", ",{"])
+@pytest.mark.parametrize("delimiter", ["data_log", ",{", "\n"])
 def test_joining_the_uploads_restores_the_file(spark, run, as_if_large, text_file, out, delimiter):
     log = text_file("log", [*odd_rows.BOX_LOG, "ends in CRLF\r"])
-    run(f"split-box-uploads --paths {log} --delimiter {delimiter} --output {out}")
+    run(f"split-box-uploads --paths {log} --delimiter '{delimiter}' --output {out}")
     records = [text for _, _, text in rows_of(spark.read.parquet(str(out)))]
     assert records == (log / "lines.txt").read_bytes().decode().split(delimiter)
 

@@ -1,19 +1,29 @@
 """Scores on an example that can be checked by hand, and how profiles are cut and served."""
 
 import json
+import math
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import DAY_MS
+from feedlens.functions.times import DAY_MS, day_before, day_start
 from feedlens.operators import profiles, watch_time
 from feedlens.operators.interactions import pair_weights
+from feedlens.plans.definitions import sql_for
 from feedlens.plans.inputs import AS_OF_MS
 from feedlens.sources.stored_tables import DailyTable
 from feedlens.sources.tables import SCHEMAS
 from tests.odd_rows import event, item
-from tests.support import QUERIES, defined_rows, frame, rows_of, write_data_folder
+from tests.support import (
+    QUERIES,
+    assert_same_rows,
+    defined_rows,
+    frame,
+    rows_of,
+    run_sql,
+    write_data_folder,
+)
 
 TAGS_ONLY = profiles.ProfileSpec("news", ["tag"], limits={})
 ENTRY_SCHEMA = "device_id string, entry_key string, entry_value double"
@@ -141,19 +151,88 @@ def test_a_summary_rerun_replaces_its_day_and_keeps_the_others(spark, tmp_path):
     ]
 
 
-def test_watch_time_is_the_silence_after_a_click(spark):
-    longest = watch_time.LONGEST_WATCH_MS
-    timeline = [
-        ("click", 10),
-        ("inview", 10),
-        ("click", longest - 1),
-        ("inview", 2 * longest - 1),
-        ("click", 2 * longest),
-        ("click", 3 * longest + 1),
+def test_a_device_with_very_many_entries_gets_one_whole_line(spark):
+    key = F.format_string("tag_%06d_cs", F.col("id") * 7919 % 100_000).alias("entry_key")
+    many = spark.range(100_000).select(F.lit("d").alias("device_id"), key, F.lit(0.5))
+    rows = frame(spark, [("line\nbreak", "tag_\r_cs", 1.0)], ENTRY_SCHEMA).union(many)
+    assert rows_of(profiles.packed_lines(rows)) == [
+        ("d", 100_000, "d\t" + ",".join(f"tag_{n:06d}_cs:0.500000" for n in range(100_000))),
+        ("line\nbreak", 1, "line break\ttag_ _cs:1.000000"),
     ]
-    events = frame(spark, timeline, "kind string, ts bigint").withColumns(
-        {"feed": F.lit("video"), "device_id": F.lit("d")}
+
+
+def test_a_clock_far_ahead_does_not_spoil_other_devices_scores(spark, tmp_path):
+    clicks = [event("ordinary", "n1", 1), event("ahead", "n1", "2147483647000")]
+    folder = write_data_folder(tmp_path, click_log=clicks, content_meta=[item("n1", tag=[*"abc"])])
+    scores = QUERIES["cs_scores"](spark, folder).where("device_id = 'ordinary' and feature = 'a'")
+    assert scores.first().cs == pytest.approx(0.184476, abs=1e-6)
+
+
+def watch_events(spark, *timeline):
+    rows = [(feed, "d", name, kind, visit, 1000 * at) for at, visit, feed, kind, name in timeline]
+    columns = "feed string, device_id string, newsid string, kind string, visit_token string"
+    return frame(spark, rows, f"{columns}, ts bigint")
+
+
+def test_a_view_lasts_until_the_next_event_of_any_feed(spark, at_both_sizes):
+    events = watch_events(
+        spark,
+        (0, "morning", "video", "click", "left for the news"),
+        (0, "morning", "video", "inview", "shown at the same time"),
+        (2, "morning", "news", "inview", "article"),
+        (9, "morning", "video", "click", "watched for two hours"),
+        (7209, "morning", "video", "click", "last of its visit"),
+        (50_000, "evening", "video", "click", "last, but soon left"),
+        (50_004, None, "video", "click", "very last"),
     )
-    clicks = watch_time.with_watch_time(events).where(F.col("kind") == "click")
-    watched = [watch_ms for _, watch_ms in rows_of(clicks.select("ts", "watch_ms"))]
-    assert watched == [longest - 11, longest, None, None]
+    assert dict(rows_of(watch_time.clicks_with_silence(events).select("newsid", "watch_ms"))) == {
+        "left for the news": 2000,
+        "watched for two hours": 7_200_000,
+        "last of its visit": 30_000,
+        "last, but soon left": 4000,
+        "very last": 30_000,
+    }
+
+
+def test_a_longer_watch_never_scores_lower_and_the_player_knows_best(spark):
+    starts = {"600 s": 0, "601 s": 600, "looped": 1201, "unreported": 1202}
+    events = watch_events(spark, *[(starts[name], "v", "video", "click", name) for name in starts])
+    plays = [("looped", 5000), ("looped", 10**7), ("unreported", -1)]
+    reports = frame(spark, [("d", *play, 99_000) for play in plays], SCHEMAS["play_log"])
+    weights = watch_time.weigh_pairs_by_watch_time(events, "video", DAY_MS, reports)
+    seconds = {"600 s": 600, "601 s": 601, "looped": 99, "unreported": 30}
+    assert dict(rows_of(weights.select("newsid", "click_weight"))) == pytest.approx(
+        {name: 0.99 * math.log(1 + watched, 31) for name, watched in seconds.items()}
+    )
+
+
+def defined_daily_run(pday, averages_sql):
+    """The SQL of one daily run: the news profile with ``ck_prior`` in place of ``ck``."""
+    tables = ", ".join(
+        f"{log} AS (SELECT * FROM main.{log} WHERE pday < '{pday}')"
+        for log in ("click_log", "inview_log")
+    )
+    return (
+        sql_for("news_profile")
+        .replace("'20190131'", f"'{day_before(day_start(pday))}'")
+        .replace(str(AS_OF_MS), str(day_start(pday)))
+        .replace("(cs, ck, ck_smooth)", "(cs, ck_prior)")
+        .replace("('cs', 'ck')", "('cs', 'ck_prior')")
+        .replace("WITH ", f"WITH {tables}, feature_prior AS ({averages_sql}), ", 1)
+    )
+
+
+def test_each_daily_run_is_smoothed_by_the_run_before(spark, any_data_dir, tmp_path):
+    first = defined_daily_run("20190131", "SELECT * FROM main.feature_prior")
+    averages = f"""
+        SELECT entry_key AS target_key, avg(entry_value) AS avg_value, '20190131' AS pday
+        FROM ({first}) GROUP BY entry_key
+    """
+    result = QUERIES["daily_profile_cycle"](spark, any_data_dir, output=str(tmp_path))
+    expected = rows_of(run_sql(any_data_dir, defined_daily_run("20190201", averages)))
+    assert_same_rows(rows_of(result.drop("prior")), expected)
+    stored = rows_of(DailyTable(spark, f"{tmp_path}/statistics").read_day("20190131"))
+    assert_same_rows(stored, rows_of(run_sql(any_data_dir, averages)))
+    priors = {key: value for key, value, _ in stored if key.endswith("_ck")}
+    assert all(prior == priors.get(key) for _, key, _, prior in rows_of(result))
+    assert spark.read.text(f"{tmp_path}/20190201").count() == len({row[0] for row in expected})

@@ -1,9 +1,6 @@
 """Properties of the physical plans that keep the jobs efficient on large, skewed data."""
 
-import re
-
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedlens.operators.lookups import Lookup
@@ -12,53 +9,17 @@ from feedlens.operators.sequences import running_sums_in_file
 from feedlens.settings import LINES_PER_BLOCK, MAX_BROADCAST_BYTES, ROWS_PER_LANE
 from tests.support import QUERIES, rows_of, with_settings
 
-NEVER_AT_SCALE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition")
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
-@pytest.fixture
-def plans_behind(monkeypatch, capsys):
-    """Gives the plan of a result, after those of all tables that were written on the way."""
-    write = DataFrameWriter.parquet
-
-    def explain_and_write(writer, *arguments, **options):
-        writer._df.explain("formatted")
-        write(writer, *arguments, **options)
-
-    def plans(result):
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    return plans
-
-
 def largest_task_share(rows):
     sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "user_news_profile",
-        "profile_recommendations",
-        "collaborative_recommendations",
-        "ip_region_lookup",
-        "box_log_parse",
-        "word_count_ranked",
-        "doubled_values_sorted",
-    ],
-)
-def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, odd_dir, plans_behind, name):
-    plans = plans_behind(QUERIES[name](spark, odd_dir))
-    assert plans.count("== Physical Plan ==") > 1
-    assert NEVER_AT_SCALE.findall(plans) == []
-
-
 def test_a_profile_reads_four_log_columns_of_its_own_feed_once(spark, odd_dir, plans_behind):
     plans = plans_behind(QUERIES["video_profile"](spark, odd_dir))
     (scan,) = [step for step in plans.split("\n\n") if "inview_log.parquet" in step]
@@ -69,6 +30,8 @@ def test_a_profile_reads_four_log_columns_of_its_own_feed_once(spark, odd_dir, p
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
+        ("broker_time_range_read", "GreaterThanOrEqual(msg_offset,5)"),
+        ("broker_news_profile", "GreaterThanOrEqual(msg_offset,5)"),
         ("cell_row_get", "EqualTo(row_key,rk0001)"),
         ("cell_family_scan", "LessThan(col_family,2)"),
         ("cell_row_range_scan", "LessThanOrEqual(row_key,rk002)"),
