@@ -1,11 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and tokenize a corpus."""
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.filesystem import Folder
 from feedlens.llm import stages
 from feedlens.llm.tables import read_table
+from feedlens.session import build_session
 from feedlens.workspace import materialize_alone
 
 STAGES = [
@@ -27,3 +30,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    Folder(spark, options.output).require_absent()
+    run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

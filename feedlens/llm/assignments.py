@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"""
-      (?<![\w\\])[rbfuRBFU]{0,2}(?P<quote>["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+      (?<![\w\\])[rbfuRBFU]{0,2}(?P<quote>["'`])
+      (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
     | <(?P<element>[A-Za-z_][\w.-]*+)>(?=[^<\n]++</)
     | (?P<comparison>[=!<>]==?)
     | (?P<assign>:=|=>|=|:(?!//))

@@ -55,7 +55,7 @@ class _Codec:
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
 
     def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each of some texts without special tokens. Each distinct word is asked once."""
+        """The ids of each text, which holds no special token. A word is looked up once."""
         words = self._splitter.split(pieces)
         distinct = words.values.dictionary_encode()
         packed = map(self._word_ids.__getitem__, distinct.dictionary.to_pylist())

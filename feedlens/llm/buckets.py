@@ -24,7 +24,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def tiled(entries: DataFrame, block_size: int) -> DataFrame:
-    """Copy each entry (``bucket``, ``node``, ``is_probe``) into its :data:`TILE`s, with its ``block``.
+    """Give each entry (``bucket``, ``node``, ``is_probe``) a ``block``, and a row per tile.
 
     Residents meet all others in their bucket, probes only the residents. Entries that meet nobody
     are left out.
@@ -120,7 +120,7 @@ class Forest:
 
 
 def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component_id``: the least ``first_id`` of any ``node`` that the edges (a, b) lead to."""
+    """Add ``component_id``: the least ``first_id`` of any ``node`` that edges (a, b) lead to."""
     members = materialize(
         connected_components(edges).join(nodes.select("node", "first_id"), "node"), "members"
     )

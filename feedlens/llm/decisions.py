@@ -1,6 +1,4 @@
-"""Column expressions that several corpus operators share."""
-
-import string
+"""Bringing an operator's decisions back to the rows that they are about."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +21,6 @@ def with_text_key(documents: DataFrame) -> DataFrame:
     )
 
 
-def lower_ascii(text: Column) -> Column:
-    """A to Z in lower case, and every other character as it is."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(by_table)
-
-
 def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``documents`` whose ``doc_id`` is not in ``rejected``, with all their columns."""
     listed = Lookup(rejected.select("doc_id"), ["doc_id"], "rejected-ids")

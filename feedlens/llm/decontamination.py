@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm import arrays
@@ -109,12 +109,13 @@ def _essential_seeds(
     )
     n_tokens = F.size("seeds") + min_match - 1
 
-    def most_readers(token):
+    def most_readers(token: Column) -> Column:
         first = F.greatest(token - min_match + 1, F.lit(1))
         return F.array_max(F.slice("seeds", first, token - first + 1)["readers"])
 
-    per_token = F.sort_array(F.transform(F.sequence(F.lit(1), n_tokens), most_readers), asc=False)
-    too_few = F.size(F.filter(F.sequence(F.lit(1), n_tokens), lambda n: n / n_tokens < min_coverage))
+    numbers = F.sequence(F.lit(1), n_tokens)
+    per_token = F.sort_array(F.transform(numbers, most_readers), asc=False)
+    too_few = F.size(F.filter(numbers, lambda covered: covered / n_tokens < min_coverage))
     bounded = listed.select("item", "seeds", F.get(per_token, too_few).alias("most"))
     entries = bounded.select("item", "most", F.inline("seeds"))
     return entries.where(F.col("readers").between(1, F.col("most"))).select("item", "seed")
@@ -138,8 +139,8 @@ def find_contamination(
 
     Each document row gives one row, also if it is repeated or has no id: ``doc_id``,
     ``contaminated``, the ``n_items`` that it covers, and of the best-covered one (ties: least id)
-    the ``item_id``, ``coverage`` and ``n_tiles``, else null, 0 and 0. A null or empty text is clean,
-    one of any length is read whole, other columns are ignored, and no rows give no rows.
+    the ``item_id``, ``coverage`` and ``n_tiles``, else null, 0 and 0. A null or empty text is
+    clean, one of any length is read whole, other columns are ignored, and no rows give no rows.
     """
 
     def build() -> DataFrame:

@@ -37,7 +37,7 @@ def _same_cell_odds(width: float) -> float:
 
 @dataclass(frozen=True)
 class StableHashes:
-    """``n_tables`` bucket keys per vector, each made of ``n_projections`` cells of one ``width``."""
+    """``n_tables`` bucket keys per vector, each of ``n_projections`` cells of one ``width``."""
 
     width: float
     n_projections: int
@@ -86,7 +86,9 @@ def _bucket_keys(hashes: StableHashes, batches: Iterator[pa.RecordBatch]) -> Ite
         yield batch["node"], as_lists(hashes.keys(vectors / lengths[:, None]))
 
 
-def _first_meetings(keys: np.ndarray, left: np.ndarray, right: np.ndarray, tables: np.ndarray):
+def _first_meetings(
+    keys: np.ndarray, left: np.ndarray, right: np.ndarray, tables: np.ndarray
+) -> buckets.Pairs:
     """Those of the pairs that meet in ``tables`` which share no bucket in an earlier table."""
     is_first = (keys[left] == keys[right]).argmax(axis=1) == tables
     return left[is_first], right[is_first]

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.evaluation import once_per_row
-from feedlens.llm.expressions import TEXT_KEY, lower_ascii, with_text_key
+from feedlens.functions.text import ascii_lower
+from feedlens.llm.decisions import TEXT_KEY, with_text_key
 from feedlens.operators.lookups import Lookup
 from feedlens.workspace import materialize, materialize_alone
 
@@ -23,7 +24,7 @@ def _lines() -> Column:
 
 def _line_hashes(documents: DataFrame) -> DataFrame:
     """The hash and ``position`` of every line whose key is not empty."""
-    key = lower_ascii(F.col("stripped"))
+    key = ascii_lower(F.col("stripped"))
     return (
         with_text_key(documents)
         .where(F.col("doc_id").isNotNull())
@@ -98,7 +99,7 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Cut the texts as :func:`keep_bitmaps` says; the result is that of :func:`drop_common_lines`."""
+    """Cut the texts as :func:`keep_bitmaps` says, with the result of :func:`drop_common_lines`."""
     texts = with_text_key(documents)
     # Copies of a row cannot be dealt apart, so there is no use in scanning the texts for hot keys.
     marked = Lookup(bitmaps, TEXT_KEY, "bitmaps").join(texts, TEXT_KEY, "left", hot_in=bitmaps)

@@ -85,13 +85,13 @@ class MergeAutomaton:
         of a word, so no position is reached twice and the time is linear in the word's length.
         """
         longest, shorter, lengths = self._longest, self._shorter, self._lengths
-        taken, position, size = [], 0, len(word)
+        gaps_after, taken, position, size = self._gaps_after, [], 0, len(word)
         while position < size:
             end = position + 1
             while end < size and word[position : end + 1] in longest:
                 end += 1
             label = longest[word[position:end]]
-            while taken and (label == _NONE or bisect_right(self._gaps_after[taken[-1]], label) % 2):
+            while taken and (label == _NONE or bisect_right(gaps_after[taken[-1]], label) % 2):
                 if label == _NONE:
                     label = taken.pop()
                     position -= lengths[label]

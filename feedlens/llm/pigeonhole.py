@@ -91,7 +91,7 @@ def _distance_shares(nodes: DataFrame, groups: list[tuple[int, ...]]) -> list[np
 
 
 def allocate_thresholds(costs: list[list[float]], max_distance: int) -> tuple[int, ...]:
-    """The cheapest thresholds that miss no pair; ``costs[i][t]`` is that of ``t`` in partition ``i``.
+    """The cheapest thresholds that miss no pair, if ``t`` in partition ``i`` is ``costs[i][t]``.
 
     Dynamic programming over the partitions and the sum of ``t + 1`` that they have used up.
     """

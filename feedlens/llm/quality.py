@@ -170,8 +170,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, **fit_options) -> Dat
     """Learn from ``labels`` (``doc_id``, ``label``) and give every ``doc_id`` its ``score``.
 
     Only the text enters a score; other columns are ignored. Labels other than 0 and 1, and those
-    without a document, are left out, and a repeated label counts once. Each input row gives one row,
-    also if it is repeated or has no id, and no rows give no rows. A null text is scored as the
+    without a document, are left out, and a repeated label counts once. Each input row gives one
+    row, also if it is repeated or has no id, and no rows give no rows. A null text is scored as the
     empty text, and a text of any length is read whole.
     """
     statistics = materialize(text_statistics(documents), "text-statistics")

@@ -101,7 +101,7 @@ def _spans(text: str, min_score: float) -> list[Span]:
 
 
 def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """``doc_id`` and the ``spans`` of its secrets, each with ``kind``, ``start``, ``end``, ``score``.
+    """``doc_id`` and the ``spans`` of its secrets: ``kind``, ``start``, ``end`` and ``score``.
 
     The kinds in :data:`PATTERNS` are whole matches of fixed patterns. A ``literal`` is a constant
     that reaches a sensitive name, directly or through other variables, sums and interpolation. Its

@@ -71,7 +71,7 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int = 4, block_size: int = 1024) -> DataFrame:
-    """Add to each (``doc_id``, ``fingerprint``) the least id that links lead to, as ``component_id``.
+    """Add to each (``doc_id``, ``fingerprint``) its ``component_id``: the least id of its group.
 
     Equal fingerprints are searched as one. A row without an id takes no part and gets null.
     """

@@ -33,7 +33,7 @@ from feedlens.llm.batches import (
     rows_of,
     text_bytes,
 )
-from feedlens.llm.expressions import TEXT_KEY, with_text_key
+from feedlens.llm.decisions import TEXT_KEY, with_text_key
 from feedlens.llm.suffix_automaton import SuffixAutomaton
 from feedlens.operators.lookups import Lookup
 from feedlens.operators.skew import salted_join
@@ -48,10 +48,12 @@ _OUTCOME_SCHEMA = f"{_PASSAGE_SCHEMA}, n_words int, text binary"
 _ANCHOR_SHARE_OF_WINDOW = 0.4
 # A shard's readers are dealt onto lanes of this many words, or of four times the shard's if more.
 _WORDS_PER_LANE = 20_000
+# Longer words count as several, so that a bound on words is also one on bytes.
+_BYTES_PER_WORD = 32
 
 
 def _anchor_runs(window: int, anchor_words: int, seed: int, batch: pa.RecordBatch) -> Columns:
-    """The runs of consecutive windows that have one anchor, from their ``first`` to their ``last``."""
+    """The runs of consecutive windows with one anchor, from ``first`` to ``last``."""
     texts = [text.split() for text in batch["text"].to_pylist()]
     offsets = np.cumsum([0, *map(len, texts)])
     hashes = arrays.word_hashes(list(chain.from_iterable(texts)), seed)
@@ -117,7 +119,7 @@ def _shared_pieces(passages: DataFrame, window: int, anchor_words: int, seed: in
 
 
 def _outcomes(automaton: SuffixAutomaton, window: int, reader: list) -> Iterator[tuple]:
-    """Cut a reader into maximal runs of windows that the automaton accepts, and that it does not."""
+    """Cut a reader into maximal runs of windows that the automaton does or does not accept."""
     doc_id, text_hash, start, text = reader
     words = text.split()
     is_matched = np.array(automaton.matching_statistics(words)[window - 1 :]) >= window
@@ -189,9 +191,10 @@ def _one_pass(passages: DataFrame, window: int, number: int, broadcast_words: in
     """The matched and the unsettled runs of windows of ``passages``. All other windows stay."""
     anchor_words = window if number else max(1, int(window * _ANCHOR_SHARE_OF_WINDOW))
     pieces = _shared_pieces(passages, window, anchor_words, seed=number)
+    words = F.greatest("n_words", F.ceil(F.length("text") / _BYTES_PER_WORD))
     sizes = pieces.groupBy("owner").agg(
-        F.sum(F.when(~_is_reader(), F.col("n_words"))).alias("words"),
-        F.sum(F.when(_is_reader(), F.col("n_words"))).alias("words_read"),
+        F.sum(F.when(~_is_reader(), words)).alias("words"),
+        F.sum(F.when(_is_reader(), words)).alias("words_read"),
     )
     automata = _most_read_shards(pieces, sizes, window, broadcast_words)
     match = partial(_match_in_place, pieces.sparkSession.sparkContext.broadcast(automata), window)
@@ -235,7 +238,7 @@ def _without_repeats(batch: pa.RecordBatch) -> Columns:
 def drop_repeated_passages(
     documents: DataFrame, window: int = 50, broadcast_words: int = 50_000
 ) -> DataFrame:
-    """Remove each word inside ``window`` consecutive words that a document with a smaller id has too.
+    """Remove every run of ``window`` words that a document with a smaller id has too.
 
     Words are cut at ASCII white space and compared as they are, and all windows are judged on the
     input. The automata of the most-read shards are broadcast, up to ``broadcast_words`` words in

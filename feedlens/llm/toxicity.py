@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ _MIN_SIGNIFICANCE = 3.0
 
 
 class _BatchTerms:
-    """The terms of some texts: for each its text (``rows``) and which distinct term it ``is``."""
+    """The terms of some texts: for each, its text in ``rows`` and its spelling in ``numbers``."""
 
     def __init__(self, texts: pa.Array):
         per_text = terms(decoded(texts))
@@ -88,9 +88,9 @@ class ToxicityModel:
     def grade(self, documents: DataFrame, reject_from: float = 0.5) -> DataFrame:
         """``doc_id``, ``expected_severity``, ``toxic_probability`` and whether it is ``rejected``.
 
-        The probability is that of any grade above 0, and rejects from ``reject_from`` on. Each input
-        row gives one row, also if it is repeated or has no id, and no rows give no rows. A null text
-        is graded as the empty text, one of any length is read whole, and other columns are ignored.
+        The probability is that of any grade above 0, and rejects from ``reject_from`` on. Each
+        input row gives one row, also if it is repeated or has no id, and no rows give no rows. A
+        null text counts as empty, one of any length is read whole, and other columns are ignored.
         """
         chances = self._chances_above(documents)
         rises = [chance * int(rise) for chance, rise in zip(chances, np.diff(self.grades))]
@@ -102,7 +102,8 @@ class ToxicityModel:
 
     def keep_clean(self, documents: DataFrame, reject_from: float = 0.5) -> DataFrame:
         """The rows that :meth:`grade` does not reject, with all their columns and no shuffle."""
-        return documents.where(self._toxic_probability(self._chances_above(documents)) < reject_from)
+        probability = self._toxic_probability(self._chances_above(documents))
+        return documents.where(probability < reject_from)
 
 
 def _graded_sample(labels: DataFrame, per_grade: int) -> DataFrame | None:
@@ -150,15 +151,18 @@ def _telling_features(examples: DataFrame, limit: int) -> pa.Array:
     return pa.array([row.feature for row in telling.take(limit)], pa.string())
 
 
-def _training_set(examples: DataFrame, features: pa.Array):
+def _training_set(
+    examples: DataFrame, features: pa.Array
+) -> tuple[SparseMatrix, np.ndarray, np.ndarray]:
     """The design matrix of the sample, with each row's grade and importance."""
 
     def described(batch: pa.RecordBatch) -> Columns:
         design = _design(batch["text"], features)
         order = np.argsort(design.rows, stable=True)
         offsets = np.searchsorted(design.rows[order], np.arange(len(batch) + 1))
-        lists = [pa.ListArray.from_arrays(offsets, x[order]) for x in (design.columns, design.values)]
-        return batch["doc_id"], batch["grade"], batch["importance"], *lists
+        columns = pa.ListArray.from_arrays(offsets, design.columns[order])
+        values = pa.ListArray.from_arrays(offsets, design.values[order])
+        return batch["doc_id"], batch["grade"], batch["importance"], columns, values
 
     schema = "doc_id bigint, grade int, importance double, columns array<int>, values array<float>"
     table = map_batches(examples, described, schema).toArrow().sort_by("doc_id")
@@ -178,10 +182,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``documents`` that have ``labels`` (``doc_id``, ``grade``).
 
-    The fit sees at most ``examples_per_grade`` hash-picked documents of each grade, weighted to stand
-    for all, and their ``max_features`` most telling features. Null grades and those beyond 0 to
-    :data:`MAX_GRADE` are left out, and of an id's several grades the highest counts. A model without
-    labels grades everything 0.
+    The fit sees at most ``examples_per_grade`` hash-picked documents of each grade, weighted to
+    stand for all, and their ``max_features`` most telling features. Null grades and those beyond 0
+    to :data:`MAX_GRADE` are left out, and of an id's several grades the highest counts. A model
+    without labels grades everything 0.
 
     Where labels only say whether a text is toxic, ``split_top_grade`` adds a severe grade: the half
     of the toxic examples that a first fit scores highest, which use telling words most densely.

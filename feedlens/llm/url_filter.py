@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.evaluation import once_per_row
-from feedlens.llm.expressions import lower_ascii
+from feedlens.functions.text import ascii_lower
 from feedlens.operators.lookups import Lookup
 from feedlens.workspace import materialize
 
@@ -32,7 +32,7 @@ _LEAST_VARIANCE = 1e-4
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``verdict`` for the URLs of a ``host`` and its subdomains whose path starts with ``path``."""
+    """A ``verdict`` for a ``host`` and its subdomains, where the path starts with ``path``."""
 
     verdict: str
     host: str
@@ -60,13 +60,13 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ]
     winner = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    located = rows.withColumns({"host": lower_ascii(host), "path": path})
+    located = rows.withColumns({"host": ascii_lower(host), "path": path})
     return located.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
 def _with_grams(urls: DataFrame, order: int) -> DataFrame:
-    """A row for each symbol of each URL, whose ``gram`` is the symbol after its ``order`` before."""
-    printable = F.regexp_replace(lower_ascii(F.col("url")), "[^!-~]", "~")
+    """A row for each symbol of each URL, with the ``order`` before it, as ``gram``."""
+    printable = F.regexp_replace(ascii_lower(F.col("url")), "[^!-~]", "~")
     padded = F.concat(F.lit(" " * order), F.regexp_replace(printable, "[0-9]", "0"), F.lit(" "))
     # Bytes are cut in constant time, while a string is counted through from its start.
     symbols = urls.withColumn("symbols", once_per_row(padded.cast("binary")))

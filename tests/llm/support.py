@@ -1,11 +1,13 @@
 """Made-up corpora, and the odd rows that every operator has to take."""
 
 import hashlib
+import os
 import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 
+from feedlens.llm.production import TOKENIZER_FILE
 from tests.support import frame
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
@@ -54,6 +56,10 @@ def sample_rows(data_dir, table, *columns):
     return list(zip(*listed.values()))
 
 
+def tokenizer_path(name=TOKENIZER_FILE):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 

@@ -1,5 +1,4 @@
 import json
-import os
 import random
 from pathlib import Path
 
@@ -13,7 +12,14 @@ from feedlens.llm.bpe import BpeTokenizer
 from feedlens.llm.merge_automaton import MergeAutomaton
 from feedlens.llm.tokenizer_file import Vocabulary, token_text
 from feedlens.llm.word_splitter import TABULATED_CHARACTERS, WordSplitter
-from tests.llm.support import ODD_DOCUMENTS, bag, sample_rows, sha256, with_clashing_columns
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    bag,
+    sample_rows,
+    sha256,
+    tokenizer_path,
+    with_clashing_columns,
+)
 from tests.support import frame
 
 TRICKY_TEXTS = [
@@ -25,10 +31,6 @@ TRICKY_TEXTS = [
 ]
 
 
-def tokenizer_path(name=production.TOKENIZER_FILE):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def merge_one_by_one(tokens, n_symbols, merges):
     for merged, pair in enumerate(merges, start=n_symbols):
         index = 0

@@ -37,7 +37,8 @@ def test_links_and_groups_equal_brute_force(spark, as_if_large):
     chain = [plain[1:2]]
     for _ in range(12):
         chain.append(at_cosine(chain[-1], 0.96, generator))
-    near, too_far = at_cosine(plain[10:40], 0.951, generator), at_cosine(plain[40:70], 0.949, generator)
+    near = at_cosine(plain[10:40], 0.951, generator)
+    too_far = at_cosine(plain[40:70], 0.949, generator)
     vectors = np.vstack([plain, crowd, crowd[:5], *chain, 7 * near, too_far])
     ids = generator.permutation(len(vectors)).tolist()
     is_link = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)

@@ -1,12 +1,16 @@
-import os
-
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from feedlens.llm import production
 from feedlens.llm.tables import SCHEMAS
-from tests.llm.support import CLASHING_COLUMNS, ODD_DOCUMENTS, bag, prose, with_clashing_columns
+from tests.llm.support import (
+    CLASHING_COLUMNS,
+    ODD_DOCUMENTS,
+    bag,
+    prose,
+    tokenizer_path,
+    with_clashing_columns,
+)
 from tests.support import add_file, arrow_table
 
 ITEM = prose(20, "item")
@@ -31,7 +35,7 @@ def corpus_folder(folder, documents):
 
 
 def test_only_clean_unique_text_is_tokenized(spark, tmp_path):
-    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], production.TOKENIZER_FILE))
+    library = Tokenizer.from_file(tokenizer_path())
     result = corpus_pipeline.run(spark, corpus_folder(tmp_path, ROWS)).collect()
     expected = {n: library.encode(text, add_special_tokens=False).ids for n, text in CLEAN.items()}
     assert {row.doc_id: row.ids for row in result} == expected

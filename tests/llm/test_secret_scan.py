@@ -41,13 +41,19 @@ PATTERN_TEXTS = [
 
 
 def base_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(?ai)(?:password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        ("access", "(AKIA[A-Z0-9]+)", 16),
+        ("hex", "([0-9a-f]+)", 32),
+    ]
     found = [
-        *((m.start(), 0, "assign", m.end()) for m in re.finditer(f"(?ai){assign}", text) if len(m[2]) > 7),
-        *((m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 15),
-        *((m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 31),
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        for rank, (kind, pattern, shortest) in enumerate(kinds)
+        for match in re.finditer(pattern, text)
+        if len(match[1]) >= shortest
     ]
-    return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
+    return [span for _, _, span in sorted(found)]
 
 
 def test_literals_are_judged_by_the_names_that_they_reach(spark):

@@ -21,8 +21,8 @@ def plain_fingerprint(text):
 
 def plain_components(ids, fingerprints, max_distance):
     pairs = combinations([row for row, doc_id in enumerate(ids) if doc_id is not None], 2)
-    near = [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= max_distance]
-    return least_reachable(ids, near)
+    distances = {(a, b): (fingerprints[a] ^ fingerprints[b]).bit_count() for a, b in pairs}
+    return least_reachable(ids, [pair for pair in distances if distances[pair] <= max_distance])
 
 
 def test_correlated_bits_share_a_partition():
@@ -36,7 +36,7 @@ def test_correlated_bits_share_a_partition():
 def test_the_thresholds_are_the_cheapest_that_miss_nothing(seed):
     costs = np.random.default_rng(seed).exponential(size=(4, 5)).cumsum(axis=1).tolist()
     sufficient = [choice for choice in product(range(-1, 5), repeat=4) if sum(choice) + 4 > 4]
-    cheapest = min(sufficient, key=lambda choice: sum(c[t] for c, t in zip(costs, choice) if t >= 0))
+    cheapest = min(sufficient, key=lambda ts: sum(c[t] for c, t in zip(costs, ts) if t >= 0))
     assert allocate_thresholds(costs, 4) == cheapest
 
 

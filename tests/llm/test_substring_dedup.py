@@ -33,7 +33,7 @@ def brute_force(rows, window):
 
 
 def corpus():
-    """Chance repeats over a tiny vocabulary, near copies, and a passage that only follows its start."""
+    """Chance repeats, near copies, and a passage of which an earlier text has only a part."""
     generator = random.Random(3)
     rows = [(n, prose(generator.randrange(60), n, vocabulary=2)) for n in range(40)]
     for number in range(100, 400):
@@ -58,13 +58,11 @@ def test_matching_statistics_are_the_longest_matches(passages, text):
     assert automaton.matching_statistics(text) == [longest(end + 1) for end in range(len(text))]
 
 
-@pytest.mark.parametrize(
-    ("broadcast_words", "session_settings"), [(50_000, {}), (0, AS_IF_LARGE)], ids=["broadcast", "lanes"]
-)
+@pytest.mark.parametrize(("broadcast_words", "session_settings"), [(50_000, {}), (0, AS_IF_LARGE)])
 def test_results_equal_brute_force(spark, broadcast_words, session_settings):
+    documents = with_clashing_columns(spark, corpus())
     with with_settings(spark, session_settings):
-        cleaned = drop_repeated_passages(with_clashing_columns(spark, corpus()), 10, broadcast_words)
-        rows = cleaned.collect()
+        rows = drop_repeated_passages(documents, 10, broadcast_words).collect()
     assert bag(row[:4] for row in rows) == bag(brute_force(corpus(), 10))
     for row in rows:
         bounds = [bound for span in row.removed_spans for bound in span]

@@ -35,7 +35,10 @@ def test_unseen_texts_get_their_grades_and_odd_rows_are_clean(spark):
     documents = with_clashing_columns(spark, rows + rows[:1] + ODD_DOCUMENTS)
     model = fit_toxicity(documents, frame(spark, labels, LABEL_SCHEMA), examples_per_grade=25)
     assert model.grades == [0, 1, 2] and model.thresholds[0] < model.thresholds[1]
-    graded = [(r.doc_id, round(r.expected_severity), r.rejected) for r in model.grade(documents).collect()]
+    graded = [
+        (row.doc_id, round(row.expected_severity), row.rejected)
+        for row in model.grade(documents).collect()
+    ]
     expected = [(n, n % 3, n % 3 > 0) for n, _ in rows + rows[:1]]
     assert bag(graded) == bag(expected + [(n, 0, False) for n, _ in ODD_DOCUMENTS])
     clean = model.keep_clean(documents)

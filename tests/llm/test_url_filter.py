@@ -10,6 +10,7 @@ from feedlens.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tests.llm.support import bag, runs_python, sample_rows, with_clashing_columns
 
 PAGE_SCHEMA = "page_id bigint, url string"
+LONG_PATH = "/de/" + "x" * 50_000
 # Each URL with its host, path and rule under the production rules.
 LOCATED = [
     ("https://Blog.Example.NET/en/1?x=/de/#y", "blog.example.net", "/en/1", "example.net/en/"),
@@ -20,7 +21,7 @@ LOCATED = [
     ("http://example.net?/en/", "example.net", "", None),
     ("http://example.net:80/en/", "example.net:80", "/en/", None),
     ("x://É.org/fr/a://b\nc#d", "É.org", "/fr/a://b\nc", "org/fr/"),
-    ("http://example.com/de/" + "x" * 50_000, "example.com", "/de/" + "x" * 50_000, "example.com/de/"),
+    ("http://example.com" + LONG_PATH, "example.com", LONG_PATH, "example.com/de/"),
     ("example.net/en/", "", "", None),
     ("", "", "", None),
     (None, "", "", None),
