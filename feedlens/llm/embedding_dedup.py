@@ -3,6 +3,9 @@
 Between unit vectors a cosine is a distance. Each table buckets the vectors by several quantised
 Gaussian projections, and the vectors of a bucket are then compared exactly. A pair is judged only
 in the first table in which it meets, so links are counted without ever being listed.
+
+Comparing within a huge group of near copies would still be quadratic. But vectors within half the
+linking angle of one centre are certain to link, so the members of such a ball skip one another.
 """
 
 import math
@@ -27,6 +30,12 @@ _LEAST_RADIUS = 1e-3
 # Vectors and projections are rounded to multiples of this. Their products then add up without
 # rounding, so that every task computes the same cells for a vector.
 _GRID = 2.0**-20
+# Centres are sought among so many hash-picked vectors, of which a ball must hold a hundredth. They
+# only save comparisons: vectors outside all balls are compared in tiles.
+_CENTRE_SAMPLE = 1000
+_LEAST_BALL = 10
+_NO_BALL = -1
+_ROUNDING_MARGIN = 1e-9
 
 
 def _same_cell_odds(width: float) -> float:
@@ -80,10 +89,54 @@ def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _bucket_keys(hashes: StableHashes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in _by_dimension(batches):
-        vectors, lengths = _scaled(batch["vector"])
-        yield batch["node"], as_lists(hashes.keys(vectors / lengths[:, None]))
+def _units(vectors: pa.Array) -> np.ndarray:
+    matrix, lengths = _scaled(vectors)
+    return matrix / lengths[:, None]
+
+
+def _crowd_centres(nodes: DataFrame, min_cosine: float) -> list[np.ndarray]:
+    """The mean direction of each group that holds a noticeable share of all distinct vectors."""
+    sample = nodes.orderBy(*_VECTOR_HASH).limit(_CENTRE_SAMPLE).select("vector").toArrow()
+    centres = []
+    for batch in _by_dimension(sample.combine_chunks().to_batches()):
+        units = _units(batch["vector"])
+        is_near = units @ units.T >= min_cosine
+        while (sizes := is_near.sum(axis=1)).max() >= _LEAST_BALL:
+            members = np.flatnonzero(is_near[sizes.argmax()])
+            total = units[members].sum(axis=0)
+            centres.append(total / np.linalg.norm(total))
+            is_near[:, members] = False
+    return centres
+
+
+def _balls(units: np.ndarray, centres: list[np.ndarray], min_cosine: float) -> np.ndarray:
+    """For each unit vector, the number of the first centre within half the linking angle."""
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    balls = np.full(len(units), _NO_BALL)
+    for number, centre in enumerate(centres):
+        if len(centre) == units.shape[1]:
+            balls[(balls == _NO_BALL) & (units @ centre >= half_angle_cosine)] = number
+    return balls
+
+
+def _bucket_entries(keyed: DataFrame, has_balls: bool) -> DataFrame:
+    """A row per node and table. The members of a bucket's largest ball only probe the others."""
+    entries = keyed.select("node", "ball", F.posexplode("keys").alias("table", "bucket"))
+    outside = entries.where(F.col("ball") == _NO_BALL).withColumn("is_probe", F.lit(False))
+    if not has_balls:
+        return outside
+    inside = entries.where(F.col("ball") != _NO_BALL)
+    largest = materialize(inside.groupBy("bucket").agg(F.mode("ball").alias("largest")), "largest")
+    marked = salted_join(inside, largest, ["bucket"], ["node"])
+    is_probe = (F.col("ball") == F.col("largest")).alias("is_probe")
+    return outside.union(materialize(marked.select(*entries.columns, is_probe), "ball-entries"))
+
+
+def _links_within_balls(keyed: DataFrame) -> DataFrame:
+    members = keyed.where(F.col("ball") != _NO_BALL)
+    balls = members.groupBy("ball").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    others = F.col("size") - F.col("copies")
+    return members.join(F.broadcast(balls), "ball").select("node", "root", others)
 
 
 def _first_meetings(
@@ -102,9 +155,11 @@ def _compare(
         forest, tables = buckets.Forest(tiles["node"]), tiles["table"].to_numpy()
         vectors, lengths = _scaled(tiles["vector"].take(forest.first_rows))
         keys = hashes.keys(vectors / lengths[:, None])
-        copies = tiles["copies"].to_numpy()[forest.first_rows]
+        copies, balls = tiles["copies"].to_numpy()[forest.first_rows], tiles["ball"].to_numpy()
         links = np.zeros(len(copies), np.int64)
         for rows, partners in buckets.pairs_to_compare(tiles):
+            is_open = (balls[rows] == _NO_BALL) | (balls[rows] != balls[partners])
+            rows, partners = rows[is_open], partners[is_open]
             ends = forest.of_row[rows], forest.of_row[partners]
             left, right = _first_meetings(keys, *ends, tables[rows])
             products = np.einsum("ij,ij->i", vectors[left], vectors[right])
@@ -120,16 +175,22 @@ def _links(nodes: DataFrame, hashes: StableHashes, min_cosine: float, block_size
 
     Only keys are shuffled until it is known which buckets have company; then the vectors follow.
     """
-    vectors = nodes.select("node", "vector", "copies")
-    keyed = map_partitions(vectors, partial(_bucket_keys, hashes), "node long, keys array<long>")
-    entries = materialize(keyed, "bucket-keys").select(
-        "node", F.posexplode("keys").alias("table", "bucket"), F.lit(False).alias("is_probe")
-    )
-    seats = F.collect_list(F.struct(*buckets.TILE, "block", "table")).alias("seats")
-    seated = buckets.tiled(entries, block_size).groupBy("node").agg(seats).join(vectors, "node")
-    tiles = buckets.in_tile_order(seated.select(*vectors.columns, F.inline("seats")))
+    centres, vectors = _crowd_centres(nodes, min_cosine), nodes.select("node", "vector", "copies")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in _by_dimension(batches):
+            units = _units(batch["vector"])
+            balls = _balls(units, centres, min_cosine)
+            yield batch["node"], batch["copies"], balls, as_lists(hashes.keys(units))
+
+    keyed = map_partitions(vectors, hashed, "node long, copies long, ball int, keys array<long>")
+    keyed = materialize(keyed, "bucket-keys")
+    seats = F.collect_list(F.struct(*buckets.TILE, "block", "table", "ball")).alias("seats")
+    seated = buckets.tiled(_bucket_entries(keyed, bool(centres)), block_size).groupBy("node")
+    tiles = seated.agg(seats).join(vectors, "node").select(*vectors.columns, F.inline("seats"))
     compare = partial(_compare, hashes, min_cosine)
-    return materialize(map_partitions(tiles, compare, "a long, b long, links long"), "links")
+    compared = map_partitions(buckets.in_tile_order(tiles), compare, "a long, b long, links long")
+    return materialize(compared.union(_links_within_balls(keyed)), "links")
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:

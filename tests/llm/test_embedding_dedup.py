@@ -33,7 +33,9 @@ def test_recall_at_the_threshold_holds_for_any_size(n_vectors):
 def test_links_and_groups_equal_brute_force(spark, as_if_large):
     generator = np.random.default_rng(1)
     plain = unit(generator.standard_normal((120, 32)))
-    crowd = at_cosine(np.tile(plain[0], (90, 1)), 0.995, generator)
+    # A tight core, and around it a fringe that lies outside its ball.
+    core = at_cosine(np.tile(plain[0], (60, 1)), 0.995, generator)
+    crowd = np.vstack([core, at_cosine(core[:30], 0.98, generator)])
     chain = [plain[1:2]]
     for _ in range(12):
         chain.append(at_cosine(chain[-1], 0.96, generator))
