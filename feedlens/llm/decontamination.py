@@ -91,9 +91,7 @@ def _excerpts(seed_filter: Broadcast, min_match: int, batch: pa.RecordBatch) ->
     return batch["doc_id"], _per_text(tokens, np.union1d(covered, gaps), offsets), seed_lists
 
 
-def _essential_seeds(
-    items: DataFrame, excerpt_seeds: DataFrame, min_match: int, min_coverage: float
-) -> DataFrame:
+def _essential_seeds(items: DataFrame, excerpt_seeds: DataFrame, min_match: int) -> DataFrame:
     """Each ``item``'s rarer seeds, at least one of which any excerpt that covers it must have.
 
     An item's commonest seeds are left out for as long as they cover too few of its tokens together.
@@ -102,21 +100,19 @@ def _essential_seeds(
     readers = excerpt_seeds.groupBy("seed").agg(F.count("*").alias("readers"))
     entry = F.struct("position", "seed", F.zeroifnull("readers").alias("readers"))
     listed = (
-        items.select("item", F.posexplode("seeds").alias("position", "seed"))
+        items.select("item", "needed", F.posexplode("seeds").alias("position", "seed"))
         .join(readers, "seed", "left")
-        .groupBy("item")
+        .groupBy("item", "needed")
         .agg(F.sort_array(F.collect_list(entry)).alias("seeds"))
     )
-    n_tokens = F.size("seeds") + min_match - 1
 
     def most_readers(token: Column) -> Column:
         first = F.greatest(token - min_match + 1, F.lit(1))
         return F.array_max(F.slice("seeds", first, token - first + 1)["readers"])
 
-    numbers = F.sequence(F.lit(1), n_tokens)
+    numbers = F.sequence(F.lit(1), F.size("seeds") + min_match - 1)
     per_token = F.sort_array(F.transform(numbers, most_readers), asc=False)
-    too_few = F.size(F.filter(numbers, lambda covered: covered / n_tokens < min_coverage))
-    bounded = listed.select("item", "seeds", F.get(per_token, too_few).alias("most"))
+    bounded = listed.select("item", "seeds", F.get(per_token, F.col("needed") - 1).alias("most"))
     entries = bounded.select("item", "most", F.inline("seeds"))
     return entries.where(F.col("readers").between(1, F.col("most"))).select("item", "seed")
 
@@ -124,18 +120,24 @@ def _essential_seeds(
 def _coverage(min_match: int, batch: pa.RecordBatch) -> Columns:
     tilings = [greedy_tiles(*pair, min_match) for pair in rows_of(batch, "tokens", "excerpt")]
     covered = np.array([sum(tile.length for tile in tiles) for tiles in tilings])
+    is_hit = covered >= batch["needed"].to_numpy()
     shares = covered / batch["tokens"].value_lengths().to_numpy()
-    return batch["excerpt_hash"], batch["item_id"], shares, list(map(len, tilings))
+    return batch["excerpt_hash"], batch["item_id"], shares, list(map(len, tilings)), is_hit
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    min_coverage: float = 0.5,
+    min_tokens: int = 1,
 ) -> DataFrame:
     """Flag the documents whose tiles cover at least ``min_coverage`` of an item's tokens.
 
     ``benchmark`` has ``item_id`` and ``text``. Tokens are runs of letters and digits in lower case,
     and a tile has at least ``min_match`` of them, so a shorter or null item matches nothing. Items
-    with the same tokens count as one, under their least id. ``min_coverage`` must be above zero.
+    with the same tokens count as one, under their least id. The tiles must also hold
+    ``min_tokens``, or all of a shorter item, so that a stock phrase does not pass for an item.
 
     Each document row gives one row, also if it is repeated or has no id: ``doc_id``,
     ``contaminated``, the ``n_items`` that it covers, and of the best-covered one (ties: least id)
@@ -144,9 +146,10 @@ def find_contamination(
     """
 
     def build() -> DataFrame:
-        items, measured = materialize_measured(
-            _distinct_items(benchmark, min_match), "items", seeds=F.sum(F.size("seeds"))
-        )
+        share = F.ceil(F.round(F.size("tokens") * min_coverage, 9))
+        needed = F.greatest(share, F.least(F.size("tokens"), F.lit(min_tokens))).cast("int")
+        items = _distinct_items(benchmark, min_match).withColumn("needed", needed)
+        items, measured = materialize_measured(items, "items", seeds=F.sum(F.size("seeds")))
         bits = _seed_filter(items, measured["seeds"] or 0)
         cut = partial(_excerpts, documents.sparkSession.sparkContext.broadcast(bits), min_match)
         schema = "doc_id bigint, excerpt array<bigint>, seeds array<bigint>"
@@ -155,14 +158,14 @@ def find_contamination(
         excerpts = rows.where(F.size("seeds") > 0).drop("doc_id").distinct()
         excerpts = materialize(excerpts, "distinct-excerpts")
         seeds = excerpts.select("excerpt_hash", F.explode(F.array_distinct("seeds")).alias("seed"))
-        essential = _essential_seeds(items, seeds, min_match, min_coverage)
+        essential = _essential_seeds(items, seeds, min_match)
         meetings = Lookup(essential, ["seed"], "item-seeds").join(seeds, ["excerpt_hash"])
         pairs = meetings.select("excerpt_hash", "item").distinct().join(excerpts, "excerpt_hash")
         pairs = Lookup(items.drop("seeds"), ["item"], "item-tokens").join(pairs, ["excerpt_hash"])
-        schema = "excerpt_hash bigint, item_id bigint, coverage double, n_tiles int"
+        schema = "excerpt_hash bigint, item_id bigint, coverage double, n_tiles int, hit boolean"
         tiled = map_batches(pairs.drop("seeds"), partial(_coverage, min_match), schema)
         best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "n_tiles")).alias("best")
-        hits = tiled.where(F.col("coverage") >= min_coverage).groupBy("excerpt_hash")
+        hits = tiled.where("hit").groupBy("excerpt_hash")
         hits = Lookup(hits.agg(F.count("*").alias("n_items"), best), ["excerpt_hash"], "hits")
         return hits.join(rows, ["doc_id"], "left").select(
             "doc_id",

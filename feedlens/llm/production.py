@@ -31,9 +31,12 @@ def simhash_groups(documents: DataFrame) -> DataFrame:
 
 
 def contamination(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Which documents hold half of a benchmark item, in runs of at least four tokens."""
+    """Which documents hold a quarter of a benchmark item and ten of its tokens, in runs of four.
+
+    The share is low because line dedup may already have cut the inner lines of a quoted item.
+    """
     benchmark = read_table(spark, data_dir, "benchmark")
-    return find_contamination(documents, benchmark, min_match=4, min_coverage=0.5)
+    return find_contamination(documents, benchmark, min_match=4, min_coverage=0.25, min_tokens=10)
 
 
 def tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> BpeTokenizer:

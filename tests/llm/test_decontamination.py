@@ -65,11 +65,11 @@ def test_no_covered_item_is_lost_among_common_seeds(spark, as_if_large):
     for doc_id, text in rows:
         tilings = [(n, plain_tiles(item.split(), text.split(), 3), 2 + n) for n, item in items]
         shares = [(n, sum(t[2] for t in tiles) / size, len(tiles)) for n, tiles, size in tilings]
-        hits = sorted((hit for hit in shares if hit[1] >= 0.6), key=lambda hit: -hit[1])
+        enough = [hit for hit in shares if hit[1] >= max(0.6, min(1, 5 / (2 + hit[0])))]
+        hits = sorted(enough, key=lambda hit: -hit[1])
         expected.append((doc_id, True, len(hits), *hits[0]) if hits else (doc_id, *CLEAN))
-    found = find_contamination(
-        with_clashing_columns(spark, rows), with_clashing_columns(spark, items, ITEM_SCHEMA), 3, 0.6
-    )
+    benchmark = with_clashing_columns(spark, items, ITEM_SCHEMA)
+    found = find_contamination(with_clashing_columns(spark, rows), benchmark, 3, 0.6, min_tokens=5)
     assert bag(found) == bag(expected)
 
 
