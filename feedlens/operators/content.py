@@ -76,21 +76,16 @@ def _crossed(left: Column, right: Column) -> Column:
     )
 
 
-def _factors(feature_type: str) -> Column:
-    """A line's ``features`` of one type, in order and with repeats, or a cross's two lists.
-
-    For a cross, each of ``features`` is still to be joined with each of ``partners``.
-    """
+def _feature_list(feature_type: str) -> Column:
+    """The features of one type that a line gives, in order and with repeats; null if none."""
     publisher = F.trim("from")
-    partners = {
-        "categoryDfrom": F.when(publisher != "null", F.array(publisher)).otherwise(F.array()),
-        "categoryTag": F.coalesce(F.array_compact("tag"), F.array()),
-    }.get(feature_type, F.lit(None).cast("array<string>"))
     if feature_type == "from":
-        features = F.when(publisher.isNotNull(), F.array(publisher))
-    else:
-        features = F.array_compact("category" if feature_type in _CROSSED_KEYS else feature_type)
-    return F.struct(features.alias("features"), partners.alias("partners"))
+        return F.when(publisher.isNotNull(), F.array(publisher))
+    if feature_type == "categoryDfrom":
+        return F.when(publisher != "null", _crossed(_feature_list("category"), F.array(publisher)))
+    if feature_type == "categoryTag":
+        return _crossed(_feature_list("category"), _feature_list("tag"))
+    return F.array_compact(feature_type)
 
 
 def _numbered_types(types_by_feed: TypesByFeed) -> list[tuple[str, str]]:
@@ -108,20 +103,18 @@ def with_type_names(rows: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES)
     )
 
 
-def _feature_lists(lines: DataFrame, types_by_feed: TypesByFeed) -> DataFrame:
-    """One row per accepted line and ``type_no`` that has ``features``, with their ``factors``."""
+def _base_keys(types_by_feed: TypesByFeed) -> list[str]:
+    """The metadata keys that the feature types are made of."""
+    names = [name for _, name in _numbered_types(types_by_feed)]
+    return list(dict.fromkeys(key for name in names for key in _CROSSED_KEYS.get(name, [name])))
+
+
+def _with_feature_lists(lines: DataFrame, types_by_feed: TypesByFeed) -> DataFrame:
+    """The accepted lines, each with its ``lists`` of features in the order of ``type_no``."""
     types = _numbered_types(types_by_feed)
-    keys = [key for _, name in types for key in _CROSSED_KEYS.get(name, [name])]
-    lists = F.array(*[F.when(F.col("feed") == feed, _factors(name)) for feed, name in types])
-    plain, partners = F.col("factors.features"), F.col("factors.partners")
-    features = F.when(partners.isNull(), plain).otherwise(_crossed(plain, partners))
-    return (
-        accepted_lines(lines.where(F.col("feed").isin(*types_by_feed)), keys)
-        .withColumn("line_hash", F.xxhash64("line"))
-        .select(*ITEM, "line_hash", F.posexplode(lists).alias("type_no", "factors"))
-        .where((F.size(plain) > 0) & (partners.isNull() | (F.size(partners) > 0)))
-        .withColumn("features", features)
-    )
+    lists = F.array(*[F.when(F.col("feed") == feed, _feature_list(name)) for feed, name in types])
+    in_feeds = lines.where(F.col("feed").isin(*types_by_feed))
+    return accepted_lines(in_feeds, _base_keys(types_by_feed)).withColumn("lists", lists)
 
 
 def item_features(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES) -> DataFrame:
@@ -131,8 +124,9 @@ def item_features(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES)
     all count, and so do repeats within a list.
     """
     counted = (
-        _feature_lists(lines, types_by_feed)
-        .select("newsid", "type_no", "features")
+        _with_feature_lists(lines, types_by_feed)
+        .select("newsid", F.posexplode("lists").alias("type_no", "features"))
+        .where(F.size("features") > 0)
         .distinct()
         .withColumn("feature", F.explode("features"))
         .groupBy("newsid", "type_no", "feature")
@@ -147,32 +141,52 @@ def feature_bundles(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES
 
     Joining logs with bundles moves one row per event instead of one per feature. Each distinct
     list is filed under one of the lines that give it, so no bundle outgrows a single line however
-    often its item is edited. A cross travels as its two lists, and is built where it is unpacked.
+    often its item is edited. A bundle holds that line's base lists and a bit for each type filed
+    under it. Crosses are only built where it is unpacked, and so never travel.
     """
-    entry = F.struct("type_no", "first.factors.features", "first.factors.partners")
+    line_hash, type_no = F.xxhash64("line"), F.col("slot") - 1
+    list_hashes = F.transform("lists", lambda each: F.when(F.size(each) > 0, F.xxhash64(each)))
+    # Slot 0 carries the line's base lists, and each further slot is its claim to one type's list.
+    slots = F.posexplode(F.array_prepend(list_hashes, line_hash)).alias("slot", "content")
+    base_lists = F.when(F.col("slot") == 0, F.array(*map(_feature_list, _base_keys(types_by_feed))))
+    type_bit = F.when(type_no >= 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), type_no))
+    carried = F.any_value("base", ignoreNulls=True).alias("base")
     return (
-        _feature_lists(lines, types_by_feed)
-        .groupBy(F.xxhash64(*ITEM, "features"), *ITEM, "type_no")
-        .agg(F.min(F.struct("line_hash", "factors")).alias("first"))
-        .groupBy(F.col("first.line_hash").alias("line_hash"), *ITEM)
-        .agg(F.collect_list(entry).alias("bundle"))
+        _with_feature_lists(lines, types_by_feed)
+        .select("*", line_hash.alias("line_hash"))
+        .select("*", slots)
+        .where(F.isnotnull("content"))
+        .withColumn("base", base_lists)
+        .groupBy(*finest_first(ITEM), "slot", "content")
+        .agg(F.min("line_hash").alias("line_hash"), carried)
+        .groupBy("line_hash", *ITEM)
+        .agg(F.struct(F.bit_or(type_bit).alias("types"), carried).alias("bundle"))
+        .where(F.isnotnull("bundle.types"))
         .drop("line_hash")
     )
 
 
-def unbundle(rows: DataFrame) -> DataFrame:
+def unbundle(rows: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES) -> DataFrame:
     """Replace ``bundle`` by ``type_no`` and ``feature``, with one row per occurrence.
 
     A number is cheaper to group, sort and store than two names, so :func:`with_type_names` is best
     left until after that work.
     """
-    others = [name for name in rows.columns if name != "bundle"]
-    feature = F.coalesce(F.concat("own", F.lit("-"), "partner"), "own")
+    keys = _base_keys(types_by_feed)
+
+    def recipe(type_no: int, name: str) -> str:
+        own, *crossed_with = map(keys.index, _CROSSED_KEYS.get(name, [name]))
+        partner = crossed_with[0] if crossed_with else "int(null)"
+        return f"named_struct('type_no', {type_no}, 'own', {own}, 'partner', {partner})"
+
+    recipes = [recipe(n, name) for n, (_, name) in enumerate(_numbered_types(types_by_feed))]
+    feature = F.coalesce(F.concat("left", F.lit("-"), "right"), "left")
     return (
-        rows.select(*others, F.inline("bundle"))
-        .withColumn("partner", F.explode_outer("partners"))
-        .withColumn("own", F.explode("features"))
-        .select(*others, "type_no", feature.alias("feature"))
+        rows.selectExpr("*", f"inline(array({', '.join(recipes)}))")
+        .where(F.getbit("bundle.types", "type_no") == 1)
+        .withColumn("right", F.explode_outer(F.get("bundle.base", "partner")))
+        .withColumn("left", F.explode(F.get("bundle.base", "own")))
+        .select(*rows.drop("bundle").columns, "type_no", feature.alias("feature"))
     )
 
 

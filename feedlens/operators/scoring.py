@@ -118,11 +118,6 @@ def daily_priors(statistics: DataFrame, pday: str) -> DataFrame:
     )
 
 
-def _sum_per_feature(bundled_pairs: DataFrame, keep: Column) -> DataFrame:
-    weights = [F.sum(name).alias(name) for name in ("click_weight", "inview_weight")]
-    return unbundle(bundled_pairs).groupBy(*_DEVICE_TYPE, "feature").agg(*weights).where(keep)
-
-
 def _totals_per_type() -> dict[str, Column]:
     return {"device_click_weight": F.sum("click_weight"), "device_features": F.count("*")}
 
@@ -184,27 +179,34 @@ class Interests:
 
     def _device_sums(self, pairs: DataFrame, clicked_only: bool) -> DataFrame:
         """The rows of ``c``, ``e`` and ``t``, and their number per type as ``device_features``."""
-        keep = is_clicked() if clicked_only else F.lit(True)
         hot_devices = HotKeys(pairs, ["device_id"])
-        ordinary, hot = hot_devices.separate(pairs) if hot_devices else (pairs, None)
-        if clicked_only and self._has_exposures:
-            # A device that never clicks keeps no row, so its exposures need not meet the features.
-            clickers = ordinary.where(is_clicked()).select("device_id").distinct()
-            ordinary = ordinary.join(clickers, "device_id", "left_semi")
-        sums = self._ordinary_device_sums(ordinary, keep)
-        return sums if hot is None else sums.unionByName(self._hot_device_sums(hot, keep))
-
-    def _ordinary_device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
+        if not hot_devices:
+            return self._ordinary_device_sums(pairs, clicked_only)
+        ordinary, hot = hot_devices.separate(pairs)
+        hot_sums = self._hot_device_sums(hot, clicked_only)
+        return self._ordinary_device_sums(ordinary, clicked_only).unionByName(hot_sums)
+
+    def _sum_per_feature(self, bundled_pairs: DataFrame, clicked_only: bool) -> DataFrame:
+        weights = [F.sum(name).alias(name) for name in ("click_weight", "inview_weight")]
+        features = unbundle(bundled_pairs, self._types_by_feed)
+        sums = features.groupBy(*_DEVICE_TYPE, "feature").agg(*weights)
+        return sums.where(is_clicked()) if clicked_only else sums
+
+    def _ordinary_device_sums(self, pairs: DataFrame, clicked_only: bool) -> DataFrame:
         """A device's pairs go to one task first, so its far more feature rows need no shuffle."""
         bundled = self._bundles.join_partitioned(pairs, self._tasks, by=["device_id"])
+        if clicked_only and self._has_exposures:
+            # A device that never clicks keeps no row, so its exposures need not be unpacked.
+            ever_clicks = F.bool_or(is_clicked()).over(Window.partitionBy("device_id"))
+            bundled = bundled.withColumn("ever_clicks", ever_clicks).where("ever_clicks")
         same_type = Window.partitionBy(*_DEVICE_TYPE)
         totals = {name: total.over(same_type) for name, total in _totals_per_type().items()}
-        return _sum_per_feature(bundled, keep).withColumns(totals)
+        return self._sum_per_feature(bundled, clicked_only).withColumns(totals)
 
-    def _hot_device_sums(self, pairs: DataFrame, keep: Column) -> DataFrame:
+    def _hot_device_sums(self, pairs: DataFrame, clicked_only: bool) -> DataFrame:
         """A hot device is spread over the cluster by feature, and its totals are joined back."""
         bundled = self._bundles.join(pairs, spread_by=["device_id"])
-        sums = materialize(_sum_per_feature(bundled, keep), "hot-device-sums")
+        sums = materialize(self._sum_per_feature(bundled, clicked_only), "hot-device-sums")
         totals = [total.alias(name) for name, total in _totals_per_type().items()]
         per_type = sums.groupBy(*_DEVICE_TYPE).agg(*totals)
         return Lookup(per_type, _DEVICE_TYPE, "hot-device-totals").join(sums, spread_by=["feature"])
@@ -216,7 +218,8 @@ class Interests:
             .groupBy(*ITEM)
             .agg(F.sum("inview_weight").alias("inview_weight"))
         )
-        return unbundle(per_item.join(self._bundles.rows.hint("merge"), finest_first(ITEM)))
+        bundled = per_item.join(self._bundles.rows.hint("merge"), finest_first(ITEM))
+        return unbundle(bundled, self._types_by_feed)
 
     def _feature_sums(self, device_sums: DataFrame) -> DataFrame:
         terms = device_sums.where(is_clicked()).withColumn("inview_weight", F.lit(None))
