@@ -4,6 +4,9 @@ Between unit vectors a cosine is a distance. Each table buckets the vectors by s
 Gaussian projections, and the vectors of a bucket are then compared exactly. A pair is judged only
 in the first table in which it meets, so links are counted without ever being listed.
 
+Sending every vector to its bucket in every table would shuffle the input dozens of times. So the
+buckets receive short sketches, and a vector follows only to where its sketch has found company.
+
 Comparing within a huge group of near copies would still be quadratic. But vectors within half the
 linking angle of one centre are certain to link, so the members of such a ball skip one another.
 """
@@ -18,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm import buckets
+from feedlens.llm import buckets, sign_sketches
+from feedlens.llm.arrays import mixed
 from feedlens.llm.batches import Columns, as_lists, as_matrix, map_partitions
 from feedlens.operators.skew import salted_join
 from feedlens.workspace import materialize, materialize_alone
@@ -27,6 +31,12 @@ _VECTOR_HASH = ["hash_high", "hash_low"]
 # A cell is this many times as wide as the greatest distance of a link.
 _CELL_WIDTH = 4.0
 _LEAST_RADIUS = 1e-3
+# A vector meets up to about so many unrelated ones per table. Their sketches are cheap to compare,
+# while smaller buckets would take more tables.
+_STRANGERS_PER_BUCKET = 256
+# The part of the miss rate that the sketches may use up; the rest is left to the tables.
+_SKETCH_SHARE = 0.05
+_SEAT = ["table", *buckets.TILE, "block", "ball"]
 # Vectors and projections are rounded to multiples of this. Their products then add up without
 # rounding, so that every task computes the same cells for a vector.
 _GRID = 2.0**-20
@@ -55,10 +65,11 @@ class StableHashes:
 
     @classmethod
     def plan(cls, n_vectors: int, min_cosine: float, miss_rate: float) -> "StableHashes":
-        """So many projections that unrelated vectors rarely meet, and then enough tables."""
+        """So many projections that few unrelated vectors meet, and then enough tables."""
         width = _CELL_WIDTH * max(math.sqrt(2 - 2 * min_cosine), _LEAST_RADIUS)
         unrelated_odds = _same_cell_odds(width / math.sqrt(2))
-        n_projections = math.ceil(math.log(max(n_vectors, 2)) / -math.log(unrelated_odds))
+        n_buckets = max(n_vectors / _STRANGERS_PER_BUCKET, 2)
+        n_projections = math.ceil(math.log(n_buckets) / -math.log(unrelated_odds))
         table_odds = _same_cell_odds(_CELL_WIDTH) ** n_projections
         return cls(width, n_projections, math.ceil(math.log(miss_rate) / math.log1p(-table_odds)))
 
@@ -121,7 +132,8 @@ def _balls(units: np.ndarray, centres: list[np.ndarray], min_cosine: float) -> n
 
 def _bucket_entries(keyed: DataFrame, has_balls: bool) -> DataFrame:
     """A row per node and table. The members of a bucket's largest ball only probe the others."""
-    entries = keyed.select("node", "ball", F.posexplode("keys").alias("table", "bucket"))
+    per_table = F.posexplode("keys").alias("table", "bucket")
+    entries = keyed.select("node", "ball", *sign_sketches.COLUMNS, per_table)
     outside = entries.where(F.col("ball") == _NO_BALL).withColumn("is_probe", F.lit(False))
     if not has_balls:
         return outside
@@ -139,6 +151,49 @@ def _links_within_balls(keyed: DataFrame) -> DataFrame:
     return members.join(F.broadcast(balls), "ball").select("node", "root", others)
 
 
+def _in_different_balls(balls: np.ndarray, left: np.ndarray, right: np.ndarray) -> buckets.Pairs:
+    """Those of the pairs whose link no ball has settled."""
+    is_open = (balls[left] == _NO_BALL) | (balls[left] != balls[right])
+    return left[is_open], right[is_open]
+
+
+def _parties(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The seats of the nodes that close sketches tie into a party within a tile.
+
+    A seat's ``bucket`` becomes a hash of the party's members, which is the same in every table.
+    """
+    for tiles in buckets.whole_tiles(batches):
+        forest, balls = buckets.Forest(pa.array(np.arange(len(tiles)))), tiles["ball"].to_numpy()
+        sketches = [tiles[column].to_numpy() for column in sign_sketches.COLUMNS]
+        for rows, partners in buckets.pairs_to_compare(tiles):
+            is_close = sign_sketches.distances(sketches, rows, partners) <= max_bits
+            forest.link(*_in_different_balls(balls, rows[is_close], partners[is_close]))
+        nodes, roots = tiles["node"].to_numpy().view(np.uint64), forest.roots
+        party_hashes = np.zeros(len(tiles), np.uint64)
+        np.add.at(party_hashes, roots, mixed(mixed(nodes, ~nodes), nodes))
+        seats = {name: tiles[name].to_numpy() for name in ["node", *_SEAT]}
+        seats["bucket"] = party_hashes.view(np.int64)[roots]
+        has_company = np.bincount(roots)[roots] > 1
+        yield [column[has_company] for column in seats.values()]
+
+
+def _seats(entries: DataFrame, max_bits: int, block_size: int) -> DataFrame:
+    """The ``seats`` to which each ``node``'s vector has to travel.
+
+    A party that gathers again in a later table holds no first meeting there, and is left out.
+    """
+    tiles = buckets.in_tile_order(buckets.tiled(entries, block_size))
+    schema = tiles.select("node", *_SEAT).schema.toNullable().toDDL()
+    return (
+        map_partitions(tiles, partial(_parties, max_bits), schema)
+        .repartition("node")
+        .groupBy("node", "bucket")
+        .agg(F.min(F.struct(*_SEAT)).alias("seat"))
+        .groupBy("node")
+        .agg(F.collect_list("seat").alias("seats"))
+    )
+
+
 def _first_meetings(
     keys: np.ndarray, left: np.ndarray, right: np.ndarray, tables: np.ndarray
 ) -> buckets.Pairs:
@@ -157,9 +212,8 @@ def _compare(
         keys = hashes.keys(vectors / lengths[:, None])
         copies, balls = tiles["copies"].to_numpy()[forest.first_rows], tiles["ball"].to_numpy()
         links = np.zeros(len(copies), np.int64)
-        for rows, partners in buckets.pairs_to_compare(tiles):
-            is_open = (balls[rows] == _NO_BALL) | (balls[rows] != balls[partners])
-            rows, partners = rows[is_open], partners[is_open]
+        for pairs in buckets.pairs_to_compare(tiles):
+            rows, partners = _in_different_balls(balls, *pairs)
             ends = forest.of_row[rows], forest.of_row[partners]
             left, right = _first_meetings(keys, *ends, tables[rows])
             products = np.einsum("ij,ij->i", vectors[left], vectors[right])
@@ -170,24 +224,22 @@ def _compare(
         yield forest.nodes[links > 0], forest.roots[links > 0], links[links > 0]
 
 
-def _links(nodes: DataFrame, hashes: StableHashes, min_cosine: float, block_size: int) -> DataFrame:
-    """Forest edges (``a``, ``b``), whose ``links`` add up to those of ``a`` with other nodes.
-
-    Only keys are shuffled until it is known which buckets have company; then the vectors follow.
-    """
+def _links(nodes: DataFrame, min_cosine: float, miss_rate: float, block_size: int) -> DataFrame:
+    """Forest edges (``a``, ``b``), whose ``links`` add up to those of ``a`` with other nodes."""
+    hashes = StableHashes.plan(nodes.count(), min_cosine, miss_rate * (1 - _SKETCH_SHARE))
+    max_bits = sign_sketches.tolerance(min_cosine, miss_rate * _SKETCH_SHARE)
     centres, vectors = _crowd_centres(nodes, min_cosine), nodes.select("node", "vector", "copies")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _by_dimension(batches):
             units = _units(batch["vector"])
-            balls = _balls(units, centres, min_cosine)
-            yield batch["node"], batch["copies"], balls, as_lists(hashes.keys(units))
-
-    keyed = map_partitions(vectors, hashed, "node long, copies long, ball int, keys array<long>")
-    keyed = materialize(keyed, "bucket-keys")
-    seats = F.collect_list(F.struct(*buckets.TILE, "block", "table", "ball")).alias("seats")
-    seated = buckets.tiled(_bucket_entries(keyed, bool(centres)), block_size).groupBy("node")
-    tiles = seated.agg(seats).join(vectors, "node").select(*vectors.columns, F.inline("seats"))
+            balls, keys = _balls(units, centres, min_cosine), as_lists(hashes.keys(units))
+            yield batch["node"], batch["copies"], balls, keys, *sign_sketches.sketches(units)
+
+    schema = "node long, copies long, ball int, keys array<long>, sketch_high long, sketch_low long"
+    keyed = materialize(map_partitions(vectors, hashed, schema), "bucket-keys")
+    seats = _seats(_bucket_entries(keyed, bool(centres)), max_bits, block_size)
+    tiles = seats.join(vectors, "node").select(*vectors.columns, F.inline("seats"))
     compare = partial(_compare, hashes, min_cosine)
     compared = map_partitions(buckets.in_tile_order(tiles), compare, "a long, b long, links long")
     return materialize(compared.union(_links_within_balls(keyed)), "links")
@@ -204,7 +256,10 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.95, miss_rate: float = 0.002, block_size: int = 256
+    embeddings: DataFrame,
+    min_cosine: float = 0.95,
+    miss_rate: float = 0.002,
+    block_size: int = 1024,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``) whose cosine is at least ``min_cosine``.
 
@@ -227,8 +282,7 @@ def near_duplicate_vectors(
             .withColumn("node", F.monotonically_increasing_id())
         )
         nodes = materialize(distinct, "distinct-vectors")
-        hashes = StableHashes.plan(nodes.count(), min_cosine, miss_rate)
-        links = _links(nodes, hashes, min_cosine, block_size)
+        links = _links(nodes, min_cosine, miss_rate, block_size)
         counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         n_links = F.zeroifnull("links") + F.col("copies") - 1
         classes = (

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from feedlens.llm import sign_sketches
 from feedlens.llm.embedding_dedup import StableHashes, near_duplicate_vectors
 from tests.llm.support import bag, least_reachable, with_clashing_columns
 
@@ -30,6 +31,16 @@ def test_recall_at_the_threshold_holds_for_any_size(n_vectors):
     assert (hashes.keys(vectors[:1]) == hashes.keys(vectors)[0]).all()
 
 
+@pytest.mark.parametrize("cosine", [0.9, 0.95, 1.0])
+def test_sketches_pass_close_pairs_and_stop_unrelated_ones(cosine):
+    generator, count = np.random.default_rng(0), 20_000
+    vectors = unit(generator.standard_normal((count, 64)))
+    columns = sign_sketches.sketches(np.vstack([vectors, at_cosine(vectors, cosine, generator)]))
+    rows, max_bits = np.arange(count), sign_sketches.tolerance(cosine, miss_rate=1e-4)
+    assert (sign_sketches.distances(columns, rows, rows + count) > max_bits).mean() <= 3e-4
+    assert (sign_sketches.distances(columns, rows, np.roll(rows, 1)) <= max_bits).mean() <= 1e-3
+
+
 def test_links_and_groups_equal_brute_force(spark, as_if_large):
     generator = np.random.default_rng(1)
     plain = unit(generator.standard_normal((120, 32)))
