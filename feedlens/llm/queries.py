@@ -11,7 +11,7 @@ from feedlens.llm.embedding_dedup import near_duplicate_vectors
 from feedlens.llm.quality import score_quality
 from feedlens.llm.secret_scan import PATTERNS, find_secrets
 from feedlens.llm.substring_dedup import drop_repeated_passages
-from feedlens.llm.tables import read_table
+from feedlens.llm.tables import read_embeddings, read_table
 from feedlens.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 URL_RULES = (
@@ -30,7 +30,7 @@ def _digest(text: Column | str, name: str) -> Column:
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of links at a cosine of 0.95 or more, and the group that they form."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+    return near_duplicate_vectors(read_embeddings(spark, data_dir), min_cosine=0.95)
 
 
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

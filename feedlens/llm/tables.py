@@ -6,7 +6,6 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string",
 }
 
@@ -14,3 +13,9 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``vec_id`` and ``embedding``, in single or double precision as they were stored."""
+    stored = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return stored.select(stored["vec_id"].cast("bigint"), "embedding")

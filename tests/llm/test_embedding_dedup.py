@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from feedlens.llm import sign_sketches
+from feedlens.llm import queries, sign_sketches
 from feedlens.llm.embedding_dedup import StableHashes, near_duplicate_vectors
 from tests.llm.support import bag, least_reachable, with_clashing_columns
 
@@ -71,5 +71,14 @@ def test_odd_vectors(spark):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_the_query_reads_either_precision(spark, tmp_path, precision):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])]
+    stored = spark.createDataFrame(rows, f"vec_id int, embedding array<{precision}>")
+    stored.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.embedding_groups(spark, str(tmp_path))
+    assert bag(found) == bag([(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_no_rows(spark):
     assert near_duplicate_vectors(with_clashing_columns(spark, [], VECTOR_SCHEMA)).collect() == []
