@@ -14,10 +14,11 @@ def brute_force(rows, min_documents, keep_first):
         for position, line in enumerate((text or "").split("\n")):
             if doc_id is not None:
                 places[line.encode().strip().lower()].add((doc_id, position))
+    holders = {key: len({holder for holder, _ in found}) for key, found in places.items()}
 
     def stays(doc_id, position, line):
         key = line.encode().strip().lower()
-        is_common = key and len({holder for holder, _ in places[key]}) >= min_documents
+        is_common = key and holders.get(key, 0) >= min_documents
         if doc_id is None or not is_common:
             return True
         return keep_first and min(places[key]) == (doc_id, position)
