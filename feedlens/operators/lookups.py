@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.operators.skew import HotKeys, join_on
-from feedlens.settings import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS
+from feedlens.operators.skew import HotKeys, evenly_salted_join, join_on
+from feedlens.settings import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS, STREAM_LANES
 from feedlens.workspace import materialize_measured
 
 # What a field, and a byte of text inside a list or struct, take with their offsets and padding.
@@ -58,16 +58,16 @@ class Lookup:
         """Join ``facts`` with the table: by broadcast if it proved small, else salted.
 
         Hot keys are looked for in ``facts``, or in ``hot_in`` if that has the same keys and is
-        cheaper to read. A stream's hot keys are not known in advance, so it gets no salt. Rows
-        match if their keys are equal and they meet any further ``condition``.
+        cheaper to read. A stream's hot keys are not known in advance, so all its keys are salted.
+        Rows match if their keys are equal and they meet any further ``condition``.
         """
         if self.is_small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how, condition)
-        shuffled = self.rows.hint(self._strategy)
         if facts.isStreaming:
-            return join_on(facts, shuffled, self.keys, how, condition)
+            lanes = STREAM_LANES.value(facts.sparkSession)
+            return evenly_salted_join(facts, self.rows, self.keys, spread_by, lanes, how, condition)
         hot_keys = HotKeys(facts if hot_in is None else hot_in, self.keys)
-        return hot_keys.join(facts, shuffled, spread_by, how, condition)
+        return hot_keys.join(facts, self.rows.hint(self._strategy), spread_by, how, condition)
 
     def join_partitioned(self, facts: DataFrame, tasks: int, by: Sequence[str]) -> DataFrame:
         """An inner :meth:`join` whose result is partitioned ``by`` columns of ``facts``.

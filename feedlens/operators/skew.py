@@ -111,6 +111,21 @@ class HotKeys:
         return rows.join(hot, same_key, "left").withColumn("_lanes", lanes).drop("_hot")
 
 
+def evenly_salted_join(
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    lanes: int,
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """A join that gives every key ``lanes`` lanes, for facts that cannot be counted beforehand."""
+    dealt = facts.withColumn(LANE, F.pmod(F.xxhash64(*spread_by), F.lit(lanes)).cast("int"))
+    copies = other.withColumn(LANE, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return join_on(dealt, copies.hint("merge"), [*keys, LANE], how, condition).drop(LANE)
+
+
 def salted_join(
     facts: DataFrame,
     other: DataFrame,

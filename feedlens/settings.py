@@ -21,6 +21,8 @@ class Setting:
 MAX_BROADCAST_BYTES = Setting("spark.feedlens.maxBroadcastBytes", 64 * 1024 * 1024)
 # A key with more rows than this is hot, and its rows are spread over lanes of about this size.
 ROWS_PER_LANE = Setting("spark.feedlens.rowsPerLane", 50_000)
+# A stream's hot keys are unknown, so in a join by shuffle all its keys get this many lanes.
+STREAM_LANES = Setting("spark.feedlens.streamLanes", 8)
 # Work that depends on the order of a file's lines is done in blocks of this many lines.
 LINES_PER_BLOCK = Setting("spark.feedlens.linesPerBlock", 4096)
 # Spark's own setting, which tells how large a job the session was sized for.

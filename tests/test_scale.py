@@ -53,6 +53,25 @@ def test_a_lookups_measured_size_picks_the_join(spark, plans_behind, limit, join
     assert joined.count() == 500
 
 
+def test_a_streams_hot_key_is_spread_when_the_lookup_is_not_broadcast(spark, tmp_path):
+    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
+    spark.range(5000).select("id", key).write.parquet(f"{tmp_path}/facts")
+    facts = spark.readStream.schema("id bigint, key bigint").parquet(f"{tmp_path}/facts")
+    seen = []
+
+    def measure(batch, batch_id):
+        seen.append((largest_task_share(batch), *batch.agg(F.count("*"), F.count("one")).first()))
+
+    with with_settings(spark, MANY_TASKS | {MAX_BROADCAST_BYTES.key: "0"}):
+        lookup = Lookup(spark.range(1000).selectExpr("id AS key", "1 AS one"), ["key"], "numbers")
+        writer = lookup.join(facts, ["id"], "left").writeStream.foreachBatch(measure)
+        writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+        writer.start().awaitTermination()
+    ((share, rows, matched),) = seen
+    assert share < 0.5
+    assert (rows, matched) == (5000, 4600)
+
+
 def test_a_device_with_a_third_of_all_pairs_is_spread_over_the_tasks(spark):
     number = F.col("id")
     device = F.when(number % 3 > 0, (number % 1000).cast("string")).otherwise("placeholder")
