@@ -9,7 +9,11 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"""
-      (?<![\w\\])[rbfuRBFU]{0,2}(?P<quote>["'`])
+      (?<![\w\\])[rbfuRBFU]{0,2}(?P<fence>"{3}|'{3})
+      (?P<fenced>(?s:\\.|(?!(?P=fence))[^\\])*+)(?P=fence)
+    | (?<=:)[ \t]++[|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)
+      (?P<indented>[^\r\n]*+(?:(?:\r?\n)++(?P=indent)[^\r\n]*+)*+)
+    | (?<![\w\\])[rbfuRBFU]{0,2}(?P<quote>["'`])
       (?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
     | <(?P<element>[A-Za-z_][\w.-]*+)>(?=[^<\n]++</)
     | (?P<comparison>[=!<>]==?)
@@ -21,6 +25,10 @@ _TOKEN = re.compile(
     re.VERBOSE,
 )
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
+# Strings of several lines: between triple quotes, and YAML's indented blocks.
+_LONG_STRINGS = ("fenced", "indented")
+# Fields that name a setting whose content follows in a field called "value".
+_NAMING_FIELDS = ("name", "key")
 # Type names that may stand between a variable and its value.
 _TEXT_TYPES = frozenset({"str", "string", "String", "bytes"})
 
@@ -48,6 +56,8 @@ def _tokens(text: str) -> Iterator[Token]:
         if kind == "element":
             yield Token("word", match[kind], *match.span(kind))
             kind = "assign"
+        elif kind in _LONG_STRINGS:
+            kind = "string"
         yield Token(kind, match[match.lastgroup], *match.span(match.lastgroup))
 
 
@@ -74,6 +84,12 @@ def _terms(tokens: list[Token], index: int) -> Iterator[Token]:
             return
 
 
+def _setting_name(field: Assignment) -> str | None:
+    """The name that a field such as ``name: DB_PASSWORD`` gives to the ``value`` after it."""
+    is_naming = field.name.lower() in _NAMING_FIELDS and len(field.literals) == 1
+    return field.literals[0].text if is_naming else None
+
+
 def assignments(text: str) -> list[Assignment]:
     """The assignments of a text in order. A name on the right stands for its latest value."""
     tokens = list(_tokens(text + "\n"))
@@ -82,6 +98,8 @@ def assignments(text: str) -> list[Assignment]:
     for index, token in enumerate(tokens[1:], start=1):
         if token.kind != "assign" or not (name := _target(tokens[max(index - 3, 0) : index])):
             continue
+        if name.lower() == "value" and found and (setting := _setting_name(found[-1])):
+            name, found[-1] = setting, found[-1]._replace(literals=[])
         literals, sources = [], []
         for term in _terms(tokens, index + 1):
             if term.kind == "word" and term.text in latest:
