@@ -23,19 +23,26 @@ _PAIRS_AT_ONCE = 1 << 15
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def tiled(entries: DataFrame, block_size: int) -> DataFrame:
-    """Give each entry (``bucket``, ``node``, ``is_probe``) a ``block``, and a row per tile.
-
-    Residents meet all others in their bucket, probes only the residents. Entries that meet nobody
-    are left out.
-    """
+def bucket_sizes(entries: DataFrame) -> DataFrame:
+    """The numbers of ``residents`` and ``probes`` of each ``bucket`` in which any entries meet."""
     is_probe, residents, probes = F.col("is_probe"), F.col("residents"), F.col("probes")
     sizes = (
         entries.groupBy("bucket")
         .agg(F.count_if(~is_probe).alias("residents"), F.count_if(is_probe).alias("probes"))
         .where((residents > 0) & (residents + probes > 1))
     )
-    sized = salted_join(entries, materialize(sizes, "bucket-sizes"), ["bucket"], ["node"])
+    return materialize(sizes, "bucket-sizes")
+
+
+def tiled(entries: DataFrame, block_size: int, sizes: DataFrame | None = None) -> DataFrame:
+    """Give each entry (``bucket``, ``node``, ``is_probe``) a ``block``, and a row per tile.
+
+    Residents meet all others in their bucket, probes only the residents. Entries that meet nobody
+    are left out. Given some of the :func:`bucket_sizes`, just those buckets are tiled.
+    """
+    is_probe, residents, probes = F.col("is_probe"), F.col("residents"), F.col("probes")
+    sizes = bucket_sizes(entries) if sizes is None else sizes
+    sized = salted_join(entries, sizes, ["bucket"], ["node"])
     resident_blocks, probe_blocks = F.ceil(residents / block_size), F.ceil(probes / block_size)
     lot = F.xxhash64("node", "bucket")
     block = F.when(is_probe, resident_blocks + F.pmod(lot, probe_blocks))
@@ -52,6 +59,30 @@ def tiled(entries: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def with_largest_group_as_probes(entries: DataFrame, edges: DataFrame) -> DataFrame:
+    """Spare each bucket the pairs inside its largest group that ``edges`` (a, b) already connect.
+
+    That group's members become probes and all others residents, so every pair that could still
+    unite two groups meets. A bucket stays as it is unless this leaves it fewer residents.
+    """
+    grouped = entries.join(connected_components(edges), "node", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    grouped = materialize(grouped, "grouped-entries")
+    largest = (
+        grouped.groupBy("bucket", "component")
+        .agg(F.count("*").alias("members"), F.count_if(~F.col("is_probe")).alias("residents"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", "members").alias("largest"),
+            (F.sum("members") - F.max("members") < F.sum("residents")).alias("saves_work"),
+        )
+        .where("saves_work")
+    )
+    marked = salted_join(grouped, materialize(largest, "largest"), ["bucket"], ["node"], "left")
+    is_probe = F.coalesce(F.col("component") == F.col("largest"), F.col("is_probe"))
+    return marked.withColumn("is_probe", is_probe).select(*entries.columns)
+
+
 def in_tile_order(rows: DataFrame) -> DataFrame:
     """Bring each tile into one task, block after block."""
     return rows.repartition(*TILE).sortWithinPartitions(*TILE, "block")

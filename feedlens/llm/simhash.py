@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash: all pairs of fingerprints within a few bits, exactly."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -17,6 +17,7 @@ from feedlens.operators.skew import salted_join
 from feedlens.workspace import materialize, materialize_alone
 
 _HASH_SEED = 42
+_EDGE_SCHEMA = "a bigint, b bigint"
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -70,6 +71,36 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
         yield forest.edges()
 
 
+def _link_neighbours(max_distance: int, reach: int, batch: pa.RecordBatch) -> Columns:
+    """A forest of the links between rows that lie fewer than ``reach`` places apart."""
+    forest, bits = buckets.Forest(batch["node"]), batch["node"].to_numpy().view(np.uint64)
+    for step in range(1, min(reach, len(bits))):
+        left = np.flatnonzero(np.bitwise_count(bits[:-step] ^ bits[step:]) <= max_distance)
+        forest.link(forest.of_row[left], forest.of_row[left + step])
+    return forest.edges()
+
+
+def _spanning_edges(entries: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect the same fingerprints as all links in the buckets do.
+
+    A large group of near copies crowds its buckets, where comparing all pairs would be quadratic.
+    Such buckets are first sorted, and a linear pass over close rows connects the bulk of the group.
+    Only the fingerprints outside that bulk are then compared with the whole bucket.
+    """
+    sizes, is_crowded = buckets.bucket_sizes(entries), F.col("residents") > block_size
+    tiles, forests = buckets.tiled(entries, block_size, sizes.where(~is_crowded)), []
+    if not sizes.where(is_crowded).isEmpty():
+        crowd = salted_join(entries, sizes.where(is_crowded), ["bucket"], ["node"], "left_semi")
+        crowd = materialize(crowd, "crowded-entries")
+        link = partial(_link_neighbours, max_distance, block_size)
+        bulk = materialize(map_batches(crowd.orderBy("bucket", "node"), link, _EDGE_SCHEMA), "bulk")
+        unsettled = buckets.tiled(buckets.with_largest_group_as_probes(crowd, bulk), block_size)
+        tiles, forests = tiles.unionByName(unsettled), [bulk]
+    verify = partial(_verify, max_distance)
+    forests.append(map_partitions(buckets.in_tile_order(tiles), verify, _EDGE_SCHEMA))
+    return reduce(DataFrame.union, forests)
+
+
 def group_fingerprints(rows: DataFrame, max_distance: int = 4, block_size: int = 1024) -> DataFrame:
     """Add to each (``doc_id``, ``fingerprint``) its ``component_id``: the least id of its group.
 
@@ -82,8 +113,7 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 4, block_size: int =
         distinct = stored.dropna().groupBy("node").agg(F.min("doc_id").alias("first_id"))
         nodes = materialize(distinct, "distinct-fingerprints")
         entries = _bucket_entries(nodes, plan_partitions(nodes, max_distance))
-        tiles = buckets.in_tile_order(buckets.tiled(entries, block_size))
-        edges = map_partitions(tiles, partial(_verify, max_distance), "a bigint, b bigint")
+        edges = _spanning_edges(entries, max_distance, block_size)
         classes = materialize(buckets.with_component_ids(nodes, edges), "fingerprint-classes")
         grouped = salted_join(stored, classes, ["node"], ["doc_id"], "left")
         return grouped.select("doc_id", "fingerprint", "component_id")

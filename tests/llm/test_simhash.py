@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from feedlens.llm import queries
+from feedlens.llm import buckets, queries
 from feedlens.llm.pigeonhole import allocate_thresholds, group_correlated_bits
 from feedlens.llm.simhash import group_fingerprints, near_duplicate_texts
 from tests.llm.support import ODD_DOCUMENTS, bag, least_reachable, prose, with_clashing_columns
@@ -60,6 +60,36 @@ def test_groups_equal_brute_force(spark, max_distance, session_settings):
     assert found == bag(zip(ids, signed, plain_components(ids, fingerprints, max_distance)))
 
 
+def test_a_crowd_of_near_copies_is_grouped_exactly_without_all_its_pairs(spark, monkeypatch):
+    generator = np.random.default_rng(0)
+    votes = generator.normal(size=64) * 30 + generator.normal(size=(3000, 64)) * 4
+    bits = np.unique(np.packbits(votes > 0, axis=1).view(np.uint64))
+    is_link = np.bitwise_count(bits[:, None] ^ bits) <= 4
+    least = np.arange(len(bits))
+    while not np.array_equal(lower := np.where(is_link, least, len(bits)).min(axis=1), least):
+        least = lower
+    tile_rows, in_tile_order = [], buckets.in_tile_order
+
+    def counted(tiles):
+        tile_rows.append(tiles.count())
+        return in_tile_order(tiles)
+
+    monkeypatch.setattr(buckets, "in_tile_order", counted)
+    rows = list(enumerate(bits.view(np.int64).tolist()))
+    found = group_fingerprints(frame(spark, rows, "doc_id long, fingerprint long"), block_size=16)
+    assert bag(found.select("doc_id", "component_id")) == bag(enumerate(least.tolist()))
+    assert sum(tile_rows) < 8 * len(bits)
+
+
+def test_only_a_buckets_largest_group_is_excused_from_meeting_itself(spark):
+    crowded = [(1, node, node == 5) for node in range(1, 7)]
+    mostly_probed = [(2, node, node != 7) for node in range(7, 11)]
+    entries = frame(spark, crowded + mostly_probed, "bucket long, node long, is_probe boolean")
+    edges = frame(spark, [(1, 2), (2, 3), (4, 5)], "a long, b long")
+    expected = [(1, node, node <= 3) for node in range(1, 7)] + mostly_probed
+    assert bag(buckets.with_largest_group_as_probes(entries, edges)) == bag(expected)
+
+
 def test_the_query_equals_brute_force(spark, tmp_path):
     texts = [prose(900, "original") + f" ending {n}" for n in range(6)]
     texts += ["One two", "ONE\ttwo ", "a b c d e", "É b c d", "é b c d", "a b a b a b a b"]
