@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.arrays import equal_runs, ranges
 from feedlens.llm.batches import Columns
 from feedlens.operators.graphs import connected_components
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.skew import salted_join
 from feedlens.workspace import materialize
 
@@ -65,7 +66,7 @@ def with_largest_group_as_probes(entries: DataFrame, edges: DataFrame) -> DataFr
     That group's members become probes and all others residents, so every pair that could still
     unite two groups meets. A bucket stays as it is unless this leaves it fewer residents.
     """
-    grouped = entries.join(connected_components(edges), "node", "left")
+    grouped = entries.join(connected_components(edges).hint("merge"), "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     grouped = materialize(grouped, "grouped-entries")
     largest = (
@@ -78,7 +79,7 @@ def with_largest_group_as_probes(entries: DataFrame, edges: DataFrame) -> DataFr
         )
         .where("saves_work")
     )
-    marked = salted_join(grouped, materialize(largest, "largest"), ["bucket"], ["node"], "left")
+    marked = Lookup(largest, ["bucket"], "largest").join(grouped, ["node"], "left")
     is_probe = F.coalesce(F.col("component") == F.col("largest"), F.col("is_probe"))
     return marked.withColumn("is_probe", is_probe).select(*entries.columns)
 
@@ -152,11 +153,10 @@ class Forest:
 
 def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component_id``: the least ``first_id`` of any ``node`` that edges (a, b) lead to."""
-    members = materialize(
-        connected_components(edges).join(nodes.select("node", "first_id"), "node"), "members"
-    )
+    first_ids = nodes.select("node", "first_id").hint("merge")
+    members = materialize(connected_components(edges).join(first_ids, "node"), "members")
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = salted_join(members, materialize(least, "components"), ["component"], ["node"])
-    return nodes.join(named.select("node", "component_id"), "node", "left").withColumn(
+    return nodes.join(named.select("node", "component_id").hint("merge"), "node", "left").withColumn(
         "component_id", F.coalesce("component_id", "first_id")
     )

@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from feedlens.llm import buckets
 from feedlens.llm.batches import Columns, id_and_bytes, map_batches, map_partitions
 from feedlens.llm.pigeonhole import BITS, Partition, plan_partitions
+from feedlens.operators.lookups import Lookup
 from feedlens.operators.skew import salted_join
 from feedlens.workspace import materialize, materialize_alone
 
@@ -90,8 +91,8 @@ def _spanning_edges(entries: DataFrame, max_distance: int, block_size: int) -> D
     sizes, is_crowded = buckets.bucket_sizes(entries), F.col("residents") > block_size
     tiles, forests = buckets.tiled(entries, block_size, sizes.where(~is_crowded)), []
     if not sizes.where(is_crowded).isEmpty():
-        crowd = salted_join(entries, sizes.where(is_crowded), ["bucket"], ["node"], "left_semi")
-        crowd = materialize(crowd, "crowded-entries")
+        crowded = Lookup(sizes.where(is_crowded), ["bucket"], "crowded-buckets")
+        crowd = materialize(crowded.join(entries, ["node"], "left_semi"), "crowded-entries")
         link = partial(_link_neighbours, max_distance, block_size)
         bulk = materialize(map_batches(crowd.orderBy("bucket", "node"), link, _EDGE_SCHEMA), "bulk")
         unsettled = buckets.tiled(buckets.with_largest_group_as_probes(crowd, bulk), block_size)

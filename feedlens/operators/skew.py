@@ -133,5 +133,9 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """A join that spreads the hot keys of ``facts``, which is read twice and so best stored."""
-    return HotKeys(facts, keys).join(facts, other, spread_by, how)
+    """A join that spreads the hot keys of ``facts``, which is read twice and so best stored.
+
+    Neither side is ever broadcast. Spark would judge them by the compressed files behind them, and
+    so collect in the driver a table whose rows have since been multiplied.
+    """
+    return HotKeys(facts, keys).join(facts, other.hint("merge"), spread_by, how)

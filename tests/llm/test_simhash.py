@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from feedlens.llm import buckets, queries
 from feedlens.llm.pigeonhole import allocate_thresholds, group_correlated_bits
 from feedlens.llm.simhash import group_fingerprints, near_duplicate_texts
+from feedlens.settings import MAX_BROADCAST_BYTES
 from tests.llm.support import ODD_DOCUMENTS, bag, least_reachable, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, frame, with_settings, write_data_folder
 
@@ -81,6 +82,16 @@ def test_a_crowd_of_near_copies_is_grouped_exactly_without_all_its_pairs(spark,
     assert sum(tile_rows) < 8 * len(bits)
 
 
+def test_buckets_and_fingerprints_are_not_collected_for_a_broadcast(spark, plans_behind):
+    originals = [random.Random(n).getrandbits(63) for n in range(200)]
+    fingerprints = originals + [original ^ 1 for original in originals]
+    rows = frame(spark, list(enumerate(fingerprints)), "doc_id bigint, fingerprint bigint")
+    with with_settings(spark, {MAX_BROADCAST_BYTES.key: "0"}):
+        found = group_fingerprints(rows).select("doc_id", "component_id")
+        assert "BroadcastExchange" not in plans_behind(found)
+    assert bag(found) == bag((n, n % 200) for n in range(400))
+
+
 def test_only_a_buckets_largest_group_is_excused_from_meeting_itself(spark):
     crowded = [(1, node, node == 5) for node in range(1, 7)]
     mostly_probed = [(2, node, node != 7) for node in range(7, 11)]
