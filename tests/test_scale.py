@@ -1,8 +1,11 @@
 """Properties of the physical plans that keep the jobs efficient on large, skewed data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.operators import profiles
 from feedlens.operators.lookups import Lookup
 from feedlens.operators.scoring import Interests
 from feedlens.operators.sequences import running_sums_in_file
@@ -20,6 +23,12 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_columns(plans):
+    """For each shuffle in some formatted plans, the names of the columns that it moves."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", plans, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def test_a_profile_reads_four_log_columns_of_its_own_feed_once(spark, odd_dir, plans_behind):
     plans = plans_behind(QUERIES["video_profile"](spark, odd_dir))
     (scan,) = [step for step in plans.split("\n\n") if "inview_log.parquet" in step]
@@ -93,3 +102,29 @@ def test_one_long_file_is_summed_by_many_tasks(spark):
         correct = summed.where(F.col("lines") == F.col("line_no") + 1)
         assert largest_task_share(correct) < 0.2
         assert correct.count() == 20_000
+
+
+@pytest.fixture
+def large_lookup(spark):
+    """A table with two rows per key, ten times the limit; facts that favour three of its keys."""
+    table = spark.range(2000).selectExpr("id % 1000 AS key", "nullif(id, 7) AS value")
+    key = "CASE WHEN id % 4 > 0 THEN id % 4 + 5 WHEN id > 0 THEN id DIV 4 END AS key"
+    with with_settings(spark, {MAX_BROADCAST_BYTES.key: "10000"}):
+        return Lookup(table, ["key"], "numbers"), spark.range(6000).selectExpr("id", key)
+
+
+def test_facts_of_popular_keys_stay_in_their_task_when_the_lookup_is_large(large_lookup):
+    lookup, facts = large_lookup
+    joined = lookup.join_mostly_in_place(facts.withColumn("task", F.spark_partition_id()), ["id"])
+    assert rows_of(joined.drop("task")) == rows_of(facts.join(lookup.rows, "key"))
+    tasks = rows_of(joined.select("key", "task", F.spark_partition_id()))
+    assert all(before == after for key, before, after in tasks if key in (6, 7, 8))
+
+
+def test_entries_are_packed_by_more_tasks_as_they_grow(spark, plans_behind):
+    columns = "string(id % 4000) AS device_id", "string(id) AS entry_key", "id / 2 AS entry_value"
+    with with_settings(spark, {ROWS_PER_LANE.key: "10"}):
+        lines = profiles.packed_lines(spark.range(8000).selectExpr(*columns))
+    assert shuffled_columns(plans_behind(lines)) == [{"device_id", "entry_key", "entry_value"}]
+    assert largest_task_share(lines) < 0.03
+    assert lines.where("device_id = '1'").first().line == "1\t1:0.500000,4001:2000.500000"
