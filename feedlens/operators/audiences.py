@@ -10,7 +10,8 @@ from feedlens.operators.interactions import both_logs, pair_weights, usable_even
 from feedlens.operators.lookups import Lookup
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.scoring import FEATURE, click_share_scores
-from feedlens.workspace import side_by_side
+from feedlens.operators.skew import HotKeys, task_count
+from feedlens.workspace import materialize, materialize_measured, side_by_side
 
 _MATCHED_TYPES = {NEWS: ("category", "secondCate", "tag", "from")}
 
@@ -56,6 +57,19 @@ def newest_live_articles(metadata: DataFrame, as_of_ms: int, per_feature: int) -
     return newest.select(*FEATURE, "newsid")
 
 
+def _best_unseen(offered: DataFrame, seen: DataFrame, per_device: int) -> DataFrame:
+    candidates = (
+        offered.select("device_id", "newsid", "cs")
+        .unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
+        .groupBy("device_id", "newsid")
+        .agg(F.sum("cs").alias("score"), F.bool_or("seen").alias("seen"))
+        .where(F.isnull("seen"))
+    )
+    best_first = [comparable(F.col("score")).desc(), "newsid"]
+    ranked = top_per_group(candidates, ["device_id"], best_first, per_device, "item_rank")
+    return ranked.select("device_id", "item_rank", "newsid", "score")
+
+
 def recommend_by_interest(
     clicks: DataFrame,
     inviews: DataFrame,
@@ -68,21 +82,33 @@ def recommend_by_interest(
 
     Every feature offers its newest articles. An article's ``score`` for a device is the sum of the
     device's click-share scores over the features that offer it.
+
+    A device's scores go to one task before they meet the offers, so its far more candidates are
+    summed and ranked without a shuffle. Only a hot device's are spread over the cluster.
     """
-    scores, offers = side_by_side(
-        clicks.sparkSession,
-        lambda: click_share_scores(pair_weights(clicks, None, as_of_ms), metadata, _MATCHED_TYPES),
-        lambda: Lookup(newest_live_articles(metadata, as_of_ms, per_feature), FEATURE, "offers"),
-    )
-    events = usable_events(both_logs(clicks, inviews)).where(F.col("feed") == NEWS)
-    seen = events.select("device_id", "newsid", F.lit(True).alias("seen"))
-    candidates = (
-        offers.join(scores, spread_by=["device_id"])
-        .unionByName(seen, allowMissingColumns=True)
-        .groupBy("device_id", "newsid")
-        .agg(F.sum("cs").alias("score"), F.bool_or("seen").alias("seen"))
-        .where(F.isnull("seen"))
-    )
-    best_first = [comparable(F.col("score")).desc(), "newsid"]
-    ranked = top_per_group(candidates, ["device_id"], best_first, per_device, "item_rank")
-    return ranked.select("device_id", "item_rank", "newsid", "score")
+    spark = clicks.sparkSession
+
+    def stored_scores() -> tuple[DataFrame, dict]:
+        rows = click_share_scores(pair_weights(clicks, None, as_of_ms), metadata, _MATCHED_TYPES)
+        return materialize_measured(rows, "scores", scores=F.count("*"))
+
+    def offers_and_seen() -> tuple[Lookup, DataFrame]:
+        newest = Lookup(newest_live_articles(metadata, as_of_ms, per_feature), FEATURE, "offers")
+        on_offer = Lookup(newest.rows.select("newsid").distinct(), ["newsid"], "on-offer")
+        events = usable_events(both_logs(clicks, inviews)).where(F.col("feed") == NEWS)
+        met = on_offer.join(events.select("device_id", "newsid"), ["device_id"], "left_semi")
+        return newest, materialize(met, "seen")
+
+    (scores, counted), (offers, seen) = side_by_side(spark, stored_scores, offers_and_seen)
+    tasks = task_count(spark, counted["scores"])
+
+    def device_by_device(own_scores: DataFrame, own_seen: DataFrame) -> DataFrame:
+        offered = offers.join_partitioned(own_scores, tasks, by=["device_id"])
+        return _best_unseen(offered, own_seen.repartition(tasks, "device_id"), per_device)
+
+    hot_devices = HotKeys(scores.select("device_id").union(seen.select("device_id")), ["device_id"])
+    if not hot_devices:
+        return device_by_device(scores, seen)
+    (scores, hot_scores), (seen, hot_seen) = map(hot_devices.separate, (scores, seen))
+    hot_offered = offers.join(hot_scores, spread_by=["device_id"])
+    return device_by_device(scores, seen).union(_best_unseen(hot_offered, hot_seen, per_device))

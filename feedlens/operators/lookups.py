@@ -88,10 +88,23 @@ class Lookup:
         """An inner :meth:`join` whose result is partitioned ``by`` columns of ``facts``.
 
         A small table is joined after that shuffle, so that its columns never travel with the facts.
+        So are the popular rows of a large one.
         """
         if self.is_small:
             return self.join(facts.repartition(tasks, *by), spread_by=by)
-        return self.join(facts, spread_by=by).repartition(tasks, *by)
+        if (popular := self._popular_rows(facts)) is None:
+            return self.join(facts, spread_by=by).repartition(tasks, *by)
+        values = self.rows.drop(*self.keys).columns
+        late = popular.select(*self.keys, F.struct(*values).alias("_late"))
+        waiting = facts.join(F.broadcast(popular), self.keys, "left_semi")
+        return (
+            self._join_rare(facts, popular, spread_by=by)
+            .unionByName(waiting, allowMissingColumns=True)
+            .repartition(tasks, *by)
+            .join(F.broadcast(late), self.keys, "left")
+            .withColumns({name: F.coalesce(name, F.col("_late")[name]) for name in values})
+            .drop("_late")
+        )
 
     def _popular_rows(self, facts: DataFrame) -> DataFrame | None:
         """All rows of the keys with the most facts, up to the limit; None if there is no room."""

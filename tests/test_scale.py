@@ -10,7 +10,7 @@ from feedlens.operators.lookups import Lookup
 from feedlens.operators.scoring import Interests
 from feedlens.operators.sequences import running_sums_in_file
 from feedlens.settings import LINES_PER_BLOCK, MAX_BROADCAST_BYTES, ROWS_PER_LANE
-from tests.support import QUERIES, rows_of, with_settings
+from tests.support import QUERIES, assert_meets_definition, rows_of, with_settings
 
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "16",
@@ -128,3 +128,21 @@ def test_entries_are_packed_by_more_tasks_as_they_grow(spark, plans_behind):
     assert shuffled_columns(plans_behind(lines)) == [{"device_id", "entry_key", "entry_value"}]
     assert largest_task_share(lines) < 0.03
     assert lines.where("device_id = '1'").first().line == "1\t1:0.500000,4001:2000.500000"
+
+
+def test_a_large_lookup_joined_around_a_shuffle_gives_every_row_in_its_partition(large_lookup):
+    lookup, facts = large_lookup
+    facts = facts.withColumn("owner", F.col("id") % 11)
+    joined = lookup.join_partitioned(facts, 5, by=["owner"])
+    assert rows_of(joined) == rows_of(facts.join(lookup.rows, "key"))
+    assert len(set(rows_of(joined.select("owner", F.spark_partition_id())))) == 11
+
+
+def test_candidate_articles_are_summed_and_ranked_without_a_shuffle(spark, odd_dir, plans_behind):
+    result = QUERIES["profile_recommendations"](spark, odd_dir)
+    plans_behind(result)
+    assert shuffled_columns(plans_behind(result)) == [
+        {"feed", "feature_type", "feature", "device_id", "cs"},
+        {"device_id", "newsid"},
+    ]
+    assert_meets_definition(result, odd_dir, "profile_recommendations")
