@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from feedlens.functions.affinity import comparable
 from feedlens.functions.times import day_start
 from feedlens.operators import scoring
-from feedlens.operators.content import FEATURE_TYPES, NEWS, item_features
-from feedlens.operators.interactions import CLICK, INVIEW, is_kind, weigh_pairs
-from feedlens.operators.lookups import Lookup
+from feedlens.operators.content import FEATURE_TYPES, NEWS
+from feedlens.operators.interactions import CLICK, INVIEW, PAIR, is_kind, weigh_pairs
 from feedlens.operators.sequences import running_sums
-from feedlens.operators.skew import salted_join
 from feedlens.workspace import materialize, materialize_measured, side_by_side
 
 _NEWS_TYPES = {NEWS: FEATURE_TYPES[NEWS]}
@@ -33,7 +31,7 @@ def _metrics() -> dict[str, Column]:
 def _new_exposures(events: DataFrame, is_history: Column) -> DataFrame:
     """The exposed pairs that the history knows nothing of, and whether each was ``clicked``."""
     return (
-        events.groupBy("device_id", "newsid")
+        events.groupBy(*PAIR)
         .agg(
             F.bool_or(is_kind(CLICK)).alias("clicked"),
             (F.bool_or(is_kind(INVIEW)) & ~F.bool_or(is_history)).alias("is_new"),
@@ -43,13 +41,12 @@ def _new_exposures(events: DataFrame, is_history: Column) -> DataFrame:
     )
 
 
-def _outcomes_per_score(examples: DataFrame, features: Lookup, sums: DataFrame) -> DataFrame:
+def _outcomes_per_score(examples: DataFrame, interests: scoring.Interests) -> DataFrame:
     """How many examples with each best ``score`` above zero were ``clicked`` and ``skipped``."""
-    metrics, keys = _metrics(), ["device_id", "feature", "feature_type"]
-    scores = sums.select(*keys, *[score.alias(name) for name, score in metrics.items()])
-    described = features.join(examples, spread_by=["device_id"])
+    metrics = _metrics()
     return (
-        salted_join(described, scores, keys, spread_by=["newsid"])
+        interests.in_items(examples)
+        .withColumns(metrics)
         .groupBy("device_id", "newsid", "clicked", "feature_type")
         .agg(*[comparable(F.max(name)).alias(name) for name in metrics])
         .unpivot(["clicked", "feature_type"], list(metrics), "metric", "score")
@@ -68,15 +65,13 @@ def compare_scores(events: DataFrame, metadata: DataFrame, first_test_day: str)
     spark, is_history = events.sparkSession, F.col("pday") < first_test_day
     events = events.where(F.col("feed") == NEWS)
     pairs = weigh_pairs(events.where(is_history), day_start(first_test_day))
-    features = item_features(metadata, _NEWS_TYPES).select("newsid", "feature_type", "feature")
     counts = {"examples": F.count("*"), "positives": F.count_if("clicked")}
-    (examples, total), features, sums = side_by_side(
+    (examples, total), interests = side_by_side(
         spark,
         lambda: materialize_measured(_new_exposures(events, is_history), "examples", **counts),
-        lambda: Lookup(features, ["newsid"], "features"),
-        lambda: scoring.Interests(pairs, metadata, _NEWS_TYPES).clicked_or_exposed(),
+        lambda: scoring.Interests(pairs, metadata, _NEWS_TYPES),
     )
-    outcomes = materialize(_outcomes_per_score(examples, features, sums), "outcomes")
+    outcomes = materialize(_outcomes_per_score(examples, interests), "outcomes")
     block = F.floor(F.log2("score") * _BLOCKS_PER_DOUBLING)
     ranked = running_sums(outcomes, _CONTESTANT, block, ["score"], {"up_to": F.col("skipped")})
     beaten = F.col("clicked") * (F.col("up_to") - F.col("skipped") / 2)

@@ -28,7 +28,7 @@ from feedlens.operators.content import (
     with_type_names,
 )
 from feedlens.operators.lookups import Lookup
-from feedlens.operators.skew import HotKeys, task_count
+from feedlens.operators.skew import HotKeys, salted_join, task_count
 from feedlens.workspace import materialize, materialize_measured, side_by_side
 
 FEATURE = ["feed", "feature_type", "feature"]
@@ -36,6 +36,7 @@ DEVICE_FEATURE = ["feed", "feature_type", "device_id", "feature"]
 # While the sums are computed, a feed and feature type go by their number.
 _NUMBERED_FEATURE = ["feature", "type_no"]
 _DEVICE_TYPE = ["device_id", "type_no"]
+_WEIGHTS = ["click_weight", "inview_weight"]
 
 # Clicks that the smoothed scores credit to every device in advance.
 SHARE_PSEUDO_CLICKS = 3
@@ -161,6 +162,28 @@ class Interests:
         """Like :meth:`clicked` with the ignored features too, and their :func:`daily_priors`."""
         return self._all_sums(clicked_only=False, priors=priors)
 
+    def in_items(self, candidates: DataFrame) -> DataFrame:
+        """All sums for each feature of a candidate's item that its device clicked or was shown.
+
+        ``candidates`` have a ``feed``, ``device_id`` and ``newsid``, keep their other columns, and
+        are best stored. A feature has a row per occurrence. Sums of ignored features that no
+        candidate asks for never leave the task that computes them.
+        """
+        own = candidates.drop("feed", "device_id").columns
+        asked = candidates.select("device_id", *ITEM, F.struct(*own).alias("candidate"))
+        devices = self.pairs.select("device_id").union(asked.select("device_id"))
+        if hot_devices := HotKeys(devices, ["device_id"]):
+            (pairs, hot_pairs), (asked, hot_asked) = map(hot_devices.separate, (self.pairs, asked))
+            hot_sums = self._hot_asked_sums(hot_pairs, hot_asked)
+            sums = self._ordinary_asked_sums(pairs, asked).unionByName(hot_sums)
+        else:
+            sums = self._ordinary_asked_sums(self.pairs, asked)
+        sums, is_asked = materialize(sums, "asked-sums"), F.isnotnull("candidate")
+        feature_sums = self._feature_sums(sums.where(~is_asked))
+        features = Lookup(feature_sums, _NUMBERED_FEATURE, "feature-sums")
+        named = self._named(features.join_mostly_in_place(sums.where(is_asked), ["device_id"]))
+        return named.withColumns({name: F.col("candidate")[name] for name in own}).drop("candidate")
+
     def _named(self, sums: DataFrame) -> DataFrame:
         return with_type_names(sums, self._types_by_feed)
 
@@ -187,7 +210,7 @@ class Interests:
         return self._ordinary_device_sums(ordinary, clicked_only).unionByName(hot_sums)
 
     def _sum_per_feature(self, bundled_pairs: DataFrame, clicked_only: bool) -> DataFrame:
-        weights = [F.sum(name).alias(name) for name in ("click_weight", "inview_weight")]
+        weights = [F.sum(name).alias(name) for name in _WEIGHTS]
         features = unbundle(bundled_pairs, self._types_by_feed)
         sums = features.groupBy(*_DEVICE_TYPE, "feature").agg(*weights)
         return sums.where(is_clicked()) if clicked_only else sums
@@ -211,6 +234,35 @@ class Interests:
         per_type = sums.groupBy(*_DEVICE_TYPE).agg(*totals)
         return Lookup(per_type, _DEVICE_TYPE, "hot-device-totals").join(sums, spread_by=["feature"])
 
+    def _ordinary_asked_sums(self, pairs: DataFrame, asked: DataFrame) -> DataFrame:
+        """``c``, ``e`` and ``t`` of each clicked feature, and of each known one of a ``candidate``.
+
+        A device's candidates go to the task of its pairs, where a sort puts them beside the sums.
+        """
+        bundled_pairs, bundled_asked = (
+            self._bundles.join_partitioned(rows, self._tasks, by=["device_id"]).drop(*ITEM)
+            for rows in (pairs, asked)
+        )
+        same_feature = Window.partitionBy(*_DEVICE_TYPE, "feature")
+        weights = {name: F.max(name).over(same_feature) for name in _WEIGHTS}
+        is_asked = F.isnotnull("candidate")
+        clicks = F.sum(F.when(~is_asked, F.col("click_weight")))
+        return (
+            self._sum_per_feature(bundled_pairs, clicked_only=False)
+            .unionByName(unbundle(bundled_asked, self._types_by_feed), allowMissingColumns=True)
+            .withColumns(weights)
+            .where(is_clicked() | (is_asked & is_exposed()))
+            .withColumn("device_click_weight", clicks.over(Window.partitionBy(*_DEVICE_TYPE)))
+        )
+
+    def _hot_asked_sums(self, pairs: DataFrame, asked: DataFrame) -> DataFrame:
+        """The rows of :meth:`_ordinary_asked_sums` for devices that are too large for one task."""
+        sums = self._hot_device_sums(pairs, clicked_only=False).drop("device_features")
+        bundled = self._bundles.join(asked, spread_by=["device_id"])
+        features, keys = unbundle(bundled, self._types_by_feed), [*_DEVICE_TYPE, "feature"]
+        answered = salted_join(features, sums, finest_first(keys), spread_by=["newsid"]).drop(*ITEM)
+        return answered.unionByName(sums.where(is_clicked()), allowMissingColumns=True)
+
     def _item_exposures(self) -> DataFrame:
         """Exposures are summed per item before they meet the features, so ``E`` costs little."""
         per_item = (

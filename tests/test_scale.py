@@ -146,3 +146,10 @@ def test_candidate_articles_are_summed_and_ranked_without_a_shuffle(spark, odd_d
         {"device_id", "newsid"},
     ]
     assert_meets_definition(result, odd_dir, "profile_recommendations")
+
+
+def test_a_backtest_does_not_shuffle_a_row_per_device_and_feature(spark, odd_dir, plans_behind):
+    result = QUERIES["profile_score_backtest"](spark, odd_dir)
+    shuffles = shuffled_columns(plans_behind(result))
+    assert shuffles and not any({"device_id", "feature"} <= columns for columns in shuffles)
+    assert_meets_definition(result, odd_dir, "profile_score_backtest")
