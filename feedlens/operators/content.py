@@ -40,6 +40,9 @@ _SCALAR_KEYS = {
 _CROSSED_KEYS = {"categoryDfrom": ("category", "from"), "categoryTag": ("category", "tag")}
 _COMPLETE_ARTICLE_KEYS = ("category", "secondCate", "tag", *TOPIC_TYPES)
 _MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
+# A bundle is one text, as nested arrays take several times its bytes in offsets and padding.
+_LIST_END, _VALUE_END, _ESCAPE = "\x1e", "\x1f", "\x1b"
+_ESCAPES = {_ESCAPE: f"{_ESCAPE}0", _LIST_END: f"{_ESCAPE}1", _VALUE_END: f"{_ESCAPE}2"}
 
 
 def _with_item(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,6 +139,24 @@ def item_features(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES)
     return named.select(*ITEM, "feature_type", "feature", "occurrences")
 
 
+def _escaped(value: Column) -> Column:
+    for plain, escaped in _ESCAPES.items():
+        value = F.replace(value, F.lit(plain), F.lit(escaped))
+    return value
+
+
+def _unescaped(value: Column) -> Column:
+    restored = value
+    for plain, escaped in reversed(_ESCAPES.items()):
+        restored = F.replace(restored, F.lit(escaped), F.lit(plain))
+    return F.when(value.contains(_ESCAPE), restored).otherwise(value)
+
+
+def _packed_lists(keys: Sequence[str]) -> Column:
+    lists = [F.concat_ws(_VALUE_END, F.transform(_feature_list(key), _escaped)) for key in keys]
+    return F.concat_ws(_LIST_END, *lists)
+
+
 def feature_bundles(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES) -> DataFrame:
     """The features of :func:`item_features` packed into about one ``bundle`` per item.
 
@@ -148,9 +169,10 @@ def feature_bundles(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES
     list_hashes = F.transform("lists", lambda each: F.when(F.size(each) > 0, F.xxhash64(each)))
     # Slot 0 carries the line's base lists, and each further slot is its claim to one type's list.
     slots = F.posexplode(F.array_prepend(list_hashes, line_hash)).alias("slot", "content")
-    base_lists = F.when(F.col("slot") == 0, F.array(*map(_feature_list, _base_keys(types_by_feed))))
+    base_lists = F.when(F.col("slot") == 0, _packed_lists(_base_keys(types_by_feed)))
     type_bit = F.when(type_no >= 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), type_no))
-    carried = F.any_value("base", ignoreNulls=True).alias("base")
+    carried = F.any_value("base", ignoreNulls=True)
+    bundle = F.concat(carried, F.lit(_LIST_END), F.bit_or(type_bit).cast("string"))
     return (
         _with_feature_lists(lines, types_by_feed)
         .select("*", line_hash.alias("line_hash"))
@@ -158,10 +180,10 @@ def feature_bundles(lines: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES
         .where(F.isnotnull("content"))
         .withColumn("base", base_lists)
         .groupBy(*finest_first(ITEM), "slot", "content")
-        .agg(F.min("line_hash").alias("line_hash"), carried)
+        .agg(F.min("line_hash").alias("line_hash"), carried.alias("base"))
         .groupBy("line_hash", *ITEM)
-        .agg(F.struct(F.bit_or(type_bit).alias("types"), carried).alias("bundle"))
-        .where(F.isnotnull("bundle.types"))
+        .agg(bundle.alias("bundle"))
+        .where(F.isnotnull("bundle"))
         .drop("line_hash")
     )
 
@@ -180,12 +202,14 @@ def unbundle(rows: DataFrame, types_by_feed: TypesByFeed = FEATURE_TYPES) -> Dat
         return f"named_struct('type_no', {type_no}, 'own', {own}, 'partner', {partner})"
 
     recipes = [recipe(n, name) for n, (_, name) in enumerate(_numbered_types(types_by_feed))]
-    feature = F.coalesce(F.concat("left", F.lit("-"), "right"), "left")
+    left, right = _unescaped(F.col("left")), _unescaped(F.col("right"))
+    feature = F.when(F.isnull("right"), left).otherwise(F.concat(left, F.lit("-"), right))
     return (
-        rows.selectExpr("*", f"inline(array({', '.join(recipes)}))")
-        .where(F.getbit("bundle.types", "type_no") == 1)
-        .withColumn("right", F.explode_outer(F.get("bundle.base", "partner")))
-        .withColumn("left", F.explode(F.get("bundle.base", "own")))
+        rows.withColumn("lists", once_per_row(F.split("bundle", _LIST_END)))
+        .selectExpr("*", f"inline(array({', '.join(recipes)}))")
+        .where(F.getbit(F.get("lists", len(keys)).cast("bigint"), "type_no") == 1)
+        .withColumn("right", F.explode_outer(F.split(F.get("lists", "partner"), _VALUE_END)))
+        .withColumn("left", F.explode(F.split(F.get("lists", "own"), _VALUE_END)))
         .select(*rows.drop("bundle").columns, "type_no", feature.alias("feature"))
     )
 

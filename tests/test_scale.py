@@ -1,16 +1,17 @@
 """Properties of the physical plans that keep the jobs efficient on large, skewed data."""
 
+import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import profiles
+from feedlens.operators import content, profiles
 from feedlens.operators.lookups import Lookup
 from feedlens.operators.scoring import Interests
 from feedlens.operators.sequences import running_sums_in_file
 from feedlens.settings import LINES_PER_BLOCK, MAX_BROADCAST_BYTES, ROWS_PER_LANE
-from tests.support import QUERIES, assert_meets_definition, rows_of, with_settings
+from tests.support import QUERIES, assert_meets_definition, frame, rows_of, with_settings
 
 MANY_TASKS = {
     "spark.sql.shuffle.partitions": "16",
@@ -153,3 +154,19 @@ def test_a_backtest_does_not_shuffle_a_row_per_device_and_feature(spark, odd_dir
     shuffles = shuffled_columns(plans_behind(result))
     assert shuffles and not any({"device_id", "feature"} <= columns for columns in shuffles)
     assert_meets_definition(result, odd_dir, "profile_score_backtest")
+
+
+def test_a_bundle_is_a_short_text_that_gives_back_any_feature(spark):
+    # Made up for the test: features that hold the separators and escapes of a bundle.
+    tags = ["", "a", "a", "\x1e", "\x1f\x1f", "\x1b", "\x1b1", "\x1b02", "é😀", ""]
+    items = [
+        {"id": "odd", "tag": tags, "category": ["", "c\x1b"], "from": "1\x1e"},
+        {"id": "blank", "tag": [""], "category": []},
+        {"id": "bare", "tag": [None]},
+    ]
+    lines = frame(spark, [("news", json.dumps(item)) for item in items], "feed string, line string")
+    bundles = content.feature_bundles(lines)
+    assert all(isinstance(row.bundle, str) and len(row.bundle) < 50 for row in bundles.collect())
+    features = content.with_type_names(content.unbundle(bundles).drop("feed"))
+    counted = features.groupBy(*content.ITEM, "feature_type", "feature").count()
+    assert rows_of(counted) == rows_of(content.item_features(lines))
