@@ -170,3 +170,10 @@ def test_a_bundle_is_a_short_text_that_gives_back_any_feature(spark):
     features = content.with_type_names(content.unbundle(bundles).drop("feed"))
     counted = features.groupBy(*content.ITEM, "feature_type", "feature").count()
     assert rows_of(counted) == rows_of(content.item_features(lines))
+
+
+def test_json_profiles_are_built_from_entries_that_are_scored_once(spark, odd_dir, plans_behind):
+    plans = plans_behind(QUERIES["profile_json"](spark, odd_dir)).split("== Physical Plan ==")
+    (packing,) = [plan for plan in plans if "collect_list" in plan]
+    assert "device-sums" not in packing
+    assert shuffled_columns(packing) == [{"device_id", "entry_key", "entry_value"}]
