@@ -157,6 +157,7 @@ def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     members = materialize(connected_components(edges).join(first_ids, "node"), "members")
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = salted_join(members, materialize(least, "components"), ["component"], ["node"])
-    return nodes.join(named.select("node", "component_id").hint("merge"), "node", "left").withColumn(
+    component_ids = named.select("node", "component_id").hint("merge")
+    return nodes.join(component_ids, "node", "left").withColumn(
         "component_id", F.coalesce("component_id", "first_id")
     )

@@ -177,3 +177,12 @@ def test_json_profiles_are_built_from_entries_that_are_scored_once(spark, odd_di
     (packing,) = [plan for plan in plans if "collect_list" in plan]
     assert "device-sums" not in packing
     assert shuffled_columns(packing) == [{"device_id", "entry_key", "entry_value"}]
+
+
+def test_wide_profiles_shuffle_only_rare_features_beyond_the_limit(spark, sample_dir, plans_behind):
+    with with_settings(spark, {MAX_BROADCAST_BYTES.key: "30000", ROWS_PER_LANE.key: "300"}):
+        result = QUERIES["profile_wide"](spark, sample_dir)
+        last_plan = plans_behind(result).split("== Physical Plan ==")[-1]
+        assert "BroadcastHashJoin Inner" in last_plan
+        assert "BroadcastHashJoin LeftAnti" in last_plan
+        assert_meets_definition(result, sample_dir, "profile_wide")
